@@ -1,0 +1,95 @@
+"""The walk through one district's pairs, in one task of matching without replacement."""
+
+from __future__ import annotations
+
+import heapq
+from collections import deque
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from nextbuy.matching.distances import as_matrix, remoteness, squared_distances
+
+# A left point's place in line for a right group: their remoteness, then the point's id.
+Claim = tuple[float, object]
+
+
+class _Stock:
+    """The right groups on offer in a district, and who else might be in line for them."""
+
+    def __init__(self, stock: pa.Table, width: int, n_seekers: int) -> None:
+        self.ids = stock["id"].to_pylist()
+        self.queues = [deque(queue) for queue in stock["queue"].to_pylist()]
+        self._last_shown = [queue[-1] for queue in self.queues]
+        self._is_crowd = stock["is_crowd"].to_pylist()
+        self._vectors = as_matrix(stock["vector"], width)
+        self._rivals = stock["rival"].to_pylist() if "rival" in stock.column_names else None
+        self._waiting_vectors = np.empty((n_seekers, width))
+        self._waiting_ids = []
+
+    def may_have_members(self, group: int) -> bool:
+        return bool(self.queues[group]) or self._is_crowd[group]
+
+    def least_next_id(self, group: int) -> object:
+        return self.queues[group][0] if self.queues[group] else self._last_shown[group]
+
+    def add_waiting(self, vector: np.ndarray, member: object) -> None:
+        """Note a left point whose partner stays unknown in this pass and may be anyone."""
+        self._waiting_vectors[len(self._waiting_ids)] = vector
+        self._waiting_ids.append(member)
+
+    def is_first_in_line(self, group: int, claim: Claim) -> bool:
+        rival = self._rivals and self._rivals[group]
+        if rival and (rival["remoteness"], rival["id"]) < claim:
+            return False
+        waiting = self._waiting_vectors[: len(self._waiting_ids)]
+        levels = remoteness(squared_distances(waiting, self._vectors[group]))
+        near = np.flatnonzero(levels <= claim[0])
+        return all(claim < (levels[row], self._waiting_ids[row]) for row in near)
+
+
+def certain_pairs(seekers: pa.Table, offered: pa.Table) -> Iterator[tuple[object, object, float]]:
+    """Left id, right id and distance of each pair that is taken whatever happens elsewhere."""
+    width = len(seekers["vector"][0])
+    vectors = as_matrix(seekers["vector"], width)
+    members = [deque(queue) for queue in seekers["queue"].to_pylist()]
+    is_crowd, is_partial = seekers["is_crowd"].to_pylist(), seekers["is_partial"].to_pylist()
+    stock = _Stock(offered, width, len(seekers))
+
+    wishes = pc.list_flatten(seekers["wishes"])
+    level_of = pc.struct_field(wishes, "remoteness").to_numpy().tolist()
+    distance_of = pc.struct_field(wishes, "distance").to_numpy()
+    group_of = pc.index_in(pc.struct_field(wishes, "right"), offered["id"]).to_numpy().tolist()
+    bounds = [0, *np.cumsum(pc.list_value_length(seekers["wishes"])).tolist()]
+
+    line = [(level_of[at], members[seeker][0], seeker, at) for seeker, at in enumerate(bounds[:-1])]
+    heapq.heapify(line)
+    while line:
+        level, member, seeker, at = heapq.heappop(line)
+        after, end = at, bounds[seeker + 1]
+        while after < end and level_of[after] == level:
+            after += 1
+        tied = [wish for wish in range(at, after) if stock.may_have_members(group_of[wish])]
+        if not tied and after < end:
+            heapq.heappush(line, (level_of[after], member, seeker, after))
+            continue
+
+        wish = min(tied, key=lambda each: stock.least_next_id(group_of[each]), default=at)
+        partners = stock.queues[group_of[wish]]
+        # A list cut off within a tie leaves out only groups with ids above its last one.
+        may_miss_better = after == end and is_partial[seeker]
+        if (
+            not partners
+            or (may_miss_better and partners[0] > stock.ids[group_of[end - 1]])
+            or not stock.is_first_in_line(group_of[wish], (level, member))
+        ):
+            stock.add_waiting(vectors[seeker], member)
+            continue
+
+        yield members[seeker].popleft(), partners.popleft(), distance_of[wish]
+        if members[seeker]:
+            heapq.heappush(line, (level, members[seeker][0], seeker, at))
+        elif is_crowd[seeker]:
+            stock.add_waiting(vectors[seeker], member)
