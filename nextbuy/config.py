@@ -87,8 +87,8 @@ class Windows:
 class BoostingSettings:
     """Settings of the boosted-tree classifier.
 
-    MLlib's trees have no penalty on leaf values, so fitting with ``l1_penalty`` or
-    ``l2_penalty`` set is refused by name instead of being ignored.
+    MLlib's trees have no penalty on leaf values, so a value for ``l1_penalty`` or
+    ``l2_penalty`` is refused by name instead of being ignored.
     """
 
     n_trees: int = 50
@@ -102,6 +102,11 @@ class BoostingSettings:
     l2_penalty: int | None = None
     seed: int = 8765
 
+    def __post_init__(self) -> None:
+        lacking = [name for name in ("l1_penalty", "l2_penalty") if getattr(self, name)]
+        if lacking:
+            raise ValueError(f"MLlib's boosted trees have no {' and no '.join(lacking)}")
+
 
 @dataclass(frozen=True)
 class FlowConfig:

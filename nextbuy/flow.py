@@ -16,6 +16,7 @@ from nextbuy.operators.feature_tables import FeatureLayout
 from nextbuy.operators.joins import fill_template
 from nextbuy.operators.profiles import prior_activity_features, profile_features
 from nextbuy.operators.quality import require_unique_keys
+from nextbuy.sources import folders
 from nextbuy.sources.schemas import CUSTOMER_TABLES
 from nextbuy.sources.tables import read_table
 from nextbuy.workspace import materialize
@@ -102,6 +103,13 @@ class PropensityFlow:
     def model(self) -> PurchaseModel:
         return train_boosted_trees(self.cohort(TRAINING), self.layout, self.config.boosting)
 
+    def saved_model(self, model_dir: str | None, own_folder: str) -> PurchaseModel:
+        """Load from ``model_dir``, or else from ``own_folder``, where a first call saves its fit."""
+        spark = self.targets.sparkSession
+        if model_dir is None and folders.newest_complete(spark, own_folder) is None:
+            self.model.save(spark, own_folder)
+        return PurchaseModel.load(spark, model_dir or own_folder)
+
     def predictions(self, model: PurchaseModel | None = None) -> DataFrame:
         """Each target's score and prediction at the scoring cutoff; fits only without ``model``."""
         scored = (model or self.model).predict_class(self.scoring_table, self.config.threshold)

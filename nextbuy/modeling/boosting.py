@@ -159,9 +159,6 @@ def train_boosted_trees(
 
 def fit_arranged(rows: DataFrame, layout: FeatureLayout, settings: BoostingSettings) -> PurchaseModel:
     """Fit on the rows of a ``TrainingSet``, or on a filtered part of them."""
-    lacking = [name for name in ("l1_penalty", "l2_penalty") if getattr(settings, name)]
-    if lacking:
-        raise ValueError(f"MLlib's boosted trees have no {' and no '.join(lacking)}")
     learner = GBTClassifier(
         featuresCol=_INPUTS,
         weightCol="_weight",

@@ -18,7 +18,6 @@ from nextbuy.operators.joins import attach_predictions, union_all
 from nextbuy.operators.metrics import count_positives
 from nextbuy.operators.ranking import with_rank
 from nextbuy.session import run_concurrently
-from nextbuy.sources import folders
 from nextbuy.sources.csv_files import publish_csv, sink_csv
 from nextbuy.sources.tables import read_log
 from nextbuy.workspace import materialize, scratch_folder
@@ -47,7 +46,7 @@ def score_targets(
 ) -> DataFrame:
     """Each target's purchase probability and prediction under a saved model."""
     flow = _flow(spark, data_dir, config, model_dir)
-    model = saved_model(flow, model_dir, own_folder=scratch_folder(spark, "model"))
+    model = flow.saved_model(model_dir, own_folder=scratch_folder(spark, "model"))
     predictions = materialize(flow.predictions(model))
     n_buyers = F.lit(count_positives(predictions)).cast("bigint")
     return predictions.withColumn("n_predicted_buyers", n_buyers)
@@ -85,14 +84,6 @@ def all_product_submission(
     return scores
 
 
-def saved_model(flow: PropensityFlow, model_dir: str | None, own_folder: str) -> PurchaseModel:
-    """Load from ``model_dir``, or else from ``own_folder``, where a first call saves a new fit."""
-    spark = flow.targets.sparkSession
-    if model_dir is None and folders.newest_complete(spark, own_folder) is None:
-        flow.model.save(spark, own_folder)
-    return PurchaseModel.load(spark, model_dir or own_folder)
-
-
 def _flow(
     spark: SparkSession, data_dir: str, config: FlowConfig, model_dir: str | None
 ) -> PropensityFlow:

@@ -1,7 +1,7 @@
 """Jobs that read their log as a stream of Parquet files.
 
-Each run takes up the files that have arrived since the last run on the same ``output``.
-To keep one running instead, call ``start`` on its class in ``nextbuy.streaming``.
+Each run takes up the files that have arrived since the last run on the same ``output`` and then
+stops. With an interval in ``every``, such as ``"1 minute"``, it keeps running instead.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from nextbuy.config import DEFAULTS, FlowConfig
 from nextbuy.flow import PropensityFlow
 from nextbuy.operators.feature_tables import join_targets
 from nextbuy.plans.loading import JUDGED_LINES_SQL
-from nextbuy.plans.scoring import saved_model
 from nextbuy.plans.snapshots import SNAPSHOT_FEATURES_SQL
 from nextbuy.sources.tables import read_table, stream_table
 from nextbuy.streaming.features import LastPurchaseDay, LookbackFeatures, PeriodCounts
@@ -22,11 +21,11 @@ from nextbuy.workspace import materialize, scratch_folder
 
 
 def stream_ingest_trust_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load branch CSV lines as they arrive, and account for every line of every file."""
     job = LineIngest(spark, output or scratch_folder(spark, "branch-lines"))
-    return job.catch_up(stream_table(spark, data_dir, "trust_csv_lines"))
+    return job.run(stream_table(spark, data_dir, "trust_csv_lines"), every)
 
 
 FILE_ACCOUNTS_SQL = f"""
@@ -39,11 +38,15 @@ GROUP BY file_name
 
 
 def stream_lookback_features(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULTS,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each active customer's features for the scoring cutoff up to date."""
     job = LookbackFeatures(spark, output or scratch_folder(spark, "lookback"), config)
-    return job.catch_up(_stream_log(spark, data_dir, config))
+    return job.run(_stream_log(spark, data_dir, config), every)
 
 
 ACTIVE_FEATURES_SQL = f"""
@@ -52,12 +55,16 @@ SELECT * EXCLUDE (cutoff, label) FROM ({SNAPSHOT_FEATURES_SQL}) WHERE cutoff = 9
 
 
 def stream_period_counts(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULTS,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Count transactions and distinct buyers per period, apart for targets and controls."""
     targets = read_table(spark, data_dir, "target_list", config.text_keys)
     job = PeriodCounts(spark, output or scratch_folder(spark, "periods"), targets, config)
-    return job.catch_up(_stream_log(spark, data_dir, config))
+    return job.run(_stream_log(spark, data_dir, config), every)
 
 
 PERIOD_COUNTS_SQL = """
@@ -75,12 +82,16 @@ GROUP BY period_start, cohort
 
 
 def stream_last_trust_day(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULTS,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every customer's last purchase day current, starting from ``recent_activity``."""
     recent = read_table(spark, data_dir, "recent_activity", config.text_keys)
     job = LastPurchaseDay(spark, output or scratch_folder(spark, "last-day"), recent, config)
-    return job.catch_up(_stream_log(spark, data_dir, config))
+    return job.run(_stream_log(spark, data_dir, config), every)
 
 
 LAST_TRUST_DAY_SQL = """
@@ -102,6 +113,7 @@ def stream_score_targets(
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Rescore targets with a saved model whenever transactions change their features.
 
@@ -109,10 +121,10 @@ def stream_score_targets(
     """
     flow = PropensityFlow.read(spark, data_dir, config)
     output = output or scratch_folder(spark, "scores")
-    model = saved_model(flow, model_dir, own_folder=f"{output}/model")
+    model = flow.saved_model(model_dir, own_folder=f"{output}/model")
     static_features = materialize(join_targets(flow.targets, *flow.static_parts))
     job = TargetScores(spark, output, static_features, model, config)
-    return job.catch_up(_stream_log(spark, data_dir, config))
+    return job.run(_stream_log(spark, data_dir, config), every)
 
 
 def _stream_log(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:

@@ -25,9 +25,9 @@ class StreamJob(ABC):
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived since the last run and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Continue from the last run, wait for the stream to end and return the result."""
+        self.start(stream, every).awaitTermination()
         return self.read()
 
     @abstractmethod
