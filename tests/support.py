@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
+from nextbuy.sources import folders
+
 # Spark's name for each DuckDB type that a result may have.
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -51,6 +55,22 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(df, connection.sql(sql).fetchall())
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_completing(pattern: str):
+    """A context in which a job stops after writing a matching folder but before marking it."""
+    mark_complete = folders.mark_complete
+
+    def mark_or_stop(spark, folder: str) -> None:
+        if re.search(pattern, folder):
+            raise Stop(folder)
+        mark_complete(spark, folder)
+
+    return mock.patch.object(folders, "mark_complete", mark_or_stop)
+
+
 def area_under_roc(labels, scores) -> float:
     """The chance that a buyer outscores a non-buyer, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
