@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 # Field contents that mean "no value", in exactly this case.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")
 
+INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.StringType())
+
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -22,24 +24,24 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def is_well_quoted(line: Column) -> Column:
-    """True if double quotes occur only in pairs that enclose a whole field."""
-    return ~line.contains('"') | line.rlike(_WELL_QUOTED_LINE)
-
-
 def split_fields(line: Column) -> Column:
-    """The fields of a line without their quotes, untrimmed; null if it is wrongly quoted."""
+    """The untrimmed contents of a line's fields.
+
+    Null unless double quotes occur only in pairs that enclose a whole field.
+    """
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), quoted)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_WELL_QUOTED_LINE), quoted)
 
 
 def without_byte_order_mark(line: Column) -> Column:
     return F.regexp_replace(line, "\\A\ufeff", "")
 
 
-def unless_missing(text: Column) -> Column:
-    """``text``, or null where it is a missing-value token."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def is_missing(text: Column) -> Column:
+    """True for a missing-value token."""
+    # Unlike ``isin`` this generates a loop, which keeps a wide row's code small enough to compile.
+    return F.array_contains(F.lit(list(MISSING_TOKENS)), text)
 
 
 def strict_number(text: Column, data_type: T.DataType) -> Column:
@@ -48,3 +50,14 @@ def strict_number(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.IntegralType):
         return F.when(text.rlike(_WHOLE_NUMBER), number)
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
+def narrowest_type(text: Column) -> Column:
+    """The position in ``INFERRED_TYPES`` of the first type that fits; null for a missing value."""
+    whole, decimal = (strict_number(text, kind).isNotNull() for kind in INFERRED_TYPES[:2])
+    return F.when(whole, 0).when(decimal, 1).when(~is_missing(text), 2)
+
+
+def column_type(widest_fit: Column) -> Column:
+    """A column's type from the greatest ``narrowest_type`` of its values; double without any."""
+    return F.coalesce(widest_fit, F.lit(1))

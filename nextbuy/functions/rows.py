@@ -1,10 +1,11 @@
-"""Reshaping one wide row into several."""
+"""Building rows and arrays out of columns and constants."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,3 +20,13 @@ def stack_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     After a global aggregation it yields a report with a fixed set of rows, also on empty input.
     """
     return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
+
+
+def array_literal(values: list, element_type: str) -> Column:
+    """A constant array, handed to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few constant rows, made inside the plan so that reading them starts no Python worker."""
+    return spark.range(1, numPartitions=1).select(stack_rows(rows))

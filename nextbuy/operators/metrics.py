@@ -5,13 +5,16 @@ Each metric is one aggregation to a handful of counts; the ratios follow from th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY
 from nextbuy.functions.aggregates import ratio_or_zero, total
 from nextbuy.functions.levels import flag, observed, threshold_score
-from nextbuy.functions.rows import named, stack_rows
+from nextbuy.functions.rows import literal_rows, named, stack_rows
+from nextbuy.operators.joins import union_all
 from nextbuy.operators.ranking import with_rank
 
 # The cells of the confusion matrix by label and prediction.
@@ -38,11 +41,14 @@ def confusion_matrix(
 
 
 def classification_report(
-    df: DataFrame, label: str = "label", prediction: str = "prediction"
+    df: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Precision, recall, F1 and support per class and averaged; 0 on a zero denominator."""
+    """Precision, recall, F1 and support per class and averaged; 0 on a zero denominator.
+
+    With columns in ``by``, each of their groups gets its own five rows.
+    """
     rows = ({"report_row": name, **values} for name, values in _report_rows().items())
-    return df.agg(*_cell_counts(label, prediction)).select(stack_rows(rows))
+    return df.groupBy(*by).agg(*_cell_counts(label, prediction)).select(*by, stack_rows(rows))
 
 
 def precision_recall(
@@ -99,14 +105,15 @@ def with_f1(predicted: DataFrame, group: str, name: str = "f1_1") -> DataFrame:
 
 def loss_curve(
     scored: DataFrame,
-    groups: list[str],
+    groups: Sequence[str],
     positive_weight: float = 1.0,
     threshold: float = DEFAULTS.threshold,
 ) -> DataFrame:
     """Per group, the class-weighted logistic loss and the unweighted class-1 F1."""
     bought, score = F.col("label") == 1, F.col("score")
     weight = F.when(bought, float(positive_weight)).otherwise(1.0)
-    surprise = -F.log(F.greatest(F.when(bought, score).otherwise(1 - score), F.lit(_LEAST_PROBABILITY)))
+    of_true_label = F.when(bought, score).otherwise(1 - score)
+    surprise = -F.log(F.greatest(of_true_label, F.lit(_LEAST_PROBABILITY)))
     return (
         scored.withColumn("prediction", threshold_score(score, threshold))
         .groupBy(*groups)
@@ -122,61 +129,57 @@ def loss_curve(
 def threshold_sweep(scored: DataFrame) -> DataFrame:
     """Class-1 results at each whole percent as threshold; ``is_best`` marks the first top F1.
 
-    Customers are first counted by how many thresholds they exceed, so all later steps, the
-    windows included, handle about a hundred rows.
+    Customers are first counted by the last threshold they exceed, so that every later step
+    handles a number of rows that does not depend on the data.
     """
     score, bought = observed(F.col("score")), F.col("label") == 1
     nearest_pct = F.rint(F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)) * 100).cast("int")
     last_exceeded = nearest_pct - 1 + flag(score > nearest_pct / 100)
-    tallies = scored.groupBy(last_exceeded.alias("threshold_pct")).agg(
-        F.count_if(bought).alias("buyers"), F.count_if(~bought).alias("others")
-    )
-    every_threshold = scored.sparkSession.range(101, numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(0), F.lit(0)
-    )
-    from_the_top = Window.orderBy(F.desc("threshold_pct"))
+    tallies = scored.groupBy("label", last_exceeded.alias("last_exceeded")).count()
+    even_if_empty = literal_rows(scored.sparkSession, [{"count": 0}])
+    chosen, n_customers = F.col("threshold_pct") <= F.col("last_exceeded"), F.col("count")
     counts = {
-        "tp": F.sum("buyers").over(from_the_top),
-        "fp": F.sum("others").over(from_the_top),
-        "fn": F.sum("buyers").over(Window.partitionBy()) - F.sum("buyers").over(from_the_top),
+        "n_predicted_buyers": total(F.when(chosen, n_customers)),
+        "tp": total(F.when(chosen & bought, n_customers)),
+        "fp": total(F.when(chosen & ~bought, n_customers)),
+        "fn": total(F.when(~chosen & bought, n_customers)),
     }
-    best_first = Window.orderBy(F.desc("f1_1"), "threshold_pct")
+    best = F.max_by("threshold_pct", F.struct("f1_1", -F.col("threshold_pct")))
     return (
-        tallies.union(every_threshold)
+        union_all([tallies, even_if_empty])
+        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
         .groupBy("threshold_pct")
-        .agg(total("buyers").alias("buyers"), total("others").alias("others"))
-        .select("threshold_pct", *named(counts))
-        .where(F.col("threshold_pct") >= 0)
-        .select(
-            "threshold_pct",
-            (F.col("tp") + F.col("fp")).alias("n_predicted_buyers"),
-            *counts,
-            *named(_buyer_ratios()),
-        )
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
+        .agg(*named(counts))
+        .withColumns(_buyer_ratios())
+        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"), best.alias("best"))
+        .select(F.inline("rows"), "best")
+        .withColumn("is_best", F.col("threshold_pct") == F.col("best"))
+        .drop("best")
     )
 
 
 def score_band_lift(scored: DataFrame, n_bands: int = 10, key: str = KEY) -> DataFrame:
     """Equal bands of customers, best scores first, with the buyers that each band reaches."""
     ranked = with_rank(scored.select(key, "score", "label"), [F.desc("score"), key], "rank")
-    band = F.expr(f"cast(1 + (rank - 1) * {n_bands} div {max(ranked.count(), 1)} as int)")
-    bands = ranked.groupBy(band.alias("band")).agg(
+    buyers = F.count_if(F.col("label") == 1)
+    everyone, all_buyers = ranked.agg(F.count("*"), buyers).first()
+    band = F.expr(f"int(1 + (rank - 1) * {n_bands} div {max(everyone, 1)})").alias("band")
+    bands = ranked.groupBy(band).agg(
         F.count("*").alias("n_customers"),
-        F.count_if(F.col("label") == 1).alias("n_buyers"),
+        buyers.alias("n_buyers"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
     )
-    all_buyers, everyone = (F.sum(n).over(Window.partitionBy()) for n in ("n_buyers", "n_customers"))
     buy_rate = F.col("n_buyers") / F.col("n_customers")
-    reached = F.sum("n_buyers").over(Window.orderBy("band"))
-    return bands.withColumns(
-        {
-            "buy_rate": buy_rate,
-            "lift": F.try_divide(buy_rate, all_buyers / everyone),
-            "cumulative_recall": F.try_divide(reached, all_buyers),
-        }
-    )
+    so_far = F.filter("bands", lambda other: other["band"] <= F.col("band"))
+    reached = F.aggregate(so_far, F.lit(0).cast("bigint"), lambda n, other: n + other["n_buyers"])
+    ratios = {
+        "buy_rate": buy_rate,
+        "lift": F.try_divide(buy_rate, F.lit(all_buyers / max(everyone, 1))),
+        "cumulative_recall": F.try_divide(reached, F.lit(all_buyers)),
+    }
+    together = bands.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("bands"))
+    return together.select(F.inline("bands"), "bands").withColumns(ratios).drop("bands")
 
 
 def _cell_counts(label: str = "label", prediction: str = "prediction") -> list[Column]:
@@ -214,12 +217,13 @@ def _report_rows() -> dict[str, dict[str, Column]]:
 
     negative, positive = of_class(tn, fn, fp), of_class(tp, fp, fn)
     both = list(zip(negative, positive))
+    weighted = [ratio_or_zero(a * n_negative + b * n_positive, n_rows) for a, b in both]
     rows = {
         "0": [*negative, n_negative],
         "1": [*positive, n_positive],
         "micro": [*[ratio_or_zero(tn + tp, n_rows)] * 3, n_rows],
         "macro": [*[(a + b) / 2 for a, b in both], n_rows],
-        "weighted": [*[ratio_or_zero(a * n_negative + b * n_positive, n_rows) for a, b in both], n_rows],
+        "weighted": [*weighted, n_rows],
     }
     columns = ("precision_score", "recall_score", "f1_score", "support")
     return {name: dict(zip(columns, values)) for name, values in rows.items()}

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextbuy.config import KEY
 from nextbuy.functions.aggregates import total
-from nextbuy.functions.rows import named, stack_rows
+from nextbuy.functions.rows import literal_rows, named, stack_rows
 from nextbuy.operators.joins import union_all
 
 
@@ -54,8 +54,7 @@ def table_checks(
         )
 
     name, rows, keyed = F.col("table_name"), F.col("rows"), F.col(key).isNotNull()
-    spark = tables[register].sparkSession
-    even_if_empty = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    even_if_empty = literal_rows(tables[register].sparkSession, ({"table_name": t} for t in tables))
     customers = union_all([*(per_customer(*table) for table in tables.items()), even_if_empty])
     is_log = name.isin(*day_columns)
     counts = {
@@ -76,37 +75,40 @@ def table_checks(
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, nulls, exact distinct values and, for text, characters."""
-
-    def cell(table: str, field: T.StructField) -> dict[str, Column | object]:
-        value = F.col(field.name)
-        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-            # The two zeros are one value, but would print differently.
-            value = F.when(value == 0, 0.0).otherwise(value)
-        return {
-            "table_name": table,
-            "column_name": field.name,
-            "is_text": isinstance(field.dataType, T.StringType),
-            "value": value.cast("string"),
-        }
+    """Per table and column: rows, nulls, exact distinct values and, for text, characters.
+
+    All cells go through one aggregation, keyed by a column number and the value in its own type.
+    """
+    columns = [(table, field) for table, df in tables.items() for field in df.schema]
+    types = list(dict.fromkeys([T.StringType(), *(field.dataType for _, field in columns)]))
+    slots = [f"value_{n}" for n in range(len(types))]
+
+    def cell(number: int, field: T.StructField) -> dict[str, object]:
+        values = [F.col(field.name) if t == field.dataType else F.lit(None).cast(t) for t in types]
+        return {"number": number, **dict(zip(slots, values))}
 
     cells = union_all(
-        df.select(stack_rows(cell(name, field) for field in df.schema))
+        df.select(stack_rows(cell(n, field) for n, (own, field) in enumerate(columns) if own == name))
         for name, df in tables.items()
     )
-    column, value, copies = ["table_name", "column_name", "is_text"], F.col("value"), F.col("count")
+    is_null, copies = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots)), F.col("count")
     counts = {
-        "n_rows": total(copies),
-        "n_null": total(F.when(value.isNull(), copies)),
-        "n_distinct": F.count(value),
-        "n_chars": F.when(F.col("is_text"), total(F.length(value) * copies)),
+        "n_rows": F.sum(copies),
+        "n_null": F.sum(F.when(is_null, copies)),
+        "n_distinct": F.count_if(~is_null),
+        "n_chars": F.sum(F.length(slots[0]) * copies),
     }
-    even_if_empty = cells.sparkSession.range(1, numPartitions=1).select(
-        stack_rows(
-            {part: cell(name, field)[part] for part in column}
-            for name, df in tables.items()
-            for field in df.schema
-        )
+    profile = cells.groupBy("number", *slots).count().groupBy("number").agg(*named(counts))
+    names = literal_rows(
+        cells.sparkSession,
+        (
+            {"number": n, "table_name": table, "column_name": f.name, "text": f.dataType == types[0]}
+            for n, (table, f) in enumerate(columns)
+        ),
+    )
+    return (
+        names.join(profile, "number", "left")
+        .fillna(0, list(counts))
+        .withColumn("n_chars", F.when(F.col("text"), F.col("n_chars")))
+        .drop("number", "text")
     )
-    values = union_all([cells.groupBy(*column, "value").count(), even_if_empty])
-    return values.groupBy(*column).agg(*named(counts)).drop("is_text")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.config import KEY
+from nextbuy.functions.rows import array_literal
 from nextbuy.workspace import materialize
 
 
@@ -18,7 +19,7 @@ def with_rank(
 
     A plain window would sort each group in one task. Here the rows are range-partitioned and
     numbered locally, and each slice of a group is shifted by the sizes of the slices before it.
-    The only window runs over those sizes, one per partition at most.
+    The ``within`` columns must not be null.
     """
     placed = materialize(
         df.repartitionByRange(*within, *order)
@@ -28,11 +29,18 @@ def with_rank(
     slices = placed.groupBy("_slice", *within).agg(
         F.count("*").alias("_size"), F.min("_row").alias("_first")
     )
-    rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice")) - F.col("_size")
-    shifts = slices.select("_slice", *within, (rows_before - F.col("_first") + 1).alias("_shift"))
-    # Without groups there is one shift per partition, whatever the number of rows.
-    shifted = placed.join(shifts if within else F.broadcast(shifts), ["_slice", *within])
-    return shifted.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
+    # A group has at most one slice per partition, which bounds the window and the collect.
+    if within:
+        through = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice"))
+        shifts = slices.withColumn("_shift", through - F.col("_size") - F.col("_first"))
+        placed, shift = placed.join(shifts, ["_slice", *within]), F.col("_shift")
+    else:
+        shifts, n_before = {}, 0
+        for number, size, first in sorted(slices.collect()):
+            shifts[number], n_before = n_before - first, n_before + size
+        by_slice = [shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)]
+        shift = array_literal(by_slice, "bigint")[F.col("_slice")]
+    return placed.select(*df.columns, (F.col("_row") + shift + 1).alias(name))
 
 
 def stratified_folds(

@@ -19,12 +19,16 @@ from nextbuy.functions.aggregates import total
 from nextbuy.functions.days import average_gap, day_number, days_between
 from nextbuy.functions.levels import flag, observed
 from nextbuy.functions.rows import named, stack_rows
+from nextbuy.operators.joins import union_all
 
 # A day number, or a date for logs that hold dates or timestamps.
 Day = int | datetime.date
 
 _EPOCH = datetime.date(1970, 1, 1)
 
+# More cutoffs side by side would outgrow the 100 columns that Spark generates code for.
+_CUTOFFS_PER_SCAN = 7
+
 
 def filter_day_range(df: DataFrame, day: str, first: Day, last: Day) -> DataFrame:
     """The rows from day ``first`` to the end of day ``last``.
@@ -122,6 +126,12 @@ def forward_label(
     )
 
 
+def cutoff_batches(cutoffs: Sequence[Day]) -> list[list[Day]]:
+    """The distinct cutoffs, in batches that one scan of the log can serve."""
+    days = sorted(set(cutoffs))
+    return [days[n : n + _CUTOFFS_PER_SCAN] for n in range(0, len(days), _CUTOFFS_PER_SCAN)]
+
+
 def snapshot_features(
     events: DataFrame,
     cutoffs: Sequence[Day] = DEFAULTS.cutoffs,
@@ -131,9 +141,14 @@ def snapshot_features(
 ) -> DataFrame:
     """Features at each cutoff for every customer anywhere in the log, active then or not.
 
-    Cutoffs up to ``labelled_through`` get a label; at later ones it is null. All cutoffs are
-    totalled side by side, so the log is read and shuffled once and no event is multiplied.
+    Cutoffs up to ``labelled_through`` get a label; at later ones it is null. A batch of cutoffs
+    is totalled side by side, in one scan and one shuffle and without multiplying any event.
     """
+    batches = cutoff_batches(cutoffs)
+    if len(batches) > 1:
+        parts = (snapshot_features(events, each, labelled_through, log, windows) for each in batches)
+        return union_all(parts)
+
     aggregates, rows = {}, []
     for position, cutoff in enumerate(dict.fromkeys(cutoffs)):
         day = _number(cutoff)

@@ -20,9 +20,6 @@ from nextbuy.workspace import materialize
 # Day numbers start here; 0 and negative days are codes for "unknown".
 FIRST_DAY = 1
 
-# More cutoffs side by side would outgrow the number of columns that Spark generates code for.
-CUTOFFS_PER_PASS = 7
-
 
 def backfill_snapshots(
     events: DataFrame,
@@ -41,8 +38,7 @@ def backfill_snapshots(
     spark = events.sparkSession
     partitions = {cutoff: f"{folder}/cutoff={cutoff}" for cutoff in sorted(cutoffs)}
     due = [c for c, path in partitions.items() if rewrite or not folders.is_complete(spark, path)]
-    for start in range(0, len(due), CUTOFFS_PER_PASS):
-        batch = due[start : start + CUTOFFS_PER_PASS]
+    for batch in snapshots.cutoff_batches(due):
         rows = snapshots.snapshot_features(events, batch, labelled_through, log, windows)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("cutoff").parquet(folder)

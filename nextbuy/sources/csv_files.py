@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextbuy.functions.csv_fields import strict_number, unless_missing
+from nextbuy.functions import csv_fields
+from nextbuy.functions.rows import named
 from nextbuy.sources.folders import replacing_writer
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and outer spaces belong to the value.
@@ -39,11 +40,11 @@ def scan_csv(
     raw = spark.read.csv(
         path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
-    texts = {name: unless_missing(raw[_quoted(name)]) for name in raw.columns}
-    inferred = _infer_fields(raw, {n: text for n, text in texts.items() if n.lower() not in declared})
-    return raw.select(
-        *[_typed(text, declared.get(name.lower()) or inferred[name]) for name, text in texts.items()]
-    )
+    texts = {name: F.col(_quoted(name)) for name in raw.columns}
+    raw = raw.select(*named({n: F.when(~csv_fields.is_missing(t), t) for n, t in texts.items()}))
+    undeclared = {name: text for name, text in texts.items() if name.lower() not in declared}
+    fields = declared | {field.name.lower(): field for field in _infer_fields(raw, undeclared)}
+    return raw.select(*[_typed(text, fields[name.lower()]) for name, text in texts.items()])
 
 
 def sink_csv(df: DataFrame, folder: str) -> None:
@@ -61,18 +62,12 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _infer_fields(raw: DataFrame, texts: dict[str, Column]) -> dict[str, T.StructField]:
+def _infer_fields(raw: DataFrame, texts: dict[str, Column]) -> list[T.StructField]:
     if not texts:
-        return {}
-    types = (T.LongType(), T.DoubleType(), T.StringType())
-
-    def narrowest(text: Column) -> Column:
-        fits = [strict_number(F.trim(text), kind).isNotNull() for kind in types[:2]]
-        per_value = F.when(fits[0], 0).when(fits[1], 1).when(text.isNotNull(), 2)
-        return F.coalesce(F.max(per_value), F.lit(1))
-
-    choices = raw.agg(F.array(*map(narrowest, texts.values()))).first()[0]
-    return {name: T.StructField(name, types[choice]) for name, choice in zip(texts, choices)}
+        return []
+    fits = [F.max(csv_fields.narrowest_type(F.trim(text))) for text in texts.values()]
+    choices = raw.agg(F.array(*map(csv_fields.column_type, fits))).first()[0]
+    return [T.StructField(name, csv_fields.INFERRED_TYPES[n]) for name, n in zip(texts, choices)]
 
 
 def _typed(text: Column, field: T.StructField) -> Column:

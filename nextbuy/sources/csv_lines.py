@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from nextbuy.config import KEY
 from nextbuy.functions import csv_fields
+from nextbuy.functions.aggregates import total
 from nextbuy.functions.rows import named
 from nextbuy.sources.folders import replacing_writer
 from nextbuy.sources.schemas import BRANCH_FIELDS
@@ -32,13 +33,11 @@ def judge_lines(lines: DataFrame, fields: T.StructType = BRANCH_FIELDS) -> DataF
     ``field_count`` and ``bad_value``; the last also names the leftmost failing column.
     """
     text, parts = F.col("line_text"), F.col("parts")
-    contents = {
-        f"{f.name}_text": csv_fields.unless_missing(F.trim(F.get(parts, position)))
-        for position, f in enumerate(fields)
-    }
+    contents = {f"{name}_text": F.trim(F.get(parts, n)) for n, name in enumerate(fields.names)}
     values = {f.name: csv_fields.strict_number(F.col(f"{f.name}_text"), f.dataType) for f in fields}
     failures = [
-        F.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), name) for name in values
+        F.when(F.col(name).isNull() & ~csv_fields.is_missing(F.col(f"{name}_text")), name)
+        for name in values
     ]
     reason = (
         F.when(parts.isNull(), "quoting")
@@ -129,29 +128,26 @@ def infer_line_schemas(lines: DataFrame) -> DataFrame:
     headers = lines.where(is_header).withColumn(
         "line_text", csv_fields.without_byte_order_mark(F.col("line_text"))
     )
-    value = csv_fields.unless_missing(F.col("content"))
-    counts = {
-        "n_values": F.count(value),
-        "n_missing": F.count_if(value.isNull()),
-        "n_whole": F.count(csv_fields.strict_number(value, T.LongType())),
-        "n_decimal": F.count(csv_fields.strict_number(value, T.DoubleType())),
-    }
-    tallies = fields_of(lines.where(~is_header)).groupBy(*column).agg(*named(counts))
-    n_values = F.col("n_values")
-    inferred_type = (
-        F.when((n_values > 0) & (F.col("n_whole") == n_values), "bigint")
-        .when(F.col("n_decimal") == n_values, "double")
-        .otherwise("string")
+    type_names = F.lit([kind.simpleString() for kind in csv_fields.INFERRED_TYPES])
+    tallies = (
+        fields_of(lines.where(~is_header))
+        .withColumn("fit", csv_fields.narrowest_type(F.col("content")))
+        .groupBy(*column)
+        .agg(
+            F.max("fit").alias("widest_fit"),
+            F.count("fit").alias("n_values"),
+            F.count_if(F.col("fit").isNull()).alias("n_missing"),
+        )
     )
     return (
         fields_of(headers)
         .join(tallies, column, "left")
-        .fillna(0, list(counts))
+        .fillna(0, ["n_values", "n_missing"])
         .select(
             "file_name",
             (F.col("position") + 1).alias("column_no"),
             F.col("content").alias("column_name"),
-            inferred_type.alias("inferred_type"),
+            type_names[csv_fields.column_type(F.col("widest_fit"))].alias("inferred_type"),
             "n_values",
             "n_missing",
         )

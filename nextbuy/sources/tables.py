@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from nextbuy.config import KEY, FlowConfig
+from nextbuy.config import KEY, EventLog, FlowConfig
+from nextbuy.session import run_concurrently
 from nextbuy.sources.csv_files import scan_csv
 from nextbuy.sources.folders import exists, replacing_writer
 from nextbuy.sources.schemas import LOAD_DAY, SCHEMAS, SOURCE_TABLES
@@ -37,6 +40,23 @@ def read_table(spark: SparkSession, data_dir: str, table: str, text_keys: bool =
     return df
 
 
+def read_tables(
+    spark: SparkSession, data_dir: str, tables: Iterable[str], text_keys: bool = False
+) -> dict[str, DataFrame]:
+    """Several input tables by name, listed and opened at the same time."""
+    tables = list(tables)
+    read = run_concurrently(spark, lambda name: read_table(spark, data_dir, name, text_keys), tables)
+    return dict(zip(tables, read))
+
+
+def read_logs(
+    spark: SparkSession, data_dir: str, logs: Mapping[str, EventLog], text_keys: bool = False
+) -> dict[str, DataFrame]:
+    """Several event logs, under the names they have in ``logs``."""
+    tables = read_tables(spark, data_dir, (log.table for log in logs.values()), text_keys)
+    return {name: tables[log.table] for name, log in logs.items()}
+
+
 def read_log(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
     """The event log of the configured product."""
     return read_table(spark, data_dir, config.log.table, config.text_keys)
@@ -60,10 +80,11 @@ def load_csv_tables(
     spark: SparkSession, csv_dir: str, data_dir: str, text_keys: bool = False
 ) -> dict[str, DataFrame]:
     """Load the eight CSV extracts into typed Parquet tables, replacing an earlier load."""
-    loaded = {}
-    for table in SOURCE_TABLES:
+
+    def load(table: str) -> DataFrame:
         typed = scan_csv(spark, f"{csv_dir}/{table}.csv", declared_schema(table, text_keys))
         folder = f"{data_dir}/{table}.parquet"
         replacing_writer(typed, folder).parquet(folder)
-        loaded[table] = read_table(spark, data_dir, table)
-    return loaded
+        return read_table(spark, data_dir, table)
+
+    return dict(zip(SOURCE_TABLES, run_concurrently(spark, load, SOURCE_TABLES)))
