@@ -94,7 +94,8 @@ def first_copies(points: DataFrame, k: int) -> DataFrame:
     """
     if k == 1:
         return points.groupBy("vector").agg(F.min("id").alias("id"))
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    # Sorting by a hash first spares most comparisons of whole vectors.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
     return points.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
 
 

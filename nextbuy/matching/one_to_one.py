@@ -19,14 +19,14 @@ import math
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nextbuy.matching.crowds import pair_off_crowds
 from nextbuy.matching.district import certain_pairs
 from nextbuy.matching.neighbors import DEFAULT_SIZES, SearchSizes, first_copies, search
 from nextbuy.operators.joins import union_all
-from nextbuy.operators.ranking import with_rank
 from nextbuy.workspace import materialize
 
 
@@ -45,7 +45,9 @@ class PassSizes:
     search: SearchSizes = DEFAULT_SIZES
 
 
-def match_one_to_one(left: DataFrame, right: DataFrame, sizes: PassSizes | None = None) -> DataFrame:
+def match_one_to_one(
+    left: DataFrame, right: DataFrame, sizes: PassSizes | None = None
+) -> DataFrame:
     """Every left point with its own ``right`` point and ``distance``; null once those ran out."""
     sizes = sizes or PassSizes()
     left, right = materialize(left), materialize(right)
@@ -72,9 +74,11 @@ def _one_pass(left: DataFrame, right: DataFrame, sizes: PassSizes) -> DataFrame:
     has_crowds = longest == sizes.queue
 
     # Groups whose first wishes lie together compete with each other, so they share a district.
+    first_wish = F.col("wishes")[0]
+    wishes = materialize(_lists(seekers, offers, spare, sizes, "wishes"))
     seekers = materialize(
-        seekers.join(_lists(seekers, offers, spare, sizes, "wishes"), "id")
-        .repartitionByRange(n_districts, "cell", F.expr("wishes[0].right"), F.expr("wishes[0]"), "id")
+        seekers.join(wishes, "id")
+        .repartitionByRange(n_districts, "cell", first_wish.right, first_wish.remoteness, "id")
         .withColumn("district", F.spark_partition_id())
     )
     wished = seekers.select("district", F.explode("wishes.right").alias("id")).distinct()
@@ -89,11 +93,8 @@ def _one_pass(left: DataFrame, right: DataFrame, sizes: PassSizes) -> DataFrame:
     stock = stock.join(suitors, "id").select(*stock.columns, _first_outside_claim().alias("rival"))
     pairs = _walk_districts(seekers, stock)
     if has_crowds:
-        crowds = seekers.where("is_crowd").withColumnRenamed("id", "crowd")
-        granted = _uncontested_wishes(crowds, suitors).join(offers, "id")
-        members = _members(left, crowds, ["crowd"], sizes.queue)
-        partners = _members(right, granted, ["crowd", "remoteness", "distance"], sizes.queue)
-        pairs = pairs.union(_pair_off(members, partners)).distinct()
+        in_bulk = pair_off_crowds(left, right, seekers, offers, suitors, sizes.queue, sizes.search)
+        pairs = pairs.union(in_bulk).distinct()
     return pairs
 
 
@@ -106,7 +107,9 @@ def _groups(points: DataFrame, queue: int) -> DataFrame:
     )
 
 
-def _lists(groups: DataFrame, others: DataFrame, spare: int, sizes: PassSizes, name: str) -> DataFrame:
+def _lists(
+    groups: DataFrame, others: DataFrame, spare: int, sizes: PassSizes, name: str
+) -> DataFrame:
     """Per group its nearest other groups in order, and whether the list may omit any."""
     wanted = F.pow(2, F.ceil(F.log2(F.size("queue")))) + spare
     cells = replace(sizes.search, cell_rows=max(sizes.search.cell_rows, 16 * spare))
@@ -139,39 +142,6 @@ def _walk_districts(seekers: DataFrame, stock: DataFrame) -> DataFrame:
         types = own["id"].type, offered["id"].type, pa.float64()
         return pa.table(list(map(pa.array, columns, types)), names=["left", "right", "distance"])
 
+    # Renaming gives the stock a district column of its own, so Spark can tell the sides apart.
     stock = stock.toDF(*stock.columns)
     return seekers.groupBy("district").cogroup(stock.groupBy("district")).applyInArrow(walk, schema)
-
-
-def _uncontested_wishes(crowds: DataFrame, suitors: DataFrame) -> DataFrame:
-    """Each crowd's wishes up to the first that another group is at least as near to."""
-    first, second = F.col("suitors")[0], F.get("suitors", 1)
-    undisputed = second.isNull() | (second["remoteness"] > first["remoteness"])
-    owners = suitors.select("id", F.when(undisputed, first["right"]["id"]).alias("owner"))
-    list_end = F.when(F.col("is_partial"), F.element_at("wishes", -1)["remoteness"])
-    wishes = crowds.select("crowd", list_end.alias("end"), F.inline("wishes"))
-    contested = F.when(~F.col("owner").eqNullSafe(F.col("crowd")), F.col("remoteness"))
-    stop = F.min(F.least(contested, "end", F.lit(math.inf))).over(Window.partitionBy("crowd"))
-    return (
-        wishes.withColumnRenamed("right", "id")
-        .join(owners, "id")
-        .withColumn("stop", stop)
-        .where(F.col("remoteness") < F.col("stop"))
-    )
-
-
-def _members(points: DataFrame, groups: DataFrame, columns: list[str], queue: int) -> DataFrame:
-    """The ``id`` of every member of the groups. Crowds are looked up with a salted join."""
-    shown = groups.where(~F.col("is_crowd")).select(*columns, F.explode("queue").alias("id"))
-    salts = F.explode(F.sequence(F.lit(0), F.lit(queue - 1))).alias("salt")
-    crowds = groups.where("is_crowd").select(*columns, "vector", salts)
-    salted = points.withColumn("salt", F.pmod(F.hash("id"), F.lit(queue)))
-    return shown.union(salted.join(crowds, ["vector", "salt"]).select(*columns, "id"))
-
-
-def _pair_off(members: DataFrame, partners: DataFrame) -> DataFrame:
-    """Within each crowd, the n-th member with the n-th nearest partner."""
-    members = with_rank(members.withColumnRenamed("id", "left"), ["left"], "n", ["crowd"])
-    partners = partners.withColumnRenamed("id", "right")
-    partners = with_rank(partners, ["remoteness", "right"], "n", ["crowd"])
-    return members.join(partners, ["crowd", "n"]).select("left", "right", "distance")

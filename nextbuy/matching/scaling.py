@@ -27,11 +27,6 @@ class Scale(NamedTuple):
 Scaler = Callable[[DataFrame, Sequence[str]], Mapping[str, Scale]] | Estimator
 
 
-def fill_all(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A copy for matching, with every feature a double and every remaining gap 0."""
-    return df.withColumns({name: zero_filled(name) for name in features})
-
-
 def scaler_statistics(targets: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature the mean, the population deviation and the divisor; no rows without targets.
 

@@ -124,3 +124,11 @@ def test_a_crowd_is_paired_off_in_one_pass(spark, passes):
     found = match_one_to_one(points(spark, left), points(spark, right), PassSizes(queue=5))
     assert_rows(found, brute_force_one_to_one(left, right))
     assert len(passes) == 1
+
+
+def test_a_giant_crowd_takes_many_different_points_in_few_passes(spark, passes):
+    left = dict.fromkeys(range(300), [0.0]) | {300: [7.5], 301: [120.2], 302: [-900.0]}
+    right = {1000 + n: [float(n)] for n in range(400)}
+    found = match_one_to_one(points(spark, left), points(spark, right), PassSizes(queue=5))
+    assert_rows(found, brute_force_one_to_one(left, right))
+    assert len(passes) <= 3
