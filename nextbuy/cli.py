@@ -14,6 +14,7 @@ from nextbuy.config import DEFAULTS, PRODUCTS, FlowConfig
 from nextbuy.matching.scaling import range_scaler, standard_scaler
 from nextbuy.modeling.tuning import SEARCH_SPACE
 from nextbuy.plans import (
+    evaluation,
     exploration,
     feature_reports,
     features,
@@ -36,6 +37,7 @@ _JOB_MODULES = (
     feature_reports,
     matching,
     modeling,
+    evaluation,
     scoring,
     upkeep,
     streams,

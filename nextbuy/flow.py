@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -18,33 +19,43 @@ from nextbuy.operators.profiles import prior_activity_features, profile_features
 from nextbuy.operators.quality import require_unique_keys
 from nextbuy.sources import folders
 from nextbuy.sources.schemas import CUSTOMER_TABLES
-from nextbuy.sources.tables import read_table
+from nextbuy.sources.tables import read_tables
 from nextbuy.workspace import materialize
 
 
 @dataclass(frozen=True)
 class PropensityFlow:
-    """One run of the flow. Each step is computed when first asked for, and only once."""
+    """One run of the flow. Each step is computed when first asked for, and only once.
+
+    Given a ``model_dir``, the flow uses the model saved there and fits none.
+    """
 
     profiles: DataFrame
     recent: DataFrame
     targets: DataFrame
     events: DataFrame
     config: FlowConfig = DEFAULTS
+    model_dir: str | None = None
     stored_snapshots: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> PropensityFlow:
-        """Start from a data folder; a null or repeated customer in its key tables is an error."""
-        tables = {name: read_table(spark, data_dir, name, config.text_keys) for name in CUSTOMER_TABLES}
-        require_unique_keys(tables)
-        events = read_table(spark, data_dir, config.log.table, config.text_keys)
-        return cls(
-            tables["cust_profiles"], tables["recent_activity"], tables["target_list"], events, config
-        )
+    def read(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        config: FlowConfig = DEFAULTS,
+        model_dir: str | None = None,
+    ) -> PropensityFlow:
+        """Start from a data folder; a null or repeated key in a customer table is an error."""
+        names = ["cust_profiles", "recent_activity", "target_list", config.log.table]
+        tables = read_tables(spark, data_dir, names, config.text_keys)
+        require_unique_keys({name: tables[name] for name in CUSTOMER_TABLES})
+        return cls(*tables.values(), config, model_dir)
 
     def with_one_log_scan(self) -> PropensityFlow:
         """For runs that both train and score: summarise the log at both cutoffs in one pass."""
+        if self.model_dir:
+            return self
         return replace(self, stored_snapshots=materialize(self._snapshots(self.config.cutoffs)))
 
     @cached_property
@@ -72,11 +83,11 @@ class PropensityFlow:
 
     @cached_property
     def scoring_table(self) -> DataFrame:
-        config = self.config
+        config, cutoff = self.config, self.config.scoring_cutoff
         if self.stored_snapshots is None:
-            rows = snapshots.active_snapshot(self.events, config.scoring_cutoff, config.log, config.windows)
+            rows = snapshots.active_snapshot(self.events, cutoff, config.log, config.windows)
         else:
-            rows = self.snapshot(config.scoring_cutoff)
+            rows = self.snapshot(cutoff)
         return feature_tables.scoring_table(self.targets, *self.static_parts, rows, config)
 
     @cached_property
@@ -101,26 +112,28 @@ class PropensityFlow:
 
     @cached_property
     def model(self) -> PurchaseModel:
+        if self.model_dir:
+            return PurchaseModel.load(self.targets.sparkSession, self.model_dir)
         return train_boosted_trees(self.cohort(TRAINING), self.layout, self.config.boosting)
 
-    def saved_model(self, model_dir: str | None, own_folder: str) -> PurchaseModel:
-        """Load from ``model_dir``, or else from ``own_folder``, where a first call saves its fit."""
+    def with_saved_model(self, folder: str) -> PropensityFlow:
+        """This flow on a saved model: its own, or that in ``folder``, fitted if there is none."""
         spark = self.targets.sparkSession
-        if model_dir is None and folders.newest_complete(spark, own_folder) is None:
-            self.model.save(spark, own_folder)
-        return PurchaseModel.load(spark, model_dir or own_folder)
+        if not self.model_dir and not folders.newest_complete(spark, folder):
+            self.model.save(spark, folder)
+        return replace(self, model_dir=self.model_dir or folder)
 
-    def predictions(self, model: PurchaseModel | None = None) -> DataFrame:
-        """Each target's score and prediction at the scoring cutoff; fits only without ``model``."""
-        scored = (model or self.model).predict_class(self.scoring_table, self.config.threshold)
+    def predictions(self) -> DataFrame:
+        """Each target's score and prediction at the scoring cutoff."""
+        scored = self.model.predict_class(self.scoring_table, self.config.threshold)
         return scored.select(KEY, "score", "prediction")
 
-    def submission(self, model: PurchaseModel | None = None) -> DataFrame:
+    def submission(self) -> DataFrame:
         """The target list with this product's column set to the predictions."""
         column = template_column(self.config.product)
-        return fill_template(self.targets, self.predictions(model), column, self.config.threshold)
+        return fill_template(self.targets, self.predictions(), column, self.config.threshold)
 
-    def _snapshots(self, cutoffs: tuple[int, ...] | list[int]) -> DataFrame:
+    def _snapshots(self, cutoffs: Sequence[int]) -> DataFrame:
         log, windows = self.config.log, self.config.windows
         return snapshots.snapshot_features(self.events, cutoffs, max(cutoffs), log, windows)
 

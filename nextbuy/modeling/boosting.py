@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY, BoostingSettings
 from nextbuy.functions.levels import threshold_score
+from nextbuy.functions.rows import array_literal, literal_rows
 from nextbuy.operators.feature_tables import FeatureLayout
 from nextbuy.sources import folders
 from nextbuy.workspace import materialize
@@ -93,7 +94,7 @@ class PurchaseModel:
             [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
             for weight, tree in zip(self.trees.treeWeights, self._printed_trees(), strict=True)
         ]
-        step_table = F.from_json(F.lit(json.dumps(steps)), "array<array<double>>")
+        step_table = array_literal(steps, "array<double>")
         own_steps = F.transform(
             vector_to_array("_leaves"), lambda leaf, tree: step_table[tree][leaf.cast("int")]
         )
@@ -101,7 +102,7 @@ class PurchaseModel:
         return (
             self.trees.transform(_with_inputs(table, self.layout), {self.trees.leafCol: "_leaves"})
             .select(*table.columns, own_steps.alias("_steps"))
-            .withColumn("n_trees", F.explode(F.lit(stages)))
+            .withColumn("n_trees", F.explode(array_literal(stages, "int")))
             .select(*table.columns, "n_trees", (1 / (1 + F.exp(-2 * margin))).alias("score"))
         )
 
@@ -117,17 +118,23 @@ class PurchaseModel:
         for name, gain in zip(self.layout.slots, self.trees.featureImportances.toArray().tolist()):
             gains[name] += gain
         ranked = sorted(splits, key=lambda name: (-splits[name], name))
-        return spark.createDataFrame(
-            [(name, splits[name], gains[name], rank) for rank, name in enumerate(ranked, start=1)],
-            "feature string, n_splits bigint, gain_share double, importance_rank int",
+        rows = (
+            {
+                "feature": name,
+                "n_splits": F.lit(splits[name]).cast("bigint"),
+                "gain_share": gains[name],
+                "importance_rank": rank,
+            }
+            for rank, name in enumerate(ranked, start=1)
         )
+        return literal_rows(spark, rows)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add this model to ``folder`` as its newest version; earlier ones stay."""
         path = f"{folder}/{folders.next_version(spark, folder)}"
         self.trees.save(f"{path}/trees")
         card = json.dumps({"layout": asdict(self.layout), "settings": asdict(self.settings)})
-        spark.range(1, numPartitions=1).select(F.lit(card)).write.text(f"{path}/card")
+        literal_rows(spark, [{"value": card}]).write.text(f"{path}/card")
         folders.mark_complete(spark, path)
 
     @classmethod

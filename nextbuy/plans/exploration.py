@@ -9,7 +9,7 @@ from nextbuy.operators import summaries
 from nextbuy.operators.joins import anti_join, semi_join
 from nextbuy.plans.features import KNOWN_CUSTOMERS_SQL
 from nextbuy.plans.snapshots import PRODUCT_EVENTS_SQL
-from nextbuy.sources.tables import read_table
+from nextbuy.sources.tables import read_logs, read_table, read_tables
 
 
 def event_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ GROUP BY risk_group
 
 def target_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trust transactions of the customers on the target list."""
-    txns, targets = (read_table(spark, data_dir, name) for name in ("trust_txns", "target_list"))
+    txns, targets = read_tables(spark, data_dir, ["trust_txns", "target_list"]).values()
     return semi_join(txns, targets)
 
 
@@ -71,7 +71,7 @@ TARGET_TRANSACTIONS_SQL = "SELECT * FROM trust_txns SEMI JOIN target_list USING
 
 def control_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trust transactions that belong to nobody on the target list."""
-    txns, targets = (read_table(spark, data_dir, name) for name in ("trust_txns", "target_list"))
+    txns, targets = read_tables(spark, data_dir, ["trust_txns", "target_list"]).values()
     return anti_join(txns, targets)
 
 
@@ -81,7 +81,7 @@ CONTROL_TRANSACTIONS_SQL = "SELECT * FROM trust_txns ANTI JOIN target_list USING
 def customer_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer of the four model inputs, and which of those inputs know them."""
     tables = ("target_list", "cust_profiles", "recent_activity", "trust_txns")
-    return summaries.customer_universe(*(read_table(spark, data_dir, name) for name in tables))
+    return summaries.customer_universe(*read_tables(spark, data_dir, tables).values())
 
 
 CUSTOMER_UNIVERSE_SQL = f"""
@@ -100,7 +100,7 @@ LEFT JOIN ({CUSTOMER_TRUST_SUMMARY_SQL}) AS h ON h.cust_no = known.cust_no
 def customer_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profiled customer's number of events in all five logs, side by side."""
     customers = read_table(spark, data_dir, "cust_profiles")
-    return summaries.activity_counts(customers, _channel_logs(spark, data_dir))
+    return summaries.activity_counts(customers, read_logs(spark, data_dir, CHANNEL_LOGS))
 
 
 CHANNEL_EVENTS_SQL = f"""
@@ -126,8 +126,4 @@ def approx_active_customers(
     length = config.windows.bucket_days
     starts = range(config.observation_start, config.scoring_cutoff - length + 2, length)
     periods = [(start, start + length - 1) for start in starts]
-    return summaries.approx_active_customers(_channel_logs(spark, data_dir), periods)
-
-
-def _channel_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, log.table) for name, log in CHANNEL_LOGS.items()}
+    return summaries.approx_active_customers(read_logs(spark, data_dir, CHANNEL_LOGS), periods)

@@ -11,13 +11,13 @@ from nextbuy.operators import feature_reports
 from nextbuy.operators.feature_tables import IS_TARGET, fill_gaps, join_all_customers, join_targets
 from nextbuy.operators.joins import union_all
 from nextbuy.operators.profiles import prior_activity_features
-from nextbuy.operators.snapshots import snapshot_features
+from nextbuy.operators.snapshots import filter_day_range, snapshot_features
 from nextbuy.plans.features import (
     CUSTOMER_FEATURES_BY_CUTOFF_SQL,
     PRIOR_ACTIVITY_FEATURES_SQL,
     TRAINING_TABLE_SQL,
 )
-from nextbuy.sources.tables import read_log, read_table
+from nextbuy.sources.tables import read_tables
 from nextbuy.workspace import materialize
 
 CODED_PROFILE_FEATURES = (
@@ -99,12 +99,11 @@ def feature_shift_report(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """How far the targets' transaction features move from the training to the scoring cutoff."""
-    targets, recent = (
-        read_table(spark, data_dir, name, config.text_keys)
-        for name in ("target_list", "recent_activity")
-    )
+    tables = "target_list", "recent_activity", config.log.table
+    targets, recent, events = read_tables(spark, data_dir, tables, config.text_keys).values()
     prior = prior_activity_features(recent, [config.product], config.observation_start)
-    events = read_log(spark, data_dir, config)
+    first_day, _ = config.windows.lookback(min(config.cutoffs))
+    events = filter_day_range(events, config.log.day, first_day, max(config.cutoffs))
     both = snapshot_features(events, config.cutoffs, None, config.log, config.windows)
     both = materialize(both.drop("label").join(targets, KEY, "left_semi"))
     before, after = (

@@ -13,7 +13,7 @@ from nextbuy.operators.snapshots import filter_day_range
 from nextbuy.sources.csv_files import publish_csv
 from nextbuy.sources.csv_lines import LineStore, infer_line_schemas
 from nextbuy.sources.schemas import SOURCE_TABLES
-from nextbuy.sources.tables import load_csv_tables, read_log, read_table
+from nextbuy.sources.tables import load_csv_tables, read_log, read_table, read_tables
 from nextbuy.workspace import scratch_folder
 
 _DAY_COLUMNS = {log.table: log.day for log in CHANNEL_LOGS.values()}
@@ -31,7 +31,7 @@ def validate_source_tables(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Null and repeated keys, repeated rows, unknown customers and stray days in each input."""
-    tables = {name: read_table(spark, data_dir, name, config.text_keys) for name in SOURCE_TABLES}
+    tables = read_tables(spark, data_dir, SOURCE_TABLES, config.text_keys)
     observed_days = config.observation_start, config.scoring_cutoff
     return table_checks(tables, _DAY_COLUMNS, observed_days, register="cust_profiles")
 

@@ -13,7 +13,7 @@ from nextbuy.matching.cohorts import split_sides
 from nextbuy.operators.feature_tables import IS_TARGET
 from nextbuy.plans.feature_reports import FEATURE_VALUES_SQL
 from nextbuy.plans.features import TRAINING_TABLE_SQL
-from nextbuy.sources.tables import read_table
+from nextbuy.sources.tables import read_tables
 
 RAW_PROFILE_COLUMNS = (
     "age_band",
@@ -29,7 +29,7 @@ def nearest_neighbor_join(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = RAW_PROFILE_COLUMNS
 ) -> DataFrame:
     """For each profiled target, the other customer who is nearest in the raw profile columns."""
-    profiles, listed = (read_table(spark, data_dir, t) for t in ("cust_profiles", "target_list"))
+    profiles, listed = read_tables(spark, data_dir, ["cust_profiles", "target_list"]).values()
     targets, controls = (profiles.join(listed, KEY, how) for how in ("left_semi", "left_anti"))
     return neighbors.nearest_neighbor_join(targets, controls, columns)
 

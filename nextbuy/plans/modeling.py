@@ -1,4 +1,4 @@
-"""Jobs that fit, inspect and tune the purchase model on the matched cohort."""
+"""Jobs that fit, compare and tune purchase models."""
 
 from __future__ import annotations
 
@@ -31,28 +31,6 @@ def train_boosted_trees(
     return flow.model.predict_probability(flow.cohorts).select(KEY, "cohort", "label", "score")
 
 
-def model_evaluation_report(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
-) -> DataFrame:
-    """The model's confusion matrix and metrics on the training cohort and on the targets."""
-    flow = PropensityFlow.read(spark, data_dir, config)
-    scored = flow.model.predict_probability(flow.cohorts)
-    return metrics.evaluation_report(scored, threshold=config.threshold)
-
-
-def feature_importance(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
-    """The features ranked by how often the model splits on them, with their share of the gain."""
-    return PropensityFlow.read(spark, data_dir, config).model.feature_importance(spark)
-
-
-def boosting_curve(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
-    """Loss and F1 on both cohorts after every tree, to see where more trees stop helping."""
-    flow, settings = PropensityFlow.read(spark, data_dir, config), config.boosting
-    staged = flow.model.predict_by_stage(flow.cohorts, list(range(1, settings.n_trees + 1)))
-    groups = ["cohort", "n_trees"]
-    return metrics.loss_curve(staged, groups, settings.positive_weight, config.threshold)
-
-
 def matched_vs_all_controls(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
@@ -75,8 +53,8 @@ def out_of_time_backtest(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """The whole flow one horizon earlier, with its predictions beside purchases it never saw."""
-    today = config.training_cutoff
-    earlier = replace(config, training_cutoff=today - config.windows.horizon_days, scoring_cutoff=today)
+    today, horizon = config.training_cutoff, config.windows.horizon_days
+    earlier = replace(config, training_cutoff=today - horizon, scoring_cutoff=today)
     flow = PropensityFlow.read(spark, data_dir, earlier).with_one_log_scan()
     targets, _ = split_sides(flow.customers_at(today))
     scored = flow.model.predict_class(targets, config.threshold)

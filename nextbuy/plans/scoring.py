@@ -12,7 +12,7 @@ from nextbuy.config import DEFAULTS, KEY, PRODUCTS, FlowConfig
 from nextbuy.flow import PropensityFlow, template_column
 from nextbuy.functions.levels import threshold_score
 from nextbuy.matching.cohorts import VALIDATION
-from nextbuy.modeling.boosting import PurchaseModel, UnfitCohortError
+from nextbuy.modeling.boosting import UnfitCohortError
 from nextbuy.operators.feature_tables import IS_TARGET
 from nextbuy.operators.joins import attach_predictions, union_all
 from nextbuy.operators.metrics import count_positives
@@ -33,9 +33,8 @@ def propensity_submission(
     model_dir: str | None = None,
 ) -> DataFrame:
     """The whole flow, from raw tables to the target list as CSV with its predictions filled in."""
-    flow = _flow(spark, data_dir, config, model_dir)
-    model = PurchaseModel.load(spark, model_dir) if model_dir else flow.model
-    written = publish_csv(flow.submission(model), output or scratch_folder(spark, "submission"))
+    flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
+    written = publish_csv(flow.submission(), output or scratch_folder(spark, "submission"))
     n_buyers = count_positives(written, template_column(config.product))
     logger.info("%d customers are predicted to buy", n_buyers)
     return written
@@ -45,9 +44,8 @@ def score_targets(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Each target's purchase probability and prediction under a saved model."""
-    flow = _flow(spark, data_dir, config, model_dir)
-    model = flow.saved_model(model_dir, own_folder=scratch_folder(spark, "model"))
-    predictions = materialize(flow.predictions(model))
+    flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
+    predictions = materialize(flow.with_saved_model(scratch_folder(spark, "model")).predictions())
     n_buyers = F.lit(count_positives(predictions)).cast("bigint")
     return predictions.withColumn("n_predicted_buyers", n_buyers)
 
@@ -56,9 +54,8 @@ def score_customer_base(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:
     """Every known customer, scored at the scoring cutoff and ranked into one call list."""
-    flow = _flow(spark, data_dir, config, model_dir)
-    model = PurchaseModel.load(spark, model_dir) if model_dir else flow.model
-    scored = model.predict_class(flow.customers_at(config.scoring_cutoff), config.threshold)
+    flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
+    scored = flow.model.predict_class(flow.customers_at(config.scoring_cutoff), config.threshold)
     scores = materialize(scored.select(KEY, IS_TARGET, "score", "prediction"))
     return with_rank(scores, [F.desc("score"), KEY], "score_rank")
 
@@ -75,22 +72,13 @@ def all_product_submission(
         return materialize(_scores_at_both_cutoffs(flow.with_one_log_scan()))
 
     scores = union_all(run_concurrently(spark, of_product, PRODUCTS))
-    answers = [
-        F.max(F.when(F.col("product") == product, F.col("prediction"))).alias(template_column(product))
-        for product in PRODUCTS
-    ]
-    filled = attach_predictions(shared.targets, scores.groupBy(KEY).agg(*answers))
+    answers = scores.groupBy(KEY).pivot("product", PRODUCTS).max("prediction")
+    columns = {product: template_column(product) for product in PRODUCTS}
+    filled = attach_predictions(shared.targets, answers.withColumnsRenamed(columns))
     sink_csv(filled, output or scratch_folder(spark, "submission"))
     return scores
 
 
-def _flow(
-    spark: SparkSession, data_dir: str, config: FlowConfig, model_dir: str | None
-) -> PropensityFlow:
-    flow = PropensityFlow.read(spark, data_dir, config)
-    return flow if model_dir else flow.with_one_log_scan()
-
-
 def _scores_at_both_cutoffs(flow: PropensityFlow) -> DataFrame:
     """A rarely bought product may leave one class or none; everyone then scores that label or 0."""
     try:

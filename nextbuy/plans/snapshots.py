@@ -13,7 +13,7 @@ from nextbuy.config import DEFAULTS, PRODUCT_LOGS, WEB_LOG, EventLog, FlowConfig
 from nextbuy.operators import snapshots
 from nextbuy.operators.joins import union_all
 from nextbuy.sources.schemas import LOAD_DAY
-from nextbuy.sources.tables import read_log, read_table
+from nextbuy.sources.tables import read_log, read_logs, read_table
 
 ORDER_LOG = EventLog("orders", key="o_custkey", day="o_orderdate", amount="o_totalprice")
 ORDER_CUTOFFS = (datetime.date(2000, 3, 31), datetime.date(2000, 5, 1))
@@ -105,14 +105,15 @@ def all_product_snapshots(
 ) -> DataFrame:
     """The snapshots of cards, foreign exchange, loans and trusts, in one table."""
 
-    def of_product(product: str, log: EventLog) -> DataFrame:
-        events = read_table(spark, data_dir, log.table, config.text_keys)
+    def of_product(product: str, events: DataFrame) -> DataFrame:
+        log = replace(PRODUCT_LOGS[product], codes={})
         rows = snapshots.snapshot_features(
-            events, config.cutoffs, config.training_cutoff, replace(log, codes={}), config.windows
+            events, config.cutoffs, config.training_cutoff, log, config.windows
         )
         return rows.select(F.lit(product).alias("product"), "*")
 
-    return union_all(of_product(*entry) for entry in PRODUCT_LOGS.items())
+    logs = read_logs(spark, data_dir, PRODUCT_LOGS, config.text_keys)
+    return union_all(of_product(*entry) for entry in logs.items())
 
 
 PRODUCT_EVENTS_SQL = """

@@ -119,9 +119,9 @@ def stream_score_targets(
 
     Without ``model_dir``, the first run fits a model and keeps it in ``output`` for later runs.
     """
-    flow = PropensityFlow.read(spark, data_dir, config)
     output = output or scratch_folder(spark, "scores")
-    model = flow.saved_model(model_dir, own_folder=f"{output}/model")
+    flow = PropensityFlow.read(spark, data_dir, config, model_dir)
+    model = flow.with_saved_model(f"{output}/model").model
     static_features = materialize(join_targets(flow.targets, *flow.static_parts))
     job = TargetScores(spark, output, static_features, model, config)
     return job.run(_stream_log(spark, data_dir, config), every)

@@ -13,7 +13,7 @@ from nextbuy.operators import upkeep
 from nextbuy.plans.snapshots import PRODUCT_EVENTS_SQL, SNAPSHOT_FEATURES_SQL, TRUST_SNAPSHOTS_SQL
 from nextbuy.sources.keyed_table import KeyedTable
 from nextbuy.sources.schemas import LOAD_DAY
-from nextbuy.sources.tables import read_log, read_table
+from nextbuy.sources.tables import read_log, read_logs, read_table
 from nextbuy.workspace import scratch_folder
 
 WEEKLY_CUTOFFS = tuple(range(9481, 9566, 7))
@@ -85,10 +85,7 @@ def recent_activity_upsert(
     table = KeyedTable(spark, output or scratch_folder(spark, "recent-activity"))
     if not table.exists():
         table.replace(read_table(spark, data_dir, "recent_activity", config.text_keys), "start")
-    logs = {
-        product: read_table(spark, data_dir, log.table, config.text_keys)
-        for product, log in PRODUCT_LOGS.items()
-    }
+    logs = read_logs(spark, data_dir, PRODUCT_LOGS, config.text_keys)
     return upkeep.roll_recent_activity(table, logs, config.scoring_cutoff)
 
 

@@ -12,7 +12,7 @@ import pytest
 from nextbuy import flow
 from nextbuy.config import PRODUCTS, BoostingSettings, FlowConfig
 from nextbuy.modeling.boosting import PurchaseModel
-from nextbuy.plans import features, matching, modeling, scoring, streams
+from nextbuy.plans import evaluation, features, matching, modeling, scoring, streams
 from tests import small_bank
 from tests.support import area_under_roc, connect, rows
 
@@ -135,15 +135,37 @@ def test_every_product_gets_its_own_predictions(spark, tmp_path, trained, target
 
 
 def test_the_evaluation_report_describes_the_trained_scores(spark, bank, trained):
-    report = modeling.model_evaluation_report(spark, bank, QUICK).collect()
+    report = evaluation.model_evaluation_report(spark, bank, QUICK).collect()
     assert sorted(row.cohort for row in report) == ["training", "validation"]
     for row in report:
         own = trained[trained.cohort == row.cohort]
         assert (row.n_rows, row.n_positive, row.f1_1) == (len(own), own.label.sum(), f1(own))
 
 
-def test_the_boosting_curve_ends_at_the_trained_scores(spark, bank, trained):
-    curve = modeling.boosting_curve(spark, bank, QUICK).toPandas().set_index(["cohort", "n_trees"])
+def test_the_classification_report_covers_both_cohorts(spark, bank, trained, saved_model):
+    report = evaluation.model_classification_report(spark, bank, model_dir=saved_model)
+    report = report.toPandas().set_index(["cohort", "report_row"])
+    assert len(report) == 10
+    for cohort, own in trained.groupby("cohort"):
+        assert report.f1_score[cohort, "1"] == f1(own)
+        assert report.recall_score[cohort, "micro"] == ((own.score > 0.5) == own.label).mean()
+
+
+def test_thresholds_and_bands_describe_the_targets(spark, bank, trained, saved_model):
+    targets = trained.query("cohort == 'validation'")
+    sweep = evaluation.model_threshold_sweep(spark, bank, model_dir=saved_model).collect()
+    assert {row.threshold_pct: row.tp for row in sweep} == {
+        pct: targets.label[targets.score > pct / 100].sum() for pct in range(101)
+    }
+    bands = sorted(evaluation.model_score_lift(spark, bank, model_dir=saved_model).collect())
+    labels = targets.sort_values("score", ascending=False, kind="stable").label
+    per_band = labels.groupby(10 * np.arange(len(labels)) // len(labels)).sum()
+    assert [row.n_buyers for row in bands] == list(per_band)
+
+
+def test_the_boosting_curve_ends_at_the_trained_scores(spark, bank, trained, saved_model):
+    curve = evaluation.boosting_curve(spark, bank, model_dir=saved_model)
+    curve = curve.toPandas().set_index(["cohort", "n_trees"])
     assert len(curve) == 6
     assert curve.log_loss["training", 3] < curve.log_loss["training", 1]
     for cohort, own in trained.groupby("cohort"):
@@ -152,9 +174,11 @@ def test_the_boosting_curve_ends_at_the_trained_scores(spark, bank, trained):
         assert list(curve.loc[cohort, 3]) == pytest.approx([len(own), loss, f1(own)])
 
 
-def test_importance_lists_every_feature(spark, bank):
-    importance = modeling.feature_importance(spark, bank, QUICK).orderBy("importance_rank").collect()
-    assert sorted(row.feature for row in importance) == sorted(features.scoring_table(spark, bank).columns[1:])
+def test_importance_lists_every_feature(spark, bank, saved_model):
+    importance = evaluation.feature_importance(spark, bank, model_dir=saved_model)
+    importance = importance.orderBy("importance_rank").collect()
+    _, *names = features.scoring_table(spark, bank).columns
+    assert sorted(row.feature for row in importance) == sorted(names)
     assert importance == sorted(importance, key=lambda row: (-row.n_splits, row.feature))
 
 
