@@ -9,8 +9,10 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
-from nextbuy.config import DEFAULTS, PRODUCTS, FlowConfig
+import nextbuy
+from nextbuy.config import DEFAULTS, PRODUCTS
 from nextbuy.matching.scaling import range_scaler, standard_scaler
 from nextbuy.modeling.tuning import SEARCH_SPACE
 from nextbuy.plans import (
@@ -29,6 +31,9 @@ from nextbuy.plans import (
 from nextbuy.session import build_session
 from nextbuy.sources.folders import replacing_writer
 
+# The flow's configuration, or one of the dataclasses nested in it.
+Settings = TypeVar("Settings")
+
 _JOB_MODULES = (
     loading,
     exploration,
@@ -90,7 +95,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("nextbuy", description="Customer purchase propensity on Spark.")
+    parser = argparse.ArgumentParser("nextbuy", description=nextbuy.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
@@ -112,18 +117,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
     job = jobs()[options.job]
-    try:
-        arguments = {
-            p.name: _read_config(options, DEFAULTS) if p.name == "config" else getattr(options, p.name)
-            for p in _own_parameters(job)
-        }
-    except ValueError as error:
-        parser.error(str(error))
+    names = [parameter.name for parameter in _own_parameters(job)]
+    if "config" in names:
+        try:
+            options.config = _read_config(options, DEFAULTS)
+        except ValueError as error:
+            parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nextbuy").setLevel(logging.INFO)
     spark = build_session(options.master)
-    result = job(spark, options.data_dir, **arguments)
+    result = job(spark, options.data_dir, **{name: getattr(options, name) for name in names})
     if options.result:
         replacing_writer(result, options.result).parquet(options.result)
         result = spark.read.parquet(options.result)
@@ -139,7 +143,7 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def _add_config_options(group, defaults) -> None:
+def _add_config_options(group, defaults: Settings) -> None:
     for field in dataclasses.fields(defaults):
         default = getattr(defaults, field.name)
         if dataclasses.is_dataclass(default):
@@ -156,10 +160,12 @@ def _add_config_options(group, defaults) -> None:
             )
 
 
-def _read_config(options: argparse.Namespace, defaults) -> FlowConfig:
+def _read_config(options: argparse.Namespace, defaults: Settings) -> Settings:
     values = {}
     for field in dataclasses.fields(defaults):
         default = getattr(defaults, field.name)
-        nested = dataclasses.is_dataclass(default)
-        values[field.name] = _read_config(options, default) if nested else getattr(options, field.name)
+        if dataclasses.is_dataclass(default):
+            values[field.name] = _read_config(options, default)
+        else:
+            values[field.name] = getattr(options, field.name)
     return dataclasses.replace(defaults, **values)

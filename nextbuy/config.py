@@ -83,6 +83,9 @@ class Windows:
         return cutoff + 1, cutoff + self.horizon_days
 
 
+UNSUPPORTED_SETTINGS = ("l1_penalty", "l2_penalty")
+
+
 @dataclass(frozen=True)
 class BoostingSettings:
     """Settings of the boosted-tree classifier.
@@ -103,7 +106,7 @@ class BoostingSettings:
     seed: int = 8765
 
     def __post_init__(self) -> None:
-        lacking = [name for name in ("l1_penalty", "l2_penalty") if getattr(self, name)]
+        lacking = [name for name in UNSUPPORTED_SETTINGS if getattr(self, name)]
         if lacking:
             raise ValueError(f"MLlib's boosted trees have no {' and no '.join(lacking)}")
 

@@ -51,7 +51,8 @@ def _uncontested_offers(
     asking, is_own = offers.withColumn("wanted", F.lit(1)), F.col("id") == crowd
     own = search(asking, seekers.where(is_own), sizes=sizes)
     rivals = search(asking, seekers.where(~is_own), sizes=sizes)
-    compared = materialize(own.join(rivals.selectExpr("left", "remoteness AS rival"), "left", "left"))
+    rivals = rivals.select("left", F.col("remoteness").alias("rival"))
+    compared = materialize(own.join(rivals, on="left", how="left_outer"))
     stop = compared.where("rival <= remoteness").agg(F.min("remoteness")).first()[0]
     sure = compared.where(F.col("remoteness") < (math.inf if stop is None else stop))
     return sure.withColumnsRenamed({"left": "id", "right": "crowd"}).select("id", *_GRANT)

@@ -13,7 +13,7 @@ bounds their size; the sample affects speed, never the result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,7 +84,8 @@ def nearest(
     """
     if k < 1 or tolerance < 1:
         raise ValueError(f"k and tolerance must be at least 1, not {k} and {tolerance}")
-    return search(left.withColumn("wanted", F.lit(k)), first_copies(right, k), tolerance, sizes)
+    asking = left.withColumn("wanted", F.lit(k))
+    return search(asking, first_copies(right, k), k, tolerance, sizes)
 
 
 def first_copies(points: DataFrame, k: int) -> DataFrame:
@@ -100,21 +101,28 @@ def first_copies(points: DataFrame, k: int) -> DataFrame:
 
 
 def search(
-    left: DataFrame, right: DataFrame, tolerance: float = 1.0, sizes: SearchSizes = DEFAULT_SIZES
+    left: DataFrame,
+    right: DataFrame,
+    most_wanted: int = 1,
+    tolerance: float = 1.0,
+    sizes: SearchSizes = DEFAULT_SIZES,
 ) -> DataFrame:
     """For each left point as many nearest right points as its ``wanted`` column asks for.
 
     Gives ``left``, ``right``, their ``remoteness`` and ``distance``, the right point's ``cell``
-    and its ``rank`` from 1.
+    and its ``rank`` from 1. Cells are made much larger than ``most_wanted``, because a point
+    that finds too few neighbours in its own cell has no bound and visits all the others.
     """
     right = materialize(right.select(F.col("id").alias("right"), "vector"))
-    left = left.selectExpr("id AS left", "vector", "int(wanted) AS wanted", "double('inf') AS reach")
+    limits = {"wanted": F.col("wanted").cast("int"), "reach": math.inf}
+    left = left.select(F.col("id").alias("left"), "vector", *named(limits))
     n_points, width = right.agg(F.count("*"), F.max(F.size("vector"))).first()
     if n_points == 0:
         nothing = {"remoteness": 0.0, "distance": 0.0, "cell": 0, "rank": 0}
         return union_all([left, right]).select("left", "right", *named(nothing)).where("false")
 
-    cells = _cut_cells(right, n_points, width, sizes)
+    n_cells = n_points / max(sizes.cell_rows, SAMPLE_PER_CELL * most_wanted)
+    cells = _cut_cells(right, n_points, width, n_cells, sizes.sample_values)
     home = F.arrow_udf(lambda vectors: pa.array(cells.home(as_matrix(vectors, width))), "int")
     placed = materialize(union_all([left, right]).withColumn("cell", home("vector")))
     census = _take_census(placed, width)
@@ -135,10 +143,12 @@ def search(
     return hits.withColumn("rank", rank).where("rank <= wanted").select(*_RESULT, "rank")
 
 
-def _cut_cells(points: DataFrame, n_points: int, width: int, sizes: SearchSizes) -> Cells:
+def _cut_cells(
+    points: DataFrame, n_points: int, width: int, n_cells: float, sample_values: int
+) -> Cells:
     """Cut space by a sample drawn on hashed ids, which row order and layout cannot change."""
-    most = max(sizes.sample_values // width, 1)
-    expected = min(math.ceil(n_points / sizes.cell_rows * SAMPLE_PER_CELL), math.ceil(0.9 * most))
+    most = max(sample_values // width, 1)
+    expected = min(math.ceil(n_cells * SAMPLE_PER_CELL), math.ceil(0.9 * most))
     drawn = points.where(F.pmod(F.xxhash64("right"), F.lit(n_points)) < expected).limit(most)
     sample = as_matrix(drawn.select("vector").toArrow()["vector"], width)
     return Cells.from_sample(np.unique(sample, axis=0))
@@ -170,6 +180,9 @@ def _search_tiles(
         one, every = f"array(pmod(xxhash64({own_id}, 0), {n_parts}))", f"sequence(0, {n_parts} - 1)"
         return F.expr(f"explode(IF({own_id} IS NULL, {every}, {one}))")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tile_search.run(batches)
+
     schema = T.StructType([T.StructField(field.name, field.dataType) for field in rows.schema])
     schema.add("remoteness", "double").add("distance", "double")
     return (
@@ -178,5 +191,5 @@ def _search_tiles(
         .withColumn("block", part("right", "n_points"))
         .drop("n_visits", "n_points")
         .groupBy("cell", "shard", "block")
-        .applyInArrow(lambda tile: tile_search.run(tile), schema)
+        .applyInArrow(run, schema)
     )

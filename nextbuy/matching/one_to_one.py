@@ -16,7 +16,7 @@ matching. Short lists and small districts cost passes, never correctness.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -75,7 +75,7 @@ def _one_pass(left: DataFrame, right: DataFrame, sizes: PassSizes) -> DataFrame:
 
     # Groups whose first wishes lie together compete with each other, so they share a district.
     first_wish = F.col("wishes")[0]
-    wishes = materialize(_lists(seekers, offers, spare, sizes, "wishes"))
+    wishes = materialize(_lists(seekers, offers, longest, spare, sizes.search, "wishes"))
     seekers = materialize(
         seekers.join(wishes, "id")
         .repartitionByRange(n_districts, "cell", first_wish.right, first_wish.remoteness, "id")
@@ -87,8 +87,9 @@ def _one_pass(left: DataFrame, right: DataFrame, sizes: PassSizes) -> DataFrame:
         return _walk_districts(seekers, stock)
 
     claimants = seekers.select(F.struct("id", "district").alias("id"), "vector")
+    in_demand = offers.join(wished, "id", "left_semi")
     suitors = materialize(
-        _lists(offers.join(wished, "id", "left_semi"), claimants, sizes.spare, sizes, "suitors")
+        _lists(in_demand, claimants, sizes.queue, sizes.spare, sizes.search, "suitors")
     )
     stock = stock.join(suitors, "id").select(*stock.columns, _first_outside_claim().alias("rival"))
     pairs = _walk_districts(seekers, stock)
@@ -108,12 +109,14 @@ def _groups(points: DataFrame, queue: int) -> DataFrame:
 
 
 def _lists(
-    groups: DataFrame, others: DataFrame, spare: int, sizes: PassSizes, name: str
+    groups: DataFrame, others: DataFrame, longest: int, spare: int, sizes: SearchSizes, name: str
 ) -> DataFrame:
-    """Per group its nearest other groups in order, and whether the list may omit any."""
+    """Per group its nearest other groups in order, and whether the list may omit any.
+
+    Queue lengths, ``longest`` at most, are rounded up so that tasks search for few list lengths.
+    """
     wanted = F.pow(2, F.ceil(F.log2(F.size("queue")))) + spare
-    cells = replace(sizes.search, cell_rows=max(sizes.search.cell_rows, 16 * spare))
-    neighbors = search(groups.withColumn("wanted", wanted), others, sizes=cells)
+    neighbors = search(groups.withColumn("wanted", wanted), others, longest + spare, sizes=sizes)
     return neighbors.groupBy(F.col("left").alias("id")).agg(
         F.sort_array(F.collect_list(F.struct("remoteness", "right", "distance"))).alias(name),
         F.min_by("cell", "rank").alias("cell"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,8 @@ from nextbuy.matching import distances
 from nextbuy.matching.cells import SAMPLE_PER_CELL, Cells
 from nextbuy.matching.distances import Hits, as_matrix
 
+_MEASURES = [("remoteness", pa.float64()), ("distance", pa.float64())]
+
 
 @dataclass(frozen=True)
 class TileSearch:
@@ -27,38 +30,35 @@ class TileSearch:
     cells: Cells | None = None
     tolerance: float = 1.0
 
-    def run(self, tile: pa.Table) -> pa.Table:
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
         cell, block = tile["cell"][0].as_py(), tile["block"][0].as_py()
-        visits = tile.filter(pc.is_valid(tile["left"])).drop_columns(["shard", "block", "cell"])
+        visits = tile.filter(pc.is_valid(tile["left"])).combine_chunks()
         points = tile.filter(pc.is_valid(tile["right"])).sort_by("right")
         queries, wanted = as_matrix(visits["vector"], self.width), visits["wanted"].to_numpy()
         vectors = as_matrix(points["vector"], self.width)
         hits = self._nearest(queries, wanted, visits["reach"].to_numpy(), vectors)
-        found = pa.table(
-            {
-                "left": visits["left"].take(hits.query),
-                "right": points["right"].take(hits.point),
-                "remoteness": distances.remoteness(hits.squared),
-                "distance": np.sqrt(hits.squared),
-                "cell": np.full(len(hits.query), cell, dtype=np.int32),
-                "wanted": wanted[hits.query],
-            }
-        )
+        schema = pa.schema([*tile.drop_columns(["shard", "block"]).schema, *_MEASURES])
+
+        def emit(rows: np.ndarray, at: int, **columns: object) -> list[pa.RecordBatch]:
+            visitors = {"left": visits["left"].take(rows), "wanted": wanted[rows]}
+            columns |= {**visitors, "cell": np.full(len(rows), at, dtype=np.int32)}
+            empty = {field.name: pa.nulls(len(rows), field.type) for field in schema}
+            return pa.table(empty | columns).to_batches()
 
-        reach = distances.reach_after(hits, wanted)
-        rows, destinations = [np.arange(0)], [np.arange(0, dtype=np.int32)]
+        yield from emit(
+            hits.query,
+            cell,
+            right=points["right"].take(hits.point),
+            remoteness=distances.remoteness(hits.squared),
+            distance=np.sqrt(hits.squared),
+        )
         if self.cells is not None and block == 0:
-            for other, guests in self.cells.within(queries, reach / self.tolerance**2):
+            reach = distances.reach_after(hits, wanted)
+            for other, rows in self.cells.within(queries, reach / self.tolerance**2):
                 if other != cell:
-                    rows.append(guests)
-                    destinations.append(np.full(len(guests), other, dtype=np.int32))
-        onward = (
-            visits.drop_columns("reach")
-            .append_column("reach", pa.array(reach))
-            .take(np.concatenate(rows))
-            .append_column("cell", pa.array(np.concatenate(destinations)))
-        )
-        return pa.concat_tables([found, onward], promote_options="default")
+                    carried = visits["vector"].take(rows)
+                    yield from emit(rows, other, vector=carried, reach=reach[rows])
 
     def _nearest(
         self, queries: np.ndarray, wanted: np.ndarray, reach: np.ndarray, points: np.ndarray

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 import re
 from dataclasses import asdict, dataclass
@@ -12,13 +13,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.config import DEFAULTS, KEY, BoostingSettings
+from nextbuy.config import DEFAULTS, KEY, UNSUPPORTED_SETTINGS, BoostingSettings
 from nextbuy.functions.levels import threshold_score
 from nextbuy.functions.rows import array_literal, literal_rows
 from nextbuy.operators.feature_tables import FeatureLayout
 from nextbuy.sources import folders
 from nextbuy.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 ROWS_PER_PARTITION = 25_000
 MAX_PARTITIONS = 20_000
 
@@ -88,7 +91,7 @@ class PurchaseModel:
         return scored.withColumn("prediction", threshold_score(F.col("score"), threshold))
 
     def predict_by_stage(self, table: DataFrame, stages: list[int]) -> DataFrame:
-        """Per row and number of trees in ``stages``, the ``score`` of just the first ``n_trees``."""
+        """Per row and number of trees in ``stages``, the ``score`` of the first ``n_trees``."""
         # Spark numbers a tree's leaves in the order in which it prints them.
         steps = [
             [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
@@ -98,7 +101,7 @@ class PurchaseModel:
         own_steps = F.transform(
             vector_to_array("_leaves"), lambda leaf, tree: step_table[tree][leaf.cast("int")]
         )
-        margin = F.aggregate(F.slice("_steps", 1, "n_trees"), F.lit(0.0), lambda so_far, x: so_far + x)
+        margin = F.aggregate(F.slice("_steps", 1, "n_trees"), F.lit(0.0), lambda a, b: a + b)
         return (
             self.trees.transform(_with_inputs(table, self.layout), {self.trees.leafCol: "_leaves"})
             .select(*table.columns, own_steps.alias("_steps"))
@@ -161,10 +164,18 @@ def train_boosted_trees(
     """Fit ``label`` against the layout's features; an empty or one-class table is an error."""
     training = TrainingSet.of(table, layout, key)
     training.require_of_each_class(1)
+    logger.info(
+        "fitting on %d buyers and %d others; the learner has no %s",
+        training.n_positive,
+        training.n_negative,
+        " and no ".join(UNSUPPORTED_SETTINGS),
+    )
     return fit_arranged(training.rows, layout, settings)
 
 
-def fit_arranged(rows: DataFrame, layout: FeatureLayout, settings: BoostingSettings) -> PurchaseModel:
+def fit_arranged(
+    rows: DataFrame, layout: FeatureLayout, settings: BoostingSettings
+) -> PurchaseModel:
     """Fit on the rows of a ``TrainingSet``, or on a filtered part of them."""
     learner = GBTClassifier(
         featuresCol=_INPUTS,

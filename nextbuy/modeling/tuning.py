@@ -1,4 +1,4 @@
-"""Cross-validation and searches over model settings, judged by held-out class-1 F1.
+"""Cross-validation and searches over model settings, compared by held-out class-1 F1.
 
 MLlib's own cross-validator neither stratifies nor reports single folds, so folds are made
 here. Each fit is a distributed MLlib job, and several are submitted at a time because one
@@ -105,7 +105,7 @@ class CrossValidation:
         return self.search(random.Random(base.seed).sample(grid, min(n_settings, len(grid))))
 
     def search(self, candidates: Sequence[BoostingSettings]) -> SearchResult:
-        """Judge the candidates by their mean F1 and refit the best; the earliest wins a tie."""
+        """Compare the candidates by their mean F1 and refit the best; the earliest wins a tie."""
         fold_f1 = self._fold_f1(candidates)
         means = [fmean(values) for values in fold_f1]
         best = means.index(max(means))
@@ -127,7 +127,7 @@ class CrossValidation:
         for settings in candidates:
             stages[replace(settings, n_trees=0)].add(settings.n_trees)
 
-        def judge(trial: tuple[BoostingSettings, int]) -> dict[int, float]:
+        def run_trial(trial: tuple[BoostingSettings, int]) -> dict[int, float]:
             family, fold = trial
             model = self._fit(replace(family, n_trees=max(stages[family])), fold)
             scored = model.predict_by_stage(self._held_out(fold), sorted(stages[family]))
@@ -136,7 +136,7 @@ class CrossValidation:
 
         longest_first = sorted(stages, key=lambda family: -max(stages[family]) * family.max_depth)
         trials = list(itertools.product(longest_first, range(self.n_folds)))
-        f1 = dict(zip(trials, run_concurrently(self.training.rows.sparkSession, judge, trials)))
+        f1 = dict(zip(trials, run_concurrently(self.training.rows.sparkSession, run_trial, trials)))
         return [
             [f1[replace(c, n_trees=0), fold].get(c.n_trees, 0.0) for fold in range(self.n_folds)]
             for c in candidates

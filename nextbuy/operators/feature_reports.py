@@ -1,4 +1,4 @@
-"""Reports on feature tables, for judging features before a model is fitted on them."""
+"""Reports on feature tables, for checking features before a model is fitted on them."""
 
 from __future__ import annotations
 

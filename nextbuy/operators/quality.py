@@ -66,8 +66,10 @@ def table_checks(
         "n_repeated_rows": total(rows - F.col("distinct_rows")),
         "n_stray_days": F.when(is_log, total("stray_days")),
     }
+    # By now a customer has one row per table at most.
+    registered = F.bool_or(name == register).over(Window.partitionBy(key))
     return (
-        customers.withColumn("registered", F.bool_or(name == register).over(Window.partitionBy(key)))
+        customers.withColumn("registered", registered)
         .groupBy("table_name")
         .agg(*named(counts))
         .withColumn("keys_ok", is_log | (F.col("n_null_keys") + F.col("n_repeated_keys") == 0))
@@ -88,7 +90,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         return {"number": number, **dict(zip(slots, values))}
 
     cells = union_all(
-        df.select(stack_rows(cell(n, field) for n, (own, field) in enumerate(columns) if own == name))
+        df.select(stack_rows(cell(n, f) for n, (own, f) in enumerate(columns) if own == name))
         for name, df in tables.items()
     )
     is_null, copies = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots)), F.col("count")
@@ -102,8 +104,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = literal_rows(
         cells.sparkSession,
         (
-            {"number": n, "table_name": table, "column_name": f.name, "text": f.dataType == types[0]}
-            for n, (table, f) in enumerate(columns)
+            {"number": n, "table_name": own, "column_name": f.name, "text": f.dataType == types[0]}
+            for n, (own, f) in enumerate(columns)
         ),
     )
     return (

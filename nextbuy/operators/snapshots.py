@@ -8,6 +8,7 @@ definitions serve batch snapshots, merged deliveries and streams.
 from __future__ import annotations
 
 import datetime
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -146,8 +147,9 @@ def snapshot_features(
     """
     batches = cutoff_batches(cutoffs)
     if len(batches) > 1:
-        parts = (snapshot_features(events, each, labelled_through, log, windows) for each in batches)
-        return union_all(parts)
+        return union_all(
+            snapshot_features(events, batch, labelled_through, log, windows) for batch in batches
+        )
 
     aggregates, rows = {}, []
     for position, cutoff in enumerate(dict.fromkeys(cutoffs)):
@@ -179,22 +181,39 @@ def browsing_features(
 ) -> DataFrame:
     """Visits, distinct days and pages, recency and pace of each visitor in each lookback.
 
-    Spark shuffles exact distinct counts by customer *and* value, which spreads a busy visitor.
+    Visits are first reduced per customer and page, for all cutoffs side by side and with the days
+    as bit masks. That shuffles each address once and spreads a busy visitor over many tasks.
     """
-    day, cutoff = F.col(log.day), F.col("cutoff")
+    day, words = F.col(log.day), range(math.ceil(windows.lookback_days / 64))
+    per_page, per_customer = {}, []
+    for cutoff in sorted(set(cutoffs)):
+        first, last = windows.lookback(cutoff)
+        visited = F.when(day.between(first, last), day)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (visited - first).cast("int"))
+        masks = [F.bit_or(F.when(F.floor((visited - first) / 64) == word, bit)) for word in words]
+        totals = [F.count(visited), F.min(visited), F.max(visited), *masks]
+        names = [f"total_{len(per_page) + n}" for n in range(len(totals))]
+        per_page |= dict(zip(names, totals))
+
+        n_visits, first_day, last_day, *masks = map(F.col, names)
+        n_days = sum(F.zeroifnull(F.bit_count(F.bit_or(mask))) for mask in masks)
+        features = {
+            "cutoff": cutoff,
+            "n_visits": F.sum(n_visits),
+            "n_visit_days": n_days.cast("bigint"),
+            "n_pages": F.count(F.when(n_visits > 0, F.col(page))),
+            **_pace(cutoff, F.min(first_day), F.max(last_day), F.sum(n_visits)),
+        }
+        per_customer.append(F.struct(*named(features)))
     first_needed, _ = windows.lookback(min(cutoffs))
-    features = {
-        "n_visits": F.count("*"),
-        "n_visit_days": F.count_distinct(day),
-        "n_pages": F.count_distinct(page),
-        **_pace(cutoff, F.min(day), F.max(day), F.count("*")),
-    }
     return (
         _keyed_by_day(filter_day_range(visits, log.day, first_needed, max(cutoffs)), log)
-        .withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
-        .where(days_between(cutoff, day).between(0, windows.lookback_days - 1))
-        .groupBy(log.key, "cutoff")
-        .agg(*named(features))
+        .groupBy(log.key, page)
+        .agg(*named(per_page))
+        .groupBy(log.key)
+        .agg(F.array(*per_customer).alias("rows"))
+        .select(log.key, F.inline("rows"))
+        .where(F.col("n_visits") > 0)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nextbuy.config import CHANNEL_LOGS, KEY, PRODUCTS, TRUST_LOG, EventLog
 from nextbuy.functions.aggregates import count_observed, rounded_mean, total
 from nextbuy.functions.levels import flag, observed, two_way_group
-from nextbuy.functions.rows import named, stack_rows
+from nextbuy.functions.rows import literal_rows, named
 from nextbuy.operators.joins import full_join_all, left_join_all, union_all
 from nextbuy.operators.snapshots import filter_day_range
 
@@ -96,11 +96,11 @@ def approx_active_customers(
 
     def sketches(channel: str, events: DataFrame) -> DataFrame:
         day = CHANNEL_LOGS[channel].day
-        period = F.coalesce(*[F.when(F.col(day).between(*days), n) for n, days in enumerate(periods)])
+        numbers = [F.when(F.col(day).between(*days), n) for n, days in enumerate(periods)]
         return (
             filter_day_range(events, day, *span)
             .where(F.col(KEY).isNotNull())
-            .groupBy(period.alias("period"))
+            .groupBy(F.coalesce(*numbers).alias("period"))
             .agg(
                 F.lit(channel).alias("channel"),
                 F.count("*").alias("n_events"),
@@ -109,9 +109,8 @@ def approx_active_customers(
         )
 
     found = union_all(sketches(*log) for log in logs.items())
-    even_if_empty = found.sparkSession.range(len(periods), numPartitions=1).select(
-        F.col("id").cast("int").alias("period"), F.explode(F.lit(list(logs))).alias("channel")
-    )
+    every_cell = ({"channel": name, "period": n} for name in logs for n in range(len(periods)))
+    even_if_empty = literal_rows(found.sparkSession, every_cell)
     own_days = F.lit([list(days) for days in periods])[F.col("period")]
     counted_in = F.array_distinct(F.array_compact(F.array(own_days, F.lit(list(span)))))
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))

@@ -103,7 +103,9 @@ def last_event_days(events: DataFrame, through: int, log: EventLog, name: str) -
     )
 
 
-def roll_recent_activity(table: KeyedTable, logs: Mapping[str, DataFrame], through: int) -> DataFrame:
+def roll_recent_activity(
+    table: KeyedTable, logs: Mapping[str, DataFrame], through: int
+) -> DataFrame:
     """Move the stored last days forward by the product logs, writing only rows that change.
 
     Returns the table's new content, with ``row_change`` saying what happened to each row.

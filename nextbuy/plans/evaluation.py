@@ -1,6 +1,6 @@
-"""Jobs that judge a model on the matched cohorts, at the training cutoff.
+"""Jobs that evaluate a model on the matched cohorts, at the training cutoff.
 
-Given ``model_dir`` they judge that saved model; otherwise they fit the configured one first.
+Given ``model_dir`` they evaluate that saved model; otherwise they fit the configured one first.
 """
 
 from __future__ import annotations

@@ -56,7 +56,9 @@ GROUP BY feature, feature_value
 """
 
 
-def feature_gap_report(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def feature_gap_report(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """Per feature, how many values of the training and scoring tables are fills or stay null."""
     flow = PropensityFlow.read(spark, data_dir, config).with_one_log_scan()
     training, scoring = ((*flow.static_parts, flow.snapshot(cutoff)) for cutoff in config.cutoffs)
@@ -70,11 +72,17 @@ def feature_gap_report(spark: SparkSession, data_dir: str, config: FlowConfig =
     )
 
 
+FEATURE_NAMES_SQL = """
+    'age_band', 'edu_code', 'income_range_code', 'gender', 'children_level', 'tenure_years',
+    'tenure_level', 'had_cc', 'had_fx', 'had_ln', 'had_wm', 'years_since_cc', 'years_since_fx',
+    'years_since_ln', 'years_since_wm', 'risk_code', 'invest_type', 'n_90d', 'active_90d',
+    'recency_days', 'avg_gap_days', 'n_0_29', 'n_30_59', 'n_60_89', 'ever_wm'
+"""
+
 FEATURE_VALUES_SQL = f"""
 SELECT cutoff, is_target, cust_no, is_active, feature, value::DOUBLE AS value
 FROM (SELECT *, active_90d = 1 AS is_active FROM ({CUSTOMER_FEATURES_BY_CUTOFF_SQL}))
-UNPIVOT INCLUDE NULLS (value FOR feature IN (
-    COLUMNS(* EXCLUDE (cutoff, is_target, cust_no, is_active, label))))
+UNPIVOT INCLUDE NULLS (value FOR feature IN ({FEATURE_NAMES_SQL}))
 """
 
 FEATURE_GAP_REPORT_SQL = f"""
@@ -82,15 +90,18 @@ WITH observed AS (
     SELECT cust_no, feature, seen
     FROM ({PRIOR_ACTIVITY_FEATURES_SQL})
     UNPIVOT (seen FOR feature IN (COLUMNS(* EXCLUDE (cust_no))))
+), report_rows AS (
+    SELECT *, unnest([{FEATURE_NAMES_SQL}]) AS feature
+    FROM (VALUES ('training_table', 9537), ('scoring_table', 9568)) AS tables(table_name, cutoff)
 )
-SELECT CASE cutoff WHEN 9537 THEN 'training_table' ELSE 'scoring_table' END AS table_name,
-    feature, count(*) AS n_rows,
-    count(*) FILTER (CASE
+SELECT table_name, feature, count(cust_no) AS n_rows,
+    count(cust_no) FILTER (CASE
         WHEN regexp_matches(feature, '^had_|^years_since_') THEN seen IS NULL
         WHEN regexp_matches(feature, '^n_|_90d$|_days$') THEN NOT is_active END) AS n_filled,
-    count(*) - count(value) AS n_null
-FROM ({FEATURE_VALUES_SQL}) LEFT JOIN observed USING (cust_no, feature)
-WHERE cutoff = 9537 OR is_target
+    count(cust_no) - count(value) AS n_null
+FROM report_rows
+LEFT JOIN (FROM ({FEATURE_VALUES_SQL}) WHERE cutoff = 9537 OR is_target) USING (cutoff, feature)
+LEFT JOIN observed USING (cust_no, feature)
 GROUP BY table_name, feature
 """
 

@@ -12,7 +12,9 @@ from nextbuy.plans.snapshots import SNAPSHOT_FEATURES_SQL
 from nextbuy.sources.tables import read_table
 
 
-def profile_features(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def profile_features(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """Customer attributes as model features: gender code, children level and tenure."""
     attributes = read_table(spark, data_dir, "cust_profiles", config.text_keys)
     return profiles.profile_features(attributes, config.tenure_day)
@@ -96,7 +98,9 @@ WHERE cutoff = 9568 AND is_target
 """
 
 
-def assemble_features(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def assemble_features(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """The training table as key, label and one list of model inputs with gap markers."""
     table = training_table(spark, data_dir, config)
     return feature_tables.assemble_features(table, FeatureLayout.of(table, config))

@@ -65,7 +65,9 @@ def ingest_trust_csv(spark: SparkSession, data_dir: str, output: str | None = No
     return _load_branch_lines(spark, data_dir, output).typed_table()
 
 
-def quarantine_trust_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_trust_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the branches' raw CSV lines and list those rejected, with their place and reason."""
     return _load_branch_lines(spark, data_dir, output).quarantine()
 
@@ -97,7 +99,7 @@ SELECT *,
 FROM ({LINE_FIELDS_SQL})
 """
 
-JUDGED_LINES_SQL = f"""
+CLASSIFIED_LINES_SQL = f"""
 SELECT file_name, line_no, line_text, wholes[1] AS cust_no, try_cast(wholes[2] AS INT) AS txn_dt,
     try_cast(wholes[3] AS INT) AS cust_risk_code, try_cast(wholes[4] AS INT) AS invest_type_code,
     decimals[5] AS wm_txn_amt,
@@ -114,12 +116,12 @@ WHERE line_no <> 1
 """
 
 ACCEPTED_LINES_SQL = f"""
-SELECT * EXCLUDE (line_text, reason, bad_column) FROM ({JUDGED_LINES_SQL}) WHERE reason IS NULL
+SELECT * EXCLUDE (line_text, reason, bad_column) FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL
 """
 
 REJECTED_LINES_SQL = f"""
 SELECT file_name, line_no, line_text, reason, bad_column
-FROM ({JUDGED_LINES_SQL})
+FROM ({CLASSIFIED_LINES_SQL})
 WHERE reason IS NOT NULL
 """
 

@@ -61,7 +61,9 @@ WITH points AS (
 """
 
 
-def scaler_statistics(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def scaler_statistics(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """The centre and scale of every matching feature, fitted on the targets alone."""
     targets, _, features = _matching_input(spark, data_dir, config)
     return scaling.scaler_statistics(targets, features)

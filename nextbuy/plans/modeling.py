@@ -41,9 +41,8 @@ def matched_vs_all_controls(
     def score_targets(fitted_on: str) -> DataFrame:
         training = flow.cohort(TRAINING) if fitted_on == "matched" else controls
         model = boosting.train_boosted_trees(training, flow.layout, config.boosting)
-        return model.predict_class(targets, config.threshold).select(
-            F.lit(fitted_on).alias("fitted_on"), KEY, "label", "score", "prediction", _size(training)
-        )
+        columns = F.lit(fitted_on).alias("fitted_on"), KEY, "label", "score", "prediction"
+        return model.predict_class(targets, config.threshold).select(*columns, _size(training))
 
     both = union_all(run_concurrently(spark, score_targets, ["matched", "all_controls"]))
     return metrics.with_f1(materialize(both), "fitted_on").drop("prediction")

@@ -19,7 +19,9 @@ ORDER_LOG = EventLog("orders", key="o_custkey", day="o_orderdate", amount="o_tot
 ORDER_CUTOFFS = (datetime.date(2000, 3, 31), datetime.date(2000, 5, 1))
 
 
-def snapshot_features(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def snapshot_features(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """Every customer's lookback features at both cutoffs, labelled at the first."""
     events = read_log(spark, data_dir, config)
     return snapshots.snapshot_features(
@@ -53,7 +55,9 @@ GROUP BY cust_no, cutoff
 SNAPSHOT_FEATURES_SQL = f"WITH cutoffs(cutoff) AS (VALUES (9537), (9568)) {TRUST_SNAPSHOTS_SQL}"
 
 
-def lookback_features(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def lookback_features(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """Recency, frequency and typical codes of the customers active before the training cutoff."""
     events, days = read_log(spark, data_dir, config), config.windows.lookback_days
     return snapshots.lookback_features(events, config.training_cutoff, days, config.log)
@@ -72,7 +76,9 @@ GROUP BY cust_no
 """
 
 
-def lag_bucket_counts(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def lag_bucket_counts(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """Each active customer's transactions in consecutive periods back from the training cutoff."""
     events, windows = read_log(spark, data_dir, config), config.windows
     return snapshots.lag_bucket_counts(
@@ -133,7 +139,9 @@ GROUP BY product, cust_no, cutoff
 """
 
 
-def browsing_features(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def browsing_features(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """Each visitor's activity on the web site in the lookback of both cutoffs."""
     visits = read_table(spark, data_dir, WEB_LOG.table, config.text_keys)
     return snapshots.browsing_features(visits, config.cutoffs, windows=config.windows)

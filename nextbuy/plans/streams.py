@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextbuy.config import DEFAULTS, FlowConfig
 from nextbuy.flow import PropensityFlow
 from nextbuy.operators.feature_tables import join_targets
-from nextbuy.plans.loading import JUDGED_LINES_SQL
+from nextbuy.plans.loading import CLASSIFIED_LINES_SQL
 from nextbuy.plans.snapshots import SNAPSHOT_FEATURES_SQL
 from nextbuy.sources.tables import read_table, stream_table
 from nextbuy.streaming.features import LastPurchaseDay, LookbackFeatures, PeriodCounts
@@ -29,10 +29,10 @@ def stream_ingest_trust_csv(
 
 
 FILE_ACCOUNTS_SQL = f"""
-SELECT file_name, count(*) AS n_lines, count(*) - count(judged.line_text) AS n_skipped,
-    count(judged.line_text) - count(reason) AS n_accepted, count(reason) AS n_rejected,
-    count(judged.line_text) FILTER (reason IS NULL AND cust_no IS NULL) AS n_null_keys
-FROM trust_csv_lines LEFT JOIN ({JUDGED_LINES_SQL}) AS judged USING (file_name, line_no)
+SELECT file_name, count(*) AS n_lines, count(*) - count(body.line_text) AS n_skipped,
+    count(body.line_text) - count(reason) AS n_accepted, count(reason) AS n_rejected,
+    count(body.line_text) FILTER (reason IS NULL AND cust_no IS NULL) AS n_null_keys
+FROM trust_csv_lines LEFT JOIN ({CLASSIFIED_LINES_SQL}) AS body USING (file_name, line_no)
 GROUP BY file_name
 """
 

@@ -1,6 +1,6 @@
 """Raw CSV lines from branch offices: what can be loaded, what cannot, and why.
 
-The input has one row per line (``file_name``, ``line_no``, ``line_text``). Each line is judged
+The input has one row per line (``file_name``, ``line_no``, ``line_text``). Each line is parsed
 alone, so a broken line never harms its neighbours and a huge file is spread over many tasks.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from nextbuy.config import KEY
 from nextbuy.functions import csv_fields
-from nextbuy.functions.aggregates import total
 from nextbuy.functions.rows import named
 from nextbuy.sources.folders import replacing_writer
 from nextbuy.sources.schemas import BRANCH_FIELDS
@@ -26,7 +25,7 @@ _PLACE = ("file_name", "line_no")
 _COMPLAINT = ("line_text", "reason", "bad_column")
 
 
-def judge_lines(lines: DataFrame, fields: T.StructType = BRANCH_FIELDS) -> DataFrame:
+def classify_lines(lines: DataFrame, fields: T.StructType = BRANCH_FIELDS) -> DataFrame:
     """Give every line one outcome, with its typed values or the reason for rejecting it.
 
     Headers and blank lines are skipped. The reason is the first that applies of ``quoting``,
@@ -49,7 +48,7 @@ def judge_lines(lines: DataFrame, fields: T.StructType = BRANCH_FIELDS) -> DataF
         .when(F.col("reason").isNull(), ACCEPTED)
         .otherwise(REJECTED)
     )
-    judged = (
+    classified = (
         lines.withColumn("parts", csv_fields.split_fields(text))
         .withColumns(contents)
         .withColumns(values)
@@ -57,7 +56,7 @@ def judge_lines(lines: DataFrame, fields: T.StructType = BRANCH_FIELDS) -> DataF
         .withColumn("reason", reason)
         .withColumn(OUTCOME, outcome)
     )
-    return judged.select(
+    return classified.select(
         *_PLACE,
         *named({name: F.when(F.col(OUTCOME) == ACCEPTED, F.col(name)) for name in values}),
         *named({name: F.when(F.col(OUTCOME) == REJECTED, F.col(name)) for name in _COMPLAINT}),
@@ -78,7 +77,8 @@ class LineStore:
 
     def load(self, lines: DataFrame) -> LineStore:
         """Replace the store's content with these lines, so that a rerun adds nothing twice."""
-        replacing_writer(judge_lines(lines, self.fields), self.folder, OUTCOME).parquet(self.folder)
+        classified = classify_lines(lines, self.fields)
+        replacing_writer(classified, self.folder, OUTCOME).parquet(self.folder)
         return self
 
     def typed_table(self) -> DataFrame:

@@ -50,7 +50,9 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{max((int(number) for number in numbers if number.isdigit()), default=0) + 1:010d}"
 
 
-def replacing_writer(df: DataFrame, folder: str, partition_by: str | None = None) -> DataFrameWriter:
+def replacing_writer(
+    df: DataFrame, folder: str, partition_by: str | None = None
+) -> DataFrameWriter:
     """A writer that replaces an earlier output, and refuses a folder holding anything else."""
     expected = _WRITER_PREFIXES + ((f"{partition_by}=",) if partition_by else ())
     foreign = [name for name in entries(df.sparkSession, folder) if not name.startswith(expected)]

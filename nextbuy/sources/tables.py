@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,7 +22,9 @@ def declared_schema(table: str, text_keys: bool = False) -> T.StructType:
     return T.StructType([text_key if text_keys and f.name == KEY else f for f in fields])
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, text_keys: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, text_keys: bool = False
+) -> DataFrame:
     """Read one input table and check that its declared columns are there.
 
     Parquet is preferred and brings its own types. CSV takes the declared ones.
@@ -45,8 +48,8 @@ def read_tables(
 ) -> dict[str, DataFrame]:
     """Several input tables by name, listed and opened at the same time."""
     tables = list(tables)
-    read = run_concurrently(spark, lambda name: read_table(spark, data_dir, name, text_keys), tables)
-    return dict(zip(tables, read))
+    read = partial(read_table, spark, data_dir, text_keys=text_keys)
+    return dict(zip(tables, run_concurrently(spark, read, tables)))
 
 
 def read_logs(

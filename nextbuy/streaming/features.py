@@ -67,13 +67,14 @@ class PeriodCounts(UpsertJob):
         return self._changed_rows(totals)
 
     def _changed_rows(self, totals: DataFrame) -> DataFrame:
-        listed = self.targets.join(totals, KEY, "left_semi").select(KEY, F.lit("target").alias("cohort"))
+        targets = self.targets.select(KEY, F.lit("target").alias("cohort"))
+        listed = targets.join(totals, KEY, "left_semi")
         return totals.join(listed, KEY, "left").fillna({"cohort": "control"})
 
 
 @dataclass(frozen=True)
 class LastPurchaseDay(UpsertJob):
-    """Each customer's last purchase day, starting from the ``recent`` table; it never moves back."""
+    """Each customer's last purchase day, starting from ``recent``; it never moves back."""
 
     recent: DataFrame
     config: FlowConfig = DEFAULTS

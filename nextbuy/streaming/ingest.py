@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from nextbuy.sources.csv_lines import OUTCOME, LineStore, judge_lines
+from nextbuy.sources.csv_lines import OUTCOME, LineStore, classify_lines
 from nextbuy.streaming.base import StreamJob
 
 
@@ -23,5 +23,5 @@ class LineIngest(StreamJob):
         return self.store.file_accounts()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = judge_lines(stream).writeStream.format("parquet").partitionBy(OUTCOME)
+        writer = classify_lines(stream).writeStream.format("parquet").partitionBy(OUTCOME)
         return writer.option("path", self.store.folder)

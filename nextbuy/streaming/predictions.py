@@ -61,8 +61,8 @@ class PredictionOutcomes(UpsertJob):
         return self.matrix.read()
 
     def _aggregate(self, stream: DataFrame) -> DataFrame:
-        config = self.config
-        return forward_label(stream, config.training_cutoff, config.windows.horizon_days, config.log)
+        horizon = self.config.windows.horizon_days
+        return forward_label(stream, self.config.training_cutoff, horizon, self.config.log)
 
     def _initial_rows(self, totals: DataFrame) -> DataFrame:
         return self.predictions.select(KEY, "prediction", F.lit(0).alias("label"))

@@ -21,7 +21,8 @@ EDGE_DAYS = [9447, 9448, 9477, 9478, 9479, 9507, 9508, 9509, 9537, 9538, 9539, 9
 STRAY_DAYS = [None, 0, -3, 99999]
 
 AMOUNTS = [10.5, 2500.0, 1e-7, 1234567890.12, 0.0, -40.0, None, math.nan]
-TEXTS = ["a", "A", "a ", " a", "", "null", "N/A", 'x,"y"', "b\\", "two\nlines", "é", "é", "基金", None]
+TEXTS = ["a", "A", "a ", " a", "", "null", "N/A", 'x,"y"', "b\\", "two\nlines", None]
+TEXTS += ["\u00e9", "e\u0301", "基金"]
 
 HEADER = "CUST_NO,TXN_DT,CUST_RISK_CODE,INVEST_TYPE_CODE,WM_TXN_AMT"
 
@@ -63,11 +64,11 @@ _ORDER_SCHEMA = pa.schema(
 def csv_lines() -> list[tuple]:
     body = [*LINES, "", "   ", "007,9500,3,1,10.50"]
     return [
-        ("mixed.csv", 1, "﻿" + HEADER),
+        ("mixed.csv", 1, "\ufeff" + HEADER),
         *[("mixed.csv", number, text) for number, text in enumerate(body, start=2)],
-        ("header_only.csv", 1, '﻿"a"," b "'),
+        ("header_only.csv", 1, '\ufeff"a"," b "'),
         ("no_header.csv", 2, "1,2,3,4,5"),
-        ("blank_header.csv", 1, "﻿ "),
+        ("blank_header.csv", 1, "\ufeff "),
         ("broken_header.csv", 1, 'a,"b'),
         ("narrow.csv", 1, "whole,decimal,text,"),
         ("narrow.csv", 2, "1,1,1,"),
@@ -81,6 +82,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     pick = draw.choice
     customers = range(1, 241)
+    targets = [*customers[2::3], UNKNOWN_TARGET]
 
     def day() -> int | None:
         return pick([draw.randint(9418, 9572)] * 6 + [pick(EDGE_DAYS)] * 3 + [pick(STRAY_DAYS)])
@@ -103,6 +105,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     last_days = [None, None, None, 0, -5, 9000, 9083, 9447, 9449, 9600]
     midnight = datetime.datetime(2000, 3, 31)
     times = [datetime.timedelta(0), datetime.timedelta(hours=23, minutes=59, seconds=59.9)]
+    shoppers = [None, *range(12)]
     offsets = [-90, -89, -60, -59, -30, -29, 0, 1, 30, 31, 32, -20_000]
     return {
         "cust_profiles": [
@@ -112,9 +115,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             if c % 11
         ],
         "recent_activity": [(c, *(pick(last_days) for _ in range(4))) for c in customers if c % 13],
-        "target_list": [
-            (c, *(pick([0, 0, 1, None]) for _ in range(4))) for c in [*customers[2::3], UNKNOWN_TARGET]
-        ],
+        "target_list": [(c, *(pick([0, 0, 1, None]) for _ in range(4))) for c in targets],
         "trust_txns": txns,
         "card_approvals": [*log(150), (502, None)],
         "fx_trades": log(400, AMOUNTS),
@@ -122,7 +123,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "web_visits": log(600, TEXTS),
         "trust_csv_lines": csv_lines(),
         "orders": [
-            (pick([None, *range(12)]), midnight + datetime.timedelta(days) + pick(times), pick(AMOUNTS))
+            (pick(shoppers), midnight + datetime.timedelta(days) + pick(times), pick(AMOUNTS))
             for days in offsets * 8
         ]
         + [(99, None, 1.0)],

@@ -54,8 +54,10 @@ def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
 def test_writing_again_replaces_the_output(spark, tmp_path):
     folder = tmp_path / "out"
     sink_csv(spark.range(100), str(folder))
-    sink_csv(spark.createDataFrame([(1, None, 0.1 + 0.2)], "a int, b int, c double").coalesce(1), str(folder))
-    assert [part.read_text() for part in folder.glob("*.csv")] == ["a,b,c\n1,,0.30000000000000004\n"]
+    row = spark.createDataFrame([(1, None, 0.1 + 0.2)], "a int, b int, c double")
+    sink_csv(row.coalesce(1), str(folder))
+    (part,) = folder.glob("*.csv")
+    assert part.read_text() == "a,b,c\n1,,0.30000000000000004\n"
 
 
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):

@@ -23,7 +23,8 @@ GROUP BY wanted, first_day, last_day
 
 
 def test_few_active_customers_are_counted_exactly(spark, bank):
-    assert_matches_sql(exploration.approx_active_customers(spark, bank), EXACT_ACTIVE_CUSTOMERS_SQL, bank)
+    estimates = exploration.approx_active_customers(spark, bank)
+    assert_matches_sql(estimates, EXACT_ACTIVE_CUSTOMERS_SQL, bank)
 
 
 def test_many_active_customers_are_estimated_closely_whatever_the_repeats(spark):
@@ -50,7 +51,8 @@ def test_quantiles_are_observed_values_near_their_position(spark, data_root):
     assert len(estimates) == 2 * 8 * 5
     for cohort, feature, pct, n_values, estimate in estimates:
         values, slack = values_of[cohort, feature], 0.005 * n_values + 1
-        first, last = bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
+        first = bisect.bisect_left(values, estimate) + 1
+        last = bisect.bisect_right(values, estimate)
         assert n_values == len(values)
         assert first <= last
         assert first - slack <= pct * n_values / 100 <= last + slack

@@ -68,5 +68,6 @@ def test_further_profile_columns_become_features(spark, bank):
 def test_other_products_and_windows_name_their_own_features(spark, bank):
     config = FlowConfig(product="fx", windows=Windows(lookback_days=60))
     columns = features.training_table(spark, bank, config).columns
-    assert columns[-8:] == "n_60d active_60d recency_days avg_gap_days n_0_29 n_30_59 ever_fx label".split()
+    activity = ["n_60d", "active_60d", "recency_days", "avg_gap_days", "n_0_29", "n_30_59"]
+    assert columns[-8:] == [*activity, "ever_fx", "label"]
     assert "risk_code" not in columns

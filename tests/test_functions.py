@@ -22,7 +22,8 @@ def apply(spark, function, values, data_type="double"):
     ("function", "values", "expected"),
     [
         (levels.cap_level, [-1.0, 3.0, 4.0, 99.0, None, NAN], [-1, 3, 4, 4, None, None]),
-        (levels.bucket_level, [-2.0, 1.0, 1.01, 5.0, 20.0, 20.01, None, NAN], [1, 1, 2, 2, 5, 6, 1, 1]),
+        (levels.bucket_level, [-2.0, 1.0, 1.01, 5.0, 20.0, 20.01], [1, 1, 2, 2, 5, 6]),
+        (levels.bucket_level, [None, NAN], [1, 1]),
         (levels.two_way_group, [0.0, 3.0, 3.5, None, NAN], [1, 1, 2, 2, 2]),
         (levels.presence_flag, [1.0, 0.0, -1.0, None, NAN], [1, 0, 0, 0, 0]),
         (levels.threshold_score, [0.51, 0.5, 0.0, None, NAN], [1, 0, 0, None, None]),
@@ -68,7 +69,8 @@ def test_average_gap_divides_by_the_number_of_events(spark):
 
 
 def test_periods_run_both_ways(spark):
-    starts = apply(spark, lambda day: days.period_start(day, 9448, 30), [9447, 9448, 9477, 0], "int")
+    values = [9447, 9448, 9477, 0]
+    starts = apply(spark, lambda day: days.period_start(day, 9448, 30), values, "int")
     assert starts == [9418, 9448, 9448, -2]
 
 

@@ -103,7 +103,7 @@ def test_matching_without_replacement_equals_brute_force(spark, sample):
 
 def test_approximate_pairs_are_nearly_nearest(spark, sample):
     data_dir, targets, controls = sample
-    found = {row.target_no: row.distance for row in matching.approx_match_pairs(spark, data_dir).collect()}
+    found = dict(matching.approx_match_pairs(spark, data_dir).drop("control_no").collect())
     assert found.keys() == targets.keys()
     for target, _, _, least in brute_force_nearest(targets, controls, 1):
         assert least - 1e-9 <= found[target] <= 1.2 * least * (1 + 1e-9)

@@ -25,7 +25,8 @@ def scored(spark):
 
 def test_confusion_matrix_always_has_four_cells(scored):
     assert_rows(metrics.confusion_matrix(scored), [(0, 0, 5), (0, 1, 1), (1, 0, 2), (1, 1, 2)])
-    assert_rows(metrics.confusion_matrix(scored.limit(0)), [(0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 0)])
+    of_nobody = metrics.confusion_matrix(scored.limit(0))
+    assert_rows(of_nobody, [(0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 0)])
     assert metrics.count_positives(scored) == 3
 
 

@@ -57,13 +57,16 @@ def saved_model(trained, model_dir, monkeypatch):
 
 def test_the_default_model_ranks_buyers_about_as_well_as_frequency(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    scored = by_customer(modeling.train_boosted_trees(spark, data_dir)).query("cohort == 'validation'")
+    scored = by_customer(modeling.train_boosted_trees(spark, data_dir))
+    scored = scored.query("cohort == 'validation'")
     frequency = by_customer(features.training_table(spark, data_dir)).n_90d[scored.index]
-    assert area_under_roc(scored.label, scored.score) >= area_under_roc(scored.label, frequency) - 0.03
+    baseline = area_under_roc(scored.label, frequency)
+    assert area_under_roc(scored.label, scored.score) >= baseline - 0.03
 
 
 def test_training_scores_both_cohorts(bank, trained):
-    cohorts = connect(bank).sql(f"SELECT cust_no, cohort, label FROM ({matching.MATCHED_COHORTS_SQL})")
+    sql = f"SELECT cust_no, cohort, label FROM ({matching.MATCHED_COHORTS_SQL})"
+    cohorts = connect(bank).sql(sql)
     assert list(trained[["cohort", "label"]].itertuples(name=None)) == sorted(cohorts.fetchall())
     assert trained.score.between(0, 1).all()
 
@@ -126,8 +129,9 @@ def test_every_product_gets_its_own_predictions(spark, tmp_path, trained, target
     scores = by_customer(scoring.all_product_submission(spark, data_dir, QUICK, str(output)))
 
     of_product = dict(list(scores.groupby("product")))
+    template = written_csv(output)
     for product in PRODUCTS:
-        assert written_csv(output)[f"{product}_ind"].to_dict() == of_product[product].prediction.to_dict()
+        assert template[f"{product}_ind"].to_dict() == of_product[product].prediction.to_dict()
     assert of_product["wm"].score.equals(target_scores.score)
     assert of_product["wm"].validation_score.equals(trained.query("cohort == 'validation'").score)
     assert set(of_product["cc"].score) == {1.0}
@@ -183,7 +187,8 @@ def test_importance_lists_every_feature(spark, bank, saved_model):
 
 
 def test_matched_and_all_controls_are_compared_on_the_targets(spark, bank, trained):
-    both = dict(list(by_customer(modeling.matched_vs_all_controls(spark, bank, QUICK)).groupby("fitted_on")))
+    compared = by_customer(modeling.matched_vs_all_controls(spark, bank, QUICK))
+    both = dict(list(compared.groupby("fitted_on")))
     targets = trained.query("cohort == 'validation'")
     n_known = len(connect(bank).sql(features.KNOWN_CUSTOMERS_SQL).fetchall())
     assert both["matched"].score.equals(targets.score)
@@ -203,7 +208,8 @@ def test_the_backtest_never_sees_later_purchases(spark, bank, tmp_path, trained)
         (key, day if day is None or day <= 9537 else None, *rest)
         for key, day, *rest in content["trust_txns"]
     ]
-    blind = by_customer(modeling.out_of_time_backtest(spark, small_bank.write(tmp_path, content), QUICK))
+    data_dir = small_bank.write(tmp_path, content)
+    blind = by_customer(modeling.out_of_time_backtest(spark, data_dir, QUICK))
     assert set(blind.label) == {0}
     assert blind.drop(columns="label").equals(backtest.drop(columns="label"))
 

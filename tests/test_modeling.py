@@ -54,7 +54,8 @@ def test_row_order_and_partitioning_do_not_change_the_model(model, table):
 
 
 def test_a_gap_is_not_a_zero(spark):
-    table = spark.range(100).selectExpr("id AS cust_no", "nullif(id % 2, 1) AS a", "id % 2 AS label")
+    columns = "id AS cust_no", "nullif(id % 2, 1) AS a", "id % 2 AS label"
+    table = spark.range(100).selectExpr(*columns)
     model = train_boosted_trees(table, FeatureLayout(("a",), ("a",)), replace(QUICK, n_trees=1))
     assert model.predict_class(table).where("prediction <> label").isEmpty()
     assert rows(model.feature_importance(spark)) == [("a", 1, 1.0, 1)]
@@ -62,9 +63,9 @@ def test_a_gap_is_not_a_zero(spark):
 
 def test_buyers_weigh_more(spark):
     table = spark.range(100).selectExpr("id AS cust_no", "0 AS a", "int(id < 40) AS label")
-    settings = BoostingSettings(n_trees=1, row_share=1.0)
     for weight, prediction in ((1, 0), (3, 1)):
-        model = train_boosted_trees(table, FeatureLayout(("a",)), replace(settings, positive_weight=weight))
+        settings = BoostingSettings(n_trees=1, row_share=1.0, positive_weight=weight)
+        model = train_boosted_trees(table, FeatureLayout(("a",)), settings)
         assert rows(model.predict_class(table).select("prediction").distinct()) == [(prediction,)]
 
 
@@ -99,7 +100,9 @@ def test_loading_gives_the_newest_completely_saved_model(spark, model, table, tm
     assert rows(loaded.predict_probability(reordered)) == rows(model.predict_probability(reordered))
 
 
-@pytest.mark.parametrize(("keep", "only_label"), [("label = 1", 1), ("label = 0", 0), ("false", None)])
+@pytest.mark.parametrize(
+    ("keep", "only_label"), [("label = 1", 1), ("label = 0", 0), ("false", None)]
+)
 def test_a_cohort_needs_both_classes(table, keep, only_label):
     with pytest.raises(UnfitCohortError, match="of each class") as raised:
         train_boosted_trees(table.where(keep), LAYOUT, QUICK)
@@ -133,18 +136,20 @@ def test_held_out_scores_come_from_the_other_folds_only(folds, table):
 def test_grid_search_refits_its_best_setting(folds, table):
     result = folds.grid_search({"min_leaf_weight": [90, 3], "n_trees": [4, 2, 4]}, QUICK)
     report = result.report.orderBy("setting_no").collect()
-    assert [(row.n_trees, row.min_leaf_weight) for row in report] == [(2, 3), (2, 90), (4, 3), (4, 90)]
+    tried = [(row.n_trees, row.min_leaf_weight) for row in report]
+    assert tried == [(2, 3), (2, 90), (4, 3), (4, 90)]
     assert all(row.mean_f1 == fmean(row.fold_f1) for row in report)
     best = max(report, key=lambda row: row.mean_f1)
     assert [row.is_best for row in report] == [row is best for row in report]
     assert best.min_leaf_weight == 3
     assert best.mean_f1 > 0.8
 
-    alone = rows(folds.held_out_scores(replace(QUICK, n_trees=2)).select("fold", "fold_f1").distinct())
-    assert list(enumerate(report[0].fold_f1)) == alone
+    alone = folds.held_out_scores(replace(QUICK, n_trees=2)).select("fold", "fold_f1")
+    assert list(enumerate(report[0].fold_f1)) == rows(alone.distinct())
     refitted = train_boosted_trees(table, LAYOUT, replace(QUICK, n_trees=best.n_trees))
     assert result.best_model.settings == refitted.settings
-    assert rows(result.best_model.predict_probability(table)) == rows(refitted.predict_probability(table))
+    expected = rows(refitted.predict_probability(table))
+    assert rows(result.best_model.predict_probability(table)) == expected
 
 
 def test_random_search_draws_different_settings_repeatably(folds):

@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from nextbuy.matching import distances, one_to_one
 from nextbuy.matching.cells import SAMPLE_PER_CELL, Cells
-from nextbuy.matching.neighbors import SearchSizes, nearest, nearest_neighbor_join
+from nextbuy.matching.neighbors import SearchSizes, nearest, nearest_neighbor_join, search
 from nextbuy.matching.one_to_one import PassSizes, match_one_to_one
 from tests.support import assert_rows, brute_force_nearest, brute_force_one_to_one, rows
 
@@ -43,13 +44,24 @@ def points(spark, vectors: dict):
 def test_nearest_equals_brute_force(spark, sizes, k):
     left, right = cloud(1, 200), cloud(2, 900, first_id=1000)
     found = nearest(points(spark, left), points(spark, right), k, sizes=SIZES[sizes])
-    assert_rows(found.select("left", "rank", "right", "distance"), brute_force_nearest(left, right, k))
+    expected = brute_force_nearest(left, right, k)
+    assert_rows(found.select("left", "rank", "right", "distance"), expected)
+
+
+@pytest.mark.parametrize("sizes", ["many cells", "cells cut again in the task"])
+def test_points_may_want_more_neighbours_than_a_cell_holds(spark, sizes):
+    left, right = cloud(1, 60), cloud(2, 900, first_id=1000)
+    asking = points(spark, left).withColumn("wanted", F.col("id") + 1)
+    found = search(asking, points(spark, right), sizes=SIZES[sizes])
+    expected = [row for row in brute_force_nearest(left, right, 60) if row[1] <= row[0] + 1]
+    assert_rows(found.select("left", "rank", "right", "distance"), expected)
 
 
 def test_a_tolerance_bounds_every_distance(spark):
     left, right = cloud(3, 300), cloud(4, 500, first_id=1000)
     least = {key: distance for key, _, _, distance in brute_force_nearest(left, right, 1)}
-    found = nearest(points(spark, left), points(spark, right), 1, 1.5, SIZES["many cells"]).collect()
+    sides = points(spark, left), points(spark, right)
+    found = nearest(*sides, tolerance=1.5, sizes=SIZES["many cells"]).collect()
     assert sorted(row.left for row in found) == sorted(left)
     for row in found:
         assert row.distance == pytest.approx(math.dist(left[row.left], right[row.right]))

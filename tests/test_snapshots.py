@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import TRUST_LOG, EventLog, Windows
 from nextbuy.operators import snapshots, summaries
+from nextbuy.sources.tables import declared_schema
 from tests.support import assert_rows, rows
 
 TXNS = [
@@ -31,8 +32,7 @@ TXNS = [
 
 @pytest.fixture(scope="module")
 def txns(spark):
-    schema = "cust_no string, txn_dt int, cust_risk_code int, invest_type_code int, wm_txn_amt double"
-    return spark.createDataFrame(TXNS, schema)
+    return spark.createDataFrame(TXNS, declared_schema("trust_txns", text_keys=True)[:5])
 
 
 def test_snapshots_at_both_cutoffs(txns):
@@ -79,12 +79,13 @@ def test_calendar_logs_compare_whole_days_in_any_time_zone(spark, data_type):
     abroad = spark.newSession()
     abroad.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     moments = ["01-01 23:59:59", "01-02 00:00:00", "03-31 23:59:59", "04-01 00:00:00"]
-    events = abroad.createDataFrame([(1, f"2000-{moment}Z") for moment in moments], "who int, at string")
+    events = abroad.createDataFrame([(1, f"2000-{moment}Z") for moment in moments], ["who", "at"])
     events = events.withColumn("at", F.col("at").cast(data_type))
     log, cutoff = EventLog("events", key="who", day="at"), datetime.date(2000, 3, 31)
     everyone = snapshots.snapshot_features(events, [cutoff], cutoff, log)
     assert_rows(everyone, [(1, cutoff, 2, 1, 0, 44.5, 1, 0, 1, 1)])
-    assert rows(snapshots.active_snapshot(events, cutoff, log)) == rows(everyone.drop("cutoff", "label"))
+    active = snapshots.active_snapshot(events, cutoff, log)
+    assert rows(active) == rows(everyone.drop("cutoff", "label"))
 
 
 def test_whole_log_summaries(txns):

@@ -77,7 +77,8 @@ def test_the_matrix_is_published_after_each_batch_and_survives_a_replay(spark, t
         job.run(txns)
     assert_rows(job.run(txns), [(0, 0, 1), (0, 1, 1), (1, 0, 0), (1, 1, 1)])
 
-    small_bank.add_file(data_dir, "trust_txns", [purchase(1, 9550), purchase(3, 9567), purchase(2, 9568)])
+    arrivals = [purchase(1, 9550), purchase(3, 9567), purchase(2, 9568)]
+    small_bank.add_file(data_dir, "trust_txns", arrivals)
     assert_rows(job.run(txns), [(0, 0, 0), (0, 1, 1), (1, 0, 1), (1, 1, 1)])
 
 
