@@ -68,6 +68,7 @@ def _scaler(text: str) -> Callable:
 _JOB_OPTIONS = {
     "output": {"help": "folder that the job writes its files to"},
     "model_dir": {"help": "folder that the model is saved to or loaded from"},
+    "text_keys": {"action": "store_true", "help": "read customer numbers in CSV files as text"},
     "every": {"help": "keep the stream running at this interval, such as '1 minute'"},
     "cutoffs": {"type": _day, "nargs": "+", "help": "day numbers, or dates for a dated log"},
     "delivery_days": {"type": int, "nargs": "+", "help": "load days on which a delivery closes"},

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +48,7 @@ class SearchSizes:
 
 DEFAULT_SIZES = SearchSizes()
 
+_ROWS_PER_TASK = 500_000
 _RESULT = ("left", "right", "remoteness", "distance", "cell")
 
 
@@ -174,9 +176,13 @@ def _search_tiles(
     of a shard and a block is a tile. The census has one row per cell, so it can be broadcast.
     """
     counts = rows.sparkSession.createDataFrame(census.select(["cell", "n_visits", "n_points"]))
+    # Vectors compress so well that tasks sized by their bytes would be too few.
+    n_rows = pc.sum(census["n_visits"]).as_py() + pc.sum(census["n_points"]).as_py()
+    busy = min(census.num_rows, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(busy, math.ceil(n_rows / _ROWS_PER_TASK))
 
-    def part(own_id: str, n_rows: str) -> Column:
-        n_parts = f"greatest(ceil({n_rows} / {sizes.tile_rows}), 1)"
+    def part(own_id: str, own_count: str) -> Column:
+        n_parts = f"greatest(ceil({own_count} / {sizes.tile_rows}), 1)"
         one, every = f"array(pmod(xxhash64({own_id}, 0), {n_parts}))", f"sequence(0, {n_parts} - 1)"
         return F.expr(f"explode(IF({own_id} IS NULL, {every}, {one}))")
 
@@ -190,6 +196,7 @@ def _search_tiles(
         .withColumn("shard", part("left", "n_visits"))
         .withColumn("block", part("right", "n_points"))
         .drop("n_visits", "n_points")
+        .repartition(n_tasks, "cell", "shard", "block")
         .groupBy("cell", "shard", "block")
         .applyInArrow(run, schema)
     )

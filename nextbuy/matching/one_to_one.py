@@ -84,7 +84,7 @@ def _one_pass(left: DataFrame, right: DataFrame, sizes: PassSizes) -> DataFrame:
     wished = seekers.select("district", F.explode("wishes.right").alias("id")).distinct()
     stock = wished.join(offers, "id")
     if n_districts == 1 and not has_crowds:
-        return _walk_districts(seekers, stock)
+        return _walk_districts(seekers, stock, n_districts)
 
     claimants = seekers.select(F.struct("id", "district").alias("id"), "vector")
     in_demand = offers.join(wished, "id", "left_semi")
@@ -92,7 +92,7 @@ def _one_pass(left: DataFrame, right: DataFrame, sizes: PassSizes) -> DataFrame:
         _lists(in_demand, claimants, sizes.queue, sizes.spare, sizes.search, "suitors")
     )
     stock = stock.join(suitors, "id").select(*stock.columns, _first_outside_claim().alias("rival"))
-    pairs = _walk_districts(seekers, stock)
+    pairs = _walk_districts(seekers, stock, n_districts)
     if has_crowds:
         in_bulk = pair_off_crowds(left, right, seekers, offers, suitors, sizes.queue, sizes.search)
         pairs = pairs.union(in_bulk).distinct()
@@ -132,7 +132,7 @@ def _first_outside_claim() -> Column:
     return F.when(claim.isNotNull(), known)
 
 
-def _walk_districts(seekers: DataFrame, stock: DataFrame) -> DataFrame:
+def _walk_districts(seekers: DataFrame, stock: DataFrame, n_districts: int) -> DataFrame:
     schema = (
         T.StructType()
         .add("left", seekers.schema["id"].dataType)
@@ -145,6 +145,9 @@ def _walk_districts(seekers: DataFrame, stock: DataFrame) -> DataFrame:
         types = own["id"].type, offered["id"].type, pa.float64()
         return pa.table(list(map(pa.array, columns, types)), names=["left", "right", "distance"])
 
-    # Renaming gives the stock a district column of its own, so Spark can tell the sides apart.
-    stock = stock.toDF(*stock.columns)
-    return seekers.groupBy("district").cogroup(stock.groupBy("district")).applyInArrow(walk, schema)
+    # Renaming gives each side a district column of its own, so that Spark can tell them apart.
+    own, offered = (
+        side.toDF(*side.columns).repartition(2 * n_districts, "district").groupBy("district")
+        for side in (seekers, stock)
+    )
+    return own.cogroup(offered).applyInArrow(walk, schema)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nextbuy.config import DEFAULTS, KEY, LONG_AGO, PRODUCTS, FlowConfig
 from nextbuy.functions.levels import any_flag, observed
@@ -27,10 +28,14 @@ def fill_values(config: FlowConfig = DEFAULTS) -> dict[str, int]:
     }
 
 
-def join_all_customers(targets: DataFrame, *parts: DataFrame) -> DataFrame:
+def join_all_customers(
+    targets: DataFrame, profile: DataFrame, prior: DataFrame, snapshot: DataFrame
+) -> DataFrame:
     """The parts side by side, gaps unfilled, for every customer in any of them or on the list."""
     listed = targets.select(KEY, F.lit(1).alias(IS_TARGET))
-    return full_join_all([listed, *parts]).fillna(0, [IS_TARGET])
+    # The snapshot comes out of its aggregation partitioned by customer, and is joined in place.
+    joined = full_join_all([listed, profile, prior]).join(snapshot, KEY, "full")
+    return joined.fillna(0, [IS_TARGET])
 
 
 def join_targets(targets: DataFrame, *parts: DataFrame) -> DataFrame:
@@ -91,6 +96,9 @@ class FeatureLayout:
     def of(cls, table: DataFrame, config: FlowConfig = DEFAULTS) -> FeatureLayout:
         """The layout of a training or scoring table."""
         features = tuple(name for name in table.columns if name not in _NOT_FEATURES)
+        others = [f for f in features if not isinstance(table.schema[f].dataType, T.NumericType)]
+        if others:
+            raise ValueError(f"features must be numeric; encode or drop {', '.join(others)}")
         never_null = {*fill_values(config), f"ever_{config.product}"}
         return cls(features, tuple(name for name in features if name not in never_null))
 

@@ -38,7 +38,8 @@ def full_join_all(frames: Sequence[DataFrame], key: str = KEY) -> DataFrame:
     repeated = sorted({name for name in columns if columns.count(name) > 1})
     if repeated:
         raise ValueError(f"columns found in more than one table: {', '.join(repeated)}")
-    stacked = union_all(frames).where(F.col(key).isNotNull())
+    # Partitioning first skips a map-side aggregation that would find nothing to combine.
+    stacked = union_all(frames).where(F.col(key).isNotNull()).repartition(key)
     if not columns:
         return stacked.distinct()
     return stacked.groupBy(key).agg(*[F.max(name).alias(name) for name in columns])

@@ -12,10 +12,12 @@ from nextbuy.plans.snapshots import PRODUCT_EVENTS_SQL
 from nextbuy.sources.tables import read_logs, read_table, read_tables
 
 
-def event_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_count_distribution(
+    spark: SparkSession, data_dir: str, text_keys: bool = False
+) -> DataFrame:
     """How many customers had a credit card approved once, twice and so on."""
     log = PRODUCT_LOGS["cc"]
-    approvals = read_table(spark, data_dir, log.table)
+    approvals = read_table(spark, data_dir, log.table, text_keys)
     return summaries.event_count_distribution(approvals, log, "n_approvals")
 
 
@@ -29,9 +31,11 @@ GROUP BY n_approvals
 """
 
 
-def customer_trust_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_trust_summary(
+    spark: SparkSession, data_dir: str, text_keys: bool = False
+) -> DataFrame:
     """Each customer's whole trust history: counts, first and last day, mean and rounded codes."""
-    history = summaries.customer_history(read_table(spark, data_dir, "trust_txns"))
+    history = summaries.customer_history(read_table(spark, data_dir, "trust_txns", text_keys))
     return history.withColumnRenamed("mean_risk_code", "mean_risk")
 
 
@@ -47,9 +51,9 @@ GROUP BY cust_no
 """
 
 
-def risk_group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_group_activity(spark: SparkSession, data_dir: str, text_keys: bool = False) -> DataFrame:
     """The mean number of trust transactions of customers rated up to risk 3, and of the rest."""
-    return summaries.risk_group_activity(read_table(spark, data_dir, "trust_txns"))
+    return summaries.risk_group_activity(read_table(spark, data_dir, "trust_txns", text_keys))
 
 
 RISK_GROUP_ACTIVITY_SQL = f"""
@@ -60,28 +64,28 @@ GROUP BY risk_group
 """
 
 
-def target_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_transactions(spark: SparkSession, data_dir: str, text_keys: bool = False) -> DataFrame:
     """The trust transactions of the customers on the target list."""
-    txns, targets = read_tables(spark, data_dir, ["trust_txns", "target_list"]).values()
+    txns, targets = read_tables(spark, data_dir, ["trust_txns", "target_list"], text_keys).values()
     return semi_join(txns, targets)
 
 
 TARGET_TRANSACTIONS_SQL = "SELECT * FROM trust_txns SEMI JOIN target_list USING (cust_no)"
 
 
-def control_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_transactions(spark: SparkSession, data_dir: str, text_keys: bool = False) -> DataFrame:
     """The trust transactions that belong to nobody on the target list."""
-    txns, targets = read_tables(spark, data_dir, ["trust_txns", "target_list"]).values()
+    txns, targets = read_tables(spark, data_dir, ["trust_txns", "target_list"], text_keys).values()
     return anti_join(txns, targets)
 
 
 CONTROL_TRANSACTIONS_SQL = "SELECT * FROM trust_txns ANTI JOIN target_list USING (cust_no)"
 
 
-def customer_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_universe(spark: SparkSession, data_dir: str, text_keys: bool = False) -> DataFrame:
     """Every customer of the four model inputs, and which of those inputs know them."""
     tables = ("target_list", "cust_profiles", "recent_activity", "trust_txns")
-    return summaries.customer_universe(*read_tables(spark, data_dir, tables).values())
+    return summaries.customer_universe(*read_tables(spark, data_dir, tables, text_keys).values())
 
 
 CUSTOMER_UNIVERSE_SQL = f"""
@@ -97,10 +101,12 @@ LEFT JOIN ({CUSTOMER_TRUST_SUMMARY_SQL}) AS h ON h.cust_no = known.cust_no
 """
 
 
-def customer_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_activity_counts(
+    spark: SparkSession, data_dir: str, text_keys: bool = False
+) -> DataFrame:
     """Each profiled customer's number of events in all five logs, side by side."""
-    customers = read_table(spark, data_dir, "cust_profiles")
-    return summaries.activity_counts(customers, read_logs(spark, data_dir, CHANNEL_LOGS))
+    customers = read_table(spark, data_dir, "cust_profiles", text_keys)
+    return summaries.activity_counts(customers, read_logs(spark, data_dir, CHANNEL_LOGS, text_keys))
 
 
 CHANNEL_EVENTS_SQL = f"""
@@ -126,4 +132,5 @@ def approx_active_customers(
     length = config.windows.bucket_days
     starts = range(config.observation_start, config.scoring_cutoff - length + 2, length)
     periods = [(start, start + length - 1) for start in starts]
-    return summaries.approx_active_customers(read_logs(spark, data_dir, CHANNEL_LOGS), periods)
+    logs = read_logs(spark, data_dir, CHANNEL_LOGS, config.text_keys)
+    return summaries.approx_active_customers(logs, periods)

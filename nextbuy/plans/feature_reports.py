@@ -43,7 +43,7 @@ def purchase_rate_by_level(
         f"ever_{config.product}",
     ]
     table = PropensityFlow.read(spark, data_dir, config).customers_at(config.training_cutoff)
-    return feature_reports.purchase_rate_by_level(table, coded)
+    return feature_reports.purchase_rate_by_level(table, [f for f in coded if f in table.columns])
 
 
 PURCHASE_RATE_BY_LEVEL_SQL = f"""

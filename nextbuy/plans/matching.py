@@ -26,10 +26,14 @@ RAW_PROFILE_COLUMNS = (
 
 
 def nearest_neighbor_join(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = RAW_PROFILE_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = RAW_PROFILE_COLUMNS,
+    text_keys: bool = False,
 ) -> DataFrame:
     """For each profiled target, the other customer who is nearest in the raw profile columns."""
-    profiles, listed = read_tables(spark, data_dir, ["cust_profiles", "target_list"]).values()
+    tables = "cust_profiles", "target_list"
+    profiles, listed = read_tables(spark, data_dir, tables, text_keys).values()
     targets, controls = (profiles.join(listed, KEY, how) for how in ("left_semi", "left_anti"))
     return neighbors.nearest_neighbor_join(targets, controls, columns)
 

@@ -50,8 +50,11 @@ SCHEMAS = {
     "trust_csv_lines": _schema(file_name=_TEXT, line_no=_LONG, line_text=_TEXT),
 }
 
-# The day a row was delivered. Only jobs about deliveries read it, so an extract may lack it.
+# The day a row was delivered.
 LOAD_DAY = "load_dt"
 
+# An extract may lack these: the flow only passes them through, or does not read them at all.
+OPTIONAL_COLUMNS = (LOAD_DAY, "age_band", "edu_code", "income_range_code", "work_mths", "ln_use")
+
 # The fields of a branch office's CSV line, by position.
 BRANCH_FIELDS = T.StructType([f for f in LOG_TABLES["trust_txns"] if f.name != LOAD_DAY])

@@ -12,7 +12,7 @@ from nextbuy.config import KEY, EventLog, FlowConfig
 from nextbuy.session import run_concurrently
 from nextbuy.sources.csv_files import scan_csv
 from nextbuy.sources.folders import exists, replacing_writer
-from nextbuy.sources.schemas import LOAD_DAY, SCHEMAS, SOURCE_TABLES
+from nextbuy.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SOURCE_TABLES
 
 
 def declared_schema(table: str, text_keys: bool = False) -> T.StructType:
@@ -25,7 +25,7 @@ def declared_schema(table: str, text_keys: bool = False) -> T.StructType:
 def read_table(
     spark: SparkSession, data_dir: str, table: str, text_keys: bool = False
 ) -> DataFrame:
-    """Read one input table and check that its declared columns are there.
+    """Read one input table and check that its required columns are there.
 
     Parquet is preferred and brings its own types. CSV takes the declared ones.
     """
@@ -37,7 +37,7 @@ def read_table(
         df = scan_csv(spark, csv, schema)
     else:
         raise FileNotFoundError(f"{data_dir} has neither {table}.parquet nor {table}.csv")
-    missing = [name for name in schema.names if name not in df.columns and name != LOAD_DAY]
+    missing = [name for name in schema.names if name not in (*df.columns, *OPTIONAL_COLUMNS)]
     if missing:
         raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
     return df
@@ -76,7 +76,8 @@ def stream_table(
     reader = spark.readStream.schema(declared_schema(table, text_keys))
     # As a pattern the path may name a single file, which a plain stream path may not.
     pattern = f"{data_dir}/{{{table}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark would ignore a late file that is dated a week before the newest one.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
 
 
 def load_csv_tables(

@@ -135,12 +135,12 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
+def add_file(folder: Path | str, name: str, rows: list[tuple]) -> Path:
     """Add one Parquet file to a table's folder, hidden from streams until it is whole."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), table / "_incoming")
-    (table / "_incoming").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
+    return (table / "_incoming").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write(folder: Path, content: dict[str, list[tuple]], n_files: int = 1) -> str:

@@ -63,6 +63,8 @@ def test_further_profile_columns_become_features(spark, bank):
     assert "balance" in flow.matching_features
     assert "balance" in flow.layout.nullable
     assert flow.layout == FeatureLayout.of(flow.scoring_table)
+    with pytest.raises(ValueError, match="encode or drop branch"):
+        FeatureLayout.of(flow.scoring_table.withColumn("branch", F.lit("north")))
 
 
 def test_other_products_and_windows_name_their_own_features(spark, bank):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -49,14 +50,15 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, job, sql):
     assert_matches_sql(job(spark, data_dir, output=output), sql, data_dir)
 
 
-def test_lines_are_appended_once_across_batches_and_runs(spark, tmp_path):
+def test_lines_are_appended_once_however_late_their_files_come(spark, tmp_path):
     first, *later = deliveries("trust_csv_lines", 3)
     data_dir = small_bank.write(tmp_path / "data", {"trust_csv_lines": first})
     job = LineIngest(spark, str(tmp_path / "store"))
     lines = stream_table(spark, data_dir, "trust_csv_lines", files_per_batch=1)
     job.run(lines)
     for delivery in later:
-        small_bank.add_file(data_dir, "trust_csv_lines", delivery)
+        long_ago = (0, 0)
+        os.utime(small_bank.add_file(data_dir, "trust_csv_lines", delivery), long_ago)
     job.run(lines)
 
     assert_matches_sql(job.run(lines), streams.FILE_ACCOUNTS_SQL, data_dir)
