@@ -71,7 +71,7 @@ _JOB_OPTIONS = {
     "text_keys": {"action": "store_true", "help": "read customer numbers in CSV files as text"},
     "every": {"help": "keep the stream running at this interval, such as '1 minute'"},
     "cutoffs": {"type": _day, "nargs": "+", "help": "day numbers, or dates for a dated log"},
-    "delivery_days": {"type": int, "nargs": "+", "help": "load days on which a delivery closes"},
+    "delivery": {"type": int, "help": "take the whole log as the delivery with this number"},
     "rewrite": {"action": "store_true", "help": "recompute cutoffs that are already stored"},
     "columns": {"nargs": "+", "help": "numeric columns to compare"},
     "scaler": {"type": _scaler, "help": "standard or range"},

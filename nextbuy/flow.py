@@ -68,8 +68,7 @@ class PropensityFlow:
 
     def snapshot(self, cutoff: int) -> DataFrame:
         """The log's features and label at a cutoff."""
-        is_stored = self.stored_snapshots is not None and cutoff in self.config.cutoffs
-        rows = self.stored_snapshots if is_stored else self._snapshots([cutoff])
+        rows = self.stored_snapshots if self._is_stored(cutoff) else self._snapshots([cutoff])
         return rows.where(F.col("cutoff") == cutoff).drop("cutoff")
 
     def customers_at(self, cutoff: int) -> DataFrame:
@@ -77,18 +76,22 @@ class PropensityFlow:
         parts = *self.static_parts, self.snapshot(cutoff)
         return feature_tables.training_table(self.targets, *parts, self.config)
 
+    def targets_at(self, cutoff: int) -> DataFrame:
+        """The targets' features at a cutoff, for which only its lookback has to be read."""
+        config = self.config
+        if self._is_stored(cutoff):
+            rows = self.snapshot(cutoff)
+        else:
+            rows = snapshots.active_snapshot(self.events, cutoff, config.log, config.windows)
+        return feature_tables.scoring_table(self.targets, *self.static_parts, rows, config)
+
     @cached_property
     def training_table(self) -> DataFrame:
         return materialize(self.customers_at(self.config.training_cutoff))
 
     @cached_property
     def scoring_table(self) -> DataFrame:
-        config, cutoff = self.config, self.config.scoring_cutoff
-        if self.stored_snapshots is None:
-            rows = snapshots.active_snapshot(self.events, cutoff, config.log, config.windows)
-        else:
-            rows = self.snapshot(cutoff)
-        return feature_tables.scoring_table(self.targets, *self.static_parts, rows, config)
+        return self.targets_at(self.config.scoring_cutoff)
 
     @cached_property
     def layout(self) -> FeatureLayout:
@@ -133,6 +136,9 @@ class PropensityFlow:
         column = template_column(self.config.product)
         return fill_template(self.targets, self.predictions(), column, self.config.threshold)
 
+    def _is_stored(self, cutoff: int) -> bool:
+        return self.stored_snapshots is not None and cutoff in self.config.cutoffs
+
     def _snapshots(self, cutoffs: Sequence[int]) -> DataFrame:
         log, windows = self.config.log, self.config.windows
         return snapshots.snapshot_features(self.events, cutoffs, max(cutoffs), log, windows)

@@ -134,10 +134,11 @@ def search(
 
     at_home = TileSearch(width, sizes.cell_rows, boxed, tolerance)
     found = materialize(_search_tiles(placed, census, at_home, sizes))
-    hits, onward = found.where("right IS NOT NULL"), found.where("right IS NULL")
+    has_right = F.col("right").isNotNull()
+    hits, onward = found.where(has_right), found.where(~has_right)
     load = onward.groupBy("cell").agg(F.count("*").alias("n_visits")).toArrow()
     if load.num_rows:
-        rows = onward.select(placed.columns).union(placed.where("right IS NOT NULL"))
+        rows = onward.select(placed.columns).union(placed.where(has_right))
         census = load.join(census.select(["cell", "n_points"]), "cell")
         hits = hits.union(_search_tiles(rows, census, TileSearch(width, sizes.cell_rows), sizes))
 
@@ -158,11 +159,9 @@ def _cut_cells(
 
 def _take_census(placed: DataFrame, width: int) -> pa.Table:
     """Per cell, the number of rows on either side and the bounding box of its right points."""
-    values = [f"IF(right IS NULL, NULL, vector[{axis}])" for axis in range(width)]
-    low, high = (
-        F.expr(f"array({', '.join(f'{extreme}({value})' for value in values)})")
-        for extreme in ("min", "max")
-    )
+    has_right, vector = F.col("right").isNotNull(), F.col("vector")
+    values = [F.when(has_right, F.get(vector, axis)) for axis in range(width)]
+    low, high = F.array(*map(F.min, values)), F.array(*map(F.max, values))
     counts = F.count("left").alias("n_visits"), F.count("right").alias("n_points")
     return placed.groupBy("cell").agg(*counts, low.alias("low"), high.alias("high")).toArrow()
 
@@ -173,7 +172,8 @@ def _search_tiles(
     """Bring each cell's visits and points together, in groups of bounded size.
 
     The visits of an overfull cell are hashed into shards and its points into blocks; each pair
-    of a shard and a block is a tile. The census has one row per cell, so it can be broadcast.
+    of a shard and a block is a tile. The census is broadcast: it has one row per cell, and the
+    capped sample bounds the number of cells.
     """
     counts = rows.sparkSession.createDataFrame(census.select(["cell", "n_visits", "n_points"]))
     # Vectors compress so well that tasks sized by their bytes would be too few.
@@ -182,9 +182,11 @@ def _search_tiles(
     n_tasks = max(busy, math.ceil(n_rows / _ROWS_PER_TASK))
 
     def part(own_id: str, own_count: str) -> Column:
-        n_parts = f"greatest(ceil({own_count} / {sizes.tile_rows}), 1)"
-        one, every = f"array(pmod(xxhash64({own_id}, 0), {n_parts}))", f"sequence(0, {n_parts} - 1)"
-        return F.expr(f"explode(IF({own_id} IS NULL, {every}, {one}))")
+        """A row's own side is hashed to one part; a row of the other side goes to all of them."""
+        n_parts = F.greatest(F.ceil(F.col(own_count) / sizes.tile_rows), F.lit(1))
+        one = F.array(F.pmod(F.hash(own_id), n_parts))
+        every = F.sequence(F.lit(0), n_parts - 1)
+        return F.explode(F.when(F.col(own_id).isNull(), every).otherwise(one))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tile_search.run(batches)

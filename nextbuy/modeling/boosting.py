@@ -53,6 +53,7 @@ class TrainingSet:
     layout: FeatureLayout
     n_negative: int
     n_positive: int
+    n_partitions: int
 
     @classmethod
     def of(cls, table: DataFrame, layout: FeatureLayout, key: str = KEY) -> TrainingSet:
@@ -65,7 +66,7 @@ class TrainingSet:
         n_partitions = min(max(math.ceil(n_rows / ROWS_PER_PARTITION), 1), MAX_PARTITIONS)
         arranged = table.repartition(n_partitions, key).sortWithinPartitions(key)
         rows = _with_inputs(arranged, layout).drop(*layout.features)
-        return cls(materialize(rows), layout, n_negative, n_positive)
+        return cls(materialize(rows), layout, n_negative, n_positive, n_partitions)
 
     def require_of_each_class(self, needed: int) -> None:
         if min(self.n_negative, self.n_positive) < needed:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
 
@@ -24,7 +24,7 @@ from nextbuy.operators.feature_tables import FeatureLayout
 from nextbuy.operators.joins import union_all
 from nextbuy.operators.metrics import f1_by, with_f1
 from nextbuy.operators.ranking import stratified_folds
-from nextbuy.session import run_concurrently
+from nextbuy.session import CONCURRENT_JOBS, run_concurrently
 from nextbuy.workspace import materialize
 
 # The values tried for each setting, in the order that numbers a grid's combinations.
@@ -83,7 +83,7 @@ class CrossValidation:
             scored = self._fit(settings, fold).predict_class(self._held_out(fold), self.threshold)
             return scored.select(self.key, "label", "fold", "score", "prediction")
 
-        folds = run_concurrently(self.training.rows.sparkSession, score, range(self.n_folds))
+        folds = self._run_all(score, range(self.n_folds))
         return with_f1(materialize(union_all(folds)), "fold", "fold_f1")
 
     def grid_search(
@@ -136,12 +136,18 @@ class CrossValidation:
 
         longest_first = sorted(stages, key=lambda family: -max(stages[family]) * family.max_depth)
         trials = list(itertools.product(longest_first, range(self.n_folds)))
-        f1 = dict(zip(trials, run_concurrently(self.training.rows.sparkSession, run_trial, trials)))
+        f1 = dict(zip(trials, self._run_all(run_trial, trials)))
         return [
             [f1[replace(c, n_trees=0), fold].get(c.n_trees, 0.0) for fold in range(self.n_folds)]
             for c in candidates
         ]
 
+    def _run_all(self, fit: Callable, items: Iterable) -> list:
+        """Run enough fits at once to fill the cluster and no more, as each caches its rows."""
+        spark = self.training.rows.sparkSession
+        room = 2 * spark.sparkContext.defaultParallelism // self.training.n_partitions
+        return run_concurrently(spark, fit, items, min(max(room, 2), CONCURRENT_JOBS))
+
     def _fit(self, settings: BoostingSettings, fold: int) -> PurchaseModel:
         other_folds = self.training.rows.where(F.col("fold") != fold)
         return fit_arranged(other_folds, self.training.layout, settings)

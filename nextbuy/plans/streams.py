@@ -16,7 +16,7 @@ from nextbuy.plans.snapshots import SNAPSHOT_FEATURES_SQL
 from nextbuy.sources.tables import read_table, stream_table
 from nextbuy.streaming.features import LastPurchaseDay, LookbackFeatures, PeriodCounts
 from nextbuy.streaming.ingest import LineIngest
-from nextbuy.streaming.predictions import TargetScores
+from nextbuy.streaming.predictions import PredictionOutcomes, TargetScores
 from nextbuy.workspace import materialize, scratch_folder
 
 
@@ -127,5 +127,25 @@ def stream_score_targets(
     return job.run(_stream_log(spark, data_dir, config), every)
 
 
+def stream_model_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULTS,
+    output: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Track how a saved model's predictions at the training cutoff turn out as purchases come in.
+
+    Without ``model_dir``, the first run fits a model and keeps it in ``output`` for later runs.
+    """
+    output = output or scratch_folder(spark, "outcomes")
+    flow = PropensityFlow.read(spark, data_dir, config, model_dir)
+    model = flow.with_saved_model(f"{output}/model").model
+    predictions = model.predict_class(flow.targets_at(config.training_cutoff), config.threshold)
+    job = PredictionOutcomes(spark, output, predictions, config)
+    return job.run(_stream_log(spark, data_dir, config), every)
+
+
 def _stream_log(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
     return stream_table(spark, data_dir, config.log.table, config.text_keys)

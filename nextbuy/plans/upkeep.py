@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,24 +43,26 @@ def incremental_snapshot_merge(
     data_dir: str,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
-    delivery_days: Sequence[int] | None = None,
+    delivery: int | None = None,
 ) -> DataFrame:
-    """Merge the log, delivery by delivery, into stored features for the scoring cutoff.
+    """Merge deliveries of transactions into the stored features for the scoring cutoff.
 
-    A delivery closes on each of ``delivery_days`` (the two cutoffs by default) and a last one
-    holds the rest. Rows without a load day belong to the first.
+    With a ``delivery`` number, the folder's log is that one new delivery. Without, it is the
+    history so far: its load days split it at the two cutoffs into the deliveries 1, 2 and 3.
     """
     events, loaded = read_log(spark, data_dir, config), F.col(LOAD_DAY)
-    days = sorted(delivery_days or config.cutoffs)
-    deliveries = [
-        loaded.isNull() | (loaded <= days[0]),
-        *(loaded.between(previous + 1, day) for previous, day in pairwise(days)),
-        loaded > days[-1],
-    ]
+    deliveries = {delivery: events}
+    if delivery is None:
+        first_end, second_end = config.cutoffs
+        deliveries = {
+            1: events.where(loaded.isNull() | (loaded <= first_end)),
+            2: events.where(loaded.between(first_end + 1, second_end)),
+            3: events.where(loaded > second_end),
+        }
     table = KeyedTable(spark, output or scratch_folder(spark, "features"))
     snapshot = upkeep.DeliveredSnapshot(table, config.scoring_cutoff, config.log, config.windows)
-    for number, belongs in enumerate(deliveries, start=1):
-        snapshot.merge(events.where(belongs), number)
+    for number, rows in deliveries.items():
+        snapshot.merge(rows, number)
     return snapshot.features()
 
 

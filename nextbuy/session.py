@@ -32,9 +32,11 @@ def build_session(
     return builder.getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
+def run_concurrently(
+    spark: SparkSession, job: Callable, items: Iterable, at_once: int = CONCURRENT_JOBS
+) -> list:
     """``job(item)`` for every item, in order. The jobs inherit the caller's job group and pool."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Wrapped one by one, so that no two threads share a set of job properties.
         calls = [(inheritable_thread_target(spark)(job), item) for item in items]
         return list(pool.map(lambda call: call[0](call[1]), calls))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -122,6 +123,13 @@ def test_streamed_scores_end_as_the_batch_scores(spark, tmp_path, target_scores,
     assert final[["n_90d", "recency_days"]].equals(table[["n_90d", "recency_days"]])
 
 
+def test_streamed_outcomes_end_as_the_validation_matrix(spark, bank, trained, saved_model):
+    matrix = streams.stream_model_outcomes(spark, bank, model_dir=saved_model)
+    targets = trained.query("cohort == 'validation'")
+    cells = Counter(zip(targets.label, targets.score > 0.5))
+    assert rows(matrix) == [(*cell, cells[cell]) for cell in [(0, 0), (0, 1), (1, 0), (1, 1)]]
+
+
 def test_every_product_gets_its_own_predictions(spark, tmp_path, trained, target_scores):
     content = small_bank.tables() | {"loan_applications": []}
     content["card_approvals"] = [(customer, 9540) for customer in range(1, 1000)]
