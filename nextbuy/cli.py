@@ -29,7 +29,6 @@ from nextbuy.plans import (
     upkeep,
 )
 from nextbuy.session import build_session
-from nextbuy.sources.folders import replacing_writer
 
 # The flow's configuration, or one of the dataclasses nested in it.
 Settings = TypeVar("Settings")
@@ -102,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder with the inputs as NAME.parquet or NAME.csv")
-        command.add_argument("--result", help="folder to store the result in, as Parquet")
+        command.add_argument("--result", help="new folder to store the result in, as Parquet")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         for parameter in _own_parameters(job):
@@ -130,7 +129,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     result = job(spark, options.data_dir, **{name: getattr(options, name) for name in names})
     if options.result:
-        replacing_writer(result, options.result).parquet(options.result)
+        result.write.parquet(options.result)
         result = spark.read.parquet(options.result)
     if options.show:
         result.show(options.show, truncate=False)

@@ -177,5 +177,5 @@ WHERE txn_dt BETWEEN 9448 AND 9537
 
 
 def _load_branch_lines(spark: SparkSession, data_dir: str, output: str | None) -> LineStore:
-    store = LineStore(spark, output or scratch_folder(spark, "branch-lines"))
-    return store.load(read_table(spark, data_dir, "trust_csv_lines"))
+    lines = read_table(spark, data_dir, "trust_csv_lines")
+    return LineStore.load(lines, output or scratch_folder(spark, "branch-lines"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from nextbuy.config import KEY
 from nextbuy.functions import csv_fields
 from nextbuy.functions.rows import named
-from nextbuy.sources.folders import replacing_writer
+from nextbuy.sources import folders
 from nextbuy.sources.schemas import BRANCH_FIELDS
 
 OUTCOME = "outcome"
@@ -75,11 +75,24 @@ class LineStore:
     folder: str
     fields: T.StructType = field(default_factory=lambda: BRANCH_FIELDS)
 
-    def load(self, lines: DataFrame) -> LineStore:
-        """Replace the store's content with these lines, so that a rerun adds nothing twice."""
-        classified = classify_lines(lines, self.fields)
-        replacing_writer(classified, self.folder, OUTCOME).parquet(self.folder)
-        return self
+    @classmethod
+    def load(cls, lines: DataFrame, folder: str, fields: T.StructType = BRANCH_FIELDS) -> LineStore:
+        """Store the lines as the newest version in ``folder``, so a rerun adds no row twice."""
+        spark = lines.sparkSession
+        path = f"{folder}/{folders.next_version(spark, folder)}"
+        classify_lines(lines, fields).write.partitionBy(OUTCOME).parquet(path)
+        folders.mark_complete(spark, path)
+        return cls.newest(spark, folder, fields)
+
+    @classmethod
+    def newest(
+        cls, spark: SparkSession, folder: str, fields: T.StructType = BRANCH_FIELDS
+    ) -> LineStore:
+        """The last complete load in ``folder``."""
+        path = folders.newest_complete(spark, folder)
+        if path is None:
+            raise FileNotFoundError(f"{folder} holds no complete load")
+        return cls(spark, path, fields)
 
     def typed_table(self) -> DataFrame:
         """The accepted lines as typed rows, with their place of origin."""

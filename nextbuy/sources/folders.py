@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _COMPLETE = "_COMPLETE"
 
 # How the entries that Spark's file writers leave in an output folder begin.
-_WRITER_PREFIXES = ("part-", "_", ".spark-staging-")
+_WRITER_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,13 +50,9 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{max((int(number) for number in numbers if number.isdigit()), default=0) + 1:010d}"
 
 
-def replacing_writer(
-    df: DataFrame, folder: str, partition_by: str | None = None
-) -> DataFrameWriter:
+def replacing_writer(df: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output, and refuses a folder holding anything else."""
-    expected = _WRITER_PREFIXES + ((f"{partition_by}=",) if partition_by else ())
-    foreign = [name for name in entries(df.sparkSession, folder) if not name.startswith(expected)]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]!r}, so it is not an earlier output")
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(partition_by) if partition_by else writer
+    for name in entries(df.sparkSession, folder):
+        if not name.startswith(_WRITER_PREFIXES):
+            raise FileExistsError(f"{folder} holds {name!r}, so it is not an earlier output")
+    return df.write.mode("overwrite")

@@ -16,7 +16,7 @@ from nextbuy.sources.csv_lines import LineStore
 from nextbuy.sources.schemas import SOURCE_TABLES
 from nextbuy.sources.tables import read_table
 from tests import small_bank
-from tests.support import assert_rows, rows
+from tests.support import Stop, assert_rows, rows, stop_before_completing
 
 
 def csv_file(tmp_path, text: str, name: str = "input.csv") -> str:
@@ -101,7 +101,12 @@ def test_extracts_load_into_typed_tables_with_a_report(spark, bank, tmp_path):
 @pytest.fixture(scope="module")
 def store(spark, bank, tmp_path_factory):
     lines = read_table(spark, bank, "trust_csv_lines")
-    return LineStore(spark, str(tmp_path_factory.mktemp("lines"))).load(lines).load(lines)
+    folder = str(tmp_path_factory.mktemp("lines"))
+    LineStore.load(lines, folder)
+    LineStore.load(lines, folder)
+    with stop_before_completing(folder), pytest.raises(Stop):
+        LineStore.load(lines.limit(1), folder)
+    return LineStore.newest(spark, folder)
 
 
 def test_each_line_meets_its_own_fate(store):
@@ -111,7 +116,7 @@ def test_each_line_meets_its_own_fate(store):
         assert fates["mixed.csv", number] == fate, text[:80]
 
 
-def test_every_line_is_accounted_for_once_after_a_rerun(store):
+def test_every_line_is_accounted_for_once_after_a_rerun_and_a_stop(store):
     accounts = store.file_accounts().collect()
     assert sum(row.n_lines for row in accounts) == len(small_bank.csv_lines())
     assert all(row.n_lines == row.n_skipped + row.n_accepted + row.n_rejected for row in accounts)
