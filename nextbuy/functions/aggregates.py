@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,20 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def day_masks(day: Column, first: int, last: int) -> list[Column]:
+    """Aggregates marking which days from ``first`` to ``last`` occur, as 64 bits each."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ((day - first) % 64).cast("int"))
+    return [
+        F.bit_or(F.when(day.between(start, min(start + 63, last)), bit))
+        for start in range(first, last + 1, 64)
+    ]
+
+
+def count_marked_days(masks: Iterable[Column]) -> Column:
+    """The number of distinct days in several rows of ``day_masks``."""
+    return sum(F.zeroifnull(F.bit_count(F.bit_or(mask))) for mask in masks).cast("bigint")
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A ratio that is 0 where the denominator is."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

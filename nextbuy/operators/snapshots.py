@@ -8,7 +8,6 @@ definitions serve batch snapshots, merged deliveries and streams.
 from __future__ import annotations
 
 import datetime
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextbuy.config import DEFAULTS, LONG_AGO, TRUST_LOG, WEB_LOG, EventLog, Windows
-from nextbuy.functions.aggregates import total
+from nextbuy.functions.aggregates import count_marked_days, day_masks, total
 from nextbuy.functions.days import average_gap, day_number, days_between
 from nextbuy.functions.levels import flag, observed
 from nextbuy.functions.rows import named, stack_rows
@@ -184,23 +183,20 @@ def browsing_features(
     Visits are first reduced per customer and page, for all cutoffs side by side and with the days
     as bit masks. That shuffles each address once and spreads a busy visitor over many tasks.
     """
-    day, words = F.col(log.day), range(math.ceil(windows.lookback_days / 64))
+    day = F.col(log.day)
     per_page, per_customer = {}, []
     for cutoff in sorted(set(cutoffs)):
         first, last = windows.lookback(cutoff)
         visited = F.when(day.between(first, last), day)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (visited - first).cast("int"))
-        masks = [F.bit_or(F.when(F.floor((visited - first) / 64) == word, bit)) for word in words]
-        totals = [F.count(visited), F.min(visited), F.max(visited), *masks]
+        totals = [F.count(visited), F.min(visited), F.max(visited), *day_masks(day, first, last)]
         names = [f"total_{len(per_page) + n}" for n in range(len(totals))]
         per_page |= dict(zip(names, totals))
 
         n_visits, first_day, last_day, *masks = map(F.col, names)
-        n_days = sum(F.zeroifnull(F.bit_count(F.bit_or(mask))) for mask in masks)
         features = {
             "cutoff": cutoff,
             "n_visits": F.sum(n_visits),
-            "n_visit_days": n_days.cast("bigint"),
+            "n_visit_days": count_marked_days(masks),
             "n_pages": F.count(F.when(n_visits > 0, F.col(page))),
             **_pace(cutoff, F.min(first_day), F.max(last_day), F.sum(n_visits)),
         }

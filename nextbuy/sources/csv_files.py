@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nextbuy.config import KEY
 from nextbuy.functions import csv_fields
 from nextbuy.functions.rows import named
 from nextbuy.sources.folders import replacing_writer
@@ -19,24 +20,19 @@ _DIALECT = {
 }
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | None = None,
-    multi_line: bool | None = None,
-) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them, with missing-value tokens as null.
 
     Columns are found by header name, in any case. Those in ``schema`` take its name and type,
     and a value that does not fit stops the job. Other columns are kept, with a type inferred
     from all their values in one extra pass.
 
-    Line breaks inside quotes need ``multi_line``, which keeps Spark from splitting a file
-    between tasks. It is therefore on by default only where a column may hold text.
+    Spark cannot split a file between tasks if quoted values hold line breaks. Input with text
+    columns is therefore checked for them first, and read a file per task only if it has any.
     """
     declared = {field.name.lower(): field for field in schema or []}
-    if multi_line is None:
-        multi_line = not declared or any(f.dataType == T.StringType() for f in declared.values())
+    has_text = any(f.dataType == T.StringType() and f.name != KEY for f in declared.values())
+    multi_line = (has_text or not declared) and _has_quoted_line_breaks(spark, path)
     raw = spark.read.csv(
         path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
@@ -62,6 +58,11 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    leaves_a_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(path).where(leaves_a_quote_open).isEmpty()
+
+
 def _infer_fields(raw: DataFrame, texts: dict[str, Column]) -> list[T.StructField]:
     if not texts:
         return []
@@ -73,10 +74,10 @@ def _infer_fields(raw: DataFrame, texts: dict[str, Column]) -> list[T.StructFiel
 def _typed(text: Column, field: T.StructField) -> Column:
     if field.dataType == T.StringType():
         return text.alias(field.name)
-    attempts = [text.try_cast(field.dataType)]
+    plain = text
     if isinstance(field.dataType, T.IntegralType):
         # Tools that keep gaps as NaN export whole numbers as "3.0".
-        attempts.append(F.regexp_replace(text, r"\.0*\z", "").try_cast(field.dataType))
+        plain = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", "")).otherwise(text)
     complaint = F.lit(f"CSV column {field.name} is {field.dataType.simpleString()} but holds: ")
-    value = F.coalesce(*attempts, F.raise_error(F.concat(complaint, text)))
+    value = F.coalesce(plain.try_cast(field.dataType), F.raise_error(F.concat(complaint, text)))
     return F.when(text.isNotNull(), value).alias(field.name)

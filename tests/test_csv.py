@@ -7,6 +7,7 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextbuy.functions.csv_fields import MISSING_TOKENS
@@ -32,7 +33,7 @@ def test_tokens_become_null_and_text_keys_keep_their_zeros(spark, tmp_path):
 
 
 def test_undeclared_columns_are_inferred(spark, tmp_path):
-    df = scan_csv(spark, csv_file(tmp_path, "﻿a,b.c,d,e\r\n1,1,1,NA\r\nNA,2.5,x,\r\n"))
+    df = scan_csv(spark, csv_file(tmp_path, "\ufeffa,b.c,d,e\r\n1,1,1,NA\r\nNA,2.5,x,\r\n"))
     assert df.dtypes == [("a", "bigint"), ("b.c", "double"), ("d", "string"), ("e", "double")]
     assert_rows(df, [(1, 1.0, "1", None), (None, 2.5, "x", None)])
 
@@ -43,14 +44,24 @@ def test_a_value_of_the_wrong_type_stops_the_load(spark, tmp_path):
         df.collect()
 
 
-def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "😀"]
+@pytest.mark.parametrize("line_breaks", ["\n\r", "\r", ""])
+def test_awkward_text_survives_writing_and_reading(spark, tmp_path, line_breaks):
+    pieces = ["a", " ", ",", '"', "\\", *line_breaks, "\t", "#", "é", "😀"]
     texts = ["".join(each) for n in (1, 2, 3) for each in itertools.product(pieces, repeat=n)]
     expected = [(n, text, text) for n, text in enumerate([*texts, "x" * 100_000])]
     df = spark.createDataFrame([*expected, (None, None, None)], "n int, inner string, last string")
     assert_rows(publish_csv(df, str(tmp_path / "out")), [*expected, (None, None, None)])
 
 
+def test_a_large_file_without_line_breaks_is_split_between_tasks(spark, tmp_path):
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    path = csv_file(tmp_path, "page\n" + '"a,""b"""\n' * 500)
+    df = scan_csv(small_splits, path, T.StructType.fromDDL("page string"))
+    assert rows(df.groupBy("page").count()) == [('a,"b"', 500)]
+    assert df.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_writing_again_replaces_the_output(spark, tmp_path):
     folder = tmp_path / "out"
     sink_csv(spark.range(100), str(folder))
