@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY, FlowConfig
 from nextbuy.functions.levels import observed
-from nextbuy.functions.rows import named, stack_rows
+from nextbuy.functions.rows import literal_rows, named, stack_rows
 from nextbuy.operators.feature_tables import FeatureLayout, fill_gaps, fill_values
+from nextbuy.operators.joins import union_all
 from nextbuy.operators.snapshots import inactive_values
 
 # Quantiles are off by at most one position in this many.
@@ -78,7 +79,8 @@ def feature_shift(
         "n_down": F.count_if(new < old),
     }
     paired = before.alias("before").join(after.alias("after"), key)
-    return paired.select(values).groupBy("feature").agg(*named(shift))
+    even_if_empty = literal_rows(before.sparkSession, ({"feature": name} for name in features))
+    return union_all([paired.select(values), even_if_empty]).groupBy("feature").agg(*named(shift))
 
 
 def approx_quantiles(

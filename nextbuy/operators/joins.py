@@ -93,10 +93,8 @@ def _filter_by_membership(df: DataFrame, members: DataFrame, key: str, how: str)
     frequencies = keyed.groupBy(key).agg(F.count("*").alias("_rows"))
     hot = materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(key))
     hot_members = members.join(F.broadcast(hot), key, "left_semi").distinct()
-    parts = [
-        keyed.join(F.broadcast(hot.join(hot_members, key, how)), key, "left_semi"),
-        keyed.join(F.broadcast(hot), key, "left_anti").join(members.distinct(), key, how),
-    ]
-    if how == "left_anti":
-        parts.append(df.where(F.col(key).isNull()))
-    return union_all(parts).select(df.columns)
+    hot_kept = hot.join(hot_members, key, how).withColumn("_kept", F.lit(True))
+    keeps_null_key = F.col(key).isNull() & F.lit(how == "left_anti")
+    in_place = df.join(F.broadcast(hot_kept), key, "left").where(F.col("_kept") | keeps_null_key)
+    shuffled = keyed.join(F.broadcast(hot), key, "left_anti").join(members.distinct(), key, how)
+    return in_place.select(df.columns).union(shuffled.select(df.columns))

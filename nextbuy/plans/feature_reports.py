@@ -129,13 +129,14 @@ FEATURE_SHIFT_REPORT_SQL = f"""
 SELECT feature, avg(earlier) AS mean_before, avg(later) AS mean_after,
     count(*) FILTER (earlier IS DISTINCT FROM later) AS n_changed,
     count(*) FILTER (later > earlier) AS n_up, count(*) FILTER (later < earlier) AS n_down
-FROM (
+FROM (SELECT unnest([{FEATURE_NAMES_SQL}]) AS feature) LEFT JOIN (
     SELECT feature,
         max(value) FILTER (cutoff = 9537) AS earlier, max(value) FILTER (cutoff = 9568) AS later
     FROM ({FEATURE_VALUES_SQL})
-    WHERE is_target AND regexp_matches(feature, '^(risk_code|invest_type|n_|ever_)|_90d$|_days$')
+    WHERE is_target
     GROUP BY feature, cust_no
-)
+) USING (feature)
+WHERE regexp_matches(feature, '^(risk_code|invest_type|n_|ever_)|_90d$|_days$')
 GROUP BY feature
 """
 

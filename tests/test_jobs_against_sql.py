@@ -14,6 +14,7 @@ from nextbuy.plans import (
     streams,
     upkeep,
 )
+from tests import small_bank
 from tests.support import assert_matches_sql
 
 SQL_OF_JOB = {
@@ -76,3 +77,22 @@ def test_on_odd_rows(spark, bank, job):
 def test_on_sample_data(spark, data_root, job):
     data_dir = f"{data_root}/sf0.001"
     assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [
+        (feature_reports.feature_gap_report, 50),
+        (feature_reports.feature_shift_report, 10),
+        (loading.export_lookback_window, 0),
+        (loading.ingest_trust_csv, 0),
+        (matching.matched_cohorts, 0),
+        (upkeep.snapshot_backfill, 0),
+    ],
+    ids=lambda value: getattr(value, "__name__", None),
+)
+def test_on_empty_tables(spark, tmp_path, job, n_rows):
+    data_dir = small_bank.write(tmp_path, {table: [] for table in small_bank.tables()})
+    result = job(spark, data_dir)
+    assert result.count() == n_rows
+    assert_matches_sql(result, SQL_OF_JOB[job], data_dir)
