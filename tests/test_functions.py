@@ -82,3 +82,12 @@ def test_means_go_half_to_even_and_skip_gaps(spark, values, mean, count):
     df = spark.createDataFrame([(value,) for value in values], "x double")
     row = df.agg(aggregates.rounded_mean(df.x), aggregates.count_observed(df.x)).first()
     assert tuple(row) == (mean, count)
+
+
+@pytest.mark.parametrize("last", [10, 73, 74, 200])
+def test_day_masks_count_each_day_in_range_once(spark, last):
+    visits = spark.range(900).selectExpr("int(id % 300) AS day", "id % 7 AS page")
+    per_page = visits.groupBy("page").agg(*aggregates.day_masks(F.col("day"), 10, last))
+    masks = per_page.toDF(*(f"column_{n}" for n in range(len(per_page.columns))))
+    n_days = aggregates.count_marked_days(map(F.col, masks.columns[1:]))
+    assert masks.agg(n_days).first()[0] == last - 9
