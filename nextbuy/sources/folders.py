@@ -20,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as code running outside the JVM needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run created removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     if not exists(spark, folder):

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextbuy.sources.folders import remove_at_exit
+
+logger = logging.getLogger(__name__)
+
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_QUICK_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,11 +32,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, for the output of a job that was given no location."""
+    """A new path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """Where a job writes: the folder it was given, or else a new one, which is logged."""
+    folder = given or scratch_folder(spark, purpose)
+    if not given:
+        logger.warning("no folder was given for the %s; writing to %s", purpose, folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and continue from that copy."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet into the shared folder and continue from that table.
+
+    Unlike a checkpoint, the table lets each reader skip the columns and rows it does not need.
+    The shuffle files behind it are released at once, and the table when the application ends.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "table")
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.options(**_QUICK_ZSTD).parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+    remove_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
