@@ -40,7 +40,8 @@ def fit_linear(
     """Weights that minimise the non-negative sigmoid risk, by Adam on seeded mini-batches.
 
     ``positive`` and ``unlabelled`` are example numbers. Each weight begins at ``start`` and pays
-    ``penalty`` for half its squared distance from there.
+    ``penalty`` for half its squared distance from there. All but the first stay at 0 or above, so
+    that too low a prior cannot teach the model to explain some of the unlabelled positives away.
     """
     random = np.random.default_rng(0)
 
@@ -56,6 +57,7 @@ def fit_linear(
         size = np.sqrt(scale / (1 - _SCALE_DECAY**step)) + 1e-8
         rate = _LEARNING_RATE * (1 - step / n_steps)
         weights -= rate * momentum / (1 - _MOMENTUM_DECAY**step) / size
+        np.maximum(weights[1:], 0, out=weights[1:])
     return weights
 
 

@@ -76,7 +76,7 @@ class Cues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per cue, after the intercept."""
+    """An intercept, a weight for a text's shortness and one per cue."""
 
     cues: Cues
     weights: np.ndarray
@@ -129,7 +129,7 @@ def train_toxicity_model(
     texts = id_and_text(docs, id_column, text_column)
     examples = _examples(texts, toxic_ids.select(F.col(id_column).alias("doc_id")), max_examples)
     cues = _choose_cues(examples, prior)
-    start = np.zeros(len(cues.hashes) + 1, np.float32)
+    start = np.zeros(len(cues.hashes) + 2, np.float32)
     start[0] = math.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
     if not len(cues.hashes):
         return ToxicityModel(cues, start)
@@ -206,10 +206,14 @@ def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _features(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """A constant, then each cue's damped density; one use in a long text counts for little."""
-    features = np.ones((len(counts), counts.shape[1] + 1), np.float32)
-    per_use = (300 / (n_words[:, None] + 100)).astype(np.float32)
-    np.log1p(counts * per_use, out=features[:, 1:])
+    """A constant, the text's shortness, and each cue's damped density.
+
+    One use of a cue counts for little in a long text, and so does its absence from a short one.
+    """
+    features = np.ones((len(counts), counts.shape[1] + 2), np.float32)
+    shortness = (100 / (n_words + 100)).astype(np.float32)
+    features[:, 1] = np.sqrt(shortness)
+    np.log1p(counts * (3 * shortness[:, None]), out=features[:, 2:])
     return features
 
 
