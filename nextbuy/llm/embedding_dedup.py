@@ -74,7 +74,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _place(vectors: DataFrame, centres: np.ndarray, n_probes: int, threshold: float) -> DataFrame:
-    """Add each vector's nearest ``cells`` and, if it is that close to its centre, its ``clique``."""
+    """Add each vector's nearest ``cells`` and, if it is close to its centre, its ``clique``."""
     width, half_angle_cosine = centres.shape[1], math.sqrt((1 + threshold) / 2)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,8 @@ class PrefixHashes:
         """The residues, one row per prime, that each span would have as a text of its own."""
         block, within = np.divmod(start, _BLOCK)
         shifted = self._prefix(start + length) + _MODULI - self._prefix(start)
-        return shifted * self._block_inverse[:, block] % _MODULI * self._inverse[:, within] % _MODULI
+        inverse = self._block_inverse[:, block] * self._inverse[:, within] % _MODULI
+        return shifted * inverse % _MODULI
 
     def equal(self, left: np.ndarray, right: np.ndarray, length: np.ndarray) -> np.ndarray:
         return (self.span(left, length) == self.span(right, length)).all(axis=0)

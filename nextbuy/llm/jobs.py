@@ -80,7 +80,9 @@ def sequence_packing(
 
 
 LINE_DEDUP_SQL = """
-    WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+    WITH split AS (
+        SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents
+    ),
     lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n FROM split),
     keyed AS (
         SELECT *, translate(regexp_replace(line, '^[ \\t-\\r]+|[ \\t-\\r]+$', '', 'g'),
@@ -101,7 +103,7 @@ LINE_DEDUP_SQL = """
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to an earlier one, with a digest of what remains."""
     cleaned = drop_repeated_lines(recipe.read_documents(spark, data_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 ARCHIVED_PAGES_SQL = """

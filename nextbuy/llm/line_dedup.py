@@ -69,12 +69,13 @@ def drop_repeated_lines(
 
 def _hashed_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     """The place and key hash of every line that is long enough to count."""
+    lines = F.posexplode(F.split("text", "\n"))
     stripped = F.btrim("line", F.lit(string.whitespace))
     key = F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
     hashes = [F.xxhash64(F.lit(seed), key).alias(name) for seed, name in enumerate(_HASH)]
     return (
         texts.withColumn("text_hash", F.xxhash64("text"))
-        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .select("doc_id", "text_hash", lines.alias("position", "line"))
         .where(F.char_length(stripped) >= min_chars)
         .select("doc_id", "text_hash", "position", *hashes)
     )

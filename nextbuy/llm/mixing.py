@@ -224,7 +224,9 @@ def _ranked_slots(spark: SparkSession, n_blocks: np.ndarray) -> DataFrame:
     return ranked.select("slot", "source_no", F.col("before").alias("block"))
 
 
-def _with_sum_before(rows: DataFrame, value: Column, lane: list[str], order: list[str]) -> DataFrame:
+def _with_sum_before(
+    rows: DataFrame, value: Column, lane: list[str], order: list[str]
+) -> DataFrame:
     """Add ``before``, the sum of ``value`` over a lane's earlier rows by ``bucket`` and ``order``.
 
     One window runs within each bucket and one over the buckets' totals, never one over a lane's

@@ -32,7 +32,7 @@ from nextbuy.workspace import stored
 # A pair is ruled out only if its sketches fall this many standard errors short of the threshold.
 _MARGIN = 5.0
 
-_SKETCH_SLICE_BYTES = 1 << 17
+_SLICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -164,7 +164,7 @@ def _verdicts(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """The result of ``near_duplicates``, with the ``row_hash`` of each id and text."""
     texts = texts.withColumn("node", F.xxhash64("doc_id", "text"))
     schema = "n_shingles bigint, digest binary, registers binary"
-    sketches = stored(map_texts(texts, search.sketch_texts, schema, slice_bytes=_SKETCH_SLICE_BYTES))
+    sketches = stored(map_texts(texts, search.sketch_texts, schema, slice_bytes=_SLICE_BYTES))
     sets = stored(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles", "registers")

@@ -68,8 +68,8 @@ def cut_pieces(
             end = (sizes[doc] - 1) % max_length + 1 + piece * max_length
             start = np.maximum(end - max_length, 0)
             own_ids = binary_column(ids, bounds_of(end - start))
-            columns = [rows["doc_id"].take(doc), piece.astype(np.int32), start, end - start, own_ids]
-            yield pa.record_batch(columns, schema.names)
+            place = rows["doc_id"].take(doc), piece.astype(np.int32), start, end - start
+            yield pa.record_batch([*place, own_ids], schema.names)
 
     return texts.mapInArrow(cut, schema)
 

@@ -12,7 +12,8 @@ from tests.support import assert_rows
 
 
 def table(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    schema = "vec_id long, embedding array<double>"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

@@ -53,7 +53,8 @@ def test_odd_rows_overlaps_and_lengths_around_the_limit(spark):
     long = prose(5, 40_000)
     texts = [*ODD_TEXTS, f"A{digits[0]}B", f"C{digits[0]}D", digits[1][1:], f"E{digits[1][1:]}"]
     texts += [digits[2][:100], digits[2][100:], digits[2], f"é{digits[3]}é è{digits[3]}è"]
-    texts += ["y" * 200, "z" * 201, "ab" * 100 + "a", "cd" * 101, "w" * 30_000, long, long[8000:9000]]
+    texts += ["y" * 200, "z" * 201, "ab" * 100 + "a", "cd" * 101, "w" * 30_000]
+    texts += [long, long[8000:9000]]
     documents = [*enumerate(texts), (None, digits[0]), (99, prose(6, 50)), (99, prose(6, 50))]
     assert_rows(drop_repeated_passages(corpus(spark, documents)), brute_force(documents, 200))
     assert drop_repeated_passages(corpus(spark, [])).isEmpty()
@@ -65,7 +66,8 @@ def test_a_passage_far_more_common_than_a_block_holds_keeps_exact_edges(spark, m
     def noise(alphabet: str, most: int) -> str:
         return "".join(rng.choices(alphabet, k=rng.randint(0, most)))
 
-    texts = [f"{noise('abcd', 30)}the very same passage again{noise('abcd', 30)}" for _ in range(400)]
+    passage = "the very same passage again"
+    texts = [noise("abcd", 30) + passage + noise("abcd", 30) for _ in range(400)]
     documents = list(enumerate([*texts, *(noise("xy", 400) for _ in range(30)), "q" * 3000]))
     found = drop_repeated_passages(corpus(spark, documents), min_bytes=20, block_bytes=600)
     assert_rows(found, brute_force(documents, 20))

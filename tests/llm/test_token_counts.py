@@ -28,10 +28,16 @@ def model_file(scores: dict[str, float], byte_fallback: bool) -> bytes:
     return b"".join(pieces) + field(2, b"\x18\x01\x98\x02" + bytes([byte_fallback])) + field(3, b"")
 
 
-@pytest.mark.parametrize("byte_fallback, spans_words", [(True, False), (False, False), (False, True)])
-def test_counts_equal_sentencepiece_where_many_paths_tie(spark, tmp_path, byte_fallback, spans_words):
+@pytest.mark.parametrize(
+    ("byte_fallback", "spans_words"), [(True, False), (False, False), (False, True)]
+)
+def test_counts_equal_sentencepiece_where_many_paths_tie(
+    spark, tmp_path, byte_fallback, spans_words
+):
     rng = random.Random(3)
-    pieces = {rng.choice(["", "▁"]) + "".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(60)}
+    pieces = {
+        rng.choice(["", "▁"]) + "".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(60)
+    }
     pieces = sorted(pieces - {"c"} | {"▁"} | ({"a▁b", "▁b▁"} if spans_words else set()))
     scores = {piece: -float(len(piece) + (rng.random() < 0.2)) for piece in pieces}
     (tmp_path / "model").write_bytes(model_file(scores, byte_fallback))

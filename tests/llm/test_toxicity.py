@@ -27,7 +27,8 @@ def test_held_out_sample_labels_are_predicted(spark, data_root):
     found = jobs.toxicity_scores(spark, f"{data_root}/sf0.1").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
-    judged = [(labels[r.doc_id], r.score, r.predicted) for r in found if r.held_out and r.doc_id in labels]
+    held_out = [row for row in found if row.held_out and row.doc_id in labels]
+    judged = [(labels[row.doc_id], row.score, row.predicted) for row in held_out]
     toxic, score, predicted = np.array(judged).T
     assert area_under_roc(toxic, score) >= 0.97
     assert 2 * (toxic * predicted).sum() / (toxic.sum() + predicted.sum()) >= 0.9
@@ -68,12 +69,14 @@ def test_without_confirmed_documents_every_text_scores_the_prior(spark):
 @pytest.mark.parametrize("prior, below_zero", [(0.1, False), (0.9, True)])
 def test_the_gradient_descends_the_risk_but_climbs_out_of_a_negative_one(prior, below_zero):
     rng = np.random.default_rng(0)
-    positive, unlabelled, weights = rng.normal(1, size=(20, 3)), rng.normal(size=(50, 3)), np.ones(3)
+    positive, unlabelled = rng.normal(1, size=(20, 3)), rng.normal(size=(50, 3))
+    weights = np.ones(3)
 
     def objective(at: np.ndarray) -> float:
         negative_risk = sigmoid(unlabelled @ at).mean() - prior * sigmoid(positive @ at).mean()
         assert (negative_risk < 0) == below_zero
-        return -negative_risk if below_zero else negative_risk + prior * sigmoid(-positive @ at).mean()
+        positive_risk = prior * sigmoid(-positive @ at).mean()
+        return -negative_risk if below_zero else negative_risk + positive_risk
 
     slopes = [(objective(weights + step) - objective(weights)) / 1e-7 for step in 1e-7 * np.eye(3)]
     assert risk_gradient(weights, positive, unlabelled, prior) == pytest.approx(slopes, abs=1e-6)

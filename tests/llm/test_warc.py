@@ -25,7 +25,8 @@ PAGES = [
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    schema = "page_id long, url string, html string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 @pytest.fixture(scope="module")
