@@ -27,6 +27,11 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(id_column).alias("doc_id"), text.alias("text"))
 
 
+def never_broadcast(per_document: DataFrame) -> DataFrame:
+    """Mark a join's side that grows with the corpus, however small its compressed files look."""
+    return per_document.hint("merge")
+
+
 def map_texts(
     df: DataFrame,
     kernel: Callable[..., Sequence],

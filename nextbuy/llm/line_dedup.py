@@ -7,7 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import id_and_text
+from nextbuy.llm.batches import id_and_text, never_broadcast
 from nextbuy.workspace import stored
 
 _HASH = ["hash_1", "hash_2"]
@@ -42,7 +42,7 @@ def drop_repeated_lines(
     )
     # Joining two stored tables lets Spark split the partition of a very common line.
     losses = (
-        lines.join(stored(repeated), _HASH)
+        lines.join(never_broadcast(stored(repeated)), _HASH)
         .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
         .groupBy(F.struct("doc_id", "text_hash").alias("document"))
         .agg(F.collect_set("position").alias("dropped"))
@@ -53,7 +53,7 @@ def drop_repeated_lines(
     carried = docs.drop("n_lines", "n_dropped").withColumn(text_column, text)
     split = (
         carried.select(F.struct("*").alias("row"), document.alias("document"))
-        .join(losses, "document", "left")
+        .join(never_broadcast(losses), "document", "left")
         .select(
             "row",
             F.split(F.col("row")[text_column], "\n").alias("lines"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from nextbuy.llm.batches import slices
+from nextbuy.llm.batches import never_broadcast, slices
 from nextbuy.llm.seekable import SeekableReader, SeekableWriter
 from nextbuy.llm.warc_records import RESPONSE, REVISIT, Record, parse, serialize
 from nextbuy.sources import folders
@@ -166,7 +166,7 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where(F.col("record_id") != F.col("original_id"))
         .withColumn("record_type", F.lit(REVISIT))
     )
-    responses = captures.join(revisits.select("record_id"), "record_id", "left_anti")
+    responses = captures.join(never_broadcast(revisits), "record_id", "left_anti")
     responses = responses.withColumn("record_type", F.lit(RESPONSE))
     return responses.unionByName(revisits, allowMissingColumns=True).select(*Record._fields)
 
