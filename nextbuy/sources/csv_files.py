@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from nextbuy.config import KEY
 from nextbuy.functions import csv_fields
@@ -18,6 +21,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
+
+# Whole fields, then one whose quote is never closed. Only a field's first character opens a quote.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -26,23 +34,50 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     Columns are found by header name, in any case. Those in ``schema`` take its name and type,
     and a value that does not fit stops the job. Other columns are kept, with a type inferred
     from all their values in one extra pass.
-
-    Spark cannot split a file between tasks if quoted values hold line breaks. Input with text
-    columns is therefore checked for them first, and read a file per task only if it has any.
     """
     declared = {field.name.lower(): field for field in schema or []}
-    has_text = any(f.dataType == T.StringType() and f.name != KEY for f in declared.values())
-    multi_line = (has_text or not declared) and _has_quoted_line_breaks(spark, path)
-    raw = spark.read.csv(
-        path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", **_DIALECT
-    )
-    texts = {name: F.col(_quoted(name)) for name in raw.columns}
-    raw = raw.select(*named({n: F.when(~csv_fields.is_missing(t), t) for n, t in texts.items()}))
+    raw = _tokens_as_null(scan_csv_text(spark, path, schema))
+    texts = {name: column_named(name) for name in raw.columns}
     undeclared = {name: text for name, text in texts.items() if name.lower() not in declared}
     fields = declared | {field.name.lower(): field for field in _infer_fields(raw, undeclared)}
     return raw.select(*[_typed(text, fields[name.lower()]) for name, text in texts.items()])
 
 
+def scan_csv_text(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The fields of a CSV file, or of a folder of them, as text.
+
+    Spark cannot split a file between tasks if quoted values hold line breaks. Unless ``schema``
+    rules out text in every column of the header, the files are therefore checked for such values
+    first, and only those that have any are read by one task each.
+    """
+    by_line = spark.read.csv(path, **_STRICT, **_DIALECT)
+    if not _may_hold_text(by_line.columns, schema):
+        return by_line
+    file, line = F.col("_metadata.file_path"), F.col("value")
+    broken = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES))
+    unsplittable = [name for [name] in broken.select(file).distinct().collect()]
+    if not unsplittable:
+        return by_line
+    by_file = spark.read.csv(path, multiLine=True, **_STRICT, **_DIALECT)
+    by_line = spark.read.csv(path, by_file.schema, **_STRICT, **_DIALECT)
+    return by_file.where(file.isin(unsplittable)).union(by_line.where(~file.isin(unsplittable)))
+
+
+def stream_csv(
+    reader: DataStreamReader, path: str, header: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """The columns of ``schema`` from CSV files with this ``header``, typed as by ``scan_csv``.
+
+    Files yet to come cannot be checked for line breaks, so with text columns each is one task.
+    """
+    all_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    whole_files = _may_hold_text(header, schema)
+    raw = _tokens_as_null(reader.csv(path, all_text, multiLine=whole_files, **_STRICT, **_DIALECT))
+    texts = {name.lower(): column_named(name) for name in header}
+    absent = F.lit(None).cast("string")
+    return raw.select(*[_typed(texts.get(field.name.lower(), absent), field) for field in schema])
+
+
 def sink_csv(df: DataFrame, folder: str) -> None:
     """Write CSV part files with a header and nulls as empty fields, replacing an earlier output."""
     replacing_writer(df, folder).csv(folder, **_DIALECT)
@@ -54,13 +89,27 @@ def publish_csv(df: DataFrame, folder: str) -> DataFrame:
     return scan_csv(df.sparkSession, folder, df.schema)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def column_named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def parse_value(text: Column, data_type: T.DataType) -> Column:
+    """``text`` as a value of the type, or null if it is none."""
+    if isinstance(data_type, T.IntegralType):
+        # Tools that keep gaps as NaN export whole numbers as "3.0".
+        text = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", "")).otherwise(text)
+    return text.try_cast(data_type)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    leaves_a_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(path).where(leaves_a_quote_open).isEmpty()
+def _may_hold_text(header: Sequence[str], schema: T.StructType | None) -> bool:
+    plain = {f.name.lower() for f in schema or [] if f.dataType != T.StringType() or f.name == KEY}
+    return any(name.lower() not in plain for name in header)
+
+
+def _tokens_as_null(raw: DataFrame) -> DataFrame:
+    texts = {name: column_named(name) for name in raw.columns}
+    return raw.select(*named({n: F.when(~csv_fields.is_missing(t), t) for n, t in texts.items()}))
 
 
 def _infer_fields(raw: DataFrame, texts: dict[str, Column]) -> list[T.StructField]:
@@ -74,10 +123,6 @@ def _infer_fields(raw: DataFrame, texts: dict[str, Column]) -> list[T.StructFiel
 def _typed(text: Column, field: T.StructField) -> Column:
     if field.dataType == T.StringType():
         return text.alias(field.name)
-    plain = text
-    if isinstance(field.dataType, T.IntegralType):
-        # Tools that keep gaps as NaN export whole numbers as "3.0".
-        plain = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", "")).otherwise(text)
     complaint = F.lit(f"CSV column {field.name} is {field.dataType.simpleString()} but holds: ")
-    value = F.coalesce(plain.try_cast(field.dataType), F.raise_error(F.concat(complaint, text)))
+    value = F.coalesce(parse_value(text, field.dataType), F.raise_error(F.concat(complaint, text)))
     return F.when(text.isNotNull(), value).alias(field.name)

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COMPLETE = "_COMPLETE"
+_PARAMETERS = "_PARAMETERS"
 
 # How the entries that Spark's file writers leave in an output folder begin.
 _WRITER_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
 
 
+class MismatchError(ValueError):
+    """Something stored was made with other parameters than those of the job that wants it."""
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -40,6 +49,49 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_bytes(spark: SparkSession, path: str, n_bytes: int) -> bytes | None:
+    """The beginning of a file, or of a data file anywhere in a folder; None if there is none."""
+    file_system, location = _locate(spark, path)
+    if file_system.getFileStatus(location).isFile():
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+    visible = (name for name in entries(spark, path) if not name.startswith(("_", ".")))
+    found = (first_bytes(spark, f"{path}/{name}", n_bytes) for name in visible)
+    return next(filter(None, found), None)
+
+
+def write_json(spark: SparkSession, path: str, content: object) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str):
+    """The content of a small JSON file; None if it is absent or a stop left it empty."""
+    content = exists(spark, path) and first_bytes(spark, path, 2**31 - 1)
+    return json.loads(content) if content else None
+
+
+def require_same(what: str, made_with: Mapping, wanted: Mapping) -> None:
+    """Stop if any parameter that both name differs."""
+    differences = [
+        f"{name} {made_with[name]!r}, not {value!r}"
+        for name, value in wanted.items()
+        if made_with.get(name, value) != value
+    ]
+    if differences:
+        raise MismatchError(f"{what} was made with {'; '.join(differences)}")
+
+
+def dedicate(spark: SparkSession, folder: str, parameters: Mapping) -> None:
+    """Note the parameters that a folder's content is made with, and refuse others from then on."""
+    made_with = read_json(spark, f"{folder}/{_PARAMETERS}")
+    if made_with is None:
+        write_json(spark, f"{folder}/{_PARAMETERS}", parameters)
+    else:
+        require_same(folder, made_with, parameters)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything belonging in ``folder`` has been written."""
     file_system, location = _locate(spark, f"{folder}/{_COMPLETE}")
@@ -50,9 +102,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_COMPLETE}")
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all versions in ``folder`` that were marked complete, oldest first."""
+    paths = (f"{folder}/{name}" for name in entries(spark, folder))
+    return [path for path in paths if is_complete(spark, path)]
+
+
 def newest_complete(spark: SparkSession, folder: str) -> str | None:
     """The path of the last version in ``folder`` that was marked complete, if there is one."""
-    paths = (f"{folder}/{name}" for name in reversed(entries(spark, folder)))
+    paths = (f"{folder}/{name}" for name in reversed(entries(spark, folder)) if name[0] != "_")
     return next((path for path in paths if is_complete(spark, path)), None)
 
 

@@ -1,18 +1,54 @@
-"""The input tables of a data folder, each a file or folder named NAME.parquet or NAME.csv."""
+"""The input tables: files or folders named NAME.parquet or NAME.csv, unless given other paths."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from nextbuy.config import KEY, EventLog, FlowConfig
 from nextbuy.session import run_concurrently
-from nextbuy.sources.csv_files import scan_csv
-from nextbuy.sources.folders import exists, replacing_writer
-from nextbuy.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS, SOURCE_TABLES
+from nextbuy.sources.csv_files import scan_csv, stream_csv
+from nextbuy.sources.folders import exists, first_bytes, replacing_writer
+from nextbuy.sources.schemas import LOAD_DAY, OPTIONAL_COLUMNS, SCHEMAS, SOURCE_TABLES
+
+_PARQUET_MAGIC = b"PAR1"
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Tables with ``paths`` of their own, in either format, and a ``folder`` for all the others."""
+
+    folder: str = "."
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+
+# Where a job finds its tables.
+DataDir = str | Inputs
+
+
+class Source(NamedTuple):
+    path: str
+    is_csv: bool
+
+
+def locate(spark: SparkSession, data_dir: DataDir, table: str) -> Source:
+    """Where a table is. In a folder Parquet is preferred; a named path is told by its content."""
+    inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
+    if path := inputs.paths.get(table):
+        if not exists(spark, path):
+            raise FileNotFoundError(f"{table} is not at {path}")
+        head = first_bytes(spark, path, len(_PARQUET_MAGIC))
+        return Source(path, head != _PARQUET_MAGIC if head else path.endswith(".csv"))
+    for suffix in ("parquet", "csv"):
+        if exists(spark, path := f"{inputs.folder}/{table}.{suffix}"):
+            return Source(path, suffix == "csv")
+    raise FileNotFoundError(f"{inputs.folder} has neither {table}.parquet nor {table}.csv")
 
 
 def declared_schema(table: str, text_keys: bool = False) -> T.StructType:
@@ -23,28 +59,20 @@ def declared_schema(table: str, text_keys: bool = False) -> T.StructType:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, table: str, text_keys: bool = False
+    spark: SparkSession, data_dir: DataDir, table: str, text_keys: bool = False
 ) -> DataFrame:
     """Read one input table and check that its required columns are there.
 
     Parquet is preferred and brings its own types. CSV takes the declared ones.
     """
-    schema = declared_schema(table, text_keys)
-    parquet, csv = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"
-    if exists(spark, parquet):
-        df = spark.read.parquet(parquet)
-    elif exists(spark, csv):
-        df = scan_csv(spark, csv, schema)
-    else:
-        raise FileNotFoundError(f"{data_dir} has neither {table}.parquet nor {table}.csv")
-    missing = [name for name in schema.names if name not in (*df.columns, *OPTIONAL_COLUMNS)]
-    if missing:
-        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+    schema, (path, is_csv) = declared_schema(table, text_keys), locate(spark, data_dir, table)
+    df = scan_csv(spark, path, schema) if is_csv else spark.read.parquet(path)
+    _require_columns(table, df.columns)
     return df
 
 
 def read_tables(
-    spark: SparkSession, data_dir: str, tables: Iterable[str], text_keys: bool = False
+    spark: SparkSession, data_dir: DataDir, tables: Iterable[str], text_keys: bool = False
 ) -> dict[str, DataFrame]:
     """Several input tables by name, listed and opened at the same time."""
     tables = list(tables)
@@ -53,42 +81,72 @@ def read_tables(
 
 
 def read_logs(
-    spark: SparkSession, data_dir: str, logs: Mapping[str, EventLog], text_keys: bool = False
+    spark: SparkSession, data_dir: DataDir, logs: Mapping[str, EventLog], text_keys: bool = False
 ) -> dict[str, DataFrame]:
     """Several event logs, under the names they have in ``logs``."""
     tables = read_tables(spark, data_dir, (log.table for log in logs.values()), text_keys)
     return {name: tables[log.table] for name, log in logs.items()}
 
 
-def read_log(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
+def read_log(spark: SparkSession, data_dir: DataDir, config: FlowConfig) -> DataFrame:
     """The event log of the configured product."""
     return read_table(spark, data_dir, config.log.table, config.text_keys)
 
 
+def read_log_with_load_days(
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig
+) -> DataFrame:
+    """The configured product's log, for a job that has to know when each row was delivered."""
+    events = read_log(spark, data_dir, config)
+    if LOAD_DAY not in events.columns:
+        raise ValueError(f"this job needs delivery days, but {config.log.table} has no {LOAD_DAY}")
+    return events
+
+
 def stream_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     table: str,
     text_keys: bool = False,
     files_per_batch: int = 1000,
 ) -> DataFrame:
-    """Read a Parquet table as a stream of its files, those already there and those to come."""
-    reader = spark.readStream.schema(declared_schema(table, text_keys))
+    """Read a table as a stream of its files, those already there and those to come.
+
+    The table must exist, if only as an empty folder. CSV files must share one header.
+    """
+    schema, (path, is_csv) = declared_schema(table, text_keys), locate(spark, data_dir, table)
+    columns = schema.names
+    if first_bytes(spark, path, 1):
+        so_far = spark.read.csv(path, header=True) if is_csv else spark.read.parquet(path)
+        columns = so_far.columns
+        _require_columns(table, [name.lower() for name in columns])
     # As a pattern the path may name a single file, which a plain stream path may not.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
+    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
     # By default Spark would ignore a late file that is dated a week before the newest one.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if is_csv:
+        return stream_csv(reader, pattern, columns, schema)
+    return reader.schema(schema).parquet(pattern)
 
 
 def load_csv_tables(
-    spark: SparkSession, csv_dir: str, data_dir: str, text_keys: bool = False
+    spark: SparkSession, csv_dir: DataDir, output: str, text_keys: bool = False
 ) -> dict[str, DataFrame]:
     """Load the eight CSV extracts into typed Parquet tables, replacing an earlier load."""
+    inputs = csv_dir if isinstance(csv_dir, Inputs) else Inputs(csv_dir)
 
     def load(table: str) -> DataFrame:
-        typed = scan_csv(spark, f"{csv_dir}/{table}.csv", declared_schema(table, text_keys))
-        folder = f"{data_dir}/{table}.parquet"
+        path = inputs.paths.get(table, f"{inputs.folder}/{table}.csv")
+        typed = scan_csv(spark, path, declared_schema(table, text_keys))
+        folder = f"{output}/{table}.parquet"
         replacing_writer(typed, folder).parquet(folder)
-        return read_table(spark, data_dir, table)
+        return read_table(spark, output, table)
 
     return dict(zip(SOURCE_TABLES, run_concurrently(spark, load, SOURCE_TABLES)))
+
+
+def _require_columns(table: str, columns: list[str]) -> None:
+    declared = declared_schema(table).names
+    missing = [name for name in declared if name not in (*columns, *OPTIONAL_COLUMNS)]
+    if missing:
+        raise ValueError(f"{table} lacks the columns {', '.join(missing)}")

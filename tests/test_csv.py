@@ -62,6 +62,22 @@ def test_a_large_file_without_line_breaks_is_split_between_tasks(spark, tmp_path
     assert df.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_only_a_file_with_a_quoted_line_break_is_left_to_one_task(spark, tmp_path):
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    csv_file(tmp_path, "n,page\n" + '1,/tv-55"\n' * 500, "stray quote.csv")
+    csv_file(tmp_path, "n,page\n" + '2,"a"",\nb"\n' * 500, "line break.csv")
+    df = scan_csv(small_splits, str(tmp_path), T.StructType.fromDDL("n int, page string"))
+    tasks = df.withColumn("task", F.spark_partition_id()).groupBy("page")
+    is_split = F.count_distinct("task") > 1
+    assert_rows(tasks.agg(F.count("*"), is_split), [('/tv-55"', 500, True), ('a",\nb', 500, False)])
+
+
+def test_an_undeclared_column_may_hold_line_breaks(spark, tmp_path):
+    csv_file(tmp_path, 'cust_no,txn_dt,note\n1,2,"call\nback"\n', "card_approvals.csv")
+    assert rows(read_table(spark, str(tmp_path), "card_approvals")) == [(1, 2, "call\nback")]
+
+
 def test_writing_again_replaces_the_output(spark, tmp_path):
     folder = tmp_path / "out"
     sink_csv(spark.range(100), str(folder))
