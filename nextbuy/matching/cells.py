@@ -40,14 +40,28 @@ class Cells:
                 pending += [rows[below], rows[~below]]
         return cls(*map(np.array, zip(*regions)))
 
-    def home(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell that each vector lies in."""
-        region = np.zeros(len(vectors), dtype=np.int32)
+    def home(self, vectors: np.ndarray, within: np.ndarray | int = 0) -> np.ndarray:
+        """The cell that each vector lies in, or that its values lead to ``within`` a region."""
+        region = np.full(len(vectors), within, dtype=np.int32)
         while len(rows := np.flatnonzero(self.axis[region] >= 0)):
             at = region[rows]
             region[rows] = self.lower[at] + (vectors[rows, self.axis[at]] > self.cut[at])
         return region
 
+    def nearby(self, vectors: np.ndarray, n_cells: int) -> np.ndarray:
+        """Each vector's own cell, then those beyond its nearest cuts; few cuts give repeats."""
+        region = np.zeros(len(vectors), dtype=np.int32)
+        gaps = [np.full(len(vectors), -1.0)] + [np.full(len(vectors), np.inf)] * (n_cells - 1)
+        beyond = [region] * n_cells
+        while n_cells > 1 and (is_cut := self.axis[region] >= 0).any():
+            above = vectors[np.arange(len(vectors)), self.axis[region]] - self.cut[region]
+            gaps.append(np.where(is_cut, np.abs(above), np.inf))
+            beyond.append(np.where(is_cut, self.lower[region] + (above <= 0), 0))
+            region = np.where(is_cut, self.lower[region] + (above > 0), region)
+        nearest = np.argsort(gaps, axis=0, kind="stable")[:n_cells]
+        regions = np.take_along_axis(np.array(beyond), nearest, axis=0)
+        return np.column_stack([self.home(vectors, within) for within in regions])
+
     def with_boxes(self, cells: np.ndarray, low: np.ndarray, high: np.ndarray) -> Cells:
         """Attach the bounding box of the points in each cell, and derive those of the regions."""
         box_low = np.full((len(self.axis), low.shape[1]), np.inf)

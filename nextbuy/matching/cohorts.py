@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import KEY
 from nextbuy.functions.rows import named, stack_rows
-from nextbuy.matching.neighbors import as_pairs, nearest
+from nextbuy.matching.neighbors import as_pairs, nearest, nearly_nearest
 from nextbuy.matching.one_to_one import match_one_to_one
 from nextbuy.matching.scaling import Scaler, scaled_points, scaler_statistics, standard_scaler
 from nextbuy.operators.feature_tables import IS_TARGET, zero_filled
@@ -42,6 +42,19 @@ def match_pairs(
     return pairs.select("target_no", "control_no", "distance")
 
 
+def approx_match_pairs(
+    targets: DataFrame,
+    controls: DataFrame,
+    features: Sequence[str],
+    n_probes: int = 3,
+    scaler: Scaler | None = standard_scaler,
+    key: str = KEY,
+) -> DataFrame:
+    """Each target with the nearest control in a few cells around it, found in a single pass."""
+    pairs = nearly_nearest(*scaled_points(targets, controls, features, scaler, key), n_probes)
+    return as_pairs(pairs).select("target_no", "control_no", "distance")
+
+
 def match_top_k(
     targets: DataFrame,
     controls: DataFrame,

@@ -2,6 +2,10 @@
 
 A crowd is sure of every right point that lies nearer to it than the first one which another
 left group is at least as near to. Its members take those points in order.
+
+*Giants*, the largest crowds, go further: they share out the right points among themselves, each to
+the nearest, up to the distance at which a smaller group, a tie, or the leftovers of a giant that is
+already served come into play. The passes they need thus follow their number, not their size.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.matching.neighbors import SearchSizes, search
+from nextbuy.operators.joins import left_join_all
 from nextbuy.operators.ranking import with_rank
 from nextbuy.workspace import materialize
 
@@ -32,30 +37,51 @@ def pair_off_crowds(
 ) -> DataFrame:
     """The certain pairs of all crowds among ``seekers``, the groups of the ``left`` points.
 
-    ``offers`` are the groups of the ``right`` points, and ``suitors`` their nearest seekers.
+    ``offers`` are the groups of the ``right`` points, and ``suitors`` their nearest seekers. A pair
+    may be given twice.
     """
     crowds = seekers.where("is_crowd").withColumnRenamed("id", "crowd")
-    granted = _uncontested_wishes(crowds, suitors).select("id", *_GRANT)
-    groups = left.groupBy("vector").agg(F.struct(F.count("*"), F.min("id")).alias("group"))
-    n_members, largest = groups.agg(F.max("group")).first()[0]
-    if n_members > _QUEUES_IN_A_GIANT * queue:
-        granted = granted.union(_uncontested_offers(largest, seekers, offers, sizes)).distinct()
-    members = _members(left, crowds, ["crowd"], queue)
-    return _pair_off(members, _members(right, granted.join(offers, "id"), _GRANT, queue))
+    members = materialize(_members(left, crowds, ["crowd"], queue))
+    counts = members.groupBy("crowd").agg(F.count("*").alias("n_members"))
+    giants = materialize(counts.where(F.col("n_members") > _QUEUES_IN_A_GIANT * queue))
+    members = with_rank(members.withColumnRenamed("id", "left"), ["left"], "n", ["crowd"])
+
+    def in_line(granted: DataFrame) -> DataFrame:
+        """The points of the granted groups, numbered per crowd from the nearest."""
+        partners = _members(right, granted.join(offers, "id"), granted.drop("id").columns, queue)
+        partners = partners.withColumnRenamed("id", "right")
+        return with_rank(partners, ["remoteness", "right"], "n", ["crowd"])
+
+    partners = in_line(_uncontested_wishes(crowds, suitors).select("id", *_GRANT))
+    if not giants.isEmpty():
+        shares = in_line(_shared_out(giants, seekers, offers, sizes))
+        leftovers = shares.join(giants, "crowd").where("n > n_members")
+        sure = shares.where(F.col("remoteness") < _least(leftovers, "runner_up"))
+        partners = partners.union(sure.select(partners.columns))
+    return members.join(partners, ["crowd", "n"]).select("left", "right", "distance")
 
 
-def _uncontested_offers(
-    crowd: object, seekers: DataFrame, offers: DataFrame, sizes: SearchSizes
+def _shared_out(
+    giants: DataFrame, seekers: DataFrame, offers: DataFrame, sizes: SearchSizes
 ) -> DataFrame:
-    """All that one crowd is sure of, however much, by asking every offer who is nearest to it."""
-    asking, is_own = offers.withColumn("wanted", F.lit(1)), F.col("id") == crowd
-    own = search(asking, seekers.where(is_own), sizes=sizes)
-    rivals = search(asking, seekers.where(~is_own), sizes=sizes)
-    rivals = rivals.select("left", F.col("remoteness").alias("rival"))
-    compared = materialize(own.join(rivals, on="left", how="left_outer"))
-    stop = compared.where("rival <= remoteness").agg(F.min("remoteness")).first()[0]
-    sure = compared.where(F.col("remoteness") < (math.inf if stop is None else stop))
-    return sure.withColumnsRenamed({"left": "id", "right": "crowd"}).select("id", *_GRANT)
+    """Each offer with its nearest giant, short of the first offer that is no giant's alone."""
+    giant_ids = giants.select(F.col("crowd").alias("id"))
+
+    def nearest(how: str, n_wanted: int) -> DataFrame:
+        asking = offers.withColumn("wanted", F.lit(n_wanted))
+        found = search(asking, seekers.join(giant_ids, "id", how), n_wanted, sizes=sizes)
+        return materialize(found.withColumnsRenamed({"left": "id", "right": "crowd"}))
+
+    two_giants = nearest("left_semi", 2)
+    second = two_giants.where("rank = 2").select("id", F.col("remoteness").alias("runner_up"))
+    rivals = nearest("left_anti", 1).select("id", F.col("remoteness").alias("rival"))
+    compared = materialize(left_join_all(two_giants.where("rank = 1"), [second, rivals], "id"))
+    stop = _least(compared.where("least(rival, runner_up) <= remoteness"), "remoteness")
+    return compared.where(F.col("remoteness") < stop).select("id", *_GRANT, "runner_up")
+
+
+def _least(rows: DataFrame, column: str) -> float:
+    return rows.agg(F.coalesce(F.min(column), F.lit(math.inf))).first()[0]
 
 
 def _uncontested_wishes(crowds: DataFrame, suitors: DataFrame) -> DataFrame:
@@ -82,11 +108,3 @@ def _members(points: DataFrame, groups: DataFrame, columns: list[str], queue: in
     crowds = groups.where("is_crowd").select(*columns, "vector", salts)
     salted = points.withColumn("salt", F.pmod(F.hash("id"), F.lit(queue)))
     return shown.union(salted.join(crowds, ["vector", "salt"]).select(*columns, "id"))
-
-
-def _pair_off(members: DataFrame, partners: DataFrame) -> DataFrame:
-    """Within each crowd, the n-th member with the n-th nearest partner."""
-    members = with_rank(members.withColumnRenamed("id", "left"), ["left"], "n", ["crowd"])
-    partners = partners.withColumnRenamed("id", "right")
-    partners = with_rank(partners, ["remoteness", "right"], "n", ["crowd"])
-    return members.join(partners, ["crowd", "n"]).select("left", "right", "distance")

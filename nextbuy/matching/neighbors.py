@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,7 @@ class SearchSizes:
 DEFAULT_SIZES = SearchSizes()
 
 _ROWS_PER_TASK = 500_000
+_PARTS_PER_VECTOR = 256
 _RESULT = ("left", "right", "remoteness", "distance", "cell")
 
 
@@ -90,16 +91,32 @@ def nearest(
     return search(asking, first_copies(right, k), k, tolerance, sizes)
 
 
+def nearly_nearest(
+    left: DataFrame, right: DataFrame, n_probes: int, sizes: SearchSizes = DEFAULT_SIZES
+) -> DataFrame:
+    """Each left point's nearest right point within its ``n_probes`` nearest cells, in one pass.
+
+    The right points are shuffled once and a left point makes a fixed number of visits. An equal
+    right point is always found; any other distance may exceed the least.
+    """
+    if n_probes < 1:
+        raise ValueError(f"at least one cell must be probed, not {n_probes}")
+    asking = left.withColumn("wanted", F.lit(1))
+    return search(asking, first_copies(right, 1), sizes=sizes, n_probes=n_probes)
+
+
 def first_copies(points: DataFrame, k: int) -> DataFrame:
     """Of the points sharing a vector, the ``k`` with the smallest ids; no other can win a tie.
 
-    Spark applies this limit before the shuffle too, so a very common vector overloads no task.
+    A very common vector is first thinned within hashed parts, so no task gets all its copies.
     """
     if k == 1:
         return points.groupBy("vector").agg(F.min("id").alias("id"))
-    # Sorting by a hash first spares most comparisons of whole vectors.
-    place = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-    return points.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
+    for part in (F.pmod(F.xxhash64("id"), F.lit(_PARTS_PER_VECTOR)), F.lit(0)):
+        # Sorting by a hash first spares most comparisons of whole vectors.
+        copies = Window.partitionBy(F.xxhash64("vector", part), "vector").orderBy("id")
+        points = points.withColumn("_place", F.row_number().over(copies)).where(f"_place <= {k}")
+    return points.drop("_place")
 
 
 def search(
@@ -108,42 +125,65 @@ def search(
     most_wanted: int = 1,
     tolerance: float = 1.0,
     sizes: SearchSizes = DEFAULT_SIZES,
+    n_probes: int | None = None,
 ) -> DataFrame:
     """For each left point as many nearest right points as its ``wanted`` column asks for.
 
     Gives ``left``, ``right``, their ``remoteness`` and ``distance``, the right point's ``cell``
     and its ``rank`` from 1. Cells are made much larger than ``most_wanted``, because a point
-    that finds too few neighbours in its own cell has no bound and visits all the others.
+    that finds too few neighbours in its own cell has no bound and visits all the others. Given
+    ``n_probes``, it visits just that many cells, all at once.
     """
-    right = materialize(right.select(F.col("id").alias("right"), "vector"))
+    right = right.select(F.col("id").alias("right"), "vector").persist()
     limits = {"wanted": F.col("wanted").cast("int"), "reach": math.inf}
-    left = left.select(F.col("id").alias("left"), "vector", *named(limits))
-    n_points, width = right.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if n_points == 0:
-        nothing = {"remoteness": 0.0, "distance": 0.0, "cell": 0, "rank": 0}
-        return union_all([left, right]).select("left", "right", *named(nothing)).where("false")
-
-    n_cells = n_points / max(sizes.cell_rows, SAMPLE_PER_CELL * most_wanted)
-    cells = _cut_cells(right, n_points, width, n_cells, sizes.sample_values)
-    home = F.arrow_udf(lambda vectors: pa.array(cells.home(as_matrix(vectors, width))), "int")
-    placed = materialize(union_all([left, right]).withColumn("cell", home("vector")))
+    both = union_all([left.select(F.col("id").alias("left"), "vector", *named(limits)), right])
+    try:
+        n_points, width = right.agg(F.count("*"), F.max(F.size("vector"))).first()
+        if n_points == 0:
+            nothing = {"remoteness": 0.0, "distance": 0.0, "cell": 0, "rank": 0}
+            return both.select("left", "right", *named(nothing)).where("false")
+        n_cells = n_points / max(sizes.cell_rows, SAMPLE_PER_CELL * most_wanted)
+        cells = _cut_cells(right, n_points, width, n_cells, sizes.sample_values)
+        placed = materialize(both.withColumn("cell", _first_cells(cells, width, n_probes or 1)))
+    finally:
+        right.unpersist()
+
     census = _take_census(placed, width)
-    boxed = cells.with_boxes(
-        census["cell"].to_numpy(), as_matrix(census["low"], width), as_matrix(census["high"], width)
-    )
+    if n_probes:
+        hits = _search_tiles(placed, census, TileSearch(width, sizes.cell_rows), sizes)
+    else:
+        low, high = as_matrix(census["low"], width), as_matrix(census["high"], width)
+        boxed = cells.with_boxes(census["cell"].to_numpy(), low, high)
+        at_home = TileSearch(width, sizes.cell_rows, boxed, tolerance)
+        hits = _search_home_and_onward(placed, census, at_home, sizes)
+    rank = F.row_number().over(Window.partitionBy("left").orderBy("remoteness", "right"))
+    return hits.withColumn("rank", rank).where("rank <= wanted").select(*_RESULT, "rank")
 
-    at_home = TileSearch(width, sizes.cell_rows, boxed, tolerance)
+
+def _first_cells(cells: Cells, width: int, n_cells: int) -> Column:
+    """A generator of a right point's own cell, or of a left point's ``n_cells`` nearest."""
+
+    def nearby(vectors: pa.Array) -> pa.Array:
+        found = cells.nearby(as_matrix(vectors, width), n_cells)
+        return pa.FixedSizeListArray.from_arrays(found.ravel(), n_cells).cast(pa.list_(pa.int32()))
+
+    n_own = F.when(F.col("left").isNull(), 1).otherwise(n_cells)
+    listed = F.arrow_udf(nearby, "array<int>")("vector")
+    return F.explode_outer(F.array_distinct(F.slice(listed, 1, n_own)))
+
+
+def _search_home_and_onward(
+    placed: DataFrame, census: pa.Table, at_home: TileSearch, sizes: SearchSizes
+) -> DataFrame:
     found = materialize(_search_tiles(placed, census, at_home, sizes))
     has_right = F.col("right").isNotNull()
     hits, onward = found.where(has_right), found.where(~has_right)
     load = onward.groupBy("cell").agg(F.count("*").alias("n_visits")).toArrow()
-    if load.num_rows:
-        rows = onward.select(placed.columns).union(placed.where(has_right))
-        census = load.join(census.select(["cell", "n_points"]), "cell")
-        hits = hits.union(_search_tiles(rows, census, TileSearch(width, sizes.cell_rows), sizes))
-
-    rank = F.row_number().over(Window.partitionBy("left").orderBy("remoteness", "right"))
-    return hits.withColumn("rank", rank).where("rank <= wanted").select(*_RESULT, "rank")
+    if not load.num_rows:
+        return hits
+    rows = onward.select(placed.columns).union(placed.where(has_right))
+    census = load.join(census.select(["cell", "n_points"]), "cell")
+    return hits.union(_search_tiles(rows, census, replace(at_home, cells=None), sizes))
 
 
 def _cut_cells(

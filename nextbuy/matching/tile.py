@@ -37,7 +37,7 @@ class TileSearch:
         points = tile.filter(pc.is_valid(tile["right"])).sort_by("right")
         queries, wanted = as_matrix(visits["vector"], self.width), visits["wanted"].to_numpy()
         vectors = as_matrix(points["vector"], self.width)
-        hits = self._nearest(queries, wanted, visits["reach"].to_numpy(), vectors)
+        hits = self._nearest_once_each(queries, wanted, visits["reach"].to_numpy(), vectors)
         schema = pa.schema([*tile.drop_columns(["shard", "block"]).schema, *_MEASURES])
 
         def emit(rows: np.ndarray, at: int, **columns: object) -> list[pa.RecordBatch]:
@@ -60,6 +60,20 @@ class TileSearch:
                     carried = visits["vector"].take(rows)
                     yield from emit(rows, other, vector=carried, reach=reach[rows])
 
+    def _nearest_once_each(
+        self, queries: np.ndarray, wanted: np.ndarray, reach: np.ndarray, points: np.ndarray
+    ) -> Hits:
+        """Search once for all visits that ask the same, and give each of them the hits."""
+        questions = np.column_stack([queries, wanted, reach])
+        as_bytes = questions.view(f"V{questions.itemsize * questions.shape[1]}").ravel()
+        _, first, question = np.unique(as_bytes, return_index=True, return_inverse=True)
+        hits = self._nearest(queries[first], wanted[first], reach[first], points)
+        n_hits = np.bincount(hits.query, minlength=len(first))
+        visit = np.repeat(np.arange(len(queries)), n_hits[question])
+        shift = np.cumsum(n_hits)[question] - np.cumsum(n_hits[question])
+        hit = np.arange(len(visit)) + shift[visit]
+        return Hits(visit, hits.point[hit], hits.squared[hit])
+
     def _nearest(
         self, queries: np.ndarray, wanted: np.ndarray, reach: np.ndarray, points: np.ndarray
     ) -> Hits:

@@ -13,7 +13,7 @@ from nextbuy.matching.cohorts import split_sides
 from nextbuy.operators.feature_tables import IS_TARGET
 from nextbuy.plans.feature_reports import FEATURE_VALUES_SQL
 from nextbuy.plans.features import TRAINING_TABLE_SQL
-from nextbuy.sources.tables import read_tables
+from nextbuy.sources.tables import DataDir, read_tables
 
 RAW_PROFILE_COLUMNS = (
     "age_band",
@@ -27,7 +27,7 @@ RAW_PROFILE_COLUMNS = (
 
 def nearest_neighbor_join(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     columns: Sequence[str] = RAW_PROFILE_COLUMNS,
     text_keys: bool = False,
 ) -> DataFrame:
@@ -66,7 +66,7 @@ WITH points AS (
 
 
 def scaler_statistics(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """The centre and scale of every matching feature, fitted on the targets alone."""
     targets, _, features = _matching_input(spark, data_dir, config)
@@ -90,7 +90,7 @@ GROUP BY feature
 
 
 def standardize_features(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Targets and controls on one scale, by the targets' mean and deviation."""
     flow = PropensityFlow.read(spark, data_dir, config)
@@ -121,7 +121,7 @@ WITH points AS (
 """
 
 
-def match_pairs(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def match_pairs(spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS) -> DataFrame:
     """Every target with the most similar control, on standardised features."""
     return PropensityFlow.read(spark, data_dir, config).pairs
 
@@ -130,7 +130,7 @@ MATCH_PAIRS_SQL = _WITH_POINTS_SQL.format(values=STANDARD_SCORES_SQL) + NEAREST_
 
 
 def match_pairs_unscaled(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Every target with the most similar control, with scaling switched off."""
     return cohorts.match_pairs(*_matching_input(spark, data_dir, config), scaler=None)
@@ -141,7 +141,7 @@ UNSCALED_PAIRS_SQL = _WITH_POINTS_SQL.format(values=MATCHING_VALUES_SQL) + NEARE
 
 def match_pairs_custom_scaler(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     scaler: scaling.Scaler = scaling.range_scaler,
 ) -> DataFrame:
@@ -161,7 +161,7 @@ RANGE_SCALED_PAIRS_SQL = _WITH_POINTS_SQL.format(values=RANGE_SCORES_SQL) + NEAR
 
 
 def match_top_k(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, k: int = 5
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, k: int = 5
 ) -> DataFrame:
     """Each target's ``k`` most similar controls, for a larger look-alike cohort."""
     return cohorts.match_top_k(*_matching_input(spark, data_dir, config), k=k)
@@ -174,20 +174,22 @@ SELECT * FROM ({RANKED_PAIRS_SQL}) WHERE match_rank <= 5
 
 
 def match_without_replacement(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Every target with a control of its own, closest pairs first."""
     return cohorts.match_without_replacement(*_matching_input(spark, data_dir, config))
 
 
 def approx_match_pairs(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, tolerance: float = 1.2
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, n_probes: int = 3
 ) -> DataFrame:
-    """Every target with a control at most ``tolerance`` times as far as the nearest one."""
-    return cohorts.match_pairs(*_matching_input(spark, data_dir, config), tolerance=tolerance)
+    """Every target with a nearly nearest control, from one pass over a few cells around it."""
+    return cohorts.approx_match_pairs(*_matching_input(spark, data_dir, config), n_probes)
 
 
-def matched_cohorts(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def matched_cohorts(
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """The matched controls as training cohort and the targets as validation cohort."""
     return PropensityFlow.read(spark, data_dir, config).cohorts
 
@@ -202,7 +204,7 @@ FROM ({TRAINING_TABLE_SQL}) AS features JOIN (
 
 
 def match_balance_report(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Per feature, how far the controls are from the targets before and after matching."""
     flow = PropensityFlow.read(spark, data_dir, config)
@@ -224,7 +226,7 @@ FROM ({SCALER_STATISTICS_SQL}) JOIN (
 
 
 def control_reuse_distribution(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """How often controls are matched, which explains the size of the training cohort."""
     flow = PropensityFlow.read(spark, data_dir, config)
@@ -245,7 +247,7 @@ GROUP BY times_matched
 
 
 def _matching_input(
-    spark: SparkSession, data_dir: str, config: FlowConfig
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     flow = PropensityFlow.read(spark, data_dir, config)
     return *split_sides(flow.training_table), flow.matching_features

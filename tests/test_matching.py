@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import MaxAbsScaler
 from pyspark.sql import functions as F
 
 from nextbuy.matching import cohorts, scaling
+from nextbuy.matching.neighbors import SearchSizes, nearly_nearest
 from nextbuy.plans import matching
 from tests.support import assert_rows, brute_force_nearest, brute_force_one_to_one, connect, rows
 
@@ -107,3 +110,18 @@ def test_approximate_pairs_are_nearly_nearest(spark, sample):
     assert found.keys() == targets.keys()
     for target, _, _, least in brute_force_nearest(targets, controls, 1):
         assert least - 1e-9 <= found[target] <= 1.2 * least * (1 + 1e-9)
+
+
+def test_one_pass_over_many_cells_is_nearly_nearest_and_finds_every_twin(spark, data_root):
+    scaled = connect(f"{data_root}/sf0.1").sql(matching.STANDARDIZED_FEATURES_SQL).df().to_numpy()
+    controls = scaled[scaled[:, 1] == 0, 2:]
+    targets = np.vstack([controls[::100], scaled[scaled[:, 1] == 1, 2:][:1500]])
+    left, right = (
+        spark.createDataFrame(pa.table({"id": range(len(side)), "vector": list(side)}))
+        for side in (targets, controls)
+    )
+    found = nearly_nearest(left, right, 3, SearchSizes(cell_rows=128)).orderBy("left").toPandas()
+    least = np.array([np.linalg.norm(controls - target, axis=1).min() for target in targets])
+    assert list(found.left) == list(range(len(targets))) and found.cell.nunique() > 100
+    assert (found.distance[least == 0] == 0).all()
+    assert (found.distance <= 1.2 * least)[least > 0].mean() >= 0.95

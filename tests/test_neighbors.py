@@ -144,3 +144,12 @@ def test_a_giant_crowd_takes_many_different_points_in_few_passes(spark, passes):
     found = match_one_to_one(points(spark, left), points(spark, right), PassSizes(queue=5))
     assert_rows(found, brute_force_one_to_one(left, right))
     assert len(passes) <= 3
+
+
+def test_competing_giants_need_no_more_passes_than_there_are_giants(spark, passes):
+    centres = [[0.0, 0.0]] * 150 + [[0.3, 0.1]] * 300 + [[0.1, 0.4]] * 450
+    left = dict(enumerate(np.random.default_rng(1).permutation(centres).tolist()))
+    right = dict(enumerate(np.random.default_rng(2).normal(size=(1000, 2)).tolist(), start=1000))
+    found = match_one_to_one(points(spark, left), points(spark, right), PassSizes(queue=5))
+    assert_rows(found, brute_force_one_to_one(left, right))
+    assert len(passes) <= 3
