@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 KEY = "cust_no"
 DAYS_PER_YEAR = 365
@@ -83,15 +84,12 @@ class Windows:
         return cutoff + 1, cutoff + self.horizon_days
 
 
-UNSUPPORTED_SETTINGS = ("l1_penalty", "l2_penalty")
-
-
 @dataclass(frozen=True)
 class BoostingSettings:
     """Settings of the boosted-tree classifier.
 
-    MLlib's trees have no penalty on leaf values, so a value for ``l1_penalty`` or
-    ``l2_penalty`` is refused by name instead of being ignored.
+    Rows and features are drawn anew for each tree. A leaf's weight is its weighted sum of
+    p(1 - p), the penalties shrink leaf values, and a feature has ``max_bins`` ranges to split by.
     """
 
     n_trees: int = 50
@@ -101,14 +99,23 @@ class BoostingSettings:
     row_share: float = 0.7
     feature_share: float = 0.4
     positive_weight: int = 3
-    l1_penalty: int | None = None
-    l2_penalty: int | None = None
+    l1_penalty: int = 1
+    l2_penalty: int = 4
+    max_bins: int = 32
     seed: int = 8765
 
     def __post_init__(self) -> None:
-        lacking = [name for name in UNSUPPORTED_SETTINGS if getattr(self, name)]
-        if lacking:
-            raise ValueError(f"MLlib's boosted trees have no {' and no '.join(lacking)}")
+        ranges = {
+            "n_trees": (1, math.inf),
+            "max_depth": (1, 12),
+            "row_share": (0, 1),
+            "feature_share": (0, 1),
+            "max_bins": (2, 255),
+        }
+        for name, value in asdict(self).items():
+            least, most = ranges.get(name, (0, math.inf))
+            if not least <= value <= most:
+                raise ValueError(f"{name} must be from {least} to {most}, not {value}")
 
 
 @dataclass(frozen=True)
@@ -142,5 +149,10 @@ class FlowConfig:
     def cutoffs(self) -> tuple[int, int]:
         return self.training_cutoff, self.scoring_cutoff
 
+    def parameters(self, *names: str) -> dict[str, object]:
+        """The named parameters, window lengths included, to be stored with what they shaped."""
+        everything = asdict(self) | asdict(self.windows)
+        return {name: everything[name] for name in names}
+
 
 DEFAULTS = FlowConfig()

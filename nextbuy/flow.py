@@ -19,9 +19,19 @@ from nextbuy.operators.profiles import prior_activity_features, profile_features
 from nextbuy.operators.quality import require_unique_keys
 from nextbuy.sources import folders
 from nextbuy.sources.schemas import CUSTOMER_TABLES
-from nextbuy.sources.tables import read_tables
+from nextbuy.sources.tables import DataDir, read_tables
 from nextbuy.workspace import materialize
 
+# What a model's features and label mean. It may be used at any cutoff, but with no others of these.
+_MEANING_OF_A_MODEL = (
+    "product",
+    "observation_start",
+    "tenure_day",
+    "lookback_days",
+    "bucket_days",
+    "horizon_days",
+)
+
 
 @dataclass(frozen=True)
 class PropensityFlow:
@@ -42,7 +52,7 @@ class PropensityFlow:
     def read(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: DataDir,
         config: FlowConfig = DEFAULTS,
         model_dir: str | None = None,
     ) -> PropensityFlow:
@@ -115,9 +125,20 @@ class PropensityFlow:
 
     @cached_property
     def model(self) -> PurchaseModel:
+        """The fitted or the saved model; one made for other features or labels is refused."""
+        meaning = self.config.parameters(*_MEANING_OF_A_MODEL)
         if self.model_dir:
-            return PurchaseModel.load(self.targets.sparkSession, self.model_dir)
-        return train_boosted_trees(self.cohort(TRAINING), self.layout, self.config.boosting)
+            model = PurchaseModel.load(self.targets.sparkSession, self.model_dir)
+            folders.require_same(f"the model in {self.model_dir}", model.fitted_with, meaning)
+            return model
+        model = train_boosted_trees(self.cohort(TRAINING), self.layout, self.config.boosting)
+        return replace(model, fitted_with=meaning | self.config.parameters("training_cutoff"))
+
+    def one_horizon_earlier(self) -> PropensityFlow:
+        """The flow as it could run on the training cutoff day, knowing no later purchase."""
+        today, horizon = self.config.training_cutoff, self.config.windows.horizon_days
+        earlier = replace(self.config, training_cutoff=today - horizon, scoring_cutoff=today)
+        return replace(self, config=earlier, stored_snapshots=None)
 
     def with_saved_model(self, folder: str) -> PropensityFlow:
         """This flow on a saved model: its own, or that in ``folder``, fitted if there is none."""

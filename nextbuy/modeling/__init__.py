@@ -1 +1,8 @@
-"""Fitting, saving, inspecting and tuning the boosted-tree purchase model with MLlib."""
+"""Fitting, saving, explaining, calibrating and tuning the purchase model."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its tasks, so executors need NumPy and PyArrow but not this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

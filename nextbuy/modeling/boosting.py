@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-import json
 import logging
-import math
-import re
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.config import DEFAULTS, KEY, UNSUPPORTED_SETTINGS, BoostingSettings
+from nextbuy.config import DEFAULTS, KEY, BoostingSettings
 from nextbuy.functions.levels import threshold_score
 from nextbuy.functions.rows import array_literal, literal_rows
+from nextbuy.modeling.growing import Fit, grow
+from nextbuy.modeling.trees import NODE, as_rows, probability, staged_log_odds
 from nextbuy.operators.feature_tables import FeatureLayout
 from nextbuy.sources import folders
 from nextbuy.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-ROWS_PER_PARTITION = 25_000
-MAX_PARTITIONS = 20_000
-
-# A leaf's weight is its sum of p(1 - p), to which a row adds a quarter at most.
-_ROWS_PER_LEAF_WEIGHT = 4
-
-_INPUTS = "_inputs"
-
 
 class UnfitCohortError(ValueError):
     """The training rows lack a class. ``only_label`` is the one they have, if any."""
@@ -44,47 +36,53 @@ class UnfitCohortError(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, assembled and stored in an arrangement that depends on their keys alone.
-
-    MLlib samples rows by partition and position, so this is what makes fits repeatable.
-    """
+    """Labelled rows, checked and stored once in the form that trees are grown on."""
 
     rows: DataFrame
     layout: FeatureLayout
     n_negative: int
     n_positive: int
-    n_partitions: int
 
     @classmethod
     def of(cls, table: DataFrame, layout: FeatureLayout, key: str = KEY) -> TrainingSet:
         label = F.col("label")
-        n_rows, n_negative, n_positive = table.agg(
+        rows = materialize(
+            table.select(
+                F.xxhash64(key).alias("key_hash"),
+                F.when(label.isin(0, 1), label.cast("int")).alias("label"),
+                (F.col("fold") if "fold" in table.columns else F.lit(0)).alias("fold"),
+                layout.values_with_gaps().alias("values"),
+            )
+        )
+        n_rows, n_negative, n_positive = rows.agg(
             F.count("*"), F.count_if(label == 0), F.count_if(label == 1)
         ).first()
         if n_rows != n_negative + n_positive:
             raise ValueError("every training label must be 0 or 1")
-        n_partitions = min(max(math.ceil(n_rows / ROWS_PER_PARTITION), 1), MAX_PARTITIONS)
-        arranged = table.repartition(n_partitions, key).sortWithinPartitions(key)
-        rows = _with_inputs(arranged, layout).drop(*layout.features)
-        return cls(materialize(rows), layout, n_negative, n_positive, n_partitions)
+        return cls(rows, layout, n_negative, n_positive)
 
     def require_of_each_class(self, needed: int) -> None:
         if min(self.n_negative, self.n_positive) < needed:
             raise UnfitCohortError(self.n_negative, self.n_positive, needed)
 
+    def fit(self, fits: Sequence[Fit]) -> list[PurchaseModel]:
+        """One model per fit, all grown in the same passes over the rows."""
+        grown = grow(self.rows, self.n_negative + self.n_positive, len(self.layout.features), fits)
+        return [PurchaseModel(trees, self.layout, fit.settings) for trees, fit in zip(grown, fits)]
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class PurchaseModel:
-    """Fitted trees together with the feature order and the settings they were fitted with."""
+    """Fitted trees with their feature order, their settings and the flow parameters they assume."""
 
-    trees: GBTClassificationModel
+    trees: np.ndarray
     layout: FeatureLayout
     settings: BoostingSettings
+    fitted_with: Mapping[str, object] = field(default_factory=dict)
 
     def predict_probability(self, table: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1."""
-        scored = self.trees.transform(_with_inputs(table, self.layout))
-        return scored.select(*table.columns, vector_to_array("_probability")[1].alias("score"))
+        return table.withColumn("score", self._scores([len(self.trees)])[0])
 
     def predict_class(self, table: DataFrame, threshold: float = DEFAULTS.threshold) -> DataFrame:
         """Add ``score`` and a ``prediction`` that is 1 where it is strictly above the threshold."""
@@ -93,67 +91,58 @@ class PurchaseModel:
 
     def predict_by_stage(self, table: DataFrame, stages: list[int]) -> DataFrame:
         """Per row and number of trees in ``stages``, the ``score`` of the first ``n_trees``."""
-        # Spark numbers a tree's leaves in the order in which it prints them.
-        steps = [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for weight, tree in zip(self.trees.treeWeights, self._printed_trees(), strict=True)
-        ]
-        step_table = array_literal(steps, "array<double>")
-        own_steps = F.transform(
-            vector_to_array("_leaves"), lambda leaf, tree: step_table[tree][leaf.cast("int")]
-        )
-        margin = F.aggregate(F.slice("_steps", 1, "n_trees"), F.lit(0.0), lambda a, b: a + b)
-        return (
-            self.trees.transform(_with_inputs(table, self.layout), {self.trees.leafCol: "_leaves"})
-            .select(*table.columns, own_steps.alias("_steps"))
-            .withColumn("n_trees", F.explode(array_literal(stages, "int")))
-            .select(*table.columns, "n_trees", (1 / (1 + F.exp(-2 * margin))).alias("score"))
-        )
+        staged = {"n_trees": array_literal(stages, "int"), "score": self._scores(stages)}
+        return table.withColumns(staged).select(*table.columns, F.inline(F.arrays_zip(*staged)))
+
+    def per_row(self, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+        """An array of doubles per row, computed on matrices of the model's feature values."""
+        n_features = len(self.layout.features)
+
+        def on_batch(values: pa.Array) -> pa.Array:
+            results = compute(as_rows(values, n_features)).astype(float)
+            rows = pa.FixedSizeListArray.from_arrays(results.ravel(), results.shape[1])
+            return rows.cast(pa.list_(pa.float64()))
+
+        return F.arrow_udf(on_batch, "array<double>")(self.layout.values_with_gaps())
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
-        """Every feature's number of splits, share of the gain and rank by splits.
-
-        A split on a feature's gap marker counts for the feature itself.
-        """
-        splits = dict.fromkeys(self.layout.features, 0)
-        gains = dict.fromkeys(self.layout.features, 0.0)
-        for slot in re.findall(r"If \(feature (\d+) ", self.trees.toDebugString):
-            splits[self.layout.slots[int(slot)]] += 1
-        for name, gain in zip(self.layout.slots, self.trees.featureImportances.toArray().tolist()):
-            gains[name] += gain
-        ranked = sorted(splits, key=lambda name: (-splits[name], name))
+        """Every feature's number of splits, share of the gain and rank by splits."""
+        names, splits = self.layout.features, self.trees[self.trees["feature"] >= 0]
+        n_splits = np.bincount(splits["feature"], minlength=len(names)).tolist()
+        gains = np.bincount(splits["feature"], splits["gain"], len(names)).tolist()
+        ranked = sorted(range(len(names)), key=lambda n: (-n_splits[n], names[n]))
         rows = (
             {
-                "feature": name,
-                "n_splits": F.lit(splits[name]).cast("bigint"),
-                "gain_share": gains[name],
+                "feature": names[n],
+                "n_splits": F.lit(n_splits[n]).cast("bigint"),
+                "gain_share": gains[n] / (sum(gains) or 1),
                 "importance_rank": rank,
             }
-            for rank, name in enumerate(ranked, start=1)
+            for rank, n in enumerate(ranked, start=1)
         )
         return literal_rows(spark, rows)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add this model to ``folder`` as its newest version; earlier ones stay."""
         path = f"{folder}/{folders.next_version(spark, folder)}"
-        self.trees.save(f"{path}/trees")
-        card = json.dumps({"layout": asdict(self.layout), "settings": asdict(self.settings)})
-        literal_rows(spark, [{"value": card}]).write.text(f"{path}/card")
+        content = asdict(self) | {"trees": self.trees.tolist()}
+        folders.write_json(spark, f"{path}/model.json", content)
         folders.mark_complete(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PurchaseModel:
         """The newest completely saved model in ``folder``."""
         path = folders.newest_complete(spark, folder)
-        if path is None:
+        saved = path and folders.read_json(spark, f"{path}/model.json")
+        if not saved:
             raise FileNotFoundError(f"{folder} holds no saved model")
-        card = json.loads(spark.read.text(f"{path}/card").first().value)
-        layout = FeatureLayout(**{part: tuple(names) for part, names in card["layout"].items()})
-        trees = GBTClassificationModel.load(f"{path}/trees")
-        return cls(trees, layout, BoostingSettings(**card["settings"]))
+        trees = np.array([list(map(tuple, tree)) for tree in saved["trees"]], NODE)
+        layout = FeatureLayout(**{part: tuple(names) for part, names in saved["layout"].items()})
+        return cls(trees, layout, BoostingSettings(**saved["settings"]), saved["fitted_with"])
 
-    def _printed_trees(self) -> list[str]:
-        return re.split(r"\n  Tree \d+ ", self.trees.toDebugString)[1:]
+    def _scores(self, stages: list[int]) -> Column:
+        trees = self.trees
+        return self.per_row(lambda values: probability(staged_log_odds(trees, values)[:, stages]))
 
 
 def train_boosted_trees(
@@ -163,41 +152,8 @@ def train_boosted_trees(
     key: str = KEY,
 ) -> PurchaseModel:
     """Fit ``label`` against the layout's features; an empty or one-class table is an error."""
-    training = TrainingSet.of(table, layout, key)
+    training = TrainingSet.of(table.drop("fold"), layout, key)
     training.require_of_each_class(1)
-    logger.info(
-        "fitting on %d buyers and %d others; the learner has no %s",
-        training.n_positive,
-        training.n_negative,
-        " and no ".join(UNSUPPORTED_SETTINGS),
-    )
-    return fit_arranged(training.rows, layout, settings)
-
-
-def fit_arranged(
-    rows: DataFrame, layout: FeatureLayout, settings: BoostingSettings
-) -> PurchaseModel:
-    """Fit on the rows of a ``TrainingSet``, or on a filtered part of them."""
-    learner = GBTClassifier(
-        featuresCol=_INPUTS,
-        weightCol="_weight",
-        predictionCol="_prediction",
-        lossType="logistic",
-        maxIter=settings.n_trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        minInstancesPerNode=max(math.ceil(settings.min_leaf_weight * _ROWS_PER_LEAF_WEIGHT), 1),
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=settings.seed,
-        checkpointInterval=25,
-    )
-    learner.setProbabilityCol("_probability").setRawPredictionCol("_margin")
-    weight = F.when(F.col("label") == 1, float(settings.positive_weight)).otherwise(1.0)
-    return PurchaseModel(learner.fit(rows.withColumn("_weight", weight)), layout, settings)
-
-
-def _with_inputs(table: DataFrame, layout: FeatureLayout) -> DataFrame:
-    if _INPUTS in table.columns:
-        return table
-    return table.withColumn(_INPUTS, array_to_vector(layout.values()))
+    logger.info("fitting on %d buyers and %d others", training.n_positive, training.n_negative)
+    [model] = training.fit([Fit(settings)])
+    return model

@@ -1,30 +1,31 @@
 """Cross-validation and searches over model settings, compared by held-out class-1 F1.
 
 MLlib's own cross-validator neither stratifies nor reports single folds, so folds are made
-here. Each fit is a distributed MLlib job, and several are submitted at a time because one
-fit's short stages leave most of a cluster idle.
+here. All settings and folds are fitted in the same passes over the rows, and judged in one more.
 """
 
 from __future__ import annotations
 
 import itertools
 import random
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY, BoostingSettings
-from nextbuy.functions.levels import threshold_score
-from nextbuy.modeling.boosting import PurchaseModel, TrainingSet, fit_arranged
+from nextbuy.functions.aggregates import ratio_or_zero
+from nextbuy.modeling.boosting import PurchaseModel, TrainingSet
+from nextbuy.modeling.growing import Fit
+from nextbuy.modeling.trees import as_rows, probability, staged_log_odds
 from nextbuy.operators.feature_tables import FeatureLayout
 from nextbuy.operators.joins import union_all
-from nextbuy.operators.metrics import f1_by, with_f1
+from nextbuy.operators.metrics import with_f1
 from nextbuy.operators.ranking import stratified_folds
-from nextbuy.session import CONCURRENT_JOBS, run_concurrently
 from nextbuy.workspace import materialize
 
 # The values tried for each setting, in the order that numbers a grid's combinations.
@@ -36,7 +37,7 @@ SEARCH_SPACE = {
     "row_share": (0.7, 0.8, 0.9),
     "feature_share": (0.4, 0.5, 0.6, 0.8),
     "positive_weight": (2, 3),
-    "l2_penalty": (None,),
+    "l2_penalty": (3, 4),
 }
 
 _REPORT_SCHEMA = """
@@ -58,6 +59,7 @@ class SearchResult:
 class CrossValidation:
     """A labelled table split once into stratified folds, on which settings are then tried."""
 
+    table: DataFrame
     training: TrainingSet
     n_folds: int
     threshold: float
@@ -72,19 +74,20 @@ class CrossValidation:
         threshold: float = DEFAULTS.threshold,
         key: str = KEY,
     ) -> CrossValidation:
-        training = TrainingSet.of(stratified_folds(table, key, n_folds=n_folds), layout, key)
+        folded = stratified_folds(table, key, n_folds=n_folds)
+        training = TrainingSet.of(folded, layout, key)
         training.require_of_each_class(2)
-        return cls(training, n_folds, threshold, key)
+        return cls(folded, training, n_folds, threshold, key)
 
     def held_out_scores(self, settings: BoostingSettings = DEFAULTS.boosting) -> DataFrame:
         """Every row scored by the model of the other folds, with the F1 of its own fold."""
-
-        def score(fold: int) -> DataFrame:
-            scored = self._fit(settings, fold).predict_class(self._held_out(fold), self.threshold)
-            return scored.select(self.key, "label", "fold", "score", "prediction")
-
-        folds = self._run_all(score, range(self.n_folds))
-        return with_f1(materialize(union_all(folds)), "fold", "fold_f1")
+        models = self.training.fit([Fit(settings, fold) for fold in range(self.n_folds)])
+        scored = union_all(
+            model.predict_class(self.table.where(F.col("fold") == fold), self.threshold)
+            for fold, model in enumerate(models)
+        )
+        columns = self.key, "label", "fold", "score", "prediction"
+        return with_f1(materialize(scored.select(*columns)), "fold", "fold_f1")
 
     def grid_search(
         self,
@@ -114,7 +117,7 @@ class CrossValidation:
             for n, settings in enumerate(candidates)
         ]
         report = self.training.rows.sparkSession.createDataFrame(rows, _REPORT_SCHEMA)
-        model = fit_arranged(self.training.rows, self.training.layout, candidates[best])
+        [model] = self.training.fit([Fit(candidates[best])])
         return SearchResult(report, model)
 
     def _fold_f1(self, candidates: Sequence[BoostingSettings]) -> list[list[float]]:
@@ -123,37 +126,36 @@ class CrossValidation:
         A shorter ensemble is the beginning of a longer one, so candidates that differ only in
         their number of trees share one fit.
         """
-        stages = defaultdict(set)
-        for settings in candidates:
-            stages[replace(settings, n_trees=0)].add(settings.n_trees)
-
-        def run_trial(trial: tuple[BoostingSettings, int]) -> dict[int, float]:
-            family, fold = trial
-            model = self._fit(replace(family, n_trees=max(stages[family])), fold)
-            scored = model.predict_by_stage(self._held_out(fold), sorted(stages[family]))
-            prediction = threshold_score(F.col("score"), self.threshold)
-            return dict(f1_by(scored.withColumn("prediction", prediction), "n_trees").collect())
-
-        longest_first = sorted(stages, key=lambda family: -max(stages[family]) * family.max_depth)
-        trials = list(itertools.product(longest_first, range(self.n_folds)))
-        f1 = dict(zip(trials, self._run_all(run_trial, trials)))
-        return [
-            [f1[replace(c, n_trees=0), fold].get(c.n_trees, 0.0) for fold in range(self.n_folds)]
-            for c in candidates
+        longest = {}
+        for settings in sorted(candidates, key=lambda settings: settings.n_trees):
+            longest[replace(settings, n_trees=1)] = settings
+        fits = [Fit(*pair) for pair in itertools.product(longest.values(), range(self.n_folds))]
+        models = dict(zip(fits, self.training.fit(fits)))
+        trials = [
+            (fold, models[Fit(longest[replace(each, n_trees=1)], fold)].trees[: each.n_trees])
+            for each, fold in itertools.product(candidates, range(self.n_folds))
         ]
-
-    def _run_all(self, fit: Callable, items: Iterable) -> list:
-        """Run enough fits at once to fill the cluster and no more, as each caches its rows."""
-        spark = self.training.rows.sparkSession
-        room = 2 * spark.sparkContext.defaultParallelism // self.training.n_partitions
-        return run_concurrently(spark, fit, items, min(max(room, 2), CONCURRENT_JOBS))
-
-    def _fit(self, settings: BoostingSettings, fold: int) -> PurchaseModel:
-        other_folds = self.training.rows.where(F.col("fold") != fold)
-        return fit_arranged(other_folds, self.training.layout, settings)
-
-    def _held_out(self, fold: int) -> DataFrame:
-        return self.training.rows.where(F.col("fold") == fold)
+        return self._held_out_f1(trials).reshape(-1, self.n_folds).tolist()
+
+    def _held_out_f1(self, trials: list[tuple[int, np.ndarray]]) -> np.ndarray:
+        """The F1 of each trial's trees on the rows of its fold."""
+        n_features, threshold = len(self.training.layout.features), self.threshold
+
+        def count_outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hits, errors = np.zeros((2, len(trials)), np.int64)
+            for batch in batches:
+                values = as_rows(batch["values"], n_features)
+                bought = batch["label"].to_numpy() == 1
+                for trial, (fold, trees) in enumerate(trials):
+                    own = batch["fold"].to_numpy() == fold
+                    predicted = probability(staged_log_odds(trees, values[own])[:, -1]) > threshold
+                    hits[trial] += (predicted & bought[own]).sum()
+                    errors[trial] += (predicted != bought[own]).sum()
+            yield pa.record_batch({"trial": np.arange(len(trials)), "hits": hits, "errors": errors})
+
+        counts = self.training.rows.mapInArrow(count_outcomes, "trial long, hits long, errors long")
+        f1 = ratio_or_zero(2 * F.sum("hits"), 2 * F.sum("hits") + F.sum("errors"))
+        return np.array([value for _, value in sorted(counts.groupBy("trial").agg(f1).collect())])
 
 
 def combinations(space: Mapping[str, Sequence], base: BoostingSettings) -> list[BoostingSettings]:

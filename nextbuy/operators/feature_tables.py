@@ -107,6 +107,12 @@ class FeatureLayout:
         """The feature that each input position speaks of."""
         return self.features + self.nullable
 
+    def values_with_gaps(self) -> Column:
+        """A row's features as an array of doubles, with null for a missing value."""
+        return F.expr(
+            f"array({', '.join(f'nanvl(double(`{name}`), NULL)' for name in self.features)})"
+        )
+
     def values(self) -> Column:
         """The inputs of a row as an array of doubles without nulls."""
         markers = [observed(F.col(name)).isNull().cast("double") for name in self.nullable]

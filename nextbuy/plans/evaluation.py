@@ -11,10 +11,14 @@ from nextbuy.config import DEFAULTS, FlowConfig
 from nextbuy.flow import PropensityFlow
 from nextbuy.matching.cohorts import split_sides
 from nextbuy.operators import metrics
+from nextbuy.sources.tables import DataDir
 
 
 def model_evaluation_report(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The model's confusion matrix and metrics on the training cohort and on the targets."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir)
@@ -23,7 +27,10 @@ def model_evaluation_report(
 
 
 def model_classification_report(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Per cohort, the model's precision, recall, F1 and support by class and in three averages."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir)
@@ -32,7 +39,10 @@ def model_classification_report(
 
 
 def model_threshold_sweep(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The model's results on the targets at every threshold, to choose where to call a buyer."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir)
@@ -40,7 +50,10 @@ def model_threshold_sweep(
 
 
 def model_score_lift(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The buyers that a campaign reaches in each tenth of the targets, best model scores first."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir)
@@ -48,14 +61,20 @@ def model_score_lift(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The features ranked by how often the model splits on them, with their share of the gain."""
     return PropensityFlow.read(spark, data_dir, config, model_dir).model.feature_importance(spark)
 
 
 def boosting_curve(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Loss and F1 on both cohorts after every tree, to see where more trees stop helping."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir)

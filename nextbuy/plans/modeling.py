@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +15,27 @@ from nextbuy.modeling.tuning import SEARCH_SPACE, CrossValidation, SearchResult
 from nextbuy.operators import metrics
 from nextbuy.operators.joins import union_all
 from nextbuy.session import run_concurrently
-from nextbuy.workspace import materialize, scratch_folder
+from nextbuy.sources.tables import DataDir
+from nextbuy.workspace import materialize, output_folder
 
-# Eight settings around the default one. Pass ``SEARCH_SPACE`` for the whole grid.
+# Eight settings around the default one.
 SHORT_GRID = {"n_trees": (30, 50), "max_depth": (2, 3), "positive_weight": (2, 3)}
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Fit the purchase model on the matched controls, save it and score both cohorts."""
     flow = PropensityFlow.read(spark, data_dir, config)
-    flow.model.save(spark, model_dir or scratch_folder(spark, "model"))
+    flow.model.save(spark, output_folder(spark, model_dir, "model"))
     return flow.model.predict_probability(flow.cohorts).select(KEY, "cohort", "label", "score")
 
 
 def matched_vs_all_controls(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Whether matching pays: the targets under models fitted on matched and on all controls."""
     flow = PropensityFlow.read(spark, data_dir, config)
@@ -49,19 +52,17 @@ def matched_vs_all_controls(
 
 
 def out_of_time_backtest(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """The whole flow one horizon earlier, with its predictions beside purchases it never saw."""
-    today, horizon = config.training_cutoff, config.windows.horizon_days
-    earlier = replace(config, training_cutoff=today - horizon, scoring_cutoff=today)
-    flow = PropensityFlow.read(spark, data_dir, earlier).with_one_log_scan()
-    targets, _ = split_sides(flow.customers_at(today))
+    flow = PropensityFlow.read(spark, data_dir, config).one_horizon_earlier().with_one_log_scan()
+    targets, _ = split_sides(flow.customers_at(config.training_cutoff))
     scored = flow.model.predict_class(targets, config.threshold)
     return scored.select(KEY, "label", "score", "prediction", _size(flow.cohort(TRAINING)))
 
 
 def cross_validate_model(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, n_folds: int = 5
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, n_folds: int = 5
 ) -> DataFrame:
     """Every training customer's held-out score under stratified cross-validation."""
     return _folds(spark, data_dir, config, n_folds).held_out_scores(config.boosting)
@@ -69,7 +70,7 @@ def cross_validate_model(
 
 def random_search(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     model_dir: str | None = None,
     space: Mapping[str, Sequence] = SEARCH_SPACE,
@@ -83,10 +84,10 @@ def random_search(
 
 def grid_search(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     model_dir: str | None = None,
-    space: Mapping[str, Sequence] = SHORT_GRID,
+    space: Mapping[str, Sequence] = SEARCH_SPACE,
     n_folds: int = 5,
 ) -> DataFrame:
     """Cross-validate every combination in a grid of settings, then refit and save the best."""
@@ -94,15 +95,27 @@ def grid_search(
     return _keep_best(spark, folds.grid_search(space, config.boosting), model_dir)
 
 
+def short_grid_search(
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """A grid search over eight settings around the default one, as a quick first look."""
+    return grid_search(spark, data_dir, config, model_dir, SHORT_GRID)
+
+
 def _size(training: DataFrame) -> Column:
     return F.lit(training.count()).cast("bigint").alias("n_train")
 
 
-def _folds(spark: SparkSession, data_dir: str, config: FlowConfig, n_folds: int) -> CrossValidation:
+def _folds(
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig, n_folds: int
+) -> CrossValidation:
     flow = PropensityFlow.read(spark, data_dir, config)
     return CrossValidation.of(flow.cohort(TRAINING), flow.layout, n_folds, config.threshold)
 
 
 def _keep_best(spark: SparkSession, result: SearchResult, model_dir: str | None) -> DataFrame:
-    result.best_model.save(spark, model_dir or scratch_folder(spark, "model"))
+    result.best_model.save(spark, output_folder(spark, model_dir, "model"))
     return result.report

@@ -5,11 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.config import BoostingSettings
+from nextbuy.modeling import growing
 from nextbuy.modeling.boosting import PurchaseModel, UnfitCohortError, train_boosted_trees
+from nextbuy.modeling.trees import descend, probability, staged_log_odds
 from nextbuy.modeling.tuning import SEARCH_SPACE, CrossValidation, combinations
 from nextbuy.operators.feature_tables import FeatureLayout
 from tests.support import area_under_roc, assert_rows, rows
@@ -74,7 +77,7 @@ def test_importance_finds_the_signal(spark, model):
     assert importance["a"].gain_share > 0.8
     assert (importance["constant"].n_splits, importance["constant"].gain_share) == (0, 0.0)
     assert sum(row.gain_share for row in importance.values()) == pytest.approx(1)
-    n_inner_nodes = (model.trees.totalNumNodes - QUICK.n_trees) // 2
+    n_inner_nodes = (model.trees["gain"] > 0).sum()
     assert sum(row.n_splits for row in importance.values()) == n_inner_nodes
     assert sorted(row.importance_rank for row in importance.values()) == [1, 2, 3]
 
@@ -109,9 +112,33 @@ def test_a_cohort_needs_both_classes(table, keep, only_label):
     assert raised.value.only_label == only_label
 
 
-def test_settings_that_the_learner_lacks_are_named():
-    with pytest.raises(ValueError, match="no l1_penalty and no l2_penalty"):
-        BoostingSettings(l1_penalty=1, l2_penalty=4)
+def test_a_stump_has_the_penalised_newton_steps_as_leaves(spark):
+    table = spark.range(100).selectExpr("id AS cust_no", "id div 10 AS a", "int(id >= 70) AS label")
+    settings = BoostingSettings(n_trees=1, max_depth=1, row_share=1.0)
+    [[root, left, right]] = train_boosted_trees(table, FeatureLayout(("a",)), settings).trees
+    assert (root["feature"], root["threshold"]) == (0, 7)
+    assert left["value"] == pytest.approx(-0.05 * (70 / 2 - 1) / (70 / 4 + 4))
+    assert right["value"] == pytest.approx(0.05 * (3 * 30 / 2 - 1) / (3 * 30 / 4 + 4))
+
+
+def test_every_leaf_corrects_all_earlier_trees_however_the_rows_are_dealt(table, monkeypatch):
+    monkeypatch.setattr(growing, "_ROW_FITS_PER_TASK", 150)
+    monkeypatch.setattr(growing, "_BLOCK_ROWS", 60)
+    monkeypatch.setattr(growing, "_PASSES_PER_CHECKPOINT", 3)
+    settings = BoostingSettings(n_trees=8, learning_rate=0.3, row_share=1.0, l1_penalty=0)
+    trees = train_boosted_trees(table, LAYOUT, replace(settings, feature_share=1.0)).trees
+    local = table.toPandas()
+    values, labels = local[list(LAYOUT.features)].to_numpy(float), local.label.to_numpy()
+    chances, leaves = probability(staged_log_odds(trees, values)), descend(trees, values, 3)[-1]
+    for tree, chance, leaf in zip(trees, chances.T, leaves.T):
+        slope = np.bincount(leaf, (1 + 2 * labels) * (chance - labels), 15)
+        curvature = np.bincount(leaf, (1 + 2 * labels) * chance * (1 - chance), 15)
+        assert tree["value"] == pytest.approx(-0.3 * slope / (curvature + 4), abs=1e-5)
+
+
+def test_unusable_settings_are_named():
+    with pytest.raises(ValueError, match="l2_penalty must be"):
+        BoostingSettings(l2_penalty=-1)
     with pytest.raises(ValueError, match="cannot search over gamma"):
         combinations({"gamma": [0]}, QUICK)
 
@@ -160,4 +187,4 @@ def test_random_search_draws_different_settings_repeatably(folds):
 
 
 def test_the_whole_grid_has_every_combination_once():
-    assert len(set(combinations(SEARCH_SPACE, BoostingSettings()))) == 1920
+    assert len(set(combinations(SEARCH_SPACE, BoostingSettings()))) == 3840
