@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY, PRODUCT_LOGS, TRUST_LOG, EventLog, Windows
@@ -15,11 +16,17 @@ from nextbuy.operators.joins import union_all
 from nextbuy.operators.profiles import last_day_column
 from nextbuy.sources import folders
 from nextbuy.sources.keyed_table import KeyedTable
+from nextbuy.sources.schemas import LOAD_DAY
 from nextbuy.workspace import materialize
 
 # Day numbers start here; 0 and negative days are codes for "unknown".
 FIRST_DAY = 1
 
+_HAS_LABEL = "_HAS_LABEL"
+
+# What the record of merged rows lists in place of a load day.
+_ALL_DAYS, _UNKNOWN_DAY = "all", "unknown"
+
 
 def backfill_snapshots(
     events: DataFrame,
@@ -32,21 +39,31 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Store a snapshot per cutoff, each in its own partition, and return those asked for.
 
-    Cutoffs already complete are skipped unless ``rewrite`` is set, so a rerun after a stop only
-    finishes the work. Partitions of other cutoffs are never touched.
+    Cutoffs already complete are skipped, so a rerun after a stop only finishes the work, unless
+    their label has come due since or ``rewrite`` is set. Partitions of other cutoffs are never
+    touched, and a folder begun with another log or other windows is refused.
     """
     spark = events.sparkSession
+    folders.dedicate(spark, folder, {"log": log.table, **asdict(windows)})
     partitions = {cutoff: f"{folder}/cutoff={cutoff}" for cutoff in sorted(cutoffs)}
-    due = [c for c, path in partitions.items() if rewrite or not folders.is_complete(spark, path)]
-    for batch in snapshots.cutoff_batches(due):
+    labelled = [c for c in partitions if labelled_through is not None and c <= labelled_through]
+
+    def is_current(cutoff: int) -> bool:
+        path = partitions[cutoff]
+        lacks_label = cutoff in labelled and not folders.read_json(spark, f"{path}/{_HAS_LABEL}")
+        return folders.is_complete(spark, path) and not lacks_label
+
+    for batch in snapshots.cutoff_batches([c for c in partitions if rewrite or not is_current(c)]):
         rows = snapshots.snapshot_features(events, batch, labelled_through, log, windows)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("cutoff").parquet(folder)
         for cutoff in batch:
+            folders.write_json(spark, f"{partitions[cutoff]}/{_HAS_LABEL}", cutoff in labelled)
             folders.mark_complete(spark, partitions[cutoff])
     schema = snapshots.snapshot_features(events, cutoffs[:1], labelled_through, log, windows).schema
-    stored = spark.read.schema(schema).parquet(folder)
-    return stored.where(F.col("cutoff").isin(*cutoffs)).select(schema.names)
+    stored = spark.read.schema(schema).parquet(folder).where(F.col("cutoff").isin(*cutoffs))
+    label = F.when(F.col("cutoff").isin(labelled), F.col("label"))
+    return stored.withColumn("label", label).select(schema.names)
 
 
 @dataclass(frozen=True)
@@ -54,7 +71,8 @@ class DeliveredSnapshot:
     """One cutoff's features, kept current as numbered deliveries of events come in.
 
     The table stores sums and counts instead of rounded means, so merging a delivery needs no
-    earlier delivery and gives exactly the features of all events taken together.
+    earlier delivery and gives exactly the features of all events taken together. Its record
+    lists what was merged: for each delivery number, the rows by load day.
     """
 
     table: KeyedTable
@@ -63,25 +81,42 @@ class DeliveredSnapshot:
     windows: Windows = DEFAULTS.windows
 
     def merge(self, events: DataFrame, delivery: int) -> None:
-        """Add a delivery to its customers' rows, unless its number was merged before."""
-        tag, key = f"delivery-{delivery}", self.log.key
-        if self.table.has_applied(tag):
+        """Add a delivery to its customers' rows, unless it is empty or its number was merged."""
+        merged = self._merged()
+        if str(delivery) not in merged:
+            n_rows = events.count()
+            entry = {str(delivery): {_ALL_DAYS: n_rows}} if n_rows else {}
+            self._add(events, delivery, merged | entry)
+
+    def catch_up(self, history: DataFrame, delivery: Column) -> None:
+        """Merge the load days of a growing log that are new; ``delivery`` numbers the days.
+
+        Should a merged load day have changed, there is no telling which of its rows are new, so
+        the table is rebuilt. That needs the whole history and is refused without it.
+        """
+        load_day = F.coalesce(F.col(LOAD_DAY).cast("string"), F.lit(_UNKNOWN_DAY))
+        arrived, merged = defaultdict(dict), self._merged()
+        for number, day, n_rows in sorted(history.groupBy(delivery, load_day).count().collect()):
+            arrived[str(number)][day] = n_rows
+        then_and_now = [
+            (n_rows, arrived.get(number, {}).get(day))
+            for number, days in merged.items()
+            for day, n_rows in days.items()
+        ]
+        if any(now not in (then, None) for then, now in then_and_now):
+            if not all(now for _, now in then_and_now):
+                raise ValueError("a merged load day has changed, and others have left the log")
+            parts = [self._totals(history.where(delivery == int(n)), int(n)) for n in arrived]
+            self.table.replace(self._combined(parts), "rebuilt", arrived)
             return
-        rows = snapshots.lookback_totals(events, self.cutoff, self.log, self.windows).withColumns(
-            {"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)}
-        )
-        if self.table.exists():
-            rows = materialize(rows)
-            rows = (
-                rows.unionByName(self.table.lookup(rows))
-                .groupBy(key)
-                .agg(
-                    *snapshots.combined_totals(self.log, self.windows),
-                    F.min("first_delivery").alias("first_delivery"),
-                    F.max("last_delivery").alias("last_delivery"),
-                )
-            )
-        self.table.upsert(rows, tag)
+
+        if not arrived and not self.table.exists():
+            self.table.replace(self._totals(history, 0), "start")
+        for number, days in arrived.items():
+            done = merged.get(number, {})
+            if days.keys() - done.keys() and _ALL_DAYS not in done:
+                merged[number] = done | days
+                self._add(history.where(_loaded_on(days.keys() - done.keys())), int(number), merged)
 
     def features(self) -> DataFrame:
         """The current features of every active customer, and the deliveries they came from."""
@@ -89,6 +124,39 @@ class DeliveredSnapshot:
         stored = self.table.read()
         return stored.select(self.log.key, *named(features), "first_delivery", "last_delivery")
 
+    def _merged(self) -> dict[str, dict[str, int]]:
+        parameters = {"log": self.log.table, "cutoff": self.cutoff, **asdict(self.windows)}
+        folders.dedicate(self.table.spark, self.table.folder, parameters)
+        return self.table.record()
+
+    def _totals(self, events: DataFrame, delivery: int) -> DataFrame:
+        totals = snapshots.lookback_totals(events, self.cutoff, self.log, self.windows)
+        return totals.select("*", *named({"first_delivery": delivery, "last_delivery": delivery}))
+
+    def _add(self, events: DataFrame, delivery: int, merged: dict) -> None:
+        rows = self._totals(events, delivery)
+        if self.table.exists():
+            rows = materialize(rows)
+            rows = self._combined([rows, self.table.lookup(rows)])
+        self.table.upsert(rows, f"delivery-{delivery}", merged)
+
+    def _combined(self, totals: list[DataFrame]) -> DataFrame:
+        return (
+            union_all(totals)
+            .groupBy(self.log.key)
+            .agg(
+                *snapshots.combined_totals(self.log, self.windows),
+                F.min("first_delivery").alias("first_delivery"),
+                F.max("last_delivery").alias("last_delivery"),
+            )
+        )
+
+
+def _loaded_on(days: Collection[str]) -> Column:
+    """A filter on the stored load day itself, so that it reaches the file scan."""
+    is_listed = F.col(LOAD_DAY).isin([int(day) for day in days if day != _UNKNOWN_DAY])
+    return is_listed | F.col(LOAD_DAY).isNull() if _UNKNOWN_DAY in days else is_listed
+
 
 def last_event_days(events: DataFrame, through: int, log: EventLog, name: str) -> DataFrame:
     """Per customer, the last real day up to ``through`` and ``n_events`` on such days.

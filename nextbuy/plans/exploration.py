@@ -9,11 +9,11 @@ from nextbuy.operators import summaries
 from nextbuy.operators.joins import anti_join, semi_join
 from nextbuy.plans.features import KNOWN_CUSTOMERS_SQL
 from nextbuy.plans.snapshots import PRODUCT_EVENTS_SQL
-from nextbuy.sources.tables import read_logs, read_table, read_tables
+from nextbuy.sources.tables import DataDir, read_logs, read_table, read_tables
 
 
 def event_count_distribution(
-    spark: SparkSession, data_dir: str, text_keys: bool = False
+    spark: SparkSession, data_dir: DataDir, text_keys: bool = False
 ) -> DataFrame:
     """How many customers had a credit card approved once, twice and so on."""
     log = PRODUCT_LOGS["cc"]
@@ -32,7 +32,7 @@ GROUP BY n_approvals
 
 
 def customer_trust_summary(
-    spark: SparkSession, data_dir: str, text_keys: bool = False
+    spark: SparkSession, data_dir: DataDir, text_keys: bool = False
 ) -> DataFrame:
     """Each customer's whole trust history: counts, first and last day, mean and rounded codes."""
     history = summaries.customer_history(read_table(spark, data_dir, "trust_txns", text_keys))
@@ -51,7 +51,9 @@ GROUP BY cust_no
 """
 
 
-def risk_group_activity(spark: SparkSession, data_dir: str, text_keys: bool = False) -> DataFrame:
+def risk_group_activity(
+    spark: SparkSession, data_dir: DataDir, text_keys: bool = False
+) -> DataFrame:
     """The mean number of trust transactions of customers rated up to risk 3, and of the rest."""
     return summaries.risk_group_activity(read_table(spark, data_dir, "trust_txns", text_keys))
 
@@ -64,7 +66,9 @@ GROUP BY risk_group
 """
 
 
-def target_transactions(spark: SparkSession, data_dir: str, text_keys: bool = False) -> DataFrame:
+def target_transactions(
+    spark: SparkSession, data_dir: DataDir, text_keys: bool = False
+) -> DataFrame:
     """The trust transactions of the customers on the target list."""
     txns, targets = read_tables(spark, data_dir, ["trust_txns", "target_list"], text_keys).values()
     return semi_join(txns, targets)
@@ -73,7 +77,9 @@ def target_transactions(spark: SparkSession, data_dir: str, text_keys: bool = Fa
 TARGET_TRANSACTIONS_SQL = "SELECT * FROM trust_txns SEMI JOIN target_list USING (cust_no)"
 
 
-def control_transactions(spark: SparkSession, data_dir: str, text_keys: bool = False) -> DataFrame:
+def control_transactions(
+    spark: SparkSession, data_dir: DataDir, text_keys: bool = False
+) -> DataFrame:
     """The trust transactions that belong to nobody on the target list."""
     txns, targets = read_tables(spark, data_dir, ["trust_txns", "target_list"], text_keys).values()
     return anti_join(txns, targets)
@@ -82,7 +88,7 @@ def control_transactions(spark: SparkSession, data_dir: str, text_keys: bool = F
 CONTROL_TRANSACTIONS_SQL = "SELECT * FROM trust_txns ANTI JOIN target_list USING (cust_no)"
 
 
-def customer_universe(spark: SparkSession, data_dir: str, text_keys: bool = False) -> DataFrame:
+def customer_universe(spark: SparkSession, data_dir: DataDir, text_keys: bool = False) -> DataFrame:
     """Every customer of the four model inputs, and which of those inputs know them."""
     tables = ("target_list", "cust_profiles", "recent_activity", "trust_txns")
     return summaries.customer_universe(*read_tables(spark, data_dir, tables, text_keys).values())
@@ -102,7 +108,7 @@ LEFT JOIN ({CUSTOMER_TRUST_SUMMARY_SQL}) AS h ON h.cust_no = known.cust_no
 
 
 def customer_activity_counts(
-    spark: SparkSession, data_dir: str, text_keys: bool = False
+    spark: SparkSession, data_dir: DataDir, text_keys: bool = False
 ) -> DataFrame:
     """Each profiled customer's number of events in all five logs, side by side."""
     customers = read_table(spark, data_dir, "cust_profiles", text_keys)
@@ -126,7 +132,7 @@ GROUP BY cust_no
 
 
 def approx_active_customers(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Estimated distinct customers per log and whole period of observation, with totals."""
     length = config.windows.bucket_days

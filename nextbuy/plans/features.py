@@ -9,11 +9,11 @@ from nextbuy.flow import PropensityFlow
 from nextbuy.operators import feature_tables, profiles, ranking
 from nextbuy.operators.feature_tables import IS_TARGET, FeatureLayout
 from nextbuy.plans.snapshots import SNAPSHOT_FEATURES_SQL
-from nextbuy.sources.tables import read_table
+from nextbuy.sources.tables import DataDir, read_table
 
 
 def profile_features(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Customer attributes as model features: gender code, children level and tenure."""
     attributes = read_table(spark, data_dir, "cust_profiles", config.text_keys)
@@ -32,7 +32,7 @@ FROM cust_profiles
 
 
 def prior_activity_features(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Per product, whether a customer used it before observation began, and how long before."""
     recent = read_table(spark, data_dir, "recent_activity", config.text_keys)
@@ -55,7 +55,9 @@ FROM (
 """
 
 
-def training_table(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def training_table(
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """Features and label at the training cutoff for every customer seen in any input."""
     flow = PropensityFlow.read(spark, data_dir, config)
     return flow.customers_at(config.training_cutoff).drop(IS_TARGET)
@@ -86,7 +88,9 @@ SELECT * EXCLUDE (cutoff, is_target) FROM ({CUSTOMER_FEATURES_BY_CUTOFF_SQL}) WH
 """
 
 
-def scoring_table(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def scoring_table(
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """Features at the scoring cutoff for exactly the customers on the target list."""
     return PropensityFlow.read(spark, data_dir, config).scoring_table
 
@@ -99,7 +103,7 @@ WHERE cutoff = 9568 AND is_target
 
 
 def assemble_features(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """The training table as key, label and one list of model inputs with gap markers."""
     table = training_table(spark, data_dir, config)
@@ -120,7 +124,7 @@ FROM (
 
 
 def stratified_folds(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, n_folds: int = 5
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, n_folds: int = 5
 ) -> DataFrame:
     """The labelled customers in folds that each keep the share of buyers."""
     labels = training_table(spark, data_dir, config).select(KEY, "label")

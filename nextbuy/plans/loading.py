@@ -13,22 +13,22 @@ from nextbuy.operators.snapshots import filter_day_range
 from nextbuy.sources.csv_files import publish_csv
 from nextbuy.sources.csv_lines import LineStore, infer_line_schemas
 from nextbuy.sources.schemas import SOURCE_TABLES
-from nextbuy.sources.tables import load_csv_tables, read_log, read_table, read_tables
-from nextbuy.workspace import scratch_folder
+from nextbuy.sources.tables import DataDir, load_csv_tables, read_log, read_table, read_tables
+from nextbuy.workspace import output_folder
 
 _DAY_COLUMNS = {log.table: log.day for log in CHANNEL_LOGS.values()}
 
 
 def load_csv_extracts(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Load a folder's eight CSV extracts into typed tables and report what arrived per column."""
-    output = output or scratch_folder(spark, "tables")
+    output = output_folder(spark, output, "tables")
     return column_profile(load_csv_tables(spark, data_dir, output, config.text_keys))
 
 
 def validate_source_tables(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Null and repeated keys, repeated rows, unknown customers and stray days in each input."""
     tables = read_tables(spark, data_dir, SOURCE_TABLES, config.text_keys)
@@ -60,13 +60,15 @@ SOURCE_TABLE_CHECKS_SQL = "UNION ALL".join(
 )
 
 
-def ingest_trust_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_trust_csv(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
+) -> DataFrame:
     """Load the branches' raw CSV lines as typed transactions, setting bad lines aside."""
     return _load_branch_lines(spark, data_dir, output).typed_table()
 
 
 def quarantine_trust_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None
 ) -> DataFrame:
     """Load the branches' raw CSV lines and list those rejected, with their place and reason."""
     return _load_branch_lines(spark, data_dir, output).quarantine()
@@ -126,7 +128,7 @@ WHERE reason IS NOT NULL
 """
 
 
-def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_schema(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each branch file's column names and types, inferred from all of its lines."""
     return infer_line_schemas(read_table(spark, data_dir, "trust_csv_lines"))
 
@@ -151,7 +153,7 @@ GROUP BY file_name, column_no, column_name
 
 
 def export_lookback_window(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Write the transactions in the training cutoff's lookback as CSV, under plain names."""
     log, cutoff = config.log, config.training_cutoff
@@ -164,7 +166,7 @@ def export_lookback_window(
     }
     events = read_log(spark, data_dir, config)
     window = filter_day_range(events, log.day, *config.windows.lookback(cutoff))
-    return publish_csv(window.select(*named(columns)), output or scratch_folder(spark, "window"))
+    return publish_csv(window.select(*named(columns)), output_folder(spark, output, "window"))
 
 
 LOOKBACK_WINDOW_SQL = """
@@ -176,6 +178,6 @@ WHERE txn_dt BETWEEN 9448 AND 9537
 """
 
 
-def _load_branch_lines(spark: SparkSession, data_dir: str, output: str | None) -> LineStore:
+def _load_branch_lines(spark: SparkSession, data_dir: DataDir, output: str | None) -> LineStore:
     lines = read_table(spark, data_dir, "trust_csv_lines")
-    return LineStore.load(lines, output or scratch_folder(spark, "branch-lines"))
+    return LineStore.load(lines, output_folder(spark, output, "branch-lines"))

@@ -13,14 +13,14 @@ from nextbuy.config import DEFAULTS, PRODUCT_LOGS, WEB_LOG, EventLog, FlowConfig
 from nextbuy.operators import snapshots
 from nextbuy.operators.joins import union_all
 from nextbuy.sources.schemas import LOAD_DAY
-from nextbuy.sources.tables import read_log, read_logs, read_table
+from nextbuy.sources.tables import DataDir, read_log, read_log_with_load_days, read_logs, read_table
 
 ORDER_LOG = EventLog("orders", key="o_custkey", day="o_orderdate", amount="o_totalprice")
 ORDER_CUTOFFS = (datetime.date(2000, 3, 31), datetime.date(2000, 5, 1))
 
 
 def snapshot_features(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Every customer's lookback features at both cutoffs, labelled at the first."""
     events = read_log(spark, data_dir, config)
@@ -56,7 +56,7 @@ SNAPSHOT_FEATURES_SQL = f"WITH cutoffs(cutoff) AS (VALUES (9537), (9568)) {TRUST
 
 
 def lookback_features(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Recency, frequency and typical codes of the customers active before the training cutoff."""
     events, days = read_log(spark, data_dir, config), config.windows.lookback_days
@@ -77,13 +77,11 @@ GROUP BY cust_no
 
 
 def lag_bucket_counts(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Each active customer's transactions in consecutive periods back from the training cutoff."""
-    events, windows = read_log(spark, data_dir, config), config.windows
-    return snapshots.lag_bucket_counts(
-        events, config.training_cutoff, windows.bucket_days, len(windows.lag_buckets), config.log
-    )
+    events = read_log(spark, data_dir, config)
+    return snapshots.lag_bucket_counts(events, config.training_cutoff, config.log, config.windows)
 
 
 LAG_BUCKET_COUNTS_SQL = f"""
@@ -93,7 +91,9 @@ WHERE cutoff = 9537 AND active_90d = 1
 """
 
 
-def forward_label(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS) -> DataFrame:
+def forward_label(
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
+) -> DataFrame:
     """The customers who bought in the period after the training cutoff."""
     events, horizon = read_log(spark, data_dir, config), config.windows.horizon_days
     return snapshots.forward_label(events, config.training_cutoff, horizon, config.log)
@@ -107,7 +107,7 @@ WHERE cust_no IS NOT NULL AND txn_dt BETWEEN 9538 AND 9567
 
 
 def all_product_snapshots(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """The snapshots of cards, foreign exchange, loans and trusts, in one table."""
 
@@ -140,7 +140,7 @@ GROUP BY product, cust_no, cutoff
 
 
 def browsing_features(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """Each visitor's activity on the web site in the lookback of both cutoffs."""
     visits = read_table(spark, data_dir, WEB_LOG.table, config.text_keys)
@@ -159,7 +159,7 @@ GROUP BY cust_no, cutoff
 
 
 def calendar_snapshot_features(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime.date] = ORDER_CUTOFFS
+    spark: SparkSession, data_dir: DataDir, cutoffs: Sequence[datetime.date] = ORDER_CUTOFFS
 ) -> DataFrame:
     """Snapshots of an order log with real timestamps, by whole days; the first is labelled."""
     orders = read_table(spark, data_dir, ORDER_LOG.table)
@@ -178,10 +178,10 @@ GROUP BY o_custkey, cutoff
 
 
 def late_arrival_impact(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS
 ) -> DataFrame:
     """The features as known on the training cutoff day, beside those once late rows are in."""
-    events = read_log(spark, data_dir, config)
+    events = read_log_with_load_days(spark, data_dir, config)
     return snapshots.late_arrival_impact(
         events, config.training_cutoff, LOAD_DAY, config.log, config.windows
     )

@@ -1,4 +1,4 @@
-"""Jobs that read their log as a stream of Parquet files.
+"""Jobs that read their log as a stream of Parquet or CSV files.
 
 Each run takes up the files that have arrived since the last run on the same ``output`` and then
 stops. With an interval in ``every``, such as ``"1 minute"``, it keeps running instead.
@@ -13,18 +13,18 @@ from nextbuy.flow import PropensityFlow
 from nextbuy.operators.feature_tables import join_targets
 from nextbuy.plans.loading import CLASSIFIED_LINES_SQL
 from nextbuy.plans.snapshots import SNAPSHOT_FEATURES_SQL
-from nextbuy.sources.tables import read_table, stream_table
+from nextbuy.sources.tables import DataDir, read_table, stream_table
 from nextbuy.streaming.features import LastPurchaseDay, LookbackFeatures, PeriodCounts
 from nextbuy.streaming.ingest import LineIngest
 from nextbuy.streaming.predictions import PredictionOutcomes, TargetScores
-from nextbuy.workspace import materialize, scratch_folder
+from nextbuy.workspace import output_folder
 
 
 def stream_ingest_trust_csv(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load branch CSV lines as they arrive, and account for every line of every file."""
-    job = LineIngest(spark, output or scratch_folder(spark, "branch-lines"))
+    job = LineIngest(spark, output_folder(spark, output, "branch-lines"))
     return job.run(stream_table(spark, data_dir, "trust_csv_lines"), every)
 
 
@@ -39,13 +39,13 @@ GROUP BY file_name
 
 def stream_lookback_features(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep each active customer's features for the scoring cutoff up to date."""
-    job = LookbackFeatures(spark, output or scratch_folder(spark, "lookback"), config)
+    job = LookbackFeatures(spark, output_folder(spark, output, "lookback"), config)
     return job.run(_stream_log(spark, data_dir, config), every)
 
 
@@ -56,14 +56,14 @@ SELECT * EXCLUDE (cutoff, label) FROM ({SNAPSHOT_FEATURES_SQL}) WHERE cutoff = 9
 
 def stream_period_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Count transactions and distinct buyers per period, apart for targets and controls."""
     targets = read_table(spark, data_dir, "target_list", config.text_keys)
-    job = PeriodCounts(spark, output or scratch_folder(spark, "periods"), targets, config)
+    job = PeriodCounts(spark, output_folder(spark, output, "periods"), targets, config)
     return job.run(_stream_log(spark, data_dir, config), every)
 
 
@@ -83,14 +83,14 @@ GROUP BY period_start, cohort
 
 def stream_last_trust_day(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep every customer's last purchase day current, starting from ``recent_activity``."""
     recent = read_table(spark, data_dir, "recent_activity", config.text_keys)
-    job = LastPurchaseDay(spark, output or scratch_folder(spark, "last-day"), recent, config)
+    job = LastPurchaseDay(spark, output_folder(spark, output, "last-day"), recent, config)
     return job.run(_stream_log(spark, data_dir, config), every)
 
 
@@ -109,7 +109,7 @@ GROUP BY cust_no
 
 def stream_score_targets(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     model_dir: str | None = None,
@@ -119,17 +119,17 @@ def stream_score_targets(
 
     Without ``model_dir``, the first run fits a model and keeps it in ``output`` for later runs.
     """
-    output = output or scratch_folder(spark, "scores")
+    output = output_folder(spark, output, "scores")
     flow = PropensityFlow.read(spark, data_dir, config, model_dir)
     model = flow.with_saved_model(f"{output}/model").model
-    static_features = materialize(join_targets(flow.targets, *flow.static_parts))
+    static_features = join_targets(flow.targets, *flow.static_parts)
     job = TargetScores(spark, output, static_features, model, config)
     return job.run(_stream_log(spark, data_dir, config), every)
 
 
 def stream_model_outcomes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     model_dir: str | None = None,
@@ -137,15 +137,15 @@ def stream_model_outcomes(
 ) -> DataFrame:
     """Track how a saved model's predictions at the training cutoff turn out as purchases come in.
 
-    Without ``model_dir``, the first run fits a model and keeps it in ``output`` for later runs.
+    The predictions are fixed at the first run. Without ``model_dir``, that run fits a model one
+    horizon earlier, on labels that are known by then, and keeps it in ``output``.
     """
-    output = output or scratch_folder(spark, "outcomes")
-    flow = PropensityFlow.read(spark, data_dir, config, model_dir)
-    model = flow.with_saved_model(f"{output}/model").model
-    predictions = model.predict_class(flow.targets_at(config.training_cutoff), config.threshold)
+    output = output_folder(spark, output, "outcomes")
+    flow = PropensityFlow.read(spark, data_dir, config, model_dir).one_horizon_earlier()
+    predictions = flow.with_saved_model(f"{output}/model").predictions()
     job = PredictionOutcomes(spark, output, predictions, config)
     return job.run(_stream_log(spark, data_dir, config), every)
 
 
-def _stream_log(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
+def _stream_log(spark: SparkSession, data_dir: DataDir, config: FlowConfig) -> DataFrame:
     return stream_table(spark, data_dir, config.log.table, config.text_keys)

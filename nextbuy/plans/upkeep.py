@@ -12,22 +12,22 @@ from nextbuy.operators import upkeep
 from nextbuy.plans.snapshots import PRODUCT_EVENTS_SQL, SNAPSHOT_FEATURES_SQL, TRUST_SNAPSHOTS_SQL
 from nextbuy.sources.keyed_table import KeyedTable
 from nextbuy.sources.schemas import LOAD_DAY
-from nextbuy.sources.tables import read_log, read_logs, read_table
-from nextbuy.workspace import scratch_folder
+from nextbuy.sources.tables import DataDir, read_log, read_log_with_load_days, read_logs, read_table
+from nextbuy.workspace import output_folder
 
 WEEKLY_CUTOFFS = tuple(range(9481, 9566, 7))
 
 
 def snapshot_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     cutoffs: Sequence[int] = WEEKLY_CUTOFFS,
     rewrite: bool = False,
 ) -> DataFrame:
     """Fill a stored history of features and labels with the cutoffs that it lacks."""
-    events, folder = read_log(spark, data_dir, config), output or scratch_folder(spark, "history")
+    events, folder = read_log(spark, data_dir, config), output_folder(spark, output, "history")
     return upkeep.backfill_snapshots(
         events, cutoffs, folder, config.training_cutoff, rewrite, config.log, config.windows
     )
@@ -40,7 +40,7 @@ WITH cutoffs AS (SELECT range::INT AS cutoff FROM range(9481, 9566, 7)) {TRUST_S
 
 def incremental_snapshot_merge(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     delivery: int | None = None,
@@ -49,20 +49,16 @@ def incremental_snapshot_merge(
 
     With a ``delivery`` number, the folder's log is that one new delivery. Without, it is the
     history so far: its load days split it at the two cutoffs into the deliveries 1, 2 and 3.
+    A later run on the grown log merges the load days that have been added.
     """
-    events, loaded = read_log(spark, data_dir, config), F.col(LOAD_DAY)
-    deliveries = {delivery: events}
-    if delivery is None:
-        first_end, second_end = config.cutoffs
-        deliveries = {
-            1: events.where(loaded.isNull() | (loaded <= first_end)),
-            2: events.where(loaded.between(first_end + 1, second_end)),
-            3: events.where(loaded > second_end),
-        }
-    table = KeyedTable(spark, output or scratch_folder(spark, "features"))
+    table = KeyedTable(spark, output_folder(spark, output, "features"))
     snapshot = upkeep.DeliveredSnapshot(table, config.scoring_cutoff, config.log, config.windows)
-    for number, rows in deliveries.items():
-        snapshot.merge(rows, number)
+    if delivery is None:
+        loaded, (first_end, second_end) = F.col(LOAD_DAY), config.cutoffs
+        number = F.when(loaded > second_end, 3).when(loaded > first_end, 2).otherwise(1)
+        snapshot.catch_up(read_log_with_load_days(spark, data_dir, config), number)
+    else:
+        snapshot.merge(read_log(spark, data_dir, config), delivery)
     return snapshot.features()
 
 
@@ -80,10 +76,10 @@ WHERE cutoff = 9568
 
 
 def recent_activity_upsert(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Roll a stored copy of the last transaction days forward to the scoring cutoff."""
-    table = KeyedTable(spark, output or scratch_folder(spark, "recent-activity"))
+    table = KeyedTable(spark, output_folder(spark, output, "recent-activity"))
     if not table.exists():
         table.replace(read_table(spark, data_dir, "recent_activity", config.text_keys), "start")
     logs = read_logs(spark, data_dir, PRODUCT_LOGS, config.text_keys)

@@ -6,7 +6,9 @@ alone, so a broken line never harms its neighbours and a huge file is spread ove
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,13 +68,13 @@ def classify_lines(lines: DataFrame, fields: T.StructType = BRANCH_FIELDS) -> Da
 
 @dataclass(frozen=True)
 class LineStore:
-    """The typed table and the quarantine, as the two main partitions of one Parquet folder.
+    """The typed table and the quarantine, as the two main partitions of Parquet folders.
 
     One write fills both, so each line is parsed once and the two cannot fall out of step.
     """
 
     spark: SparkSession
-    folder: str
+    paths: Sequence[str]
     fields: T.StructType = field(default_factory=lambda: BRANCH_FIELDS)
 
     @classmethod
@@ -92,7 +94,19 @@ class LineStore:
         path = folders.newest_complete(spark, folder)
         if path is None:
             raise FileNotFoundError(f"{folder} holds no complete load")
-        return cls(spark, path, fields)
+        return cls(spark, [path], fields)
+
+    @classmethod
+    def extend(
+        cls, lines: DataFrame, folder: str, fields: T.StructType = BRANCH_FIELDS
+    ) -> LineStore:
+        """All loads in ``folder`` together, after adding the lines whose place none of them has."""
+        spark, new = lines.sparkSession, lines.distinct()
+        if earlier := folders.complete_versions(spark, folder):
+            new = new.join(cls(spark, earlier, fields)._read(), list(_PLACE), "left_anti")
+        if not earlier or not new.isEmpty():
+            earlier += cls.load(new, folder, fields).paths
+        return cls(spark, earlier, fields)
 
     def typed_table(self) -> DataFrame:
         """The accepted lines as typed rows, with their place of origin."""
@@ -116,7 +130,7 @@ class LineStore:
         place = T.StructType().add("file_name", "string").add("line_no", "long")
         texts = [T.StructField(name, T.StringType()) for name in (*_COMPLAINT, OUTCOME)]
         schema = T.StructType([*place, *self.fields, *texts])
-        return self.spark.read.schema(schema).parquet(self.folder)
+        return reduce(DataFrame.union, map(self.spark.read.schema(schema).parquet, self.paths))
 
 
 def infer_line_schemas(lines: DataFrame) -> DataFrame:

@@ -7,13 +7,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextbuy.config import KEY
 from nextbuy.sources import folders
 
 _WHOLE, _CHANGES = "whole", "changes"
+_RECORD = "_RECORD"
+
+_BUCKET = "_bucket"
+_N_BUCKETS = 1 << 16
+
+# Keys in more buckets than this leave little to skip, so they are not listed for the scan.
+_MAX_LISTED_BUCKETS = _N_BUCKETS // 8
 
 
 @dataclass(frozen=True)
@@ -22,67 +29,91 @@ class KeyedTable:
 
     An upsert writes only its own rows, as a new version that counts once it is marked
     complete; a stop halfway leaves the previous content. After ``max_changes`` such versions
-    the next one holds the whole table again, which bounds the work of reading. Nothing is
-    overwritten or removed.
+    the next one holds the whole table again, which bounds the work of reading. Rows are
+    clustered by a hash of their key, so a lookup of a few keys reads only their row groups.
+    Nothing is overwritten or removed.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = (KEY,)
     max_changes: int = 16
+    row_group_bytes: int = 1 << 20
 
     def exists(self) -> bool:
         return bool(self._live_versions())
 
-    def has_applied(self, tag: str) -> bool:
-        """Whether an upsert with this tag was ever completed."""
-        return any(
-            folders.is_complete(self.spark, f"{self.folder}/{name}")
-            for name in folders.entries(self.spark, self.folder)
-            if name.endswith(f".{tag}")
-        )
+    def record(self) -> dict:
+        """The small note that a writer last committed together with its rows."""
+        newest = folders.newest_complete(self.spark, self.folder)
+        return folders.read_json(self.spark, f"{newest}/{_RECORD}") if newest else {}
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.folder} holds no complete version")
-        whole = self.spark.read.parquet(versions[0])
-        changes = [self.spark.read.schema(whole.schema).parquet(path) for path in versions[1:]]
-        return self._overlay(whole, changes)
+        return self._current(F.lit(True))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of those keys that occur in ``keys``."""
-        return self.read().join(keys, list(self.key), "left_semi")
+        buckets = keys.select(self._bucket()).distinct().collect()
+        is_needed = F.lit(bool(buckets))
+        if 0 < len(buckets) <= _MAX_LISTED_BUCKETS:
+            is_needed = F.expr(f"{_BUCKET} IN ({', '.join(str(number) for [number] in buckets)})")
+        return self._current(is_needed).join(keys, list(self.key), "left_semi")
 
-    def replace(self, rows: DataFrame, tag: str) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._write(rows, _WHOLE, tag)
+    def replace(self, rows: DataFrame, tag: str, record: dict | None = None) -> None:
+        """Make ``rows`` the table's whole content; without a new ``record`` the last one stays."""
+        self._write(rows, _WHOLE, tag, record)
 
-    def upsert(self, rows: DataFrame, tag: str) -> None:
+    def upsert(self, rows: DataFrame, tag: str, record: dict | None = None) -> None:
         """Insert ``rows``, one per non-null key, in place of any stored rows with their keys."""
         n_versions = len(self._live_versions())
         if n_versions == 0:
-            self.replace(rows, tag)
+            self.replace(rows, tag, record)
         elif n_versions > self.max_changes:
-            self.replace(self._overlay(self.read(), [rows]), tag)
+            self.replace(self._overlay(self.read(), [rows]), tag, record)
         else:
-            self._write(rows, _CHANGES, tag)
+            self._write(rows, _CHANGES, tag, record)
+
+    def superseded_versions(self) -> list[str]:
+        """Paths that no new reader needs; their owner may delete them without losing anything."""
+        first_live = min(self._live_versions(), default="")
+        return [path for path in self._versions() if path < first_live]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
+    def _bucket(self) -> Column:
+        key_hash = F.xxhash64(*[F.col(name).cast("string") for name in self.key])
+        return F.pmod(key_hash, F.lit(_N_BUCKETS)).cast("int")
+
+    def _current(self, is_needed: Column) -> DataFrame:
+        versions = self._live_versions()
+        if not versions:
+            raise FileNotFoundError(f"{self.folder} holds no complete version")
+        whole = self.spark.read.parquet(versions[0])
+        changes = [self.spark.read.schema(whole.schema).parquet(path) for path in versions[1:]]
+        whole, *changes = (rows.where(is_needed).drop(_BUCKET) for rows in (whole, *changes))
+        return self._overlay(whole, changes)
+
+    def _write(self, rows: DataFrame, kind: str, tag: str, record: dict | None) -> None:
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"a tag may hold letters, digits, '_' and '-' only: {tag!r}")
+        record = self.record() if record is None else record
         path = f"{self.folder}/{folders.next_version(self.spark, self.folder)}.{kind}.{tag}"
-        rows.write.parquet(path)
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).repartition(_BUCKET)
+        writer = bucketed.sortWithinPartitions(_BUCKET).write
+        writer.option("parquet.block.size", self.row_group_bytes).parquet(path)
+        folders.write_json(self.spark, f"{path}/{_RECORD}", record)
         folders.mark_complete(self.spark, path)
 
+    def _versions(self) -> list[str]:
+        names = folders.entries(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if name[0].isdigit()]
+
     def _live_versions(self) -> list[str]:
         """Paths of the last whole version and of the changes after it, oldest first."""
         versions = []
-        for name in reversed(folders.entries(self.spark, self.folder)):
-            if folders.is_complete(self.spark, f"{self.folder}/{name}"):
-                versions.insert(0, f"{self.folder}/{name}")
-                if f".{_WHOLE}." in name:
+        for path in reversed(self._versions()):
+            if folders.is_complete(self.spark, path):
+                versions.insert(0, path)
+                if path.split(".")[-2] == _WHOLE:
                     break
         return versions
 

@@ -9,18 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nextbuy.config import KEY
+from nextbuy.sources import folders
 from nextbuy.sources.keyed_table import KeyedTable
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A stream whose progress and results are kept together in ``folder``."""
+    """A stream whose progress and results are kept together in ``folder``.
+
+    The folder refuses another kind of job, and parameters other than those it was begun with.
+    """
 
     spark: SparkSession
     folder: str
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``"1 minute"``."""
+        parameters = {"job": type(self).__name__, **self._parameters()}
+        folders.dedicate(self.spark, self.folder, parameters)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**trigger).start()
@@ -34,6 +40,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last completed batch."""
 
+    def _parameters(self) -> dict[str, object]:
+        """What the stored results depend on, besides the stream."""
+        return {}
+
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The stream's transformations and sink."""
@@ -61,23 +71,22 @@ class UpsertJob(StreamJob):
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         """The running totals per key."""
 
-    def _initial_rows(self, totals: DataFrame) -> DataFrame:
-        """The table's content before any event; ``totals`` is empty."""
-        return totals
+    def _begin(self, totals: DataFrame) -> None:
+        """Store the table's content before any event; ``totals`` is empty."""
+        self._apply(totals, "start")
 
-    def _changed_rows(self, totals: DataFrame) -> DataFrame:
-        """The rows to store for the keys whose totals changed."""
-        return totals
+    def _apply(self, totals: DataFrame, tag: str) -> None:
+        """Store the rows of the keys whose totals changed."""
+        self.table.upsert(totals, tag)
 
-    def _publish(self, tag: str) -> None:
-        """Bring anything derived from the table up to date."""
+    def _side_table(self, name: str) -> KeyedTable:
+        """A copy of a fixed input, in which a batch looks up just its own customers."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         totals = self._aggregate(stream)
         if not self.table.exists():
-            nothing = self.spark.createDataFrame([], totals.schema).limit(0)
-            self.table.upsert(self._initial_rows(nothing), "start")
-        self._publish("start")
+            self._begin(self.spark.createDataFrame([], totals.schema).limit(0))
         return totals.writeStream.outputMode("update").foreachBatch(self._store_batch)
 
     def _store_batch(self, totals: DataFrame, batch_id: int) -> None:
@@ -85,7 +94,6 @@ class UpsertJob(StreamJob):
         totals.persist()
         try:
             if totals.count():
-                self.table.upsert(self._changed_rows(totals), f"batch-{batch_id}")
-                self._publish(f"batch-{batch_id}")
+                self._apply(totals, f"batch-{batch_id}")
         finally:
             totals.unpersist()

@@ -25,6 +25,9 @@ class LookbackFeatures(UpsertJob):
 
     config: FlowConfig = DEFAULTS
 
+    def _parameters(self) -> dict[str, object]:
+        return self.config.parameters("product", "scoring_cutoff", "lookback_days", "bucket_days")
+
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         config = self.config
         return active_snapshot(stream, config.scoring_cutoff, config.log, config.windows)
@@ -35,6 +38,7 @@ class PeriodCounts(UpsertJob):
     """Transactions and exact distinct buyers per period, apart for targets and controls.
 
     Totals are stored per period and customer, which makes the distinct count a count of rows.
+    In a log without amounts every row counts as having one, and without load days none is late.
     """
 
     targets: DataFrame
@@ -52,24 +56,29 @@ class PeriodCounts(UpsertJob):
         start = F.col("period_start").try_cast("int").alias("period_start")
         return self.table.read().groupBy(start, "cohort").agg(*named(counts))
 
+    def _parameters(self) -> dict[str, object]:
+        return self.config.parameters("product", "observation_start", "bucket_days")
+
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         log, length = self.config.log, self.config.windows.bucket_days
         start = period_start(F.col(log.day), self.config.observation_start, length)
+        is_late = F.col(LOAD_DAY) >= start + length if LOAD_DAY in stream.columns else F.lit(False)
         counts = {
             "n_txns": F.count("*"),
-            "n_amounts": count_observed(F.col(log.amount)),
-            "n_late": F.count_if(F.col(LOAD_DAY) >= start + length),
+            "n_amounts": count_observed(F.col(log.amount)) if log.amount else F.count("*"),
+            "n_late": F.count_if(is_late),
         }
         dated = stream.dropna(subset=[KEY, log.day])
         return dated.groupBy(start.alias("period_start"), KEY).agg(*named(counts))
 
-    def _initial_rows(self, totals: DataFrame) -> DataFrame:
-        return self._changed_rows(totals)
+    def _begin(self, totals: DataFrame) -> None:
+        cohort = F.lit("target").alias("cohort")
+        self._side_table("targets").replace(self.targets.select(KEY, cohort), "start")
+        self.table.replace(totals.select("*", cohort), "start")
 
-    def _changed_rows(self, totals: DataFrame) -> DataFrame:
-        targets = self.targets.select(KEY, F.lit("target").alias("cohort"))
-        listed = targets.join(totals, KEY, "left_semi")
-        return totals.join(listed, KEY, "left").fillna({"cohort": "control"})
+    def _apply(self, totals: DataFrame, tag: str) -> None:
+        listed = self._side_table("targets").lookup(totals)
+        self.table.upsert(totals.join(listed, KEY, "left").fillna({"cohort": "control"}), tag)
 
 
 @dataclass(frozen=True)
@@ -87,15 +96,20 @@ class LastPurchaseDay(UpsertJob):
         had = presence_flag(F.col(self._day)).alias(f"had_{self.config.product}")
         return self.table.read().select(KEY, self._day, had, "n_new_txns")
 
+    def _parameters(self) -> dict[str, object]:
+        return self.config.parameters("product", "scoring_cutoff")
+
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         return last_event_days(stream, self.config.scoring_cutoff, self.config.log, "streamed_day")
 
-    def _initial_rows(self, totals: DataFrame) -> DataFrame:
-        return self.recent.select(KEY, self._day, F.lit(0).cast("bigint").alias("n_new_txns"))
+    def _begin(self, totals: DataFrame) -> None:
+        none_yet = F.lit(0).cast("bigint").alias("n_new_txns")
+        self.table.replace(self.recent.select(KEY, self._day, none_yet), "start")
 
-    def _changed_rows(self, totals: DataFrame) -> DataFrame:
-        return totals.join(self.table.lookup(totals), KEY, "left").select(
+    def _apply(self, totals: DataFrame, tag: str) -> None:
+        moved = totals.join(self.table.lookup(totals), KEY, "left").select(
             KEY,
             F.greatest(self._day, "streamed_day").alias(self._day),
             F.col("n_events").alias("n_new_txns"),
         )
+        self.table.upsert(moved, tag)

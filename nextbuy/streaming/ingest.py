@@ -17,11 +17,11 @@ class LineIngest(StreamJob):
 
     @property
     def store(self) -> LineStore:
-        return LineStore(self.spark, f"{self.folder}/lines")
+        return LineStore(self.spark, [f"{self.folder}/lines"])
 
     def read(self) -> DataFrame:
         return self.store.file_accounts()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = classify_lines(stream).writeStream.format("parquet").partitionBy(OUTCOME)
-        return writer.option("path", self.store.folder)
+        return writer.option("path", *self.store.paths)

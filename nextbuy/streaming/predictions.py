@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY, FlowConfig
+from nextbuy.functions.rows import literal_rows
 from nextbuy.modeling.boosting import PurchaseModel
 from nextbuy.operators.feature_tables import fill_gaps
-from nextbuy.operators.metrics import confusion_matrix
 from nextbuy.operators.snapshots import active_snapshot, forward_label
 from nextbuy.sources.keyed_table import KeyedTable
 from nextbuy.streaming.base import UpsertJob
+from nextbuy.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -27,15 +30,22 @@ class TargetScores(UpsertJob):
     model: PurchaseModel
     config: FlowConfig = DEFAULTS
 
+    def _parameters(self) -> dict[str, object]:
+        names = "product", "scoring_cutoff", "lookback_days", "bucket_days", "threshold"
+        return self.config.parameters(*names) | {"model": zlib.crc32(self.model.trees.tobytes())}
+
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         config = self.config
         return active_snapshot(stream, config.scoring_cutoff, config.log, config.windows)
 
-    def _initial_rows(self, totals: DataFrame) -> DataFrame:
-        return self._score(self.static_features.join(totals, KEY, "left"))
+    def _begin(self, totals: DataFrame) -> None:
+        static = self._side_table("static-features")
+        static.replace(self.static_features, "start")
+        self.table.replace(self._score(static.read().join(totals, KEY, "left")), "start")
 
-    def _changed_rows(self, totals: DataFrame) -> DataFrame:
-        return self._score(self.static_features.join(totals, KEY))
+    def _apply(self, totals: DataFrame, tag: str) -> None:
+        static = self._side_table("static-features").lookup(totals)
+        self.table.upsert(self._score(static.join(totals, KEY)), tag)
 
     def _score(self, joined: DataFrame) -> DataFrame:
         scored = self.model.predict_class(fill_gaps(joined, self.config), self.config.threshold)
@@ -47,7 +57,8 @@ class TargetScores(UpsertJob):
 class PredictionOutcomes(UpsertJob):
     """The confusion matrix of fixed ``predictions``, published anew as purchases come in.
 
-    Everyone starts with label 0 and turns to 1 with a purchase after the training cutoff.
+    Everyone starts with label 0 and turns to 1 with a purchase after the training cutoff. The
+    four counts are committed with the rows that change them, so a batch never recounts the table.
     """
 
     predictions: DataFrame
@@ -60,15 +71,34 @@ class PredictionOutcomes(UpsertJob):
     def read(self) -> DataFrame:
         return self.matrix.read()
 
+    def _parameters(self) -> dict[str, object]:
+        return self.config.parameters("product", "training_cutoff", "horizon_days", "threshold")
+
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         horizon = self.config.windows.horizon_days
         return forward_label(stream, self.config.training_cutoff, horizon, self.config.log)
 
-    def _initial_rows(self, totals: DataFrame) -> DataFrame:
-        return self.predictions.select(KEY, "prediction", F.lit(0).alias("label"))
-
-    def _changed_rows(self, totals: DataFrame) -> DataFrame:
-        return self.table.lookup(totals).where(F.col("label") == 0).withColumn("label", F.lit(1))
-
-    def _publish(self, tag: str) -> None:
-        self.matrix.replace(confusion_matrix(self.table.read()), tag)
+    def _begin(self, totals: DataFrame) -> None:
+        everyone = materialize(self.predictions.select(KEY, "prediction", F.lit(0).alias("label")))
+        cells = [_count_by_prediction(everyone), [0, 0]]
+        self._publish(cells, "start")
+        self.table.replace(everyone, "start", {"cells": cells})
+
+    def _apply(self, totals: DataFrame, tag: str) -> None:
+        buyers = materialize(self.table.lookup(totals).where(F.col("label") == 0))
+        moved = np.outer([-1, 1], _count_by_prediction(buyers))
+        cells = (moved + self.table.record()["cells"]).tolist()
+        self.table.upsert(buyers.withColumn("label", F.lit(1)), tag, {"cells": cells})
+        self._publish(cells, tag)
+
+    def _publish(self, cells: list[list[int]], tag: str) -> None:
+        rows = (
+            {"label": label, "prediction": prediction, "n_customers": F.lit(count).cast("bigint")}
+            for label, counts in enumerate(cells)
+            for prediction, count in enumerate(counts)
+        )
+        self.matrix.replace(literal_rows(self.spark, rows), tag)
+
+
+def _count_by_prediction(customers: DataFrame) -> list[int]:
+    return list(customers.agg(*[F.count_if(F.col("prediction") == n) for n in (0, 1)]).first())

@@ -58,9 +58,10 @@ def test_later_events_never_change_features(txns):
 
 
 def test_window_lengths_are_parameters(txns):
-    counts = snapshots.lag_bucket_counts(txns, 9510, width=5, buckets=2)
+    counts = snapshots.lag_bucket_counts(txns, 9510, windows=Windows(10, 5))
     assert counts.columns == ["cust_no", "n_0_4", "n_5_9"]
     assert_rows(counts, [("A", 2, 0)])
+    assert snapshots.lag_bucket_counts(txns, 9510, windows=Windows(100)).columns[-1] == "n_90_99"
     assert_rows(
         snapshots.lookback_features(txns, 9510, days=11).select("cust_no", "n_11d", "first_day"),
         [("A", 2, 9507), ("D", 2, 9500)],

@@ -8,7 +8,9 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nextbuy.config import FlowConfig
 from nextbuy.plans import loading, streams
+from nextbuy.sources.folders import MismatchError
 from nextbuy.sources.tables import stream_table
 from nextbuy.streaming.features import LookbackFeatures
 from nextbuy.streaming.ingest import LineIngest
@@ -50,6 +52,29 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, job, sql):
     assert_matches_sql(job(spark, data_dir, output=output), sql, data_dir)
 
 
+def test_a_csv_log_streams_like_its_parquet_twin(spark, bank, tmp_path):
+    (tmp_path / "trust_txns.csv").mkdir()
+    for number, part in enumerate(deliveries("trust_txns", 2)):
+        extract = small_bank.arrow_table("trust_txns", part).to_pandas().drop(columns="load_dt")
+        extract = extract[extract.columns[::-1]].rename(columns=str.upper).assign(note="a\nb")
+        extract.to_csv(tmp_path / "trust_txns.csv" / f"{number}.csv", index=False, na_rep="NA")
+        found = streams.stream_lookback_features(spark, str(tmp_path), output=str(tmp_path / "out"))
+    assert_matches_sql(found, streams.ACTIVE_FEATURES_SQL, bank)
+
+
+def test_a_missing_log_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="neither trust_txns.parquet nor trust_txns.csv"):
+        streams.stream_lookback_features(spark, str(tmp_path))
+
+
+def test_other_products_are_counted_but_never_into_the_same_folder(spark, bank, tmp_path):
+    counts = streams.stream_period_counts(spark, bank, FlowConfig(product="cc"), str(tmp_path))
+    n_rows = sum(None not in row for row in small_bank.tables()["card_approvals"])
+    assert_rows(counts.groupBy().sum("n_txns", "n_amounts", "n_late"), [(n_rows, n_rows, 0)])
+    with pytest.raises(MismatchError, match="product 'cc', not 'fx'"):
+        streams.stream_period_counts(spark, bank, FlowConfig(product="fx"), str(tmp_path))
+
+
 def test_lines_are_appended_once_however_late_their_files_come(spark, tmp_path):
     first, *later = deliveries("trust_csv_lines", 3)
     data_dir = small_bank.write(tmp_path / "data", {"trust_csv_lines": first})
