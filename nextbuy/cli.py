@@ -8,14 +8,15 @@ import datetime
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import TypeVar
 
 import nextbuy
 from nextbuy.config import DEFAULTS, PRODUCTS
 from nextbuy.matching.scaling import range_scaler, standard_scaler
-from nextbuy.modeling.tuning import SEARCH_SPACE
 from nextbuy.plans import (
+    deliverables,
     evaluation,
     exploration,
     feature_reports,
@@ -29,6 +30,8 @@ from nextbuy.plans import (
     upkeep,
 )
 from nextbuy.session import build_session
+from nextbuy.sources.schemas import SCHEMAS
+from nextbuy.sources.tables import Inputs
 
 # The flow's configuration, or one of the dataclasses nested in it.
 Settings = TypeVar("Settings")
@@ -43,9 +46,11 @@ _JOB_MODULES = (
     modeling,
     evaluation,
     scoring,
+    deliverables,
     upkeep,
     streams,
 )
+_TABLES = (*SCHEMAS, "orders", "scores")
 _SCALERS = {"standard": standard_scaler, "range": range_scaler}
 
 
@@ -53,8 +58,11 @@ def _day(text: str) -> int | datetime.date:
     return int(text) if text.lstrip("-").isdigit() else datetime.date.fromisoformat(text)
 
 
-def _search_space(text: str) -> dict:
-    return SEARCH_SPACE if text == "full" else json.loads(text)
+def _table_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in _TABLES or not path:
+        raise argparse.ArgumentTypeError(f"give NAME=PATH for one of {', '.join(_TABLES)}")
+    return name, path
 
 
 def _scaler(text: str) -> Callable:
@@ -75,64 +83,96 @@ _JOB_OPTIONS = {
     "columns": {"nargs": "+", "help": "numeric columns to compare"},
     "scaler": {"type": _scaler, "help": "standard or range"},
     "k": {"type": int, "help": "controls per target"},
-    "tolerance": {"type": float, "help": "factor by which a distance may exceed the least"},
+    "n_probes": {"type": int, "help": "cells searched per target"},
     "n_folds": {"type": int, "help": "number of folds"},
     "n_settings": {"type": int, "help": "number of settings to draw"},
-    "space": {"type": _search_space, "help": "JSON with a list of values per setting, or 'full'"},
+    "space": {"type": json.loads, "help": "JSON with a list of values per setting"},
+    "key_column": {"help": "column of the scores that holds the customer number"},
+    "score_column": {"help": "column that holds the score"},
+    "label_column": {"help": "column that holds the outcome, if there is one"},
 }
 
 
-def jobs() -> dict[str, Callable]:
-    """Every job by name."""
-    return {
-        name: function
-        for module in _JOB_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-    }
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("nextbuy", description=nextbuy.__doc__)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder with the inputs as NAME.parquet or NAME.csv")
+@dataclasses.dataclass(frozen=True)
+class CommandLine:
+    """A subcommand for each public function of ``modules``, with ``options`` for its parameters.
+
+    The ``tables`` may be given paths of their own.
+    """
+
+    program: str
+    description: str
+    modules: Sequence[ModuleType]
+    options: Mapping[str, dict]
+    tables: Sequence[str] = ()
+
+    def jobs(self) -> dict[str, Callable]:
+        """Every job by name."""
+        return {
+            name: function
+            for module in self.modules
+            for name, function in vars(module).items()
+            if inspect.isfunction(function)
+            and function.__module__ == module.__name__
+            and not name.startswith("_")
+        }
+
+    def build_parser(self) -> argparse.ArgumentParser:
+        parser = argparse.ArgumentParser(self.program, description=self.description)
+        commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+        for name, job in self.jobs().items():
+            about = inspect.getdoc(job)
+            command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+            self._add_common_options(command)
+            for parameter in _own_parameters(job):
+                if parameter.name == "config":
+                    _add_config_options(command.add_argument_group("flow parameters"), DEFAULTS)
+                else:
+                    option = self.options[parameter.name]
+                    command.add_argument(_flag(parameter.name), default=parameter.default, **option)
+        return parser
+
+    def main(self, argv: Sequence[str] | None = None) -> None:
+        parser = self.build_parser()
+        options = parser.parse_args(argv)
+        job = self.jobs()[options.job]
+        names = [parameter.name for parameter in _own_parameters(job)]
+        if "config" in names:
+            try:
+                options.config = _read_config(options, DEFAULTS)
+            except ValueError as error:
+                parser.error(str(error))
+
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("nextbuy").setLevel(logging.INFO)
+        spark = build_session(options.master)
+        paths = getattr(options, "table", None)
+        inputs = Inputs(options.data_dir, dict(paths)) if paths else options.data_dir
+        result = job(spark, inputs, **{name: getattr(options, name) for name in names})
+        if options.result:
+            result.write.parquet(options.result)
+            result = spark.read.parquet(options.result)
+        if options.show:
+            result.show(options.show, truncate=False)
+
+    def _add_common_options(self, command: argparse.ArgumentParser) -> None:
+        command.add_argument("data_dir", help="folder with the input tables under their names")
         command.add_argument("--result", help="new folder to store the result in, as Parquet")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        for parameter in _own_parameters(job):
-            if parameter.name == "config":
-                _add_config_options(command.add_argument_group("flow parameters"), DEFAULTS)
-            else:
-                option = _JOB_OPTIONS[parameter.name]
-                command.add_argument(_flag(parameter.name), default=parameter.default, **option)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    options = parser.parse_args(argv)
-    job = jobs()[options.job]
-    names = [parameter.name for parameter in _own_parameters(job)]
-    if "config" in names:
-        try:
-            options.config = _read_config(options, DEFAULTS)
-        except ValueError as error:
-            parser.error(str(error))
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("nextbuy").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    result = job(spark, options.data_dir, **{name: getattr(options, name) for name in names})
-    if options.result:
-        result.write.parquet(options.result)
-        result = spark.read.parquet(options.result)
-    if options.show:
-        result.show(options.show, truncate=False)
+        if self.tables:
+            about = "NAME=PATH: read this input from its own path; may be repeated"
+            command.add_argument("--table", type=self._table_path, action="append", help=about)
+
+    def _table_path(self, text: str) -> tuple[str, str]:
+        name, _, path = text.partition("=")
+        if name not in self.tables or not path:
+            raise argparse.ArgumentTypeError(f"give NAME=PATH for one of {', '.join(self.tables)}")
+        return name, path
+
+
+COMMAND_LINE = CommandLine("nextbuy", nextbuy.__doc__, _JOB_MODULES, _JOB_OPTIONS, _TABLES)
+main = COMMAND_LINE.main
 
 
 def _own_parameters(job: Callable) -> list[inspect.Parameter]:

@@ -11,37 +11,42 @@ from pyspark.sql import functions as F
 from nextbuy.config import DEFAULTS, KEY, PRODUCTS, FlowConfig
 from nextbuy.flow import PropensityFlow, template_column
 from nextbuy.functions.levels import threshold_score
-from nextbuy.matching.cohorts import VALIDATION
+from nextbuy.matching.cohorts import TRAINING, VALIDATION, split_sides
 from nextbuy.modeling.boosting import UnfitCohortError
+from nextbuy.modeling.calibration import Calibration
+from nextbuy.modeling.explaining import explain_scores
 from nextbuy.operators.feature_tables import IS_TARGET
 from nextbuy.operators.joins import attach_predictions, union_all
 from nextbuy.operators.metrics import count_positives
 from nextbuy.operators.ranking import with_rank
 from nextbuy.session import run_concurrently
 from nextbuy.sources.csv_files import publish_csv, sink_csv
-from nextbuy.sources.tables import read_log
-from nextbuy.workspace import materialize, scratch_folder
+from nextbuy.sources.tables import DataDir, read_log
+from nextbuy.workspace import materialize, output_folder, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 
 def propensity_submission(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     config: FlowConfig = DEFAULTS,
     output: str | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
     """The whole flow, from raw tables to the target list as CSV with its predictions filled in."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
-    written = publish_csv(flow.submission(), output or scratch_folder(spark, "submission"))
+    written = publish_csv(flow.submission(), output_folder(spark, output, "submission"))
     n_buyers = count_positives(written, template_column(config.product))
     logger.info("%d customers are predicted to buy", n_buyers)
     return written
 
 
 def score_targets(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Each target's purchase probability and prediction under a saved model."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
@@ -51,7 +56,10 @@ def score_targets(
 
 
 def score_customer_base(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Every known customer, scored at the scoring cutoff and ranked into one call list."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
@@ -60,8 +68,47 @@ def score_customer_base(
     return with_rank(scores, [F.desc("score"), KEY], "score_rank")
 
 
+def calibrated_buyer_forecast(
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Each target's real chance of buying, and the number of buyers to expect.
+
+    Buyers weigh more in fitting, so scores overstate. They are mapped to the rates at which
+    targets with such scores did buy after the training cutoff.
+    """
+    flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
+    targets, _ = split_sides(flow.training_table)
+    earlier = flow.model.predict_probability(targets)
+    earlier = earlier.select(KEY, "label", F.col("score").alias("validation_score"))
+    scores = materialize(earlier.join(flow.predictions().drop("prediction"), KEY))
+    calibration = Calibration.fit(scores, "validation_score")
+    forecast = scores.select(
+        *earlier.columns,
+        calibration.rate("validation_score").alias("fitted_rate"),
+        "score",
+        calibration.rate("score").alias("buy_probability"),
+    )
+    # Decimals add up exactly, so the order of the rows cannot change the total.
+    [expected] = forecast.agg(F.sum(F.col("buy_probability").cast("decimal(19, 18)"))).first()
+    return forecast.withColumn("expected_buyers", F.lit(float(expected or 0)))
+
+
+def explain_target_scores(
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """What each feature adds to or takes from each target's score, against the training cohort."""
+    flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
+    return explain_scores(flow.model, flow.scoring_table, flow.cohort(TRAINING))
+
+
 def all_product_submission(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """The flow once per product; writes the target list with all four predictions as CSV."""
     shared = PropensityFlow.read(spark, data_dir, config)
@@ -75,7 +122,7 @@ def all_product_submission(
     answers = scores.groupBy(KEY).pivot("product", PRODUCTS).max("prediction")
     columns = {product: template_column(product) for product in PRODUCTS}
     filled = attach_predictions(shared.targets, answers.withColumnsRenamed(columns))
-    sink_csv(filled, output or scratch_folder(spark, "submission"))
+    sink_csv(filled, output_folder(spark, output, "submission"))
     return scores
 
 

@@ -35,13 +35,21 @@ def test_a_result_is_stored_and_shown(spark, bank, tmp_path, capsys):
     assert set(pd.read_parquet(result).cutoff) == {9500}
 
 
+def test_a_table_is_read_from_its_own_path(spark, tmp_path):
+    (tmp_path / "March extract").write_text("CUST_NO,TXN_DT\n1,9540\n2,9000\n")
+    own_path, result = f"card_approvals={tmp_path}/March extract", str(tmp_path / "labels")
+    options = ["--product", "cc", "--table", own_path, "--result", result]
+    cli.main(["forward_label", "nowhere", *options])
+    assert list(pd.read_parquet(result).cust_no) == [1]
+
+
 def test_an_unusable_setting_is_refused_before_any_work(capsys):
     with pytest.raises(SystemExit):
-        cli.main(["train_boosted_trees", "nowhere", "--l2-penalty", "4"])
-    assert "no l2_penalty" in capsys.readouterr().err
+        cli.main(["train_boosted_trees", "nowhere", "--row-share", "4"])
+    assert "row_share must be from 0 to 1" in capsys.readouterr().err
 
 
 def test_every_job_is_a_command():
-    parser = cli.build_parser()
-    for name in cli.jobs():
+    parser = cli.COMMAND_LINE.build_parser()
+    for name in cli.COMMAND_LINE.jobs():
         assert parser.parse_args([name, "data"]).job == name

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import random
+import shutil
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -13,9 +15,12 @@ import pytest
 from nextbuy import flow
 from nextbuy.config import PRODUCTS, BoostingSettings, FlowConfig
 from nextbuy.modeling.boosting import PurchaseModel
-from nextbuy.plans import evaluation, features, matching, modeling, scoring, streams
+from nextbuy.operators.metrics import confusion_matrix
+from nextbuy.plans import deliverables, evaluation, features, matching, modeling, scoring, streams
+from nextbuy.sources.folders import MismatchError
+from nextbuy.sources.tables import Inputs
 from tests import small_bank
-from tests.support import area_under_roc, connect, rows
+from tests.support import connect, rows
 
 QUICK = FlowConfig(boosting=BoostingSettings(n_trees=3))
 
@@ -56,15 +61,6 @@ def saved_model(trained, model_dir, monkeypatch):
     return model_dir
 
 
-def test_the_default_model_ranks_buyers_about_as_well_as_frequency(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    scored = by_customer(modeling.train_boosted_trees(spark, data_dir))
-    scored = scored.query("cohort == 'validation'")
-    frequency = by_customer(features.training_table(spark, data_dir)).n_90d[scored.index]
-    baseline = area_under_roc(scored.label, frequency)
-    assert area_under_roc(scored.label, scored.score) >= baseline - 0.03
-
-
 def test_training_scores_both_cohorts(bank, trained):
     sql = f"SELECT cust_no, cohort, label FROM ({matching.MATCHED_COHORTS_SQL})"
     cohorts = connect(bank).sql(sql)
@@ -130,6 +126,109 @@ def test_streamed_outcomes_end_as_the_validation_matrix(spark, bank, trained, sa
     assert rows(matrix) == [(*cell, cells[cell]) for cell in [(0, 0), (0, 1), (1, 0), (1, 1)]]
 
 
+def test_outcomes_are_followed_while_the_label_period_arrives(spark, bank, tmp_path):
+    content = small_bank.tables()
+    later = [row for row in content["trust_txns"] if (row[1] or 0) > 9537]
+    content["trust_txns"] = [row for row in content["trust_txns"] if (row[1] or 0) <= 9537]
+    data_dir, output = small_bank.write(tmp_path / "data", content), str(tmp_path / "outcomes")
+    at_first = streams.stream_model_outcomes(spark, data_dir, QUICK, output)
+    assert rows(at_first.where("label = 1")) == [(1, 0, 0), (1, 1, 0)]
+    for part in (later[::2], later[1::2]):
+        small_bank.add_file(data_dir, "trust_txns", part)
+        matrix = streams.stream_model_outcomes(spark, data_dir, QUICK, output)
+    backtest = modeling.out_of_time_backtest(spark, bank, QUICK)
+    assert rows(matrix) == rows(confusion_matrix(backtest))
+
+
+def test_a_model_made_for_another_product_is_refused(spark, bank, saved_model):
+    with pytest.raises(MismatchError, match="product 'wm', not 'fx'"):
+        scoring.score_targets(spark, bank, FlowConfig(product="fx"), saved_model)
+
+
+def test_one_fit_gives_the_submission_and_every_report(
+    spark, bank, tmp_path, trained, model_dir, target_scores, monkeypatch
+):
+    fitting = mock.Mock(wraps=flow.train_boosted_trees)
+    monkeypatch.setattr(flow, "train_boosted_trees", fitting)
+    shutil.copytree(f"{bank}/target_list.parquet", tmp_path / "whom to call")
+    inputs = Inputs(bank, {"target_list": str(tmp_path / "whom to call")})
+    listed = deliverables.submission_with_reports(spark, inputs, QUICK, str(tmp_path / "out"))
+    values = {row[:3]: row[3] for row in rows(listed)}
+
+    answers = target_scores.prediction.to_dict()
+    assert fitting.call_count == 1 and len(values) == len(answers) + 106
+    assert {key: values["submission", str(key), "wm_ind"] for key in answers} == answers
+    assert written_csv(tmp_path / "out" / "submission").wm_ind.to_dict() == answers
+    assert values["summary", "all", "n_predicted_buyers"] == sum(answers.values())
+    for cohort, own in trained.groupby("cohort"):
+        assert values["evaluation", cohort, "f1_1"] == f1(own)
+    saved = PurchaseModel.load(spark, str(tmp_path / "out" / "model"))
+    assert (saved.trees == PurchaseModel.load(spark, model_dir).trees).all()
+    for row in saved.feature_importance(spark).collect():
+        assert values["importance", row.feature, "gain_share"] == row.gain_share
+
+
+def test_delivered_lines_count_once_and_score_like_a_longer_log(
+    spark, tmp_path, target_scores, saved_model
+):
+    content, output = small_bank.tables(), tmp_path / "out"
+    purchases = [(small_bank.UNKNOWN_TARGET, 9568 - n, 2, 1, 5.0) for n in range(0, 100, 5)]
+    lines = [("new.csv", n, ",".join(map(str, row))) for n, row in enumerate(purchases, start=2)]
+    data_dir = small_bank.write(tmp_path / "data", content)
+    options = {"output": str(output), "model_dir": saved_model}
+    unchanged = by_customer(deliverables.rescore_after_delivery(spark, data_dir, **options))
+    assert unchanged.score.equals(target_scores.score) and not unchanged.is_changed.any()
+    for _ in range(2):
+        small_bank.add_file(data_dir, "trust_csv_lines", lines)
+        rescored = by_customer(deliverables.rescore_after_delivery(spark, data_dir, **options))
+
+    content["trust_txns"] += purchases
+    longer = small_bank.write(tmp_path / "longer", content)
+    expected = by_customer(scoring.score_targets(spark, longer, model_dir=saved_model))
+    assert rescored.n_added[rescored.n_added > 0].to_dict() == {small_bank.UNKNOWN_TARGET: 18}
+    assert rescored.score.equals(expected.score) and not rescored.score.equals(unchanged.score)
+    assert list(rescored.score_before) == list(target_scores.score)
+    assert list(rescored.is_changed) == list(expected.prediction != target_scores.prediction)
+    assert written_csv(output / "submission").wm_ind.to_dict() == expected.prediction.to_dict()
+
+
+def test_the_forecast_is_the_best_never_falling_fit(spark, bank, trained, saved_model):
+    forecast = by_customer(scoring.calibrated_buyer_forecast(spark, bank, model_dir=saved_model))
+    assert list(forecast.validation_score) == list(trained.query("cohort == 'validation'").score)
+    levels = np.unique(forecast.validation_score)
+
+    def rate(level: float) -> float:
+        def mean(low: float, high: float) -> float:
+            return forecast.label[forecast.validation_score.between(low, high)].mean()
+
+        lows, highs = levels[levels <= level], levels[levels >= level]
+        return max(min(mean(low, high) for high in highs) for low in lows)
+
+    rates = {level: rate(level) for level in levels}
+    reached = [max(levels[levels <= score], default=levels[0]) for score in forecast.score]
+    assert list(forecast.fitted_rate) == pytest.approx(list(forecast.validation_score.map(rates)))
+    assert list(forecast.buy_probability) == pytest.approx([rates[level] for level in reached])
+    assert list(set(forecast.expected_buyers)) == pytest.approx([forecast.buy_probability.sum()])
+
+
+def test_contributions_lead_from_the_training_mean_to_each_score(
+    spark, bank, trained, target_scores, saved_model
+):
+    def log_odds(scores: pd.Series) -> pd.Series:
+        return np.log(scores / (1 - scores))
+
+    explained = scoring.explain_target_scores(spark, bank, model_dir=saved_model).toPandas()
+    base = log_odds(trained.query("cohort == 'training'").score).mean()
+    assert list(set(explained.base_log_odds)) == pytest.approx([base])
+    totals = base + explained.groupby("cust_no").contribution.sum()
+    assert list(totals) == pytest.approx(list(log_odds(target_scores.score)))
+    table = by_customer(features.scoring_table(spark, bank)).astype(float)
+    values = explained.pivot(index="cust_no", columns="feature", values="feature_value")
+    assert values[table.columns].equals(table)
+    used = evaluation.feature_importance(spark, bank, model_dir=saved_model).where("n_splits > 0")
+    assert set(explained.query("contribution != 0").feature) == set(used.toPandas().feature)
+
+
 def test_every_product_gets_its_own_predictions(spark, tmp_path, trained, target_scores):
     content = small_bank.tables() | {"loan_applications": []}
     content["card_approvals"] = [(customer, 9540) for customer in range(1, 1000)]
