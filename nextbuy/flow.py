@@ -20,7 +20,7 @@ from nextbuy.operators.quality import require_unique_keys
 from nextbuy.sources import folders
 from nextbuy.sources.schemas import CUSTOMER_TABLES
 from nextbuy.sources.tables import DataDir, read_tables
-from nextbuy.workspace import materialize
+from nextbuy.workspace import materialize, stored_by
 
 # What a model's features and label mean. It may be used at any cutoff, but with no others of these.
 _MEANING_OF_A_MODEL = (
@@ -97,7 +97,9 @@ class PropensityFlow:
 
     @cached_property
     def training_table(self) -> DataFrame:
-        return materialize(self.customers_at(self.config.training_cutoff))
+        """Stored by side, because most steps read only the targets or only the controls."""
+        table = self.customers_at(self.config.training_cutoff)
+        return stored_by(table, feature_tables.IS_TARGET).select(table.columns)
 
     @cached_property
     def scoring_table(self) -> DataFrame:

@@ -35,14 +35,17 @@ def as_rows(values: pa.Array, n_features: int) -> np.ndarray:
 
 def descend(trees: np.ndarray, values: np.ndarray, n_levels: int) -> list[np.ndarray]:
     """For the root and ``n_levels`` levels below, the node that each row reaches in each tree."""
-    row, tree = np.arange(len(values))[:, None], np.arange(len(trees))
+    feature = trees["feature"].astype(np.int64)
+    threshold = np.where(feature >= 0, trees["threshold"], np.nan)
+    gap_right = trees["gap_right"] & (feature >= 0)
+    first_node = np.arange(len(trees)) * trees.shape[1]
+    first_value = np.arange(len(values))[:, None] * values.shape[1]
     path = [np.zeros((len(values), len(trees)), np.int64)]
     for _ in range(n_levels):
-        at = tree, path[-1]
-        feature = trees["feature"][at]
-        value = values[row, feature]
-        right = np.where(np.isnan(value), trees["gap_right"][at], value >= trees["threshold"][at])
-        path.append(2 * path[-1] + 1 + (right & (feature >= 0)))
+        node = first_node + path[-1]
+        value = values.take(first_value + feature.take(node))
+        goes_right = (value >= threshold.take(node)) | (np.isnan(value) & gap_right.take(node))
+        path.append(2 * path[-1] + 1 + goes_right)
     return path
 
 

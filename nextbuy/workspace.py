@@ -56,13 +56,19 @@ def stored(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table lets each reader skip the columns and rows it does not need.
     The shuffle files behind it are released at once, and the table when the application ends.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "table")
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    conf = df.sparkSession.conf
+    earlier = conf.get(_RELEASE_SHUFFLES)
+    conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        df.write.options(**_QUICK_ZSTD).parquet(folder)
+        return stored_by(df)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        conf.set(_RELEASE_SHUFFLES, earlier)
+
+
+def stored_by(df: DataFrame, *columns: str) -> DataFrame:
+    """A scratch table with a folder per value of ``columns``; several threads may write at once."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "table")
+    df.write.options(**_QUICK_ZSTD).partitionBy(*columns).parquet(folder)
     remove_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
