@@ -25,7 +25,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, dealt over all cores if it is too small to occupy them itself."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     n_cores = spark.sparkContext.defaultParallelism
-    return docs.repartition(n_cores) if docs.rdd.getNumPartitions() < n_cores else docs
+    return docs.repartition(n_cores) if docs.rdd.getNumPartitions() <= n_cores else docs
 
 
 def tokenizer_path(name: str) -> str:
