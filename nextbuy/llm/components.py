@@ -30,13 +30,6 @@ def least_reachable(labels: np.ndarray, left: np.ndarray, right: np.ndarray) ->
             labels = jumped
 
 
-def star_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """The fewest links that connect what the given ones do: each node to its component's least."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    roots = nodes[least_reachable(np.arange(len(nodes)), *np.split(ends, 2))]
-    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one to its component's least node.
 
@@ -46,12 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Spark can split.
     """
     while True:
-        links = stored(
-            links.distinct()
-            .repartition("node")
-            .sortWithinPartitions("node")
-            .mapInArrow(_contract, LINKS)
-        )
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        links = stored(by_node.mapInArrow(_contract, LINKS))
         if _are_stars(links):
             return links
         onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
@@ -59,14 +48,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = followed.select("node", F.coalesce("onward", "root").alias("root"))
 
 
-def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``root`` of each row's ``node``, which is the node itself if it has no link."""
-    return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
-
 def with_component_ids(rows: DataFrame, components: DataFrame, id_column: str) -> DataFrame:
     """Add ``component_id``, the least non-null id among the rows of the node's component."""
-    rooted = stored(with_roots(rows, components))
+    rooted = rows.join(components, "node", "left")
+    rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")))
     least = stored(
         rooted.groupBy("root")
         .agg(F.min(id_column).alias("component_id"), F.count("*").alias("n_members"))
@@ -83,9 +68,16 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, roots = np.append(nodes, batch["node"]), np.append(roots, batch["root"])
         if len(nodes) >= _LINKS_AT_ONCE:
             cut = np.searchsorted(nodes, nodes[-1])
-            yield star_links(nodes[:cut], roots[:cut])
+            yield _star_links(nodes[:cut], roots[:cut])
             nodes, roots = nodes[cut:], roots[cut:]
-    yield star_links(nodes, roots)
+    yield _star_links(nodes, roots)
+
+
+def _star_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """The fewest links that connect what the given ones do: each node to its component's least."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    roots = nodes[least_reachable(np.arange(len(nodes)), *np.split(ends, 2))]
+    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import binary_column, expand, flat_bytes, id_and_text, item_sums, map_texts
+from nextbuy.llm.batches import (
+    binary_column,
+    expand,
+    flat_bytes,
+    id_and_text,
+    item_sums,
+    map_texts,
+    never_broadcast,
+)
 from nextbuy.llm.components import least_reachable, with_component_ids
 from nextbuy.llm.set_sketch import REGISTER, JointLikelihood, sketch
 from nextbuy.llm.shingles import overlaps, shingle_sets
@@ -155,7 +163,7 @@ def drop_near_duplicates(
         docs.select(F.struct("*").alias("row"), F.xxhash64(id_column, text).alias("row_hash"))
         .withColumn("repeat", repeat)
         .where(F.col("repeat") == 1)
-        .join(verdicts.where("kept"), "row_hash", "left_semi")
+        .join(never_broadcast(verdicts.where("kept")), "row_hash", "left_semi")
         .select("row.*")
     )
 

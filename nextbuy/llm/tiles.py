@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from nextbuy.llm.batches import run_bounds, whole_groups
-from nextbuy.llm.components import LINKS, connected_components, star_links, with_roots
+from nextbuy.llm.batches import never_broadcast, run_bounds, whole_groups
+from nextbuy.llm.components import connected_components
 from nextbuy.workspace import stored
 
 # The clique of members that belong to none.
@@ -62,54 +63,66 @@ def components_within_groups(
 
     ``members`` has ``group``, ``node`` and ``weight``; ``payloads`` has per ``node`` what the
     linker needs. Groups with the same members are searched once. A group heavier than a block is
-    first dealt into blocks in two different ways, which connects a mass of copies in linear time.
-    Whoever is left outside its largest component then meets all members, so no link is lost.
+    dealt into blocks that all get its least node as a pivot, which connects a mass of copies in
+    linear time. Whoever does not reach the pivot then meets all members, so no link is lost.
     """
     groups = stored(
         members.groupBy("group")
         .agg(
             F.count("*").alias("n_members"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
+            F.min("node").alias("pivot"),
             F.ceil(F.sum("weight") / block_weight).alias("n_blocks"),
         )
         .where(F.col("n_members") > 1)
-        .groupBy("roster", "n_members", "n_blocks")
+        .groupBy("roster", "pivot", "n_blocks")
         .agg(F.min("group").alias("group"))
     )
-    placed = stored(members.join(groups.select("group", "n_blocks"), "group"))
-    is_split = F.col("n_blocks") > 1
-    block = F.pmod(F.xxhash64("node", "group", "deal"), "n_blocks")
-    dealt = placed.withColumn("deal", F.explode(F.sequence(F.lit(0), is_split.cast("int"))))
-    blocks = dealt.withColumns({"tile": F.xxhash64("group", "deal", block), "root": F.col("node")})
-    components = connected_components(_link_tiles(blocks, payloads, linker, block_weight))
-    if groups.where(is_split).isEmpty():
-        return components
-
-    split = stored(with_roots(placed.where(is_split), components))
-    sizes = split.groupBy("group", "root").agg(F.count("*").alias("n_members"))
-    largest = sizes.groupBy("group").agg(F.max(F.struct("n_members", "root"))["root"].alias("main"))
-    clique = F.when(F.col("root") == F.col("main"), 0).otherwise(LOOSE)
-    marked = stored(split.join(stored(largest), "group").withColumn("clique", clique))
-    more = stored(_link_tiles(paired_blocks(marked, block_weight), payloads, linker, block_weight))
-    return components if more.isEmpty() else connected_components(components.union(more))
+    is_pivot = F.col("node") == F.col("pivot")
+    own_block = F.array(F.pmod(F.xxhash64("node", "group"), "n_blocks"))
+    blocks = F.when(is_pivot, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own_block)
+    dealt = (
+        members.join(never_broadcast(groups), "group")
+        .withColumn("block", F.explode(blocks))
+        .select(
+            *members.columns,
+            F.xxhash64("group", "block").alias("tile"),
+            F.col("node").alias("root"),
+            ((F.col("n_blocks") > 1) & ~is_pivot).alias("has_more_to_meet"),
+        )
+    )
+    linked = stored(_link_tiles(dealt, payloads, linker, block_weight))
+
+    links, unfinished = linked.select("node", "root"), linked.where("has_more_to_meet")
+    if not unfinished.where("NOT reaches_pivot").isEmpty():
+        clique = F.when(F.col("reaches_pivot"), 0).otherwise(LOOSE).alias("clique")
+        paired = paired_blocks(unfinished.select(*members.columns, "root", clique), block_weight)
+        more = _link_tiles(paired, payloads, linker, block_weight)
+        links = links.union(more.select("node", "root"))
+    return connected_components(links.where("node != root"))
 
 
 def _link_tiles(
     tiled: DataFrame, payloads: DataFrame, linker: TileLinker, block_weight: int
 ) -> DataFrame:
-    """New links between the ``root``s of the members of each tile."""
+    """Lower each member's ``root`` to the least that it reaches, and add ``reaches_pivot``."""
+    carried = tiled.drop("root").schema
+    schema = T.StructType([*carried, *T.StructType.fromDDL("root bigint, reaches_pivot boolean")])
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile", "weight", 2 * block_weight):
-            roots = rows["root"].to_numpy()
+            roots, tiles = rows["root"].to_numpy(), run_bounds(rows["tile"].to_numpy())
             _, first, same_root = np.unique(roots, return_index=True, return_inverse=True)
-            labels = linker(rows, run_bounds(rows["tile"].to_numpy()), first[same_root])
-            yield star_links(roots, roots[labels])
+            labels = linker(rows, tiles, first[same_root])
+            least = roots.copy()
+            np.minimum.at(least, labels, roots)
+            reaches_pivot = labels == np.repeat(labels[tiles[:-1]], np.diff(tiles))
+            columns = [*rows.select(carried.names).columns, least[labels], reaches_pivot]
+            yield pa.record_batch(columns, schema.names)
 
     return (
-        tiled.select("tile", "node", "root", "weight")
-        .join(payloads, "node")
+        tiled.join(never_broadcast(payloads), "node")
         .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(link, LINKS)
+        .sortWithinPartitions("tile", "node")
+        .mapInArrow(link, schema)
     )
