@@ -28,6 +28,7 @@ from nextbuy.llm.batches import (
     flat_bytes,
     id_and_text,
     map_texts,
+    never_broadcast,
     python_values,
     slices,
     whole_groups,
@@ -87,7 +88,7 @@ def drop_repeated_passages(
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"))
     )
-    marked = corpus.join(spans, "row", "left").select(
+    marked = corpus.join(never_broadcast(spans), "row", "left").select(
         "doc_id", F.octet_length("bytes").cast("bigint").alias("n_bytes"), "bytes", "spans"
     )
     schema = "removed array<struct<start: bigint, end: bigint>>, kept binary"
@@ -145,7 +146,7 @@ def _route(chunks: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     so_far = F.sum("n_windows").over(Window.partitionBy(*same_home).orderBy("offset"))
     length = (F.sum("n_windows") + min_bytes - 1).cast("int")
     return (
-        runs.join(homes, "anchor")
+        runs.join(never_broadcast(homes), "anchor")
         .withColumn("n_skipped", F.col("offset") + F.col("n_windows") - so_far)
         .groupBy(*same_home, "n_skipped")
         .agg(F.min("offset").alias("offset"), length.alias("length"))
@@ -190,7 +191,7 @@ def _search(chunks: DataFrame, stretches: DataFrame, min_bytes: int, block_bytes
     )
     part = F.pmod(F.xxhash64("row", "start", "offset"), "n_parts")
     return (
-        stretches.join(crowded, "home", "left")
+        never_broadcast(stretches.join(crowded, "home", "left"))
         .join(chunks, ["row", "start"])
         .select(
             F.xxhash64("home", part).alias("block"),
