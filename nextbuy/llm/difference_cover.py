@@ -35,44 +35,53 @@ def equals_previous(data: np.ndarray, order: np.ndarray, length: int) -> np.ndar
 
 def _sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Order the suffixes of positive ``symbols`` by their first ``depth`` symbols."""
-    n = len(symbols)
+    n, width = len(symbols), int(symbols.max(initial=0)).bit_length()
     padded = np.concatenate([symbols, np.zeros(3, np.int64)])
-    pairs = padded[:-1] << _BITS | padded[1:]
-    triples = pairs[:-1] << _BITS | padded[2:]
+    pairs = padded[:-1] << width | padded[1:]
+    triples = pairs[:-1] << width | padded[2:]
     if min(n, depth) <= 3:
-        return np.argsort(triples[:n])
+        return _sorted(triples[:n], 3 * width)[1]
 
     # The empty suffix ends the first half of the sample where no padded triple would.
     n_empty = int(n % 3 == 1)
     sample = np.concatenate([np.arange(1, n + n_empty, 3), np.arange(2, n, 3)])
-    triples = triples[sample]
-    order = np.argsort(triples)
-    is_new = np.diff(triples[order], prepend=-1) != 0
+    triples, order = _sorted(triples[sample], 3 * width)
+    is_new = np.diff(triples, prepend=-1) != 0
     if not is_new.all():
         names = np.empty(len(sample), np.int64)
         names[order] = np.cumsum(is_new)
         order = _sort_suffixes(names, -(-depth // 3))
-    return _merge(padded[:n], pairs[:n], sample[order[n_empty:]])
+    return _merge(symbols, pairs[:n], sample[order[n_empty:]])
 
 
 def _merge(symbols: np.ndarray, pairs: np.ndarray, sorted_sample: np.ndarray) -> np.ndarray:
-    """Sort the suffixes at multiples of 3, and put each behind the sampled ones below it.
+    """Merge the suffixes at multiples of 3 into the sorted sample.
 
-    One or two symbols further on, both sides of such a comparison are sampled and have a rank.
+    One symbol further on, they and the suffixes at 1 modulo 3 are all sampled and have ranks; two
+    symbols on, so have they and those at 2 modulo 3. Their places in both orders give the final.
     """
-    rank = np.zeros(len(symbols) + 2, np.int64)
+    n, n_rest = len(symbols), len(symbols[::3])
+    rank = np.zeros(n + 2, np.int64)
     rank[sorted_sample] = np.arange(1, len(sorted_sample) + 1)
-
-    def after_one(residue: int) -> np.ndarray:
-        return symbols[residue::3] << _BITS | rank[1:-1][residue::3]
-
-    def after_two(residue: int) -> np.ndarray:
-        return pairs[residue::3] << _BITS | rank[2:][residue::3]
-
-    rest = after_one(0)
-    numbered = np.sort(rest << _BITS | np.arange(len(rest)))
-    order = numbered & MAX_SYMBOLS
-    n_below = np.searchsorted(np.sort(after_one(1)), numbered >> _BITS)
-    n_below += np.searchsorted(np.sort(after_two(2)), after_two(0)[order])
-    # Suffixes that tie at the sorted depth are ranked arbitrarily, so their counts may wobble.
-    return np.insert(sorted_sample, np.maximum.accumulate(n_below), 3 * order)
+    after_one = (symbols << _BITS | rank[1:-1]) << _BITS
+    after_two = (pairs << _BITS | rank[2:]).view(np.uint64) << 1
+
+    with_ones = np.sort(np.concatenate([after_one[::3] | np.arange(1, n + 1, 3), after_one[1::3]]))
+    with_twos = np.sort(np.concatenate([after_two[::3] | 1, after_two[2::3]]))
+    positions = (with_ones & MAX_SYMBOLS) - 1
+    among_ones, among_twos = np.flatnonzero(positions >= 0), np.flatnonzero(with_twos & 1 == 1)
+
+    merged = np.full(n, -1)
+    merged[among_ones + among_twos - np.arange(n_rest)] = positions[among_ones]
+    merged[np.flatnonzero(merged < 0)] = sorted_sample
+    return merged
+
+
+def _sorted(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and where each came from; much quicker if both fit into one number."""
+    index_bits = len(keys).bit_length()
+    if key_bits + index_bits > 63:
+        order = np.argsort(keys)
+        return keys[order], order
+    numbered = np.sort(keys << index_bits | np.arange(len(keys)))
+    return numbered >> index_bits, numbered & (1 << index_bits) - 1

@@ -34,7 +34,7 @@ from nextbuy.llm.batches import (
     whole_groups,
 )
 from nextbuy.llm.difference_cover import MAX_SYMBOLS, equals_previous, suffix_array
-from nextbuy.llm.words import GAMMA, find_words, mix
+from nextbuy.llm.words import eight_bytes_from, find_words, mix
 from nextbuy.operators.joins import union_all
 from nextbuy.workspace import stored
 
@@ -43,7 +43,10 @@ BLOCK_BYTES = MAX_SYMBOLS // 2
 
 _CHUNKS_PER_BLOCK = 128
 _SORT_BYTES = 1 << 17
-_ANCHOR_SLICE_BYTES = 1 << 16
+_ANCHOR_SLICE_BYTES = 1 << 15
+
+# One arbitrary odd factor per doubling of the length that a hash covers.
+_MULTIPLIERS = mix(np.arange(1, 21, dtype=np.uint64)) | 1
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
@@ -97,20 +100,18 @@ def drop_repeated_passages(
 
 def window_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Each window's anchor, and whether the substring that ends the window has that hash."""
-    hashes = data.astype(np.uint64) + GAMMA
-    for step in _doubling_steps(anchor_bytes):
-        scrambled = hashes[:-step] * GAMMA
-        scrambled ^= scrambled >> 29
-        hashes = np.add(scrambled, hashes[step:] * np.uint64(2 * step + 1), out=scrambled)
-    anchors = hashes = mix(hashes).view(np.int64)
-    for step in _doubling_steps(min_bytes - anchor_bytes + 1):
+    n_read = min(anchor_bytes, 8)
+    hashes = mix(eight_bytes_from(data)[: len(data) - n_read + 1] << 64 - 8 * n_read)
+    for step, multiplier in zip(_doubling_steps(n_read, anchor_bytes), _MULTIPLIERS):
+        hashes = hashes[:-step] * multiplier + hashes[step:]
+    anchors = hashes = hashes.view(np.int64)
+    for step in _doubling_steps(1, min_bytes - anchor_bytes + 1):
         anchors = np.minimum(anchors[:-step], anchors[step:])
     return anchors, hashes[min_bytes - anchor_bytes :] == anchors
 
 
-def _doubling_steps(width: int) -> Iterator[int]:
-    """Shifts by which a result over one element, combined with itself, comes to span ``width``."""
-    covered = 1
+def _doubling_steps(covered: int, width: int) -> Iterator[int]:
+    """Shifts by which a result over ``covered`` elements, joined with itself, spans ``width``."""
     while covered < width:
         yield min(covered, width - covered)
         covered *= 2

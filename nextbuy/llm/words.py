@@ -54,13 +54,17 @@ def find_words(in_word: np.ndarray, text_bounds: np.ndarray) -> Words:
     return Words(starts, ends, np.searchsorted(starts, text_bounds))
 
 
+def eight_bytes_from(data: np.ndarray) -> np.ndarray:
+    """For each position the next eight bytes as one number, the first being the lowest."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes, which are read eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     n_reads = (ends - starts + 7) // 8
     span, read = expand(n_reads)
     at = starts[span] + 8 * read
     remaining = (ends[span] - at).view(np.uint64)
-    own_bytes = eight_from[at] << (64 - 8 * np.minimum(remaining, 8))
+    own_bytes = eight_bytes_from(data)[at] << (64 - 8 * np.minimum(remaining, 8))
     return item_sums(mix(mix(own_bytes) + remaining * GAMMA), bounds_of(n_reads))
