@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextbuy.llm.batches import stored_summary
 from nextbuy.workspace import stored
 
 LINKS = "node bigint, root bigint"
@@ -44,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _are_stars(links):
             return links
         onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
-        followed = links.join(stored(onward), "root", "left")
+        followed = links.join(stored_summary(onward), "root", "left")
         links = followed.select("node", F.coalesce("onward", "root").alias("root"))
 
 
@@ -52,7 +53,7 @@ def with_component_ids(rows: DataFrame, components: DataFrame, id_column: str) -
     """Add ``component_id``, the least non-null id among the rows of the node's component."""
     rooted = rows.join(components, "node", "left")
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")))
-    least = stored(
+    least = stored_summary(
         rooted.groupBy("root")
         .agg(F.min(id_column).alias("component_id"), F.count("*").alias("n_members"))
         .where(F.col("n_members") > 1)

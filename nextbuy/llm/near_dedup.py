@@ -28,13 +28,14 @@ from nextbuy.llm.batches import (
     item_sums,
     map_texts,
     never_broadcast,
+    stored_summary,
 )
 from nextbuy.llm.components import least_reachable, with_component_ids
 from nextbuy.llm.set_sketch import REGISTER, JointLikelihood, sketch
 from nextbuy.llm.shingles import overlaps, shingle_sets
 from nextbuy.llm.tiles import components_within_groups
 from nextbuy.llm.words import mix
-from nextbuy.operators.joins import semi_join
+from nextbuy.operators.joins import semi_join, union_all
 from nextbuy.workspace import stored
 
 # A pair is ruled out only if its sketches fall this many standard errors short of the threshold.
@@ -206,12 +207,14 @@ def _confirmed(
     clusters: DataFrame, sets: DataFrame, texts: DataFrame, search: NearDuplicateSearch
 ) -> DataFrame:
     """The components that the full shingle sets give within each cluster."""
-    in_clusters = clusters.union(clusters.select("root", "root").distinct())
     weight = F.greatest("n_shingles", F.lit(search.block_shingles // search.block_documents))
-    members = stored(
-        in_clusters.join(sets, "node").select(
-            F.col("root").alias("group"), "node", weight.alias("weight")
-        )
+    roots = clusters.withColumn("node", F.col("root"))
+    members = stored_summary(
+        union_all([clusters, roots, sets.select("node", weight.alias("weight"))])
+        .groupBy("node")
+        .agg(F.max("root").alias("group"), F.max("weight").alias("weight"))
+        .where(F.col("group").isNotNull())
     )
-    payloads = stored(semi_join(texts.select("node", "text"), members, "node").distinct())
+    fetched = stored(semi_join(texts.select("node", "text"), members, "node"))
+    payloads = fetched.repartition("node").distinct()
     return components_within_groups(members, payloads, search.link_texts, search.block_shingles)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextbuy.llm.batches import never_broadcast, run_bounds, whole_groups
+from nextbuy.llm.batches import never_broadcast, run_bounds, stored_summary, whole_groups
 from nextbuy.llm.components import connected_components
 from nextbuy.workspace import stored
 
@@ -34,7 +34,7 @@ def paired_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     the ``tile`` and the member's ``side``: 0 in a tile of one block, otherwise -1 or 1.
     """
     n_blocks = F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
-    parts = stored(
+    parts = stored_summary(
         members.groupBy("group", "clique")
         .agg(n_blocks)
         .groupBy("group")
@@ -66,7 +66,7 @@ def components_within_groups(
     dealt into blocks that all get its least node as a pivot, which connects a mass of copies in
     linear time. Whoever does not reach the pivot then meets all members, so no link is lost.
     """
-    groups = stored(
+    groups = (
         members.groupBy("group")
         .agg(
             F.count("*").alias("n_members"),
