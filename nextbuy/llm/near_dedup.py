@@ -147,7 +147,7 @@ def near_duplicates(
     its own text, so repeated rows get the same answer. A null id names no component, and its row
     is kept only if the component has no other id. Other columns are left out.
     """
-    return _verdicts(id_and_text(docs, id_column, text_column), search).drop("row_hash")
+    return _decisions(id_and_text(docs, id_column, text_column), search).drop("row_hash")
 
 
 def drop_near_duplicates(
@@ -157,19 +157,19 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns; repeated rows stay once."""
-    verdicts = _verdicts(id_and_text(docs, id_column, text_column), search)
+    decisions = _decisions(id_and_text(docs, id_column, text_column), search)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     repeat = F.row_number().over(Window.partitionBy("row_hash").orderBy("row_hash"))
     return (
         docs.select(F.struct("*").alias("row"), F.xxhash64(id_column, text).alias("row_hash"))
         .withColumn("repeat", repeat)
         .where(F.col("repeat") == 1)
-        .join(never_broadcast(verdicts.where("kept")), "row_hash", "left_semi")
+        .join(never_broadcast(decisions.where("kept")), "row_hash", "left_semi")
         .select("row.*")
     )
 
 
-def _verdicts(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _decisions(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """The result of ``near_duplicates``, with the ``row_hash`` of each id and text."""
     texts = texts.withColumn("node", F.xxhash64("doc_id", "text"))
     schema = "n_shingles bigint, digest binary, registers binary"
