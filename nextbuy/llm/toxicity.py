@@ -8,6 +8,7 @@ non-negative positive-unlabelled learning. A score depends on the text alone.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import (
-    binary_column,
     expand,
     flat_bytes,
     id_and_text,
     map_texts,
+    python_values,
     run_bounds,
     slices,
 )
@@ -136,12 +137,14 @@ def train_toxicity_model(
 
     def count_cues(texts: pa.Array) -> list:
         counts, n_words = cues.count(texts)
-        return [binary_column(counts.ravel(), counts.shape[1] * np.arange(len(texts) + 1)), n_words]
+        return [pa.array([zlib.compress(mostly_zeros, 1) for mostly_zeros in counts]), n_words]
 
     schema = "counts binary, n_words bigint"
     counted = map_texts(examples, count_cues, schema, slice_bytes=_TERM_SLICE_BYTES).toArrow()
     counted = counted.sort_by("doc_id").combine_chunks().to_batches()[0]
-    counts = flat_bytes(counted["counts"])[0].reshape(len(counted), -1)
+    counts = np.empty((len(counted), len(cues.hashes)), np.uint8)
+    for own, packed in zip(counts, python_values(counted["counts"])):
+        own[:] = np.frombuffer(zlib.decompress(packed), np.uint8)
     n_words = counted["n_words"].to_numpy()
     positive, unlabelled = (pc.indices_nonzero(counted[role]).to_numpy() for role in _ROLES)
     penalty = np.full_like(start, _PENALTY * prior / len(positive))
@@ -210,10 +213,11 @@ def _features(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
     One use of a cue counts for little in a long text, and so does its absence from a short one.
     """
-    features = np.ones((len(counts), counts.shape[1] + 2), np.float32)
-    shortness = (100 / (n_words + 100)).astype(np.float32)
-    features[:, 1] = np.sqrt(shortness)
-    np.log1p(counts * (3 * shortness[:, None]), out=features[:, 2:])
+    features = np.zeros((len(counts), counts.shape[1] + 2), np.float32)
+    shortness = 100 / (n_words + 100)
+    features[:, 0], features[:, 1] = 1, np.sqrt(shortness)
+    text, cue = np.divmod(np.flatnonzero(counts > 0), counts.shape[1])
+    features[text, cue + 2] = np.log1p(3 * shortness[text] * counts[text, cue])
     return features
 
 
