@@ -47,7 +47,8 @@ class Mix:
     def taken(self) -> DataFrame:
         """``sizes`` with the number of words ``taken`` from each document, repeats counted."""
         taken = self.schedule.groupBy("row").agg(F.sum("n_words").alias("taken"))
-        return self.sizes.join(taken, "row", "left").fillna({"taken": 0}).drop("row", "identity")
+        counted = self.sizes.join(never_broadcast(taken), "row", "left")
+        return counted.fillna({"taken": 0}).drop("row", "identity")
 
     def whole_documents(self) -> DataFrame:
         """The input rows, each as often as the mix takes it.
@@ -107,7 +108,8 @@ def mix_sources(
     sources = F.broadcast(docs.sparkSession.createDataFrame(plan))
     sized = counted.join(sources, F.col("source").eqNullSafe(F.col("name")))
     slots = _ranked_slots(docs.sparkSession, -(-plan["quota"].to_numpy() // block_words))
-    schedule = _blocks(sized, block_words, seed).join(slots, ["source_no", "block"])
+    blocks = _blocks(sized, block_words, seed)
+    schedule = blocks.join(never_broadcast(slots), ["source_no", "block"])
     sizes = sized.select("row", "identity", "doc_id", "source", "size", "source_size", "target")
     return Mix(docs, identity, sizes, schedule.drop("source_no", "block"))
 
@@ -241,7 +243,7 @@ def _with_sum_before(
     totals = rows.groupBy(*bucket).agg(F.sum(value).alias("total"))
     starts = totals.select(*bucket, earlier(F.col("total"), lane, ["bucket"]).alias("before"))
     before = F.col("before") + earlier(value, bucket, order)
-    return rows.join(starts, bucket).withColumn("before", before)
+    return rows.join(never_broadcast(starts), bucket).withColumn("before", before)
 
 
 def _quotient(dividend: Column, divisor: str | int) -> Column:
