@@ -11,6 +11,8 @@ COMMAND_LINE = CommandLine(
     modules=[jobs],
     options={
         "output": {"help": "folder that the job writes its files to"},
+        "model_dir": {"help": "folder of a saved model to use, instead of learning from labels"},
+        "save_model": {"help": "folder to save the model to"},
         "tokenizer": {"help": "tokenizer file; by default one in TOKENIZER_DIR"},
         "similarity": {"type": float, "help": "least similarity of near duplicates"},
         "min_bytes": {"type": int, "help": "least length of a repeated passage"},

@@ -21,6 +21,7 @@ from nextbuy.llm.packing import pack_pieces
 from nextbuy.llm.substring_dedup import drop_repeated_passages
 from nextbuy.llm.token_counts import count_tokens
 from nextbuy.llm.tokenizing import cut_pieces
+from nextbuy.llm.toxicity import ToxicityModel
 from nextbuy.workspace import output_folder
 
 
@@ -46,10 +47,21 @@ def near_dedup(spark: SparkSession, data_dir: str, similarity: float = 0.75) ->
     return near_duplicates(docs, NearDuplicateSearch(similarity))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, and mark the fifth whose labels were not learned from."""
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, save_model: str | None = None
+) -> DataFrame:
+    """Score every document for toxicity, and mark the fifth whose labels were not learned from.
+
+    The model is learned from the folder's labels, unless ``model_dir`` names a saved one.
+    """
     docs = recipe.read_documents(spark, data_dir)
-    scores = recipe.toxicity_model(docs, data_dir).score(docs)
+    if model_dir:
+        model = ToxicityModel.load(spark, model_dir)
+    else:
+        model = recipe.toxicity_model(docs, data_dir)
+    if save_model:
+        model.save(spark, save_model)
+    scores = model.score(docs)
     return scores.select("doc_id", recipe.is_held_out().alias("held_out"), "score", "predicted")
 
 

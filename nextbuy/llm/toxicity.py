@@ -16,7 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import (
@@ -30,12 +30,14 @@ from nextbuy.llm.batches import (
 )
 from nextbuy.llm.positive_unlabelled import fit_linear, sigmoid
 from nextbuy.llm.words import GAMMA, find_words, hash_spans, in_range
+from nextbuy.sources import folders
 from nextbuy.workspace import stored
 
 MAX_EXAMPLES = 20_000
 MAX_CUES = 2048
 
 _ROLES = ("positive", "unlabelled")
+_MODEL_FILE = "toxicity.json"
 
 # The lengths in bytes of the word beginnings that stand in for inflected forms and compounds.
 _STEM_BYTES = range(4, 9)
@@ -82,6 +84,22 @@ class ToxicityModel:
     cues: Cues
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add the model to ``folder``, as its newest version."""
+        path = f"{folder}/{folders.next_version(spark, folder)}"
+        content = {"cues": self.cues.hashes.tolist(), "weights": self.weights.tolist()}
+        folders.write_json(spark, f"{path}/{_MODEL_FILE}", content)
+        folders.mark_complete(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The newest model that was saved to ``folder``."""
+        path = folders.newest_complete(spark, folder)
+        saved = path and folders.read_json(spark, f"{path}/{_MODEL_FILE}")
+        if not saved:
+            raise FileNotFoundError(f"{folder} holds no toxicity model")
+        return cls(Cues(np.array(saved["cues"], np.uint64)), np.array(saved["weights"], np.float32))
+
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         margins = (_features(*self.cues.count(texts)) * self.weights).sum(axis=1, dtype=float)
         return sigmoid(margins)
@@ -161,9 +179,10 @@ def _examples(texts: DataFrame, toxic_ids: DataFrame, max_examples: int) -> Data
 
     def draw(ids: DataFrame, role: str) -> DataFrame:
         first = ids.orderBy(F.xxhash64("doc_id", F.lit(role))).limit(max_examples)
-        return first.distinct().withColumn(role, F.lit(True))
+        return first.withColumn(role, F.lit(True))
 
-    ids = texts.select("doc_id").dropna()
+    # Rows that repeat one id must neither fill the draw nor meet in one task.
+    ids = texts.select("doc_id").dropna().distinct()
     positive, unlabelled = map(draw, [ids.join(toxic_ids, "doc_id", "left_semi"), ids], _ROLES)
     drawn = positive.join(unlabelled, "doc_id", "full").fillna(False)
     one_text = F.max("text").alias("text")

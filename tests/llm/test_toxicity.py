@@ -59,6 +59,27 @@ def test_toxic_documents_among_the_unlabelled_are_found_from_a_bounded_sample(sp
     assert rows(clean) == rows(docs.where("doc_id IS NULL OR doc_id % 5 != 0"))
 
 
+def test_a_much_repeated_row_does_not_crowd_out_the_other_examples(spark):
+    documents = [(n, prose(n, 40) if n % 5 else insulting(n)) for n in range(100)]
+    confirmed = corpus(spark, documents[::5])
+    plain, skewed = (
+        train_toxicity_model(corpus(spark, given), confirmed, prior=0.2, max_examples=100)
+        for given in (documents, documents + documents[:2] * 150)
+    )
+    assert len(plain.cues.hashes) > 0
+    assert skewed.weights.tolist() == plain.weights.tolist()
+
+
+def test_a_saved_model_scores_the_same_without_labels(spark, data_root, tmp_path):
+    shutil.copy(f"{data_root}/sf0.01/documents.parquet", tmp_path)
+    model_dir = str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError, match="no toxicity model"):
+        jobs.toxicity_scores(spark, str(tmp_path), model_dir)
+    learned = rows(jobs.toxicity_scores(spark, f"{data_root}/sf0.01", save_model=model_dir))
+    assert {predicted for *_, predicted in learned} == {0, 1}
+    assert rows(jobs.toxicity_scores(spark, str(tmp_path), model_dir)) == learned
+
+
 def test_without_confirmed_documents_every_text_scores_the_prior(spark):
     docs, nobody = corpus(spark, enumerate(ODD_TEXTS)), corpus(spark, [])
     scores = [row.score for row in train_toxicity_model(docs, nobody, 0.1).score(docs).collect()]
