@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,12 @@ def never_broadcast(per_document: DataFrame) -> DataFrame:
     return per_document.hint("merge")
 
 
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """Any one of the rows that share a key; each task sends on only one of its own."""
+    repeat = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat")
+
+
 def stored_summary(aggregate: DataFrame) -> DataFrame:
     """Store an aggregate of a few narrow columns as one file per core, not many tiny ones."""
     return stored(aggregate.coalesce(aggregate.sparkSession.sparkContext.defaultParallelism))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import flat_bytes, map_texts, never_broadcast
+from nextbuy.llm.batches import flat_bytes, map_texts, never_broadcast, one_row_per
 from nextbuy.llm.words import find_words, is_space
 from nextbuy.workspace import stored
 
@@ -62,12 +62,10 @@ class Mix:
             .groupBy("identity")
             .agg(F.count("*").alias("n_copies"))
         )
-        repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+        rows = self.docs.select(F.struct("*").alias("row"), self.identity.alias("identity"))
         return (
-            self.docs.select(F.struct("*").alias("row"), self.identity.alias("identity"))
+            one_row_per(rows, "identity")
             .join(never_broadcast(copies), "identity")
-            .withColumn("repeat", repeat)
-            .where(F.col("repeat") == 1)
             .select("row", F.explode(F.sequence(F.lit(1), "n_copies")))
             .select("row.*")
         )

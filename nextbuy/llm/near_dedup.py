@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import (
@@ -28,6 +28,7 @@ from nextbuy.llm.batches import (
     item_sums,
     map_texts,
     never_broadcast,
+    one_row_per,
     stored_summary,
 )
 from nextbuy.llm.components import least_reachable, with_component_ids
@@ -159,14 +160,9 @@ def drop_near_duplicates(
     """The rows that ``near_duplicates`` keeps, with all their columns; repeated rows stay once."""
     decisions = _decisions(id_and_text(docs, id_column, text_column), search)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    repeat = F.row_number().over(Window.partitionBy("row_hash").orderBy("row_hash"))
-    return (
-        docs.select(F.struct("*").alias("row"), F.xxhash64(id_column, text).alias("row_hash"))
-        .withColumn("repeat", repeat)
-        .where(F.col("repeat") == 1)
-        .join(never_broadcast(decisions.where("kept")), "row_hash", "left_semi")
-        .select("row.*")
-    )
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_column, text).alias("row_hash"))
+    kept = never_broadcast(decisions.where("kept"))
+    return one_row_per(rows, "row_hash").join(kept, "row_hash", "left_semi").select("row.*")
 
 
 def _decisions(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:

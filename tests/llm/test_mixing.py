@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -75,6 +76,13 @@ def test_slots_hold_gapless_blocks_of_one_source(spark, many_partitions):
     assert Counter(row.doc_id for row in whole.collect()) == copies
 
 
+def test_repeated_rows_are_thinned_before_their_texts_are_shuffled(spark):
+    whole = mix_sources(corpus(spark, [(1, "one and the same", "a")] * 60), [1]).whole_documents()
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+    assert whole.count() == 60
+
+
 def test_only_the_seed_changes_the_mix(spark):
     def taken(docs, seed):
         return rows(mix_sources(docs, {"b": 3, None: 1}, 0.2, seed=seed).taken())
