@@ -6,6 +6,9 @@ left group is at least as near to. Its members take those points in order.
 *Giants*, the largest crowds, go further: they share out the right points among themselves, each to
 the nearest, up to the distance at which a smaller group, a tie, or the leftovers of a giant that is
 already served come into play. The passes they need thus follow their number, not their size.
+
+Groups that tie for the very same right points, with nothing nearer on either side, form a *block*.
+Its members and those points are paired off in the order of their ids, as if it were one crowd.
 """
 
 from __future__ import annotations
@@ -15,50 +18,95 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextbuy.matching.free_points import FreePoints
 from nextbuy.matching.neighbors import SearchSizes, search
 from nextbuy.operators.joins import left_join_all
 from nextbuy.operators.ranking import with_rank
 from nextbuy.workspace import materialize
 
 _GRANT = ["crowd", "remoteness", "distance"]
+_PAIR = ["left", "right", "distance"]
 
 # A crowd of more than this many queues would take too many passes by its list of wishes.
 _QUEUES_IN_A_GIANT = 4
 
 
 def pair_off_crowds(
-    left: DataFrame,
-    right: DataFrame,
-    seekers: DataFrame,
-    offers: DataFrame,
-    suitors: DataFrame,
-    queue: int,
-    sizes: SearchSizes,
+    left: FreePoints, right: FreePoints, seekers: DataFrame, suitors: DataFrame, sizes: SearchSizes
 ) -> DataFrame:
-    """The certain pairs of all crowds among ``seekers``, the groups of the ``left`` points.
+    """The certain pairs of all crowds among ``seekers``, the ``left`` groups with their wishes.
 
-    ``offers`` are the groups of the ``right`` points, and ``suitors`` their nearest seekers. A pair
-    may be given twice.
+    ``suitors`` are the nearest seekers of the ``right`` groups. A pair may be given twice.
     """
     crowds = seekers.where("is_crowd").withColumnRenamed("id", "crowd")
-    members = materialize(_members(left, crowds, ["crowd"], queue))
+    members = _in_line(left, crowds, ["crowd"], "left")
     counts = members.groupBy("crowd").agg(F.count("*").alias("n_members"))
-    giants = materialize(counts.where(F.col("n_members") > _QUEUES_IN_A_GIANT * queue))
-    members = with_rank(members.withColumnRenamed("id", "left"), ["left"], "n", ["crowd"])
+    giants = materialize(counts.where(F.col("n_members") > _QUEUES_IN_A_GIANT * left.queue))
+
+    def nearest_first(granted: DataFrame) -> DataFrame:
+        groups = granted.join(right.groups, "id")
+        return _in_line(right, groups, granted.drop("id").columns, "right", "remoteness")
+
+    def paired(partners: DataFrame) -> DataFrame:
+        return members.join(partners, ["crowd", "n"]).select(_PAIR)
+
+    partners = nearest_first(_uncontested_wishes(crowds, suitors).select("id", *_GRANT))
+    if giants.isEmpty():
+        return paired(partners)
+    shares = nearest_first(_shared_out(giants, seekers, right.groups, sizes))
+    leftovers = shares.join(giants, "crowd").where("n > n_members")
+    sure = shares.where(F.col("remoteness") < _least(leftovers, "runner_up"))
+    pairs = paired(partners.union(sure.select(partners.columns)))
+    ties = materialize(_ties_in_blocks(seekers, suitors))
+    return pairs if ties.isEmpty() else pairs.union(_pair_off_blocks(left, right, ties))
+
 
-    def in_line(granted: DataFrame) -> DataFrame:
-        """The points of the granted groups, numbered per crowd from the nearest."""
-        partners = _members(right, granted.join(offers, "id"), granted.drop("id").columns, queue)
-        partners = partners.withColumnRenamed("id", "right")
-        return with_rank(partners, ["remoteness", "right"], "n", ["crowd"])
+def _in_line(
+    side: FreePoints, groups: DataFrame, columns: list[str], name: str, *first_by: str
+) -> DataFrame:
+    """The ids of the groups' members as ``name``, and their number ``n`` within each ``crowd``."""
+    members = materialize(side.members(groups, columns).withColumnRenamed("id", name))
+    return with_rank(members, [*first_by, name], "n", ["crowd"])
+
+
+def _ties_in_blocks(seekers: DataFrame, suitors: DataFrame) -> DataFrame:
+    """Each ``seeker`` and ``offer`` of a block that holds a crowd; ``crowd`` names the block.
 
-    partners = in_line(_uncontested_wishes(crowds, suitors).select("id", *_GRANT))
-    if not giants.isEmpty():
-        shares = in_line(_shared_out(giants, seekers, offers, sizes))
-        leftovers = shares.join(giants, "crowd").where("n > n_members")
-        sure = shares.where(F.col("remoteness") < _least(leftovers, "runner_up"))
-        partners = partners.union(sure.select(partners.columns))
-    return members.join(partners, ["crowd", "n"]).select("left", "right", "distance")
+    The lengths of the two kinds of list bound the number of groups in a block.
+    """
+    block = ["remoteness", "offers"]
+    wanting = _first_ties(seekers, "wishes").withColumn("offers", F.col("tied.right"))
+    wanted = _first_ties(suitors, "suitors").withColumn("n_seekers", F.size("tied"))
+    closed = (
+        wanting.groupBy(*block)
+        .agg(F.count("*").alias("n_seekers"), F.expr("min(id) FILTER (WHERE is_crowd) AS crowd"))
+        .where("n_seekers > 1 AND crowd IS NOT NULL")
+        .withColumn("id", F.explode("offers"))
+        .join(wanted, ["id", "remoteness", "n_seekers"], "left_semi")
+        .groupBy(*block, "crowd")
+        .agg(F.count("*").alias("n_undisputed"))
+        .where(F.col("n_undisputed") == F.size("offers"))
+    )
+    ties = wanting.join(closed, block).select("crowd", "id", F.inline("tied"))
+    return ties.withColumnsRenamed({"id": "seeker", "right": "offer"})
+
+
+def _first_ties(groups: DataFrame, name: str) -> DataFrame:
+    """Add a list's least ``remoteness`` and the entries ``tied`` at it, if it shows all of them."""
+    return (
+        groups.withColumn("remoteness", F.col(name)[0]["remoteness"])
+        .withColumn("tied", F.filter(name, lambda each: each["remoteness"] == F.col("remoteness")))
+        .where(~F.col("is_partial") | (F.size("tied") < F.size(name)))
+    )
+
+
+def _pair_off_blocks(left: FreePoints, right: FreePoints, ties: DataFrame) -> DataFrame:
+    def by_id(side: FreePoints, group: str, name: str) -> DataFrame:
+        own = ties.select("crowd", group).distinct().withColumn("id", F.col(group))
+        return _in_line(side, own.join(side.groups, "id"), ["crowd", group], name)
+
+    lined_up = by_id(left, "seeker", "left").join(by_id(right, "offer", "right"), ["crowd", "n"])
+    return lined_up.join(ties, ["crowd", "seeker", "offer"]).select(_PAIR)
 
 
 def _shared_out(
@@ -99,12 +147,3 @@ def _uncontested_wishes(crowds: DataFrame, suitors: DataFrame) -> DataFrame:
         .withColumn("stop", stop)
         .where(F.col("remoteness") < F.col("stop"))
     )
-
-
-def _members(points: DataFrame, groups: DataFrame, columns: list[str], queue: int) -> DataFrame:
-    """The ``id`` of every member of the groups. Crowds are looked up with a salted join."""
-    shown = groups.where(~F.col("is_crowd")).select(*columns, F.explode("queue").alias("id"))
-    salts = F.explode(F.sequence(F.lit(0), F.lit(queue - 1))).alias("salt")
-    crowds = groups.where("is_crowd").select(*columns, "vector", salts)
-    salted = points.withColumn("salt", F.pmod(F.hash("id"), F.lit(queue)))
-    return shown.union(salted.join(crowds, ["vector", "salt"]).select(*columns, "id"))

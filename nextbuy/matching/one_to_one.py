@@ -7,7 +7,7 @@ whenever both its points are free. Spark reaches it in passes over the still fre
 2. The left groups are cut into *districts* of bounded size, and each district walks its own
    lists. It keeps a pair only if no point outside its view could claim the right point earlier.
 3. *Crowds*, groups too large for a district to see whole, are paired off by rank with all the
-   right points that are strictly nearest to them.
+   right points that are nearest to them.
 
 Every kept pair is final and the first free pair is always kept, so the passes end with the exact
 matching. Short lists and small districts cost passes, never correctness.
@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from nextbuy.matching.crowds import pair_off_crowds
 from nextbuy.matching.district import certain_pairs
-from nextbuy.matching.neighbors import DEFAULT_SIZES, SearchSizes, first_copies, search
+from nextbuy.matching.free_points import FreePoints
+from nextbuy.matching.neighbors import DEFAULT_SIZES, SearchSizes, search
 from nextbuy.operators.joins import union_all
 from nextbuy.workspace import materialize
 
@@ -50,22 +51,24 @@ def match_one_to_one(
 ) -> DataFrame:
     """Every left point with its own ``right`` point and ``distance``; null once those ran out."""
     sizes = sizes or PassSizes()
-    left, right = materialize(left), materialize(right)
     no_partner = F.lit(None).cast(right.schema["id"].dataType).alias("right")
+    seeking, offered = (FreePoints.of(side, sizes.queue) for side in (left, right))
     taken = []
-    while not (left.isEmpty() or right.isEmpty()):
-        pairs = materialize(_one_pass(left, right, sizes))
-        taken.append(pairs)
-        left = materialize(left.join(pairs, F.col("id") == F.col("left"), "left_anti"))
-        right = materialize(right.join(pairs, F.col("id") == F.col("right"), "left_anti"))
-    unmatched = left.select(
+    while not seeking.is_empty():
+        if taken:
+            offered = offered.without(taken[-1].select(F.col("right").alias("id")))
+        if offered.is_empty():
+            break
+        taken.append(materialize(_one_pass(seeking, offered, sizes)))
+        seeking = seeking.without(taken[-1].select(F.col("left").alias("id")))
+    unmatched = seeking.members(seeking.groups, []).select(
         F.col("id").alias("left"), no_partner, F.lit(None).cast("double").alias("distance")
     )
     return union_all([unmatched, *taken])
 
 
-def _one_pass(left: DataFrame, right: DataFrame, sizes: PassSizes) -> DataFrame:
-    seekers, offers = _groups(left, sizes.queue), _groups(right, sizes.queue)
+def _one_pass(left: FreePoints, right: FreePoints, sizes: PassSizes) -> DataFrame:
+    seekers, offers = left.groups, right.groups
     n_groups, n_shown, longest = seekers.selectExpr(
         "count(*)", "sum(size(queue))", "max(size(queue))"
     ).first()
@@ -94,20 +97,11 @@ def _one_pass(left: DataFrame, right: DataFrame, sizes: PassSizes) -> DataFrame:
     stock = stock.join(suitors, "id").select(*stock.columns, _first_outside_claim().alias("rival"))
     pairs = _walk_districts(seekers, stock, n_districts)
     if has_crowds:
-        in_bulk = pair_off_crowds(left, right, seekers, offers, suitors, sizes.queue, sizes.search)
+        in_bulk = pair_off_crowds(left, right, seekers, suitors, sizes.search)
         pairs = pairs.union(in_bulk).distinct()
     return pairs
 
 
-def _groups(points: DataFrame, queue: int) -> DataFrame:
-    """Per vector, a ``queue`` of its first ids; the group takes the ``id`` of the very first."""
-    shown = F.sort_array(F.collect_list("id")).alias("queue")
-    groups = first_copies(points, queue).groupBy("vector").agg(shown)
-    return materialize(
-        groups.withColumns({"id": F.col("queue")[0], "is_crowd": F.size("queue") == queue})
-    )
-
-
 def _lists(
     groups: DataFrame, others: DataFrame, longest: int, spare: int, sizes: SearchSizes, name: str
 ) -> DataFrame:

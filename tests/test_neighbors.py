@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from nextbuy.matching import distances, one_to_one
+from nextbuy.matching import distances, free_points, one_to_one
 from nextbuy.matching.cells import SAMPLE_PER_CELL, Cells
 from nextbuy.matching.neighbors import SearchSizes, nearest, nearest_neighbor_join, search
 from nextbuy.matching.one_to_one import PassSizes, match_one_to_one
@@ -153,3 +154,33 @@ def test_competing_giants_need_no_more_passes_than_there_are_giants(spark, passe
     found = match_one_to_one(points(spark, left), points(spark, right), PassSizes(queue=5))
     assert_rows(found, brute_force_one_to_one(left, right))
     assert len(passes) <= 3
+
+
+def test_giants_that_tie_for_the_same_points_take_them_in_one_pass(spark, passes):
+    draw = np.random.default_rng(3)
+    left = dict(enumerate(draw.permutation([[-1.0, 0.0], [1.0, 0.0]] * 150).tolist()))
+    between = draw.permutation([[0.0, 1.0], [0.0, -1.0], [9.0, 0.0]] * 160)
+    right = dict(enumerate(between.tolist(), start=1000))
+    found = match_one_to_one(points(spark, left), points(spark, right), PassSizes(queue=5))
+    assert_rows(found, brute_force_one_to_one(left, right))
+    assert len(passes) == 1
+
+
+def test_ties_that_overlap_only_in_part_are_not_taken_for_a_block(spark):
+    draw = np.random.default_rng(4)
+    seekers = [[-1.0, 0.0]] * 34 + [[1.0, 0.0]] * 10 + [[1.0, 2.0]] * 25
+    left = dict(enumerate(draw.permutation(seekers).tolist()))
+    right = dict(enumerate(draw.permutation([[0.0, 1.0], [0.0, -1.0]] * 6).tolist(), start=1000))
+    found = match_one_to_one(points(spark, left), points(spark, right), PassSizes(queue=8))
+    assert_rows(found, brute_force_one_to_one(left, right))
+
+
+def test_only_groups_that_lost_members_and_crowds_are_formed_again(spark, monkeypatch):
+    vectors = {n: [float(min(n // 2, 3))] for n in range(11)}
+    free = free_points.FreePoints.of(points(spark, vectors), queue=3)
+    grouping = Mock(wraps=free_points.first_copies)
+    monkeypatch.setattr(free_points, "first_copies", grouping)
+    rest = free.without(spark.createDataFrame([(0,), (4,), (5,), (6,)], "id long"))
+    assert sorted(row.id for row in grouping.call_args.args[0].collect()) == [1, 7, 8, 9, 10]
+    queues = rest.groups.select("id", "queue", "is_crowd")
+    assert rows(queues) == [(1, [1], False), (2, [2, 3], False), (7, [7, 8, 9], True)]
