@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from nextbuy.config import KEY
 from nextbuy.sources import folders
 
-_WHOLE, _CHANGES = "whole", "changes"
+# The kinds of version. The last is followed by the number of the oldest version that it replaces.
+_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since-"
 _RECORD = "_RECORD"
 
 _BUCKET = "_bucket"
@@ -28,10 +30,11 @@ class KeyedTable:
     """A folder of numbered versions, written by one job at a time.
 
     An upsert writes only its own rows, as a new version that counts once it is marked
-    complete; a stop halfway leaves the previous content. After ``max_changes`` such versions
-    the next one holds the whole table again, which bounds the work of reading. Rows are
-    clustered by a hash of their key, so a lookup of a few keys reads only their row groups.
-    Nothing is overwritten or removed.
+    complete; a stop halfway leaves the previous content. Beyond ``max_changes`` such versions,
+    the next one also takes in the smaller ones before it, which bounds the work of reading. The
+    whole table is written again only once its changes outweigh it. Rows are clustered by a hash
+    of their key, so a lookup of a few keys reads only their row groups. Nothing is overwritten
+    or removed.
     """
 
     spark: SparkSession
@@ -66,31 +69,41 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, tag: str, record: dict | None = None) -> None:
         """Insert ``rows``, one per non-null key, in place of any stored rows with their keys."""
-        n_versions = len(self._live_versions())
-        if n_versions == 0:
+        versions = self._live_versions()
+        if not versions:
             self.replace(rows, tag, record)
-        elif n_versions > self.max_changes:
-            self.replace(self._overlay(self.read(), [rows]), tag, record)
-        else:
+        elif len(versions) <= self.max_changes:
             self._write(rows, _CHANGES, tag, record)
+        else:
+            first = self._first_outweighed(versions)
+            kind = f"{_SINCE}{_numbers_covered(versions[first])[0]}" if first else _WHOLE
+            self._write(self._overlay(self._current(F.lit(True), first), [rows]), kind, tag, record)
 
     def superseded_versions(self) -> list[str]:
         """Paths that no new reader needs; their owner may delete them without losing anything."""
-        first_live = min(self._live_versions(), default="")
-        return [path for path in self._versions() if path < first_live]
+        live = self._live_versions()
+        newest = max(live, default="")
+        return [path for path in self._versions() if path < newest and path not in live]
+
+    def _first_outweighed(self, versions: list[str]) -> int:
+        """The place of the oldest version that is no larger than all later ones, or of the last."""
+        sizes = [folders.size_in_bytes(self.spark, path) for path in versions]
+        places = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return next(places, len(sizes) - 1)
 
     def _bucket(self) -> Column:
         key_hash = F.xxhash64(*[F.col(name).cast("string") for name in self.key])
         return F.pmod(key_hash, F.lit(_N_BUCKETS)).cast("int")
 
-    def _current(self, is_needed: Column) -> DataFrame:
+    def _current(self, is_needed: Column, first: int = 0) -> DataFrame:
+        """The newest row of each key in the live versions from the ``first`` on."""
         versions = self._live_versions()
         if not versions:
             raise FileNotFoundError(f"{self.folder} holds no complete version")
         whole = self.spark.read.parquet(versions[0])
         changes = [self.spark.read.schema(whole.schema).parquet(path) for path in versions[1:]]
-        whole, *changes = (rows.where(is_needed).drop(_BUCKET) for rows in (whole, *changes))
-        return self._overlay(whole, changes)
+        oldest, *later = (rows.where(is_needed).drop(_BUCKET) for rows in [whole, *changes][first:])
+        return self._overlay(oldest, later)
 
     def _write(self, rows: DataFrame, kind: str, tag: str, record: dict | None) -> None:
         if not re.fullmatch(r"[\w-]+", tag):
@@ -109,12 +122,12 @@ class KeyedTable:
 
     def _live_versions(self) -> list[str]:
         """Paths of the last whole version and of the changes after it, oldest first."""
-        versions = []
+        versions, replaced_from = [], math.inf
         for path in reversed(self._versions()):
-            if folders.is_complete(self.spark, path):
+            oldest, own = _numbers_covered(path)
+            if own < replaced_from and folders.is_complete(self.spark, path):
                 versions.insert(0, path)
-                if path.split(".")[-2] == _WHOLE:
-                    break
+                replaced_from = oldest
         return versions
 
     def _overlay(self, whole: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
@@ -126,3 +139,10 @@ class KeyedTable:
         newest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         untouched = whole.join(changed, list(self.key), "left_anti")
         return untouched.select(whole.columns).union(newest.select(whole.columns))
+
+
+def _numbers_covered(version: str) -> tuple[int, int]:
+    """The number of the oldest version whose rows this one takes in, and its own."""
+    own, kind, _ = version.rpartition("/")[2].split(".")
+    oldest = {_WHOLE: "0", _CHANGES: own}.get(kind, kind.removeprefix(_SINCE))
+    return int(oldest), int(own)
