@@ -58,13 +58,6 @@ def _day(text: str) -> int | datetime.date:
     return int(text) if text.lstrip("-").isdigit() else datetime.date.fromisoformat(text)
 
 
-def _table_path(text: str) -> tuple[str, str]:
-    name, _, path = text.partition("=")
-    if name not in _TABLES or not path:
-        raise argparse.ArgumentTypeError(f"give NAME=PATH for one of {', '.join(_TABLES)}")
-    return name, path
-
-
 def _scaler(text: str) -> Callable:
     if text not in _SCALERS:
         raise argparse.ArgumentTypeError(f"choose from {', '.join(_SCALERS)}")
