@@ -50,12 +50,13 @@ class Mix:
         counted = self.sizes.join(never_broadcast(taken), "row", "left")
         return counted.fillna({"taken": 0}).drop("row", "identity")
 
-    def whole_documents(self) -> DataFrame:
+    def whole_documents(self, copies_per_part: int = 65_536) -> DataFrame:
         """The input rows, each as often as the mix takes it.
 
         The mix cuts at most one copy per source short; that copy stays if half of it is taken.
+        Equal rows travel as one, which many tasks repeat in parts of ``copies_per_part``.
         """
-        copies = (
+        copies = stored(
             self.schedule.groupBy("identity", "row", "epoch", "size")
             .agg(F.sum("n_words").alias("taken"))
             .where(2 * F.col("taken") >= F.col("size"))
@@ -63,12 +64,12 @@ class Mix:
             .agg(F.count("*").alias("n_copies"))
         )
         rows = self.docs.select(F.struct("*").alias("row"), self.identity.alias("identity"))
-        return (
-            one_row_per(rows, "identity")
-            .join(never_broadcast(copies), "identity")
-            .select("row", F.explode(F.sequence(F.lit(1), "n_copies")))
-            .select("row.*")
-        )
+        wanted = one_row_per(rows, "identity").join(never_broadcast(copies), "identity")
+        is_common = F.col("n_copies") > copies_per_part
+        if not copies.where(is_common).isEmpty():
+            parts = _dealt_in_parts(wanted.where(is_common), copies_per_part)
+            wanted = wanted.where(~is_common).union(parts)
+        return wanted.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
 
 
 def mix_sources(
@@ -144,6 +145,18 @@ def golden_stride(n_slots: int) -> int:
     return min(nearby, key=lambda stride: (unevenness(stride), abs(stride - ideal)))
 
 
+def _dealt_in_parts(wanted: DataFrame, copies_per_part: int) -> DataFrame:
+    """Split each row's ``n_copies`` between rows that lie in different tasks."""
+    # A row here stands for many, so Spark must not merge partitions for looking small.
+    n_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    remaining = F.explode(F.sequence("n_copies", F.lit(1), F.lit(-copies_per_part)))
+    return (
+        wanted.withColumn("n_copies", remaining)
+        .repartition(n_tasks, "identity", "n_copies")
+        .withColumn("n_copies", F.least("n_copies", F.lit(copies_per_part)))
+    )
+
+
 def _count_words(texts: pa.Array) -> list[np.ndarray]:
     data, bounds = flat_bytes(texts)
     return [np.diff(find_words(~is_space(data), bounds).bounds)]

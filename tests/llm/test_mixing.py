@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nextbuy.llm import jobs
 from nextbuy.llm.mixing import capped_shares, golden_stride, mix_sources
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_rows, words_of
-from tests.support import rows
+from tests.support import assert_rows, rows
 
 DOCUMENTS = [
     *[(n, prose(n, 5 + n % 23), ["b", "B", "é", "b", None][n % 5]) for n in range(150)],
@@ -98,3 +99,11 @@ def test_nothing_to_mix(spark, documents):
     mix = mix_sources(corpus(spark, documents), [1])
     assert [(row.target, row.taken) for row in mix.taken().collect()] == [(0, 0)] * len(documents)
     assert mix.whole_documents().isEmpty()
+
+
+def test_a_very_common_row_is_repeated_by_many_tasks(spark):
+    documents = [(1, "a b", "s")] * 103 + [(2, "c", "s")] * 5 + [(3, "d", "s")]
+    mixed = mix_sources(corpus(spark, documents), [1], 2.0).whole_documents(copies_per_part=10)
+    assert_rows(mixed.select("doc_id", "text", "source"), documents * 2)
+    tasks = mixed.select("doc_id", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in tasks if row.doc_id == 1}) >= 4
