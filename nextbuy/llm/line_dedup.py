@@ -40,8 +40,8 @@ def drop_repeated_lines(
         .agg(F.count("*").alias("n_documents"), F.min("doc_id").alias("owner"))
         .where(F.col("n_documents") >= min_documents)
     )
-    # Joining two stored tables lets Spark split the partition of a very common line.
-    losses = (
+    # Joining with stored tables lets Spark split the partition of a very common line or row.
+    losses = stored(
         lines.join(never_broadcast(stored(repeated)), _HASH)
         .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
         .groupBy(F.struct("doc_id", "text_hash").alias("document"))
