@@ -2,7 +2,8 @@
 
 Toxic documents, repeated lines and near duplicates are removed; the rest is mixed to the source
 weights and packed. Each stage is written as Parquet and read again by the next, so the loss of an
-executor never costs more than the stage that is running.
+executor never costs more than the stage that is running. With ``--stages`` these tables are kept,
+and a run that was stopped goes on after its last finished stage.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR NEW_RESULT_DIR
 """
@@ -21,6 +22,7 @@ from nextbuy.llm.near_dedup import drop_near_duplicates
 from nextbuy.llm.packing import pack_pieces
 from nextbuy.llm.tokenizing import cut_pieces
 from nextbuy.session import build_session
+from nextbuy.sources import folders
 from nextbuy.workspace import stored
 
 
@@ -88,9 +90,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's table in ``stages_dir`` and reuse the finished ones.
+
+    Once a stage has to run, so do all after it. The folder refuses inputs of another place or size.
+    """
+    inputs = {name: f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")}
+    made_from = {
+        name: f"{folders.size_in_bytes(spark, path)} bytes at {folders.full_uri(spark, path)}"
+        for name, path in inputs.items()
+    }
+    folders.dedicate(spark, stages_dir, made_from)
+
+    docs, may_reuse = recipe.read_documents(spark, sf_dir), True
+    for name, stage in STAGES:
+        folder = f"{stages_dir}/{name}"
+        table = folders.newest_complete(spark, folder) if may_reuse else None
+        if table is None:
+            table, may_reuse = f"{folder}/{folders.next_version(spark, folder)}", False
+            stage(spark, docs, sf_dir).write.parquet(table, compression="zstd")
+            folders.mark_complete(spark, table)
+        docs = spark.read.parquet(table)
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("result", help="new folder to store the packed pieces in, as Parquet")
+    parser.add_argument("--stages", help="folder to keep each stage's table in and to resume from")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.result)
+    if options.stages:
+        packed = run_resumably(build_session(), options.data_dir, options.stages)
+    else:
+        packed = run(build_session(), options.data_dir)
+    packed.write.parquet(options.result)

@@ -4,9 +4,11 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from nextbuy.sources.folders import MismatchError
 from nextbuy.workspace import stored
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose
 from tests.llm.test_packing import plain_pieces, sequences_of
@@ -49,3 +51,31 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     write_labels(tmp_path, {})
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, stages_dir, begun = str(tmp_path), str(tmp_path / "stages"), []
+    write_labels(tmp_path, {})
+    corpus(spark, [(1, "a"), (2, "b")]).write.parquet(f"{data_dir}/documents.parquet")
+
+    def run_failing_in(failing: str | None):
+        def appending(name: str):
+            def stage(spark, docs, sf_dir):
+                begun.append(name)
+                suffix = F.raise_error("stopped") if name == failing else F.lit(name)
+                return docs.withColumn("text", F.concat("text", suffix))
+
+            return name, stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "xyz")))
+        return corpus_pipeline.run_resumably(spark, data_dir, stages_dir).select("doc_id", "text")
+
+    with pytest.raises(Exception, match="stopped"):
+        run_failing_in("y")
+    for _ in range(2):
+        assert_rows(run_failing_in(None), [(1, "axyz"), (2, "bxyz")])
+        assert begun == list("xyyz")
+
+    corpus(spark, [(3, "c")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(MismatchError, match="documents"):
+        run_failing_in(None)
