@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from nextbuy.cli import CommandLine
-from nextbuy.llm import jobs
+from nextbuy.llm import cleaning, jobs
 
 COMMAND_LINE = CommandLine(
     "nextbuy.llm",
     "Deduplicate, filter, mix and pack a text corpus on Spark.",
-    modules=[jobs],
+    modules=[jobs, cleaning],
     options={
         "output": {"help": "folder that the job writes its files to"},
         "model_dir": {"help": "folder of a saved model to use, instead of learning from labels"},

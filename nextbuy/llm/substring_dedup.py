@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +98,21 @@ def drop_repeated_passages(
     return map_texts(marked, _cut_out, schema, ["bytes", "spans"])
 
 
+def without_repeated_passages(
+    docs: DataFrame, min_bytes: int = 200, text_column: str = "text"
+) -> DataFrame:
+    """Every row with all its columns, and the text that ``drop_repeated_passages`` leaves of it.
+
+    A character that loses any of its bytes goes whole. A null text becomes empty.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    rows = rows.withColumn("row", F.col("row").withField(text_column, F.lit("")))
+    cleaned = drop_repeated_passages(rows, min_bytes, id_column="row")
+    decoded = map_texts(cleaned, _decode_kept, "text string", ["kept", "removed"])
+    row = F.col("doc_id").withField(text_column, F.col("text"))
+    return decoded.select(row.alias("row")).select("row.*")
+
+
 def window_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Each window's anchor, and whether the substring that ends the window has that hash."""
     n_read = min(anchor_bytes, 8)
@@ -263,3 +278,15 @@ def _cut_out(texts: pa.Array, sorted_spans: pa.Array) -> list[pa.Array]:
         removed.append(list(zip(edges[::2], edges[1::2])))
         kept.append(b"".join(text[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], None])))
     return [pa.array(removed, pa.list_(_SPAN)), pa.array(kept, pa.binary())]
+
+
+def _decode_kept(kept: pa.Array, removed: pa.Array) -> list[pa.Array]:
+    """Decode the pieces between cuts one by one, so that two half characters never make a third."""
+    texts = []
+    for own, spans in zip(python_values(kept), removed.to_pylist()):
+        cuts, n_removed = [0], 0
+        for span in spans:
+            cuts.append(span["start"] - n_removed)
+            n_removed += span["end"] - span["start"]
+        texts.append("".join(own[a:b].decode(errors="ignore") for a, b in pairwise([*cuts, None])))
+    return [pa.array(texts, pa.string())]

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from nextbuy.llm.batches import never_broadcast, slices
+from nextbuy.llm.batches import never_broadcast, one_row_per, slices
 from nextbuy.llm.seekable import SeekableReader, SeekableWriter
 from nextbuy.llm.warc_records import RESPONSE, REVISIT, Record, parse, serialize
+from nextbuy.operators.joins import semi_join
 from nextbuy.sources import folders
 from nextbuy.workspace import stored
 
@@ -141,6 +142,21 @@ def payload_manifest(records: DataFrame) -> DataFrame:
     return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """Per record its ``page_id``, ``url`` and ``html``; only revisited payloads are shuffled.
+
+    A revisit gets the payload of its response, or null if that is not among the records.
+    """
+    records = stored(records)
+    responses = records.where(F.col("record_type") == RESPONSE)
+    revisits = records.where(F.col("record_type") == REVISIT).drop("payload")
+    payloads = responses.select(F.col("record_id").alias("original_id"), "payload")
+    revisited = semi_join(payloads, revisits.select("original_id").distinct(), "original_id")
+    originals = stored(one_row_per(revisited, "original_id"))
+    both = responses.unionByName(revisits.join(never_broadcast(originals), "original_id", "left"))
+    return both.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """One ``Record`` per page. Copies are found on digests, so no payload moves by its content."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
