@@ -25,7 +25,9 @@ class _Stock:
         self._last_shown = [queue[-1] for queue in self.queues]
         self._is_crowd = stock["is_crowd"].to_pylist()
         self._vectors = as_matrix(stock["vector"], width)
-        self._rivals = stock["rival"].to_pylist() if "rival" in stock.column_names else None
+        rivals = stock["rival"] if "rival" in stock.column_names else pa.nulls(len(stock))
+        self._rivals = [each and (each["remoteness"], each["id"]) for each in rivals.to_pylist()]
+        self._n_measured = [0] * len(stock)
         self._waiting_vectors = np.empty((n_seekers, width))
         self._waiting_ids = []
 
@@ -41,13 +43,25 @@ class _Stock:
         self._waiting_ids.append(member)
 
     def is_first_in_line(self, group: int, claim: Claim) -> bool:
-        rival = self._rivals and self._rivals[group]
-        if rival and (rival["remoteness"], rival["id"]) < claim:
-            return False
-        waiting = self._waiting_vectors[: len(self._waiting_ids)]
+        if not self._is_outbid(group, claim):
+            self._measure_newly_waiting(group)
+        return not self._is_outbid(group, claim)
+
+    def _is_outbid(self, group: int, claim: Claim) -> bool:
+        return self._rivals[group] is not None and self._rivals[group] < claim
+
+    def _measure_newly_waiting(self, group: int) -> None:
+        """Bring the group's earliest rival up to date; no point is measured against it twice."""
+        start, stop = self._n_measured[group], len(self._waiting_ids)
+        if start == stop:
+            return
+        waiting = self._waiting_vectors[start:stop]
         levels = remoteness(squared_distances(waiting, self._vectors[group]))
-        near = np.flatnonzero(levels <= claim[0])
-        return all(claim < (levels[row], self._waiting_ids[row]) for row in near)
+        nearest = start + np.flatnonzero(levels == levels.min())
+        claim = levels.min(), min(self._waiting_ids[row] for row in nearest)
+        self._n_measured[group] = stop
+        if not self._is_outbid(group, claim):
+            self._rivals[group] = claim
 
 
 def certain_pairs(seekers: pa.Table, offered: pa.Table) -> Iterator[tuple[object, object, float]]:
