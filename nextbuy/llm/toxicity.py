@@ -8,7 +8,6 @@ non-negative positive-unlabelled learning. A score depends on the text alone.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -20,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import (
+    bounds_of,
     expand,
     flat_bytes,
     id_and_text,
     map_texts,
-    python_values,
     run_bounds,
     slices,
 )
@@ -61,14 +60,14 @@ class Cues:
     hashes: np.ndarray
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """How often each text holds each cue, up to 255 times, and how many words it has."""
+        """How often each text holds each cue, and how many words it has."""
         text, terms, n_words = _terms(texts)
         maybe = np.flatnonzero(self._filter[(terms >> (64 - _FILTER_BITS)).view(np.int64)])
         text, terms = text[maybe], terms[maybe]
         cue = np.searchsorted(self.hashes[:-1], terms)
         cells = (text * len(self.hashes) + cue)[self.hashes[cue] == terms]
         counts = np.bincount(cells, minlength=len(texts) * len(self.hashes))
-        return np.minimum(counts, 255).astype(np.uint8).reshape(len(texts), -1), n_words
+        return counts.reshape(len(texts), -1), n_words
 
     @cached_property
     def _filter(self) -> np.ndarray:
@@ -155,21 +154,26 @@ def train_toxicity_model(
 
     def count_cues(texts: pa.Array) -> list:
         counts, n_words = cues.count(texts)
-        return [pa.array([zlib.compress(mostly_zeros, 1) for mostly_zeros in counts]), n_words]
+        text, cue = np.nonzero(counts)
+        bounds = bounds_of(np.count_nonzero(counts, axis=1))
+        held = pa.array(cue, pa.int16()), pa.array(counts[text, cue], pa.int32())
+        return [*(pa.ListArray.from_arrays(bounds, values) for values in held), n_words]
 
-    schema = "counts binary, n_words bigint"
+    schema = "cues array<smallint>, counts array<int>, n_words bigint"
     counted = map_texts(examples, count_cues, schema, slice_bytes=_TERM_SLICE_BYTES).toArrow()
     counted = counted.sort_by("doc_id").combine_chunks().to_batches()[0]
-    counts = np.empty((len(counted), len(cues.hashes)), np.uint8)
-    for own, packed in zip(counts, python_values(counted["counts"])):
-        own[:] = np.frombuffer(zlib.decompress(packed), np.uint8)
-    n_words = counted["n_words"].to_numpy()
+    held_cues, held_counts = (counted[name].values.to_numpy() for name in ("cues", "counts"))
+    bounds, n_words = counted["cues"].offsets.to_numpy(), counted["n_words"].to_numpy()
     positive, unlabelled = (pc.indices_nonzero(counted[role]).to_numpy() for role in _ROLES)
     penalty = np.full_like(start, _PENALTY * prior / len(positive))
     penalty[0] = 0
 
     def features(rows: np.ndarray) -> np.ndarray:
-        return _features(counts[rows], n_words[rows])
+        text, place = expand(bounds[rows + 1] - bounds[rows])
+        held = bounds[rows][text] + place
+        counts = np.zeros((len(rows), len(cues.hashes)), held_counts.dtype)
+        counts[text, held_cues[held]] = held_counts[held]
+        return _features(counts, n_words[rows])
 
     return ToxicityModel(cues, fit_linear(features, positive, unlabelled, prior, start, penalty))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from nextbuy.llm import recipe
 from nextbuy.sources.folders import MismatchError
 from nextbuy.workspace import stored
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose
@@ -47,6 +48,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert sequences_of(after["sequence_packing"], 1024)
 
 
+def test_a_toxic_text_repeated_to_a_million_words_is_still_dropped(spark, tmp_path):
+    documents = [(n, prose(n, 40) if n % 5 else insulting(n)) for n in range(150)]
+    documents += [(200 + n, " ".join([text] * 25_000)) for n, text in documents[:2]]
+    write_labels(tmp_path, {n: int(n % 5 == 0) for n in range(100)})
+    docs = corpus(spark, documents)
+    scores = recipe.toxicity_model(docs, str(tmp_path)).score(docs.where("doc_id >= 200"))
+    assert {row.doc_id: row.predicted for row in scores.collect()} == {200: 1, 201: 0}
+    kept = corpus_pipeline.toxicity(spark, docs, str(tmp_path))
+    assert_rows(kept.select("doc_id"), [(key,) for key, _ in documents if key % 5])
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_labels(tmp_path, {})
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))

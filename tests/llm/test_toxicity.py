@@ -59,6 +59,19 @@ def test_toxic_documents_among_the_unlabelled_are_found_from_a_bounded_sample(sp
     assert rows(clean) == rows(docs.where("doc_id IS NULL OR doc_id % 5 != 0"))
 
 
+def test_long_examples_are_fitted_on_all_their_cues(spark):
+    # Made-up abuse in texts of one length, which differ only in how often they hold it.
+    def text(n_insults: int) -> str:
+        return "zorgle " * n_insults + "ok " * (2000 - n_insults)
+
+    def weights(n_insults: int) -> list[float]:
+        documents = [(n, text(0 if n % 5 else n_insults)) for n in range(100)]
+        docs, confirmed = corpus(spark, documents), corpus(spark, documents[::5])
+        return train_toxicity_model(docs, confirmed, prior=0.2).weights.tolist()
+
+    assert weights(300) != weights(300 + 1024)
+
+
 def test_a_much_repeated_row_does_not_crowd_out_the_other_examples(spark):
     documents = [(n, prose(n, 40) if n % 5 else insulting(n)) for n in range(100)]
     confirmed = corpus(spark, documents[::5])
