@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from nextbuy.config import BoostingSettings
 from nextbuy.modeling.trees import descend, level_nodes, probability, staged_log_odds, unsplit_trees
-from nextbuy.workspace import shared_folder
+from nextbuy.workspace import materialize, shared_folder
 
 # The fold that an ensemble leaves out if it is fitted on all rows.
 NO_FOLD = -1
 
-_BINNING_ROWS = 1_000_000
 _BLOCK_ROWS = 8192
 _ROW_FITS_PER_TASK = 200_000
 _HISTOGRAM_CELLS_PER_PASS = 1 << 20
@@ -47,7 +46,7 @@ def grow(rows: DataFrame, n_rows: int, n_features: int, fits: Sequence[Fit]) ->
     """The trees of each fit. ``rows`` has ``key_hash``, ``label``, ``fold`` and ``values``."""
     shared_folder(rows.sparkSession)
     binnings = sorted({(fit.left_out, fit.settings.max_bins) for fit in fits})
-    thresholds = _bin_thresholds(rows, n_rows, n_features, binnings)
+    thresholds = _bin_thresholds(rows, n_features, binnings)
     ensembles = [_Ensemble(fit, thresholds[fit.left_out, fit.settings.max_bins]) for fit in fits]
     n_cells = n_features * max(fit.settings.max_bins << fit.settings.max_depth for fit in fits)
     at_once = max(_HISTOGRAM_CELLS_PER_PASS // n_cells, 1)
@@ -144,28 +143,43 @@ class _Ensemble:
 
 
 def _bin_thresholds(
-    rows: DataFrame, n_rows: int, n_features: int, binnings: list[tuple[int, int]]
+    rows: DataFrame, n_features: int, binnings: list[tuple[int, int]]
 ) -> dict[tuple[int, int], np.ndarray]:
     """Per fold left out and number of bins, the least value of each bin of each feature.
 
-    They come from about ``_BINNING_ROWS`` rows at most, which bounds the windows. A value weighs
-    the root of its count, so that a very common one leaves bins for the others.
+    They come from the value counts of all rows. A value weighs the root of its count, so that a
+    very common one leaves bins for the others. The weights are added up in slices of the values'
+    range, so that no task has to sort all values of a feature.
     """
     options = F.array(*[F.struct(F.lit(fold), F.lit(n_bins)) for fold, n_bins in binnings])
     feature = ["left_out", "max_bins", "feature"]
-    everything = Window.partitionBy(*feature)
-    rising = everything.orderBy("value")
-    middle = (F.sum("weight").over(rising) - F.col("weight") / 2) / F.sum("weight").over(everything)
-    has_room = F.count("*").over(everything) <= F.col("max_bins")
-    quantile = F.floor(middle * F.col("max_bins"))
-    found = (
-        rows.where(F.pmod("key_hash", F.lit(n_rows)) < _BINNING_ROWS)
-        .select("fold", F.posexplode("values").alias("feature", "value"))
+    weights = materialize(
+        rows.select("fold", F.posexplode("values").alias("feature", "value"))
         .select("*", F.inline(options).alias("left_out", "max_bins"))
         .where((F.col("fold") != F.col("left_out")) & F.col("value").isNotNull())
         .groupBy(*feature, "value")
         .agg(F.ceil(F.sqrt(F.count("*"))).alias("weight"))
-        .withColumn("bin", F.when(has_room, F.row_number().over(rising)).otherwise(quantile))
+        .repartitionByRange(*feature, "value")
+        .withColumn("slice", F.spark_partition_id())
+    )
+    everything = Window.partitionBy(*feature)
+    slices = (
+        weights.groupBy(*feature, "slice")
+        .agg(F.count("*").alias("n_values"), F.sum("weight").alias("weight"))
+        .select(
+            *feature,
+            "slice",
+            (F.sum("weight").over(everything.orderBy("slice")) - F.col("weight")).alias("before"),
+            F.sum("weight").over(everything).alias("total"),
+            (F.sum("n_values").over(everything) <= F.col("max_bins")).alias("has_room"),
+        )
+    )
+    rising = Window.partitionBy(*feature, "slice").orderBy("value")
+    middle = (F.col("before") + F.sum("weight").over(rising) - F.col("weight") / 2) / F.col("total")
+    quantile = F.floor(middle * F.col("max_bins"))
+    found = (
+        weights.join(slices, [*feature, "slice"])
+        .withColumn("bin", F.when(F.col("has_room"), F.col("value")).otherwise(quantile))
         .groupBy(*feature, "bin")
         .agg(F.min("value").alias("value"))
         .groupBy(*feature)

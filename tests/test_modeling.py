@@ -64,6 +64,25 @@ def test_a_gap_is_not_a_zero(spark):
     assert rows(model.feature_importance(spark)) == [("a", 1, 1.0, 1)]
 
 
+def test_a_very_rare_value_among_over_a_million_rows_gets_its_own_split(spark):
+    # These few rows come last by their key's hash, so a sample drawn by that hash misses them.
+    rare = "int(pmod(xxhash64(id), 1050000) >= 1049900)"
+    table = spark.range(1_050_000).selectExpr("id AS cust_no", f"{rare} AS a", f"{rare} AS label")
+    model = train_boosted_trees(table, FeatureLayout(("a",)), replace(QUICK, n_trees=1))
+    assert rows(model.feature_importance(spark)) == [("a", 1, 1.0, 1)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_values_spread_over_many_tasks_are_binned_by_their_exact_weights(spark):
+    table = spark.range(5000).selectExpr("0 AS fold", "array(double(floor(sqrt(id)))) AS values")
+    found = growing._bin_thresholds(table, 1, [(growing.NO_FOLD, 8)])
+    values, counts = np.unique(np.floor(np.sqrt(np.arange(5000))), return_counts=True)
+    weights = np.ceil(np.sqrt(counts))
+    bins = np.floor((np.cumsum(weights) - weights / 2) / weights.sum() * 8)
+    least = values[np.unique(bins, return_index=True)[1]]
+    assert found[growing.NO_FOLD, 8].tolist() == [[-np.inf, *least[1:]]]
+
+
 def test_buyers_weigh_more(spark):
     table = spark.range(100).selectExpr("id AS cust_no", "0 AS a", "int(id < 40) AS label")
     for weight, prediction in ((1, 0), (3, 1)):
