@@ -14,6 +14,10 @@ COMMAND_LINE = CommandLine(
         "model_dir": {"help": "folder of a saved model to use, instead of learning from labels"},
         "save_model": {"help": "folder to save the model to"},
         "tokenizer": {"help": "tokenizer file; by default one in TOKENIZER_DIR"},
+        "tokenizers": {"nargs": 2, "help": "two tokenizer files; by default in TOKENIZER_DIR"},
+        "min_words": {"type": int, "help": "least length of a periodic run"},
+        "min_repeats": {"type": int, "help": "least number of periods in a run"},
+        "mask": {"help": "text that takes the place of a secret"},
         "similarity": {"type": float, "help": "least similarity of near duplicates"},
         "min_bytes": {"type": int, "help": "least length of a repeated passage"},
         "sequence_length": {"type": int, "help": "tokens per training sequence"},

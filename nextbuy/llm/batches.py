@@ -130,6 +130,12 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def struct_lists(bounds: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """A list of structs per item, from one flat array per field."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(bounds, structs)
+
+
 def python_values(column: pa.Array) -> list:
     """The strings or bytes of a column; several times quicker than ``to_pylist``."""
     return column.to_numpy(zero_copy_only=False).tolist()

@@ -16,6 +16,8 @@ from nextbuy.llm.line_dedup import drop_repeated_lines
 from nextbuy.llm.mixing import mix_sources
 from nextbuy.llm.near_dedup import NearDuplicateSearch, drop_near_duplicates
 from nextbuy.llm.packing import assemble_sequences, pack_pieces
+from nextbuy.llm.periodic_runs import RunSearch, collapse_runs
+from nextbuy.llm.secret_scan import mask_secrets
 from nextbuy.llm.substring_dedup import without_repeated_passages
 from nextbuy.llm.tokenizing import cut_pieces
 from nextbuy.llm.toxicity import ToxicityModel
@@ -42,6 +44,19 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int
     return _measured(without_repeated_passages(recipe.read_documents(spark, data_dir), min_bytes))
 
 
+def remove_periodic_runs(
+    spark: SparkSession, data_dir: str, min_words: int = 24, min_repeats: int = 3
+) -> DataFrame:
+    """All documents, with each stretch of words that repeats back to back left only once."""
+    docs = recipe.read_documents(spark, data_dir)
+    return _measured(collapse_runs(docs, RunSearch(min_words, min_repeats)))
+
+
+def remove_secrets(spark: SparkSession, data_dir: str, mask: str = "[SECRET]") -> DataFrame:
+    """All documents, with their passwords, keys, tokens and card numbers masked."""
+    return _measured(mask_secrets(recipe.read_documents(spark, data_dir), mask))
+
+
 def remove_near_duplicates(
     spark: SparkSession, data_dir: str, similarity: float = 0.75
 ) -> DataFrame:

@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm import recipe, warc
+from nextbuy.llm import alignment, recipe, warc
 from nextbuy.llm.embedding_dedup import embedding_duplicates
 from nextbuy.llm.fingerprints import fingerprint_documents
 from nextbuy.llm.line_dedup import drop_repeated_lines
 from nextbuy.llm.mixing import mix_sources
 from nextbuy.llm.near_dedup import NearDuplicateSearch, near_duplicates
 from nextbuy.llm.packing import pack_pieces
+from nextbuy.llm.periodic_runs import RunSearch, find_runs, run_report
+from nextbuy.llm.secret_scan import find_secrets, secret_report
 from nextbuy.llm.substring_dedup import drop_repeated_passages
 from nextbuy.llm.token_counts import count_tokens
 from nextbuy.llm.tokenizing import cut_pieces
@@ -149,3 +151,46 @@ def substring_dedup(spark: SparkSession, data_dir: str, min_bytes: int = 200) ->
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def periodic_runs(
+    spark: SparkSession, data_dir: str, min_words: int = 24, min_repeats: int = 3
+) -> DataFrame:
+    """Each document's stretches of words that repeat back to back, and the most repeated one."""
+    docs = recipe.read_documents(spark, data_dir)
+    return run_report(find_runs(docs, RunSearch(min_words, min_repeats)))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys, tokens or card numbers."""
+    return secret_report(find_secrets(recipe.read_documents(spark, data_dir)))
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, tokenizers: Sequence[str] | None = None
+) -> DataFrame:
+    """Each document's ids under two tokenizers, with the tokens that overlap and their groups."""
+    return alignment.align_tokens(recipe.read_documents(spark, data_dir), *_two_files(tokenizers))
+
+
+def token_pair_counts(
+    spark: SparkSession, data_dir: str, tokenizers: Sequence[str] | None = None
+) -> DataFrame:
+    """A map between two vocabularies: in how many documents each pair of ids is linked."""
+    docs = recipe.read_documents(spark, data_dir)
+    return alignment.pair_counts(alignment.link_tokens(docs, *_two_files(tokenizers)))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizers: Sequence[str] | None = None
+) -> DataFrame:
+    """How each document's tokens link up under two tokenizers, and how usual those links are."""
+    linked = alignment.link_tokens(recipe.read_documents(spark, data_dir), *_two_files(tokenizers))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    judged = alignment.with_link_support(linked.withColumn("groups_sha256", digest).drop("groups"))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return judged.select("doc_id", *counts, "groups_sha256")
+
+
+def _two_files(tokenizers: Sequence[str] | None) -> Sequence[str]:
+    return tokenizers or list(map(recipe.tokenizer_path, recipe.ALIGNED_TOKENIZERS))

@@ -19,6 +19,7 @@ END_OF_DOCUMENT = 2
 # The files that are used from the folder named by TOKENIZER_DIR, unless a job is given another.
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+ALIGNED_TOKENIZERS = (PACKING_TOKENIZER, COUNTING_TOKENIZER)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

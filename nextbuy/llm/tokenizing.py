@@ -85,7 +85,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
+        self._by_word = is_plain_byte_level(json.loads(definition))
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         if self._by_word:
             encode = partial(_encode_words, tokenizer, _token_bytes(tokenizer))
@@ -96,7 +96,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
         data, bounds = flat_bytes(texts)
-        cuts = _word_ends(data) if self._by_word else bounds[:0]
+        cuts = word_ends(data) if self._by_word else bounds[:0]
         for token in self._added:
             holds_token = pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
             if holds_token.any():
@@ -106,7 +106,7 @@ class Encoder:
         return id_bytes.view(TOKEN_ID), byte_bounds[segment_bounds] // TOKEN_ID.itemsize
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
+def is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
@@ -120,7 +120,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray) -> np.ndarray:
     """Byte positions at which the byte-level pattern is certain to split.
 
     These are an ASCII non-letter after a letter, and white space after a visible ASCII character.
