@@ -90,6 +90,8 @@ class BoostingSettings:
 
     Rows and features are drawn anew for each tree. A leaf's weight is its weighted sum of
     p(1 - p), the penalties shrink leaf values, and a feature has ``max_bins`` ranges to split by.
+    Successive trees overlap in their passes over the rows. ``level_by_level`` finishes each one
+    before it begins the next, which fits slightly closer in ``max_depth + 1`` times the passes.
     """
 
     n_trees: int = 50
@@ -103,6 +105,7 @@ class BoostingSettings:
     l2_penalty: int = 4
     max_bins: int = 32
     seed: int = 8765
+    level_by_level: bool = False
 
     def __post_init__(self) -> None:
         ranges = {

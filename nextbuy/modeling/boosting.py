@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY, BoostingSettings
 from nextbuy.functions.levels import threshold_score
 from nextbuy.functions.rows import array_literal, literal_rows
-from nextbuy.modeling.growing import Fit, grow
-from nextbuy.modeling.trees import NODE, as_rows, probability, staged_log_odds
+from nextbuy.modeling import expressions
+from nextbuy.modeling.growing import Finish, Fit, grow
+from nextbuy.modeling.trees import NODE
 from nextbuy.operators.feature_tables import FeatureLayout
 from nextbuy.sources import folders
 from nextbuy.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_MODEL_FILE = "model.json"
+
+# A version with this file was held against an earlier one, and names the one that is in use.
+CONTEST_FILE = "contest.json"
+
 
 class UnfitCohortError(ValueError):
     """The training rows lack a class. ``only_label`` is the one they have, if any."""
@@ -66,9 +71,17 @@ class TrainingSet:
             raise UnfitCohortError(self.n_negative, self.n_positive, needed)
 
     def fit(self, fits: Sequence[Fit]) -> list[PurchaseModel]:
-        """One model per fit, all grown in the same passes over the rows."""
-        grown = grow(self.rows, self.n_negative + self.n_positive, len(self.layout.features), fits)
-        return [PurchaseModel(trees, self.layout, fit.settings) for trees, fit in zip(grown, fits)]
+        """One model per fit, grown in shared passes over the rows."""
+
+        def as_models(grown: Mapping[Fit, np.ndarray]) -> list[PurchaseModel]:
+            return [PurchaseModel(trees, self.layout, fit.settings) for fit, trees in grown.items()]
+
+        return self.grow(fits, as_models)
+
+    def grow(self, fits: Sequence[Fit], finish: Finish) -> list:
+        """What ``finish`` makes of each fit's trees, which are not kept beyond their turn."""
+        n_rows = self.n_negative + self.n_positive
+        return grow(self.rows, n_rows, len(self.layout.features), fits, finish)
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,8 +94,9 @@ class PurchaseModel:
     fitted_with: Mapping[str, object] = field(default_factory=dict)
 
     def predict_probability(self, table: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1."""
-        return table.withColumn("score", self._scores([len(self.trees)])[0])
+        """Add ``score``, the probability of label 1, as a plain column expression."""
+        log_odds = expressions.leaf_sum(self.trees, self.layout.features, self.trees["value"])
+        return table.withColumn("score", expressions.probability(log_odds))
 
     def predict_class(self, table: DataFrame, threshold: float = DEFAULTS.threshold) -> DataFrame:
         """Add ``score`` and a ``prediction`` that is 1 where it is strictly above the threshold."""
@@ -91,19 +105,14 @@ class PurchaseModel:
 
     def predict_by_stage(self, table: DataFrame, stages: list[int]) -> DataFrame:
         """Per row and number of trees in ``stages``, the ``score`` of the first ``n_trees``."""
-        staged = {"n_trees": array_literal(stages, "int"), "score": self._scores(stages)}
-        return table.withColumns(staged).select(*table.columns, F.inline(F.arrays_zip(*staged)))
-
-    def per_row(self, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
-        """An array of doubles per row, computed on matrices of the model's feature values."""
-        n_features = len(self.layout.features)
-
-        def on_batch(values: pa.Array) -> pa.Array:
-            results = compute(as_rows(values, n_features)).astype(float)
-            rows = pa.FixedSizeListArray.from_arrays(results.ravel(), results.shape[1])
-            return rows.cast(pa.list_(pa.float64()))
-
-        return F.arrow_udf(on_batch, "array<double>")(self.layout.values_with_gaps())
+        steps = expressions.leaf_array(self.trees, self.layout.features, self.trees["value"])
+        log_odds = F.aggregate(F.slice("_steps", 1, "n_trees"), F.lit(0.0), lambda a, b: a + b)
+        return (
+            table.withColumn("_steps", steps)
+            .withColumn("n_trees", F.explode(array_literal(stages, "int")))
+            .withColumn("score", expressions.probability(log_odds))
+            .drop("_steps")
+        )
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Every feature's number of splits, share of the gain and rank by splits."""
@@ -123,26 +132,35 @@ class PurchaseModel:
         return literal_rows(spark, rows)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Add this model to ``folder`` as its newest version; earlier ones stay."""
+        """Add this model to ``folder`` as the version in use; earlier ones stay."""
         path = f"{folder}/{folders.next_version(spark, folder)}"
-        content = asdict(self) | {"trees": self.trees.tolist()}
-        folders.write_json(spark, f"{path}/model.json", content)
+        self.write(spark, path)
         folders.mark_complete(spark, path)
 
+    def write(self, spark: SparkSession, version: str) -> None:
+        """Put the model into a version's folder, which counts only once it is marked complete."""
+        content = asdict(self) | {"trees": self.trees.tolist()}
+        folders.write_json(spark, f"{version}/{_MODEL_FILE}", content)
+
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> PurchaseModel:
-        """The newest completely saved model in ``folder``."""
-        path = folders.newest_complete(spark, folder)
-        saved = path and folders.read_json(spark, f"{path}/model.json")
+    def load(cls, spark: SparkSession, folder: str, version: str | None = None) -> PurchaseModel:
+        """The model in use in ``folder``, or the version of that name."""
+        version = version or version_in_use(spark, folder)
+        saved = version and folders.read_json(spark, f"{folder}/{version}/{_MODEL_FILE}")
         if not saved:
             raise FileNotFoundError(f"{folder} holds no saved model")
         trees = np.array([list(map(tuple, tree)) for tree in saved["trees"]], NODE)
         layout = FeatureLayout(**{part: tuple(names) for part, names in saved["layout"].items()})
         return cls(trees, layout, BoostingSettings(**saved["settings"]), saved["fitted_with"])
 
-    def _scores(self, stages: list[int]) -> Column:
-        trees = self.trees
-        return self.per_row(lambda values: probability(staged_log_odds(trees, values)[:, stages]))
+
+def version_in_use(spark: SparkSession, folder: str) -> str | None:
+    """The name of the newest complete version, or of the earlier one that it lost against."""
+    newest = folders.newest_complete(spark, folder)
+    if newest is None:
+        return None
+    contest = folders.read_json(spark, f"{newest}/{CONTEST_FILE}")
+    return contest["in_use"] if contest else newest.rpartition("/")[2]
 
 
 def train_boosted_trees(

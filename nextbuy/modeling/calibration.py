@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextbuy.modeling.expressions import step_function
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -30,9 +31,4 @@ class Calibration:
 
     def rate(self, score: str) -> Column:
         """The rate at the greatest fitted score not above this one, or else at the least."""
-        later_scores, rates = self.scores[1:], self.rates
-
-        def look_up(scores: pa.Array) -> pa.Array:
-            return pa.array(rates[np.searchsorted(later_scores, scores.to_numpy(), "right")])
-
-        return F.arrow_udf(look_up, "double")(score)
+        return step_function(score, self.scores[1:], self.rates)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import KEY
 from nextbuy.functions.rows import array_literal
 from nextbuy.modeling.boosting import PurchaseModel
-from nextbuy.modeling.trees import depth_of, descend, level_nodes
+from nextbuy.modeling.expressions import leaf_array, leaf_sum
+from nextbuy.modeling.trees import depth_of, level_nodes
 
 
 def explain_scores(
@@ -22,21 +23,20 @@ def explain_scores(
     from ``base_log_odds``, the background's mean, to the log-odds of the row's ``score``.
     """
     trees, features = model.trees, model.layout.features
-    worth, tree = _node_worth(model, background), np.arange(len(trees))
+    worth = _node_worth(model, background)
 
-    def contributions(values: np.ndarray) -> np.ndarray:
-        credits, row = np.zeros(values.shape), np.arange(len(values))[:, None]
-        path = descend(trees, values, depth_of(trees))
-        for parent, child in zip(path, path[1:]):
-            feature = trees["feature"][tree, parent]
-            change = np.where(feature >= 0, worth[tree, child] - worth[tree, parent], 0)
-            np.add.at(credits, (row, feature), change)
-        return credits
+    def contribution(feature: int) -> Column:
+        credit = np.zeros(trees.shape)
+        for node in range(1, trees.shape[1]):
+            parent = (node - 1) // 2
+            change = (worth[:, node] - worth[:, parent]) * (trees["feature"][:, parent] == feature)
+            credit[:, node] = credit[:, parent] + change
+        return leaf_sum(trees, features, credit)
 
     parts = {
         "feature": array_literal(list(features), "string"),
         "feature_value": model.layout.values_with_gaps(),
-        "contribution": model.per_row(contributions),
+        "contribution": F.array(*map(contribution, range(len(features)))),
     }
     base = F.lit(float(worth[:, 0].sum())).alias("base_log_odds")
     explained = model.predict_probability(table).withColumns(parts)
@@ -45,7 +45,7 @@ def explain_scores(
 
 def _node_worth(model: PurchaseModel, background: DataFrame) -> np.ndarray:
     trees, depth = model.trees, depth_of(model.trees)
-    leaves = model.per_row(lambda values: descend(trees, values, depth)[-1])
+    leaves = leaf_array(trees, model.layout.features, np.indices(trees.shape)[1])
     reached = background.select(leaves.alias("leaves")).select(F.posexplode("leaves"))
     n_rows = np.zeros(trees.shape)
     for tree, leaf, count in reached.groupBy(reached.columns).count().collect():

@@ -1,267 +1,246 @@
 """Growing many boosted ensembles in shared passes over one distributed training table.
 
 Trees are grown on sums of the logistic loss's first and second derivatives per node, feature and
-bin (Chen and Guestrin, 2016). Rows stay in their partitions; only these bounded histograms are
-reduced, and all ensembles of a cross-validation or search get theirs from the same pass.
-
-A pass serves one level of each of ``max_depth`` successive trees, so it completes a whole tree.
-A tree's last splits and its leaf values see all earlier trees; its upper splits were chosen one
-pass earlier per level. Sums are integers and samples are drawn by key, so a model depends on
-neither the order nor the partitioning of the rows, nor on what is fitted beside it.
+bin (Chen and Guestrin, 2016). Rows are binned once and stay in their partitions; only these bounded
+histograms are reduced. Of two siblings only the lighter is summed, and the other is the rest of
+their parent. Fits of one shape take a *turn* together, in which one pass serves them all.
+
+A tree takes one pass per level and one for its leaf values. Successive trees overlap, so that every
+pass completes one: a tree's splits then do not know the ``max_depth`` trees before it, but its leaf
+values correct all of them. Samples are drawn by key, so a model depends on neither the order nor
+the partitioning of the rows, nor on what is fitted beside it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, Window
-from pyspark.sql import functions as F
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 
 from nextbuy.config import BoostingSettings
-from nextbuy.modeling.trees import descend, level_nodes, probability, staged_log_odds, unsplit_trees
-from nextbuy.workspace import materialize, shared_folder
+from nextbuy.modeling.binning import BinnedRows, Binning
+from nextbuy.modeling.histograms import (
+    FIXED_POINT,
+    Sampling,
+    Stage,
+    add_sums,
+    stage_sums,
+    with_trees,
+)
+from nextbuy.modeling.trees import level_nodes, unsplit_trees
+from nextbuy.session import run_concurrently
 
 # The fold that an ensemble leaves out if it is fitted on all rows.
 NO_FOLD = -1
 
-_BLOCK_ROWS = 8192
-_ROW_FITS_PER_TASK = 200_000
-_HISTOGRAM_CELLS_PER_PASS = 1 << 20
-_PASSES_PER_CHECKPOINT = 16
-_FIXED_POINT = 1 << 20
+# These bound the histograms and the models that are held or shipped at any time.
+MAX_TURN_CELLS = 1 << 19
+MAX_TURN_NODES = 300_000
+MAX_TURNS_AT_ONCE = 8
+
+_LEAST_ROWS_PER_TASK = 1024
+_MOST_ROW_FITS_PER_TASK = 1 << 24
+
+# A pass walks its rows through the latest trees again, until keeping their sum is the cheaper way.
+_REPEATED_WALKS_PER_TASK = 1 << 20
+_TREES_PER_CHECKPOINT = 32
 
 
 class Fit(NamedTuple):
     settings: BoostingSettings
     left_out: int = NO_FOLD
 
+    @property
+    def binning(self) -> Binning:
+        return self.left_out, self.settings.max_bins
 
-def grow(rows: DataFrame, n_rows: int, n_features: int, fits: Sequence[Fit]) -> list[np.ndarray]:
-    """The trees of each fit. ``rows`` has ``key_hash``, ``label``, ``fold`` and ``values``."""
-    shared_folder(rows.sparkSession)
-    binnings = sorted({(fit.left_out, fit.settings.max_bins) for fit in fits})
-    thresholds = _bin_thresholds(rows, n_features, binnings)
-    ensembles = [_Ensemble(fit, thresholds[fit.left_out, fit.settings.max_bins]) for fit in fits]
-    n_cells = n_features * max(fit.settings.max_bins << fit.settings.max_depth for fit in fits)
-    at_once = max(_HISTOGRAM_CELLS_PER_PASS // n_cells, 1)
-    for start in range(0, len(ensembles), at_once):
-        _grow_together(rows, n_rows, thresholds, ensembles[start : start + at_once])
-    return [ensemble.trees for ensemble in ensembles]
 
+# Takes the trees of a turn's fits, and gives one result per fit.
+Finish = Callable[[Mapping[Fit, np.ndarray]], Sequence]
 
-class _Block(NamedTuple):
-    """Some rows as arrays, with their bins under each binning and log-odds under each ensemble."""
 
-    key_hashes: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
-    values: np.ndarray
-    bins: dict[tuple[int, int], np.ndarray]
-    log_odds: dict[int, np.ndarray]
+def grow(
+    rows: DataFrame, n_rows: int, n_features: int, fits: Sequence[Fit], finish: Finish
+) -> list:
+    """The result of each fit. ``rows`` has ``key_hash``, ``label``, ``fold`` and ``values``."""
+    spark, turns = rows.sparkSession, _turns(fits, n_features)
+    # Every task sends a full set of histograms, so turns side by side beat more tasks per turn.
+    n_slots = spark.sparkContext.defaultParallelism
+    at_once = min(len(turns), n_slots, MAX_TURNS_AT_ONCE)
+    to_be_busy = min(math.ceil(n_slots / at_once), math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
+    n_tasks = max(to_be_busy, math.ceil(n_rows * max(map(len, turns)) / _MOST_ROW_FITS_PER_TASK))
+    binned = BinnedRows.of(rows, n_features, {fit.binning for fit in fits}, n_tasks)
 
+    def take_turn(own: list[Fit]) -> dict:
+        turn = _Turn(own, n_features)
+        _run_passes(turn, binned, math.ceil(n_rows / n_tasks))
+        return dict(zip(own, finish(turn.finished_trees(binned.thresholds)), strict=True))
 
-class _Level(NamedTuple):
-    """A level of a growing tree, with the features and the draw of rows that the tree uses."""
+    results = {}
+    for of_turn in run_concurrently(spark, take_turn, turns, at_once):
+        results |= of_turn
+    return [results[fit] for fit in fits]
 
-    tree: np.ndarray
-    number: int
-    features: np.ndarray
-    row_multiplier: np.uint64
 
+class _Shape(NamedTuple):
+    """What fits must share to take a turn together. A tree begins every ``stride`` passes."""
 
-class _Request(NamedTuple):
-    """What one ensemble needs from a pass; the blocks' log-odds still lack its ``new_trees``."""
-
-    new_trees: np.ndarray
-    levels: list[_Level]
-    left_out: int
+    depth: int
+    n_drawn: int
     max_bins: int
-    row_share: float
-    positive_weight: float
-
-
-class _Ensemble:
-    """The trees of one fit while they grow."""
-
-    def __init__(self, fit: Fit, thresholds: np.ndarray) -> None:
-        self._settings, self._left_out = fit
-        self._thresholds = thresholds
-        self.trees = unsplit_trees(fit.settings.n_trees, fit.settings.max_depth)
-        self.n_passes = fit.settings.n_trees + fit.settings.max_depth - 1
-
-    def request(self, this_pass: int, checkpoint_pass: int) -> _Request:
-        settings, n_features = self._settings, len(self._thresholds)
-        first_new, first_growing = (
-            max(at - settings.max_depth + 1, 0) for at in (checkpoint_pass, this_pass)
-        )
-        n_drawn, levels = max(round(settings.feature_share * n_features), 1), []
-        for tree in range(first_growing, min(this_pass + 1, settings.n_trees)):
-            random = np.random.default_rng([settings.seed, tree])
-            features = np.sort(random.permutation(n_features)[:n_drawn])
+    stride: int
+    seed: int
+
+    @classmethod
+    def of(cls, settings: BoostingSettings, n_features: int) -> _Shape:
+        n_drawn = max(round(settings.feature_share * n_features), 1)
+        stride = settings.max_depth + 1 if settings.level_by_level else 1
+        return cls(settings.max_depth, n_drawn, settings.max_bins, stride, settings.seed)
+
+    def n_finished(self, before_pass: int) -> int:
+        return max(math.ceil((before_pass - self.depth) / self.stride), 0)
+
+
+def _turns(fits: Sequence[Fit], n_features: int) -> list[list[Fit]]:
+    """The distinct fits in even turns of one shape, those with the most trees first."""
+    by_shape, turns = defaultdict(list), []
+    for fit in sorted(dict.fromkeys(fits), key=lambda fit: (-fit.settings.n_trees, fit.left_out)):
+        by_shape[_Shape.of(fit.settings, n_features)].append(fit)
+    for shape, alike in sorted(by_shape.items(), reverse=True):
+        n_cells = shape.n_drawn * (shape.max_bins + 1) << (shape.depth - 1)
+        n_nodes = alike[0].settings.n_trees << (shape.depth + 1)
+        most = max(min(MAX_TURN_CELLS // n_cells, MAX_TURN_NODES // n_nodes), 1)
+        size = math.ceil(len(alike) / math.ceil(len(alike) / most))
+        turns += [alike[start : start + size] for start in range(0, len(alike), size)]
+    return turns
+
+
+class _Turn:
+    """The trees of some fits while they grow; until the end, a threshold is a number of bins."""
+
+    def __init__(self, fits: list[Fit], n_features: int) -> None:
+        self._fits, self._n_features = fits, n_features
+        self.shape, n_trees = _Shape.of(fits[0].settings, n_features), fits[0].settings.n_trees
+        self.n_passes = (n_trees - 1) * self.shape.stride + self.shape.depth + 1
+        self.samplings = [
+            Sampling(fit.binning, fit.settings.row_share, fit.settings.positive_weight)
+            for fit in fits
+        ]
+        self.trees = np.stack([unsplit_trees(n_trees, self.shape.depth)] * len(fits))
+        self._is_summed = np.ones(self.trees.shape, bool)
+        self._parents = {}
+
+    def n_fits_with(self, tree: int) -> int:
+        return sum(fit.settings.n_trees > tree for fit in self._fits)
+
+    def stages(self, this_pass: int) -> list[Stage]:
+        """What a pass has to sum, oldest tree first."""
+        shape, stages = self.shape, []
+        n_begun = min(this_pass // shape.stride + 1, self.trees.shape[1])
+        for tree in range(shape.n_finished(this_pass), n_begun):
+            level = this_pass - tree * shape.stride
+            # All levels above the leaves see the same derivatives, so their histograms subtract.
+            n_known = tree if level == shape.depth else shape.n_finished(tree * shape.stride)
+            random = np.random.default_rng([shape.seed, tree])
+            features = np.sort(random.permutation(self._n_features)[: shape.n_drawn])
             multiplier = random.integers(2**64, dtype=np.uint64) | 1
-            levels.append(_Level(self.trees[tree], this_pass - tree, features, multiplier))
-        sampling = settings.max_bins, settings.row_share, settings.positive_weight
-        return _Request(self.trees[first_new:first_growing], levels, self._left_out, *sampling)
-
-    def split(self, level: _Level, histogram: np.ndarray) -> None:
-        """Give each node of a level its best split, and the last level's children their values."""
-        settings, n_nodes = self._settings, 2**level.number
+            is_summed = self._is_summed[: self.n_fits_with(tree), tree, level_nodes(level)]
+            stages.append(Stage(tree, level, n_known, features, multiplier, is_summed))
+        return stages
+
+    def take(self, stage: Stage, sums: np.ndarray) -> None:
+        """Give the nodes of a stage their splits or, on the last level, their values."""
+        nodes = self.trees[: sums.shape[1], stage.tree, level_nodes(stage.level)]
+        parents = self._parents.pop(stage.tree, None)
+        if stage.level == self.shape.depth:
+            slope, curvature = self._penalised(sums / FIXED_POINT)
+            nodes["value"] = -self._setting("learning_rate", slope) * slope / curvature
+            return
+        if stage.level:
+            lighter, heavier = sums.repeat(2, axis=2), (parents - sums).repeat(2, axis=2)
+            sums = np.where(stage.is_summed[..., None, None], lighter, heavier)
+        self._parents[stage.tree] = sums
+        left_is_lighter = self._split(nodes, sums, stage.features)
+        if stage.level + 1 < self.shape.depth:
+            children = self._is_summed[: len(nodes), stage.tree, level_nodes(stage.level + 1)]
+            children[:, ::2], children[:, 1::2] = left_is_lighter, ~left_is_lighter
+
+    def finished_trees(self, thresholds: Mapping[Binning, np.ndarray]) -> dict[Fit, np.ndarray]:
+        """Each fit's own trees, with feature values as thresholds."""
+        grown = {}
+        for fit, own in zip(self._fits, self.trees):
+            trees = grown[fit] = own[: fit.settings.n_trees].copy()
+            values = thresholds[fit.binning][trees["feature"], trees["threshold"].astype(int)]
+            trees["threshold"] = np.where(trees["feature"] >= 0, values, 0)
+        return grown
+
+    def _split(self, nodes: np.ndarray, histograms: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Give each node its best split, and tell whether its left child is the lighter."""
         # Bin 0 holds the gaps, which are tried on the left and then on the right.
-        running = np.cumsum(histogram, axis=-1) / _FIXED_POINT
-        total = running[:, :, :1, -1]
-        candidates = np.stack([running, running - running[..., :1]], axis=3)[..., :-1]
-        left = candidates.reshape(2, n_nodes, -1)
+        running = np.cumsum(histograms, axis=-1) / FIXED_POINT
+        total = running[..., :1, -1]
+        candidates = np.stack([running[..., :-1], running[..., :-1] - running[..., :1]], axis=-2)
+        left = candidates.reshape(2, *nodes.shape, -1)
         right = total - left
-        is_heavy = np.minimum(left[1], right[1]) >= max(settings.min_leaf_weight, 1 / _FIXED_POINT)
-        gains = (self._quality(left) + self._quality(right) - self._quality(total)) * is_heavy
-        best, gain = gains.argmax(axis=1), gains.max(axis=1)
-
-        nodes, splits = level.tree[level_nodes(level.number)], gain > 1e-6
-        drawn, nodes["gap_right"], n_bins_left = np.unravel_index(best, candidates.shape[2:])
-        nodes["feature"] = np.where(splits, level.features[drawn], -1)
-        nodes["threshold"] = self._thresholds[level.features[drawn], n_bins_left]
+        least = np.maximum(self._setting("min_leaf_weight", left[1]), 1 / FIXED_POINT)
+        gains = self._quality(left) + self._quality(right) - self._quality(total)
+        gains *= np.minimum(left[1], right[1]) >= least
+        best, gain = gains.argmax(axis=-1), gains.max(axis=-1)
+
+        splits = gain > 1e-6
+        drawn, nodes["gap_right"], nodes["threshold"] = np.unravel_index(best, candidates.shape[3:])
+        nodes["feature"] = np.where(splits, features[drawn], -1)
         nodes["gain"] = np.where(splits, gain, 0)
-        if level.number == settings.max_depth - 1:
-            to_left = np.where(splits, left[:, np.arange(n_nodes), best], total[..., 0])
-            leaves = np.stack([to_left, total[..., 0] - to_left], axis=2).reshape(2, -1)
-            slope, curvature = self._penalised(leaves)
-            level.tree["value"][-2 * n_nodes :] = -settings.learning_rate * slope / curvature
+        return splits & (2 * np.take_along_axis(left[1], best[..., None], -1) <= total[1])[..., 0]
 
     def _penalised(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        l1, l2 = self._settings.l1_penalty, self._settings.l2_penalty
-        return sums[0] - np.clip(sums[0], -l1, l1), sums[1] + max(l2, 1 / _FIXED_POINT)
+        l1, l2 = (self._setting(name, sums[0]) for name in ("l1_penalty", "l2_penalty"))
+        return sums[0] - np.clip(sums[0], -l1, l1), sums[1] + np.maximum(l2, 1 / FIXED_POINT)
 
     def _quality(self, sums: np.ndarray) -> np.ndarray:
         slope, curvature = self._penalised(sums)
         return slope * slope / curvature
 
+    def _setting(self, name: str, by_fit: np.ndarray) -> np.ndarray:
+        """A setting of each fit, shaped to go with an array whose first axis is the fit."""
+        values = [getattr(fit.settings, name) for fit in self._fits[: len(by_fit)]]
+        return np.array(values, float).reshape(-1, *[1] * (by_fit.ndim - 1))
+
 
-def _bin_thresholds(
-    rows: DataFrame, n_features: int, binnings: list[tuple[int, int]]
-) -> dict[tuple[int, int], np.ndarray]:
-    """Per fold left out and number of bins, the least value of each bin of each feature.
-
-    They come from the value counts of all rows. A value weighs the root of its count, so that a
-    very common one leaves bins for the others. The weights are added up in slices of the values'
-    range, so that no task has to sort all values of a feature.
-    """
-    options = F.array(*[F.struct(F.lit(fold), F.lit(n_bins)) for fold, n_bins in binnings])
-    feature = ["left_out", "max_bins", "feature"]
-    weights = materialize(
-        rows.select("fold", F.posexplode("values").alias("feature", "value"))
-        .select("*", F.inline(options).alias("left_out", "max_bins"))
-        .where((F.col("fold") != F.col("left_out")) & F.col("value").isNotNull())
-        .groupBy(*feature, "value")
-        .agg(F.ceil(F.sqrt(F.count("*"))).alias("weight"))
-        .repartitionByRange(*feature, "value")
-        .withColumn("slice", F.spark_partition_id())
-    )
-    everything = Window.partitionBy(*feature)
-    slices = (
-        weights.groupBy(*feature, "slice")
-        .agg(F.count("*").alias("n_values"), F.sum("weight").alias("weight"))
-        .select(
-            *feature,
-            "slice",
-            (F.sum("weight").over(everything.orderBy("slice")) - F.col("weight")).alias("before"),
-            F.sum("weight").over(everything).alias("total"),
-            (F.sum("n_values").over(everything) <= F.col("max_bins")).alias("has_room"),
-        )
-    )
-    rising = Window.partitionBy(*feature, "slice").orderBy("value")
-    middle = (F.col("before") + F.sum("weight").over(rising) - F.col("weight") / 2) / F.col("total")
-    quantile = F.floor(middle * F.col("max_bins"))
-    found = (
-        weights.join(slices, [*feature, "slice"])
-        .withColumn("bin", F.when(F.col("has_room"), F.col("value")).otherwise(quantile))
-        .groupBy(*feature, "bin")
-        .agg(F.min("value").alias("value"))
-        .groupBy(*feature)
-        .agg(F.sort_array(F.collect_list("value")))
-    )
-    thresholds = {binning: np.full((n_features, binning[1]), np.inf) for binning in binnings}
-    for left_out, max_bins, number, values in found.collect():
-        thresholds[left_out, max_bins][number, : len(values)] = [-np.inf, *values[1:]]
-    return thresholds
-
-
-def _grow_together(
-    rows: DataFrame, n_rows: int, thresholds: dict, ensembles: list[_Ensemble]
-) -> None:
-    """Run the passes. An RDD keeps the blocks as arrays between them and reduces in a tree."""
-    n_slots = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = math.ceil(n_rows * len(ensembles) / _ROW_FITS_PER_TASK)
-    # Every task sends a full set of histograms, so tasks grow once the cluster is busy.
-    n_tasks = max(min(n_tasks, 2 * n_slots), n_tasks // 64)
-    blocks = rows.repartition(n_tasks).rdd.mapPartitions(partial(_as_blocks, thresholds=thresholds))
+def _run_passes(turn: _Turn, binned: BinnedRows, rows_per_task: int) -> None:
+    """The blocks keep their log-odds after the first ``n_kept`` trees; later ones are shipped."""
+    blocks = binned.blocks({each.binning for each in turn.samplings}, len(turn.samplings))
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    checkpoint_pass = 0
-    for this_pass in range(max(ensemble.n_passes for ensemble in ensembles)):
-        growing = {n: each for n, each in enumerate(ensembles) if this_pass < each.n_passes}
-        earlier = blocks
-        if this_pass - checkpoint_pass == _PASSES_PER_CHECKPOINT:
-            due = {n: each.request(this_pass, checkpoint_pass) for n, each in growing.items()}
-            blocks = blocks.map(partial(_with_new_trees, requests=due))
-            blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-            checkpoint_pass = this_pass
-        requests = {n: each.request(this_pass, checkpoint_pass) for n, each in growing.items()}
-        histograms = iter(blocks.map(partial(_histograms, requests=requests)).treeReduce(_add, 3))
-        for number, request in requests.items():
-            for level in request.levels:
-                growing[number].split(level, next(histograms))
+    n_kept = n_checkpointed = 0
+    for this_pass in range(turn.n_passes):
+        stages, earlier = turn.stages(this_pass), blocks
+        n_fits, n_settled = turn.n_fits_with(stages[0].tree), min(each.n_known for each in stages)
+        samplings, trees = turn.samplings[:n_fits], turn.trees[:n_fits]
+        n_repeated = (n_settled - n_kept - 1) * n_fits * rows_per_task
+        is_checkpoint = n_settled - n_checkpointed >= _TREES_PER_CHECKPOINT
+        if is_checkpoint or n_repeated >= _REPEATED_WALKS_PER_TASK:
+            update = partial(with_trees, samplings=samplings, trees=trees[:, n_kept:n_settled])
+            blocks, n_kept = blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK), n_settled
+        if is_checkpoint:
+            blocks.checkpoint()
+            n_checkpointed = n_settled
+
+        shifted = [s._replace(tree=s.tree - n_kept, n_known=s.n_known - n_kept) for s in stages]
+        latest = trees[:, n_kept : stages[-1].tree + 1]
+        summed = blocks.map(partial(stage_sums, samplings=samplings, trees=latest, stages=shifted))
+        for stage, sums in zip(stages, summed.treeReduce(add_sums, _reduction_depth(blocks))):
+            turn.take(stage, sums)
         if earlier is not blocks:
             earlier.unpersist()
     blocks.unpersist()
 
 
-def _as_blocks(rows: Iterable[Row], thresholds: dict) -> Iterator[_Block]:
-    rows = iter(rows)
-    while block := list(islice(rows, _BLOCK_ROWS)):
-        key_hashes, labels, folds = np.array([(r.key_hash, r.label, r.fold) for r in block]).T
-        values = np.array([row.values for row in block], float)
-        bins = {}
-        for binning, own in thresholds.items():
-            places = [np.searchsorted(*pair, side="right") for pair in zip(own, values.T)]
-            bins[binning] = np.where(np.isnan(values.T), 0, places).astype(np.uint8)
-        yield _Block(key_hashes.astype(np.uint64), labels, folds, values, bins, {})
-
-
-def _with_new_trees(block: _Block, requests: dict[int, _Request]) -> _Block:
-    log_odds = {
-        n: staged_log_odds(request.new_trees, block.values, block.log_odds.get(n, 0))[:, -1].copy()
-        for n, request in requests.items()
-    }
-    return block._replace(log_odds=log_odds)
-
-
-def _histograms(block: _Block, requests: dict[int, _Request]) -> list[np.ndarray]:
-    """Per request and level, both derivatives' sums by node, drawn feature and bin."""
-    block, histograms = _with_new_trees(block, requests), []
-    for number, request in requests.items():
-        chance = probability(block.log_odds[number])
-        weight = np.where(block.labels, request.positive_weight, 1) * _FIXED_POINT
-        derivatives = np.rint([weight * (chance - block.labels), weight * chance * (1 - chance)])
-        bins = block.bins[request.left_out, request.max_bins]
-        for level in request.levels:
-            is_drawn = (block.key_hashes * level.row_multiplier >> 32) < request.row_share * 2**32
-            rows = np.flatnonzero(is_drawn & (block.folds != request.left_out))
-            node = descend(level.tree[None], block.values, level.number)[-1][rows, 0]
-            n_nodes, n_drawn, n_bins = 2**level.number, len(level.features), request.max_bins + 1
-            slot = (node - n_nodes + 1) * n_drawn + np.arange(n_drawn)[:, None]
-            cells = (slot * n_bins + bins[level.features][:, rows]).ravel()
-            sums = [
-                np.bincount(cells, np.tile(own[rows], n_drawn), n_nodes * n_drawn * n_bins)
-                for own in derivatives
-            ]
-            histograms.append(np.array(sums, np.int64).reshape(2, n_nodes, n_drawn, n_bins))
-    return histograms
-
-
-def _add(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
-    return [a + b for a, b in zip(first, second, strict=True)]
+def _reduction_depth(blocks: RDD) -> int:
+    """Enough levels that nobody adds up much more than sixteen sets of histograms."""
+    return max(math.ceil(math.log(blocks.getNumPartitions(), 16)), 1)

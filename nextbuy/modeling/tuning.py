@@ -1,19 +1,24 @@
 """Cross-validation and searches over model settings, compared by held-out class-1 F1.
 
 MLlib's own cross-validator neither stratifies nor reports single folds, so folds are made
-here. All settings and folds are fitted in the same passes over the rows, and judged in one more.
+here. Settings and folds are fitted in turns that share their passes over the rows. One more pass
+judges a turn's models, which are then let go, so memory does not grow with the size of a search.
 """
 
 from __future__ import annotations
 
 import itertools
+import logging
 import random
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +33,8 @@ from nextbuy.operators.metrics import with_f1
 from nextbuy.operators.ranking import stratified_folds
 from nextbuy.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 # The values tried for each setting, in the order that numbers a grid's combinations.
 SEARCH_SPACE = {
     "n_trees": (30, 50, 100, 150),
@@ -126,36 +133,66 @@ class CrossValidation:
         A shorter ensemble is the beginning of a longer one, so candidates that differ only in
         their number of trees share one fit.
         """
-        longest = {}
-        for settings in sorted(candidates, key=lambda settings: settings.n_trees):
-            longest[replace(settings, n_trees=1)] = settings
-        fits = [Fit(*pair) for pair in itertools.product(longest.values(), range(self.n_folds))]
-        models = dict(zip(fits, self.training.fit(fits)))
+        tree_counts = defaultdict(set)
+        for settings in candidates:
+            tree_counts[_family(settings)].add(settings.n_trees)
+        fits = [
+            Fit(replace(family, n_trees=max(counts)), fold)
+            for family, counts in tree_counts.items()
+            for fold in range(self.n_folds)
+        ]
+        logger.info("judging %d settings by %d fits", len(candidates), len(fits))
+        judged = self.training.grow(fits, partial(self._held_out_f1, tree_counts=tree_counts))
+        by_fold = defaultdict(list)
+        for fit, f1_by_count in zip(fits, judged):
+            by_fold[_family(fit.settings)].append(f1_by_count)
+        return [[f1[each.n_trees] for f1 in by_fold[_family(each)]] for each in candidates]
+
+    def _held_out_f1(
+        self, grown: Mapping[Fit, np.ndarray], tree_counts: Mapping[BoostingSettings, set[int]]
+    ) -> list[dict[int, float]]:
+        """For each fit of a turn, the F1 on its own fold after each wanted number of trees."""
         trials = [
-            (fold, models[Fit(longest[replace(each, n_trees=1)], fold)].trees[: each.n_trees])
-            for each, fold in itertools.product(candidates, range(self.n_folds))
+            (fit.left_out, trees, sorted(tree_counts[_family(fit.settings)]))
+            for fit, trees in grown.items()
         ]
-        return self._held_out_f1(trials).reshape(-1, self.n_folds).tolist()
-
-    def _held_out_f1(self, trials: list[tuple[int, np.ndarray]]) -> np.ndarray:
-        """The F1 of each trial's trees on the rows of its fold."""
-        n_features, threshold = len(self.training.layout.features), self.threshold
-
-        def count_outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hits, errors = np.zeros((2, len(trials)), np.int64)
-            for batch in batches:
-                values = as_rows(batch["values"], n_features)
-                bought = batch["label"].to_numpy() == 1
-                for trial, (fold, trees) in enumerate(trials):
-                    own = batch["fold"].to_numpy() == fold
-                    predicted = probability(staged_log_odds(trees, values[own])[:, -1]) > threshold
-                    hits[trial] += (predicted & bought[own]).sum()
-                    errors[trial] += (predicted != bought[own]).sum()
-            yield pa.record_batch({"trial": np.arange(len(trials)), "hits": hits, "errors": errors})
-
-        counts = self.training.rows.mapInArrow(count_outcomes, "trial long, hits long, errors long")
+        rows, n_features = self.training.rows, len(self.training.layout.features)
+        shipped = rows.sparkSession.sparkContext.broadcast(trials)
+        count = partial(_count_outcomes, shipped, n_features, self.threshold)
+        counts = rows.mapInArrow(count, "trial long, n_trees long, hits long, errors long")
         f1 = ratio_or_zero(2 * F.sum("hits"), 2 * F.sum("hits") + F.sum("errors"))
-        return np.array([value for _, value in sorted(counts.groupBy("trial").agg(f1).collect())])
+        judged = [{} for _ in trials]
+        try:
+            for trial, n_trees, value in counts.groupBy("trial", "n_trees").agg(f1).collect():
+                judged[trial][n_trees] = value
+        finally:
+            shipped.destroy()
+        return judged
+
+
+def _count_outcomes(
+    trials: Broadcast, n_features: int, threshold: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The buyers found and the errors of each trial; one walk serves all its numbers of trees."""
+    for batch in batches:
+        values, folds = as_rows(batch["values"], n_features), batch["fold"].to_numpy()
+        bought = batch["label"].to_numpy()[:, None] == 1
+        for trial, (fold, trees, counts) in enumerate(trials.value):
+            own = folds == fold
+            predicted = probability(staged_log_odds(trees, values[own])[:, counts]) > threshold
+            yield pa.record_batch(
+                {
+                    "trial": [trial] * len(counts),
+                    "n_trees": counts,
+                    "hits": (predicted & bought[own]).sum(axis=0),
+                    "errors": (predicted != bought[own]).sum(axis=0),
+                }
+            )
+
+
+def _family(settings: BoostingSettings) -> BoostingSettings:
+    """What settings have in common that differ only in their number of trees."""
+    return replace(settings, n_trees=1)
 
 
 def combinations(space: Mapping[str, Sequence], base: BoostingSettings) -> list[BoostingSettings]:

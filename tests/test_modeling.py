@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextbuy.config import BoostingSettings
-from nextbuy.modeling import growing
+from nextbuy.modeling import binning, growing
 from nextbuy.modeling.boosting import PurchaseModel, UnfitCohortError, train_boosted_trees
 from nextbuy.modeling.trees import descend, probability, staged_log_odds
 from nextbuy.modeling.tuning import SEARCH_SPACE, CrossValidation, combinations
@@ -75,7 +75,7 @@ def test_a_very_rare_value_among_over_a_million_rows_gets_its_own_split(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_values_spread_over_many_tasks_are_binned_by_their_exact_weights(spark):
     table = spark.range(5000).selectExpr("0 AS fold", "array(double(floor(sqrt(id)))) AS values")
-    found = growing._bin_thresholds(table, 1, [(growing.NO_FOLD, 8)])
+    found = binning.bin_thresholds(table, 1, [(growing.NO_FOLD, 8)])
     values, counts = np.unique(np.floor(np.sqrt(np.arange(5000))), return_counts=True)
     weights = np.ceil(np.sqrt(counts))
     bins = np.floor((np.cumsum(weights) - weights / 2) / weights.sum() * 8)
@@ -141,9 +141,10 @@ def test_a_stump_has_the_penalised_newton_steps_as_leaves(spark):
 
 
 def test_every_leaf_corrects_all_earlier_trees_however_the_rows_are_dealt(table, monkeypatch):
-    monkeypatch.setattr(growing, "_ROW_FITS_PER_TASK", 150)
-    monkeypatch.setattr(growing, "_BLOCK_ROWS", 60)
-    monkeypatch.setattr(growing, "_PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(growing, "_MOST_ROW_FITS_PER_TASK", 150)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(growing, "_REPEATED_WALKS_PER_TASK", 1)
+    monkeypatch.setattr(growing, "_TREES_PER_CHECKPOINT", 3)
     settings = BoostingSettings(n_trees=8, learning_rate=0.3, row_share=1.0, l1_penalty=0)
     trees = train_boosted_trees(table, LAYOUT, replace(settings, feature_share=1.0)).trees
     local = table.toPandas()
