@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY
 from nextbuy.functions.levels import threshold_score
+from nextbuy.operators.bloom import BloomFilter
 from nextbuy.workspace import materialize
 
 MAX_BROADCAST_KEYS = 2_000_000
 
-# With this many of the most frequent keys set apart, no other key has over 0.001% of the rows.
-HOT_KEYS = 100_000
+_SALTS = 256
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +45,39 @@ def full_join_all(frames: Sequence[DataFrame], key: str = KEY) -> DataFrame:
     return stacked.groupBy(key).agg(*[F.max(name).alias(name) for name in columns])
 
 
+def full_join_in_place(frames: Sequence[DataFrame], key: str = KEY) -> DataFrame:
+    """Like ``full_join_all``, without any shuffle, for tables partitioned alike by non-null keys.
+
+    Each table brings the keys that no earlier one has, and these look up the later tables. Only
+    left joins are used: a full join loses the partitioning, and Spark would push an anti join down
+    below a log's aggregation.
+    """
+
+    def without(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        seen = earlier.select(key, F.lit(True).alias("_seen"))
+        return rows.join(seen, key, "left").where(F.col("_seen").isNull()).drop("_seen")
+
+    return union_all(
+        left_join_all(reduce(without, frames[:n], frame), frames[n + 1 :], key)
+        for n, frame in enumerate(frames)
+    )
+
+
+def salt_of(column: str) -> Column:
+    """One of a fixed few numbers, by which the rows of a very common key can be dealt out."""
+    return F.pmod(F.xxhash64(column), F.lit(_SALTS))
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: str, how: str) -> DataFrame:
+    """An inner or left join in which one key's ``rows`` are dealt over many tasks ``by`` a column.
+
+    A row of ``lookup`` is copied only for the salts that its key has, so rare keys cost no more.
+    """
+    salted = rows.withColumn("_salt", salt_of(by))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def semi_join(df: DataFrame, members: DataFrame, key: str = KEY) -> DataFrame:
     """The rows whose key is among the members, each as often as it occurs."""
     return _filter_by_membership(df, members, key, "left_semi")
@@ -79,22 +112,21 @@ def fill_template(
 
 
 def _filter_by_membership(df: DataFrame, members: DataFrame, key: str, how: str) -> DataFrame:
-    """Test membership without ever sending one key's rows to one task.
+    """Test membership while shuffling as few rows as can be.
 
-    A member list that is counted and found small is broadcast. Otherwise the rows of the most
-    frequent keys, and those without a key, are settled in place against a broadcast of just
-    these keys, and only the evenly spread rest is shuffled.
+    A member list that is counted and found small is broadcast. Of a larger one a Bloom filter is,
+    which settles in place nearly all rows of other keys. Only the rest is shuffled, against a
+    stored list, so that Spark can split the partition of a very busy member.
     """
     members = members.select(key)
-    if members.count() <= MAX_BROADCAST_KEYS:
+    n_members = members.count()
+    if n_members <= MAX_BROADCAST_KEYS:
         return df.join(F.broadcast(members), key, how).select(df.columns)
 
-    keyed = df.where(F.col(key).isNotNull())
-    frequencies = keyed.groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(key))
-    hot_members = members.join(F.broadcast(hot), key, "left_semi").distinct()
-    hot_kept = hot.join(hot_members, key, how).withColumn("_kept", F.lit(True))
-    keeps_null_key = F.col(key).isNull() & F.lit(how == "left_anti")
-    in_place = df.join(F.broadcast(hot_kept), key, "left").where(F.col("_kept") | keeps_null_key)
-    shuffled = keyed.join(F.broadcast(hot), key, "left_anti").join(members.distinct(), key, how)
-    return in_place.select(df.columns).union(shuffled.select(df.columns))
+    # Keys that Spark finds equal across types must also hash alike.
+    is_one_type = df.schema[key].dataType == members.schema[key].dataType
+    value = F.col(key) if is_one_type else F.col(key).cast("double")
+    members = materialize(members.distinct())
+    bloom = BloomFilter.of(members, value, n_members)
+    checked = bloom.possible(df, value).join(members.hint("merge"), key, how).select(df.columns)
+    return checked if how == "left_semi" else checked.union(bloom.impossible(df, value))

@@ -38,6 +38,11 @@ def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
         assert _close(got, want), f"{got} instead of {want}"
 
 
+def final_plan(df: DataFrame) -> str:
+    """The physical plan; once ``df`` was collected, the one that adaptive execution ended with."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view for every Parquet table of a data folder."""
     connection = duckdb.connect()

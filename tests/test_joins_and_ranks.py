@@ -7,16 +7,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from nextbuy.operators import joins
+from nextbuy.operators import bloom, joins
 from nextbuy.operators.ranking import stratified_folds, with_rank
 from nextbuy.plans import features
-from tests.support import assert_matches_sql, assert_rows, rows
+from tests.support import assert_matches_sql, assert_rows, final_plan, rows
 
 
 @pytest.mark.parametrize("broadcast_limit", [100, 0], ids=["small list", "large list"])
 def test_semi_and_anti_join_split_the_rows(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
     events = [("x", key) for key in [1] * 50 + [2] * 40 + [None] * 60 + [3, 3, 4, 5]]
     df = spark.createDataFrame(events, "what string, cust_no int")
     members = spark.createDataFrame([(1,), (1,), (3,), (None,), (9,)], "cust_no int")
@@ -25,6 +24,45 @@ def test_semi_and_anti_join_split_the_rows(spark, monkeypatch, broadcast_limit):
     assert_rows(joins.anti_join(df, members.limit(0)), events)
 
 
+def test_a_bloom_filter_holds_all_its_keys_and_few_others(spark, monkeypatch):
+    keys, key = spark.range(0, 300_000, 3), F.col("id")
+    roomy = bloom.BloomFilter.of(keys, key, 100_000)
+    assert roomy.impossible(keys, key).isEmpty()
+    assert roomy.possible(spark.range(1, 300_000, 3), key).count() < 1000
+
+    monkeypatch.setattr(bloom, "MAX_PAGES", 1)
+    overfull = bloom.BloomFilter.of(keys, key, 100_000)
+    assert overfull.pages.count() == 1
+    assert overfull.impossible(keys, key).isEmpty()
+
+
+def test_a_large_list_costs_one_scan_and_a_busy_member_is_split(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
+    log = session.range(90_000, numPartitions=8).selectExpr("int(if(id % 3 = 0, 0, id)) AS k", "id")
+    log.write.parquet(str(tmp_path / "log"))
+    members = session.range(0, 90_000, 100).toDF("k")
+
+    kept = joins.semi_join(session.read.parquet(str(tmp_path / "log")), members, "k")
+    assert len(kept.collect()) == 30_000 + 600
+    plan = final_plan(kept)
+    assert plan.count("FileScan") == 1
+    assert "SortMergeJoin(skew=true)" in plan
+    assert "BroadcastHashJoin" in plan.partition("Exchange hashpartitioning")[2]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_spread_join_deals_one_key_over_all_tasks(spark):
+    events = spark.range(3000).selectExpr("id", "if(id < 2997, 0, id) AS k").hint("merge")
+    lookup = spark.createDataFrame([(0, "busy"), (2998, "rare"), (7, "idle")], "k long, v string")
+    joined = joins.spread_join(events, lookup, "k", "id", "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("v")
+    found = {v: rest for v, *rest in tasks.agg(F.count("*"), F.count_distinct("task")).collect()}
+    assert (found["busy"], found["rare"], found[None][0], len(found)) == ([2997, 8], [1, 1], 2, 3)
+
+
 def test_chains_of_outer_joins(spark):
     first = spark.createDataFrame([(1, "a"), (2, None), (None, "z")], "cust_no int, x string")
     second = spark.createDataFrame([(2, 20), (3, 30), (None, 0)], "cust_no int, y int")
