@@ -136,7 +136,7 @@ def _uncontested_wishes(crowds: DataFrame, suitors: DataFrame) -> DataFrame:
     """Each crowd's wishes up to the first that another group is at least as near to."""
     first, second = F.col("suitors")[0], F.get("suitors", 1)
     undisputed = second.isNull() | (second["remoteness"] > first["remoteness"])
-    owners = suitors.select("id", F.when(undisputed, first["right"]["id"]).alias("owner"))
+    owners = suitors.select("id", F.when(undisputed, first["right"]).alias("owner"))
     list_end = F.when(F.col("is_partial"), F.element_at("wishes", -1)["remoteness"])
     wishes = crowds.select("crowd", list_end.alias("end"), F.inline("wishes"))
     contested = F.when(~F.col("owner").eqNullSafe(F.col("crowd")), F.col("remoteness"))

@@ -6,15 +6,17 @@ Feature space is cut into cells of a few thousand points, and both sides are shu
 2. It then visits only the other cells whose bounding box lies within that bound.
 
 On customer features a row visits little more than one cell, so work and shuffle grow linearly.
-Neither side is broadcast. Only the cuts and boxes are, and the capped sample they come from
-bounds their size; the sample affects speed, never the result.
+Equal rows of either side take part only once. Neither side is broadcast. Only the cuts and boxes
+are, and the capped sample they come from bounds their size. Cells that this cap leaves overfull are
+cut again on the executors. Samples affect speed, never the result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,10 @@ from nextbuy.config import KEY
 from nextbuy.functions.rows import named
 from nextbuy.matching.cells import SAMPLE_PER_CELL, Cells
 from nextbuy.matching.distances import as_matrix
+from nextbuy.matching.inner_cells import InnerCells
 from nextbuy.matching.tile import TileSearch
 from nextbuy.operators.feature_tables import zero_filled
-from nextbuy.operators.joins import union_all
+from nextbuy.operators.joins import salt_of, union_all
 from nextbuy.workspace import materialize
 
 
@@ -48,9 +51,12 @@ class SearchSizes:
 
 DEFAULT_SIZES = SearchSizes()
 
-_ROWS_PER_TASK = 500_000
-_PARTS_PER_VECTOR = 256
-_RESULT = ("left", "right", "remoteness", "distance", "cell")
+_LEAST_ROWS_PER_TASK = 4096
+_MOST_ROWS_PER_TASK = 500_000
+_RESULT = ("left", "right", "remoteness", "distance")
+
+# A cell is cut again once it holds this many times its share of the points.
+_OVERFULL = 4
 
 
 def as_points(df: DataFrame, features: Sequence[str], key: str = KEY) -> DataFrame:
@@ -87,8 +93,8 @@ def nearest(
     """
     if k < 1 or tolerance < 1:
         raise ValueError(f"k and tolerance must be at least 1, not {k} and {tolerance}")
-    asking = left.withColumn("wanted", F.lit(k))
-    return search(asking, first_copies(right, k), k, tolerance, sizes)
+    options = {"most_wanted": k, "tolerance": tolerance, "sizes": sizes}
+    return _once_per_vector(left, k, partial(search, right=first_copies(right, k), **options))
 
 
 def nearly_nearest(
@@ -101,8 +107,8 @@ def nearly_nearest(
     """
     if n_probes < 1:
         raise ValueError(f"at least one cell must be probed, not {n_probes}")
-    asking = left.withColumn("wanted", F.lit(1))
-    return search(asking, first_copies(right, 1), sizes=sizes, n_probes=n_probes)
+    options = {"sizes": sizes, "n_probes": n_probes}
+    return _once_per_vector(left, 1, partial(search, right=first_copies(right, 1), **options))
 
 
 def first_copies(points: DataFrame, k: int) -> DataFrame:
@@ -112,7 +118,7 @@ def first_copies(points: DataFrame, k: int) -> DataFrame:
     """
     if k == 1:
         return points.groupBy("vector").agg(F.min("id").alias("id"))
-    for part in (F.pmod(F.xxhash64("id"), F.lit(_PARTS_PER_VECTOR)), F.lit(0)):
+    for part in (salt_of("id"), F.lit(0)):
         # Sorting by a hash first spares most comparisons of whole vectors.
         copies = Window.partitionBy(F.xxhash64("vector", part), "vector").orderBy("id")
         points = points.withColumn("_place", F.row_number().over(copies)).where(f"_place <= {k}")
@@ -129,37 +135,65 @@ def search(
 ) -> DataFrame:
     """For each left point as many nearest right points as its ``wanted`` column asks for.
 
-    Gives ``left``, ``right``, their ``remoteness`` and ``distance``, the right point's ``cell``
-    and its ``rank`` from 1. Cells are made much larger than ``most_wanted``, because a point
-    that finds too few neighbours in its own cell has no bound and visits all the others. Given
-    ``n_probes``, it visits just that many cells, all at once.
+    Gives ``left``, ``right``, their ``remoteness`` and ``distance``, and the right point's ``rank``
+    from 1. Cells are made much larger than ``most_wanted``, because a point that finds too few
+    neighbours in its own cell has no bound and visits all the others. Given ``n_probes``, it visits
+    just that many cells, and as many parts of each, all at once.
     """
     right = right.select(F.col("id").alias("right"), "vector").persist()
     limits = {"wanted": F.col("wanted").cast("int"), "reach": math.inf}
     both = union_all([left.select(F.col("id").alias("left"), "vector", *named(limits)), right])
+    cell_rows = max(sizes.cell_rows, SAMPLE_PER_CELL * most_wanted)
     try:
         n_points, width = right.agg(F.count("*"), F.max(F.size("vector"))).first()
         if n_points == 0:
-            nothing = {"remoteness": 0.0, "distance": 0.0, "cell": 0, "rank": 0}
+            nothing = {"remoteness": 0.0, "distance": 0.0, "rank": 0}
             return both.select("left", "right", *named(nothing)).where("false")
-        n_cells = n_points / max(sizes.cell_rows, SAMPLE_PER_CELL * most_wanted)
-        cells = _cut_cells(right, n_points, width, n_cells, sizes.sample_values)
-        placed = materialize(both.withColumn("cell", _first_cells(cells, width, n_probes or 1)))
+        cells = _cut_cells(right, n_points, width, n_points / cell_rows, sizes.sample_values)
+        in_cells = both.withColumn("cell", _first_cells(cells, width, n_probes or 1))
+        placed = materialize(in_cells.withColumn("part", F.lit(0)))
     finally:
         right.unpersist()
 
-    census = _take_census(placed, width)
+    census, inner = _census(placed, width).toArrow(), None
+    counts = placed.sparkSession.createDataFrame(census.drop_columns(["low", "high"]))
+    if pc.max(census["n_points"]).as_py() > _OVERFULL * cell_rows:
+        overfull = counts.where(F.col("n_points") > _OVERFULL * cell_rows).drop("part")
+        points = placed.where(F.col("right").isNotNull())
+        inner = InnerCells.cut(points, overfull, width, cell_rows, sizes.tile_rows)
+        placed = materialize(inner.place(placed, n_probes or 1))
+        counts = materialize(_census(placed, width))
+        inner = inner.with_boxes(counts)
+    tiles = _Tiles(placed, counts, inner, _n_tasks(placed, census), sizes.tile_rows)
+
     if n_probes:
-        hits = _search_tiles(placed, census, TileSearch(width, sizes.cell_rows), sizes)
+        hits = tiles.search_at_home(TileSearch(width))
     else:
         low, high = as_matrix(census["low"], width), as_matrix(census["high"], width)
         boxed = cells.with_boxes(census["cell"].to_numpy(), low, high)
-        at_home = TileSearch(width, sizes.cell_rows, boxed, tolerance)
-        hits = _search_home_and_onward(placed, census, at_home, sizes)
+        hits = tiles.search_home_and_onward(TileSearch(width, boxed, tolerance))
     rank = F.row_number().over(Window.partitionBy("left").orderBy("remoteness", "right"))
     return hits.withColumn("rank", rank).where("rank <= wanted").select(*_RESULT, "rank")
 
 
+def _once_per_vector(
+    left: DataFrame, n_wanted: int, find: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Search for each distinct vector, and hand the hits to all left points that have it.
+
+    A vector goes by its 128-bit hash. The salts of its points travel behind that, so that its hits
+    can meet the points of a very common vector in many tasks.
+    """
+    name = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in range(2)])
+    salted = left.withColumn("salt", salt_of("id"))
+    vectors = salted.groupBy("vector").agg(F.sort_array(F.collect_set("salt")).alias("salts"))
+    hits = find(vectors.withColumns({"id": F.concat(name, "salts"), "wanted": F.lit(n_wanted)}))
+    salts = F.explode(F.slice("left", 3, F.size("left")))
+    copies = hits.withColumn("salt", salts).withColumn("name", F.slice("left", 1, 2)).drop("left")
+    points = salted.select(F.col("id").alias("left"), name.alias("name"), "salt")
+    return points.join(copies, ["name", "salt"]).select(hits.columns)
+
+
 def _first_cells(cells: Cells, width: int, n_cells: int) -> Column:
     """A generator of a right point's own cell, or of a left point's ``n_cells`` nearest."""
 
@@ -172,20 +206,6 @@ def _first_cells(cells: Cells, width: int, n_cells: int) -> Column:
     return F.explode_outer(F.array_distinct(F.slice(listed, 1, n_own)))
 
 
-def _search_home_and_onward(
-    placed: DataFrame, census: pa.Table, at_home: TileSearch, sizes: SearchSizes
-) -> DataFrame:
-    found = materialize(_search_tiles(placed, census, at_home, sizes))
-    has_right = F.col("right").isNotNull()
-    hits, onward = found.where(has_right), found.where(~has_right)
-    load = onward.groupBy("cell").agg(F.count("*").alias("n_visits")).toArrow()
-    if not load.num_rows:
-        return hits
-    rows = onward.select(placed.columns).union(placed.where(has_right))
-    census = load.join(census.select(["cell", "n_points"]), "cell")
-    return hits.union(_search_tiles(rows, census, replace(at_home, cells=None), sizes))
-
-
 def _cut_cells(
     points: DataFrame, n_points: int, width: int, n_cells: float, sample_values: int
 ) -> Cells:
@@ -197,48 +217,72 @@ def _cut_cells(
     return Cells.from_sample(np.unique(sample, axis=0))
 
 
-def _take_census(placed: DataFrame, width: int) -> pa.Table:
-    """Per cell, the number of rows on either side and the bounding box of its right points."""
+def _census(placed: DataFrame, width: int) -> DataFrame:
+    """Per part of a cell, the number of rows on either side and the box of its right points."""
     has_right, vector = F.col("right").isNotNull(), F.col("vector")
     values = [F.when(has_right, F.get(vector, axis)) for axis in range(width)]
     low, high = F.array(*map(F.min, values)), F.array(*map(F.max, values))
     counts = F.count("left").alias("n_visits"), F.count("right").alias("n_points")
-    return placed.groupBy("cell").agg(*counts, low.alias("low"), high.alias("high")).toArrow()
+    return placed.groupBy("cell", "part").agg(*counts, low.alias("low"), high.alias("high"))
 
 
-def _search_tiles(
-    rows: DataFrame, census: pa.Table, tile_search: TileSearch, sizes: SearchSizes
-) -> DataFrame:
-    """Bring each cell's visits and points together, in groups of bounded size.
+def _n_tasks(placed: DataFrame, census: pa.Table) -> int:
+    """Vectors compress so well that tasks sized by their bytes would be too few."""
+    n_rows = pc.sum(census["n_visits"]).as_py() + pc.sum(census["n_points"]).as_py()
+    n_slots = placed.sparkSession.sparkContext.defaultParallelism
+    busy = min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), 4 * n_slots)
+    return max(busy, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+
 
-    The visits of an overfull cell are hashed into shards and its points into blocks; each pair
-    of a shard and a block is a tile. The census is broadcast: it has one row per cell, and the
-    capped sample bounds the number of cells.
+@dataclass(frozen=True)
+class _Tiles:
+    """Both sides in their cells, with the ``counts`` of each part.
+
+    The visits of an overfull part are hashed into shards and its points into blocks; each pair of
+    a shard and a block is a tile. Without ``inner`` cells the counts are broadcast, because the
+    capped sample then bounds their number.
     """
-    counts = rows.sparkSession.createDataFrame(census.select(["cell", "n_visits", "n_points"]))
-    # Vectors compress so well that tasks sized by their bytes would be too few.
-    n_rows = pc.sum(census["n_visits"]).as_py() + pc.sum(census["n_points"]).as_py()
-    busy = min(census.num_rows, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    n_tasks = max(busy, math.ceil(n_rows / _ROWS_PER_TASK))
-
-    def part(own_id: str, own_count: str) -> Column:
-        """A row's own side is hashed to one part; a row of the other side goes to all of them."""
-        n_parts = F.greatest(F.ceil(F.col(own_count) / sizes.tile_rows), F.lit(1))
-        one = F.array(F.pmod(F.hash(own_id), n_parts))
-        every = F.sequence(F.lit(0), n_parts - 1)
-        return F.explode(F.when(F.col(own_id).isNull(), every).otherwise(one))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return tile_search.run(batches)
-
-    schema = T.StructType([T.StructField(field.name, field.dataType) for field in rows.schema])
-    schema.add("remoteness", "double").add("distance", "double")
-    return (
-        rows.join(F.broadcast(counts.where("n_visits > 0")), "cell")
-        .withColumn("shard", part("left", "n_visits"))
-        .withColumn("block", part("right", "n_points"))
-        .drop("n_visits", "n_points")
-        .repartition(n_tasks, "cell", "shard", "block")
-        .groupBy("cell", "shard", "block")
-        .applyInArrow(run, schema)
-    )
+
+    placed: DataFrame
+    counts: DataFrame
+    inner: InnerCells | None
+    n_tasks: int
+    tile_rows: int
+
+    def search_at_home(self, tile_search: TileSearch) -> DataFrame:
+        return self._search(self.placed, self.counts.drop("low", "high"), tile_search)
+
+    def search_home_and_onward(self, at_home: TileSearch) -> DataFrame:
+        found, has_right = materialize(self.search_at_home(at_home)), F.col("right").isNotNull()
+        hits, onward = found.where(has_right), found.where(~has_right).select(self.placed.columns)
+        if self.inner:
+            onward = materialize(self.inner.spread(onward, at_home.tolerance))
+        load = onward.groupBy("cell", "part").agg(F.count("*").alias("n_visits"))
+        counts = load.join(self.counts.select("cell", "part", "n_points"), ["cell", "part"])
+        rows = onward.union(self.placed.where(has_right))
+        return hits.union(self._search(rows, counts, replace(at_home, cells=None)))
+
+    def _search(self, rows: DataFrame, counts: DataFrame, tile_search: TileSearch) -> DataFrame:
+        def dealt(own_id: str, own_count: str) -> Column:
+            """A row's own side is hashed to one hand; a row of the other side goes to all."""
+            n_hands = F.greatest(F.ceil(F.col(own_count) / self.tile_rows), F.lit(1))
+            one = F.array(F.pmod(F.hash(own_id), n_hands))
+            every = F.sequence(F.lit(0), n_hands - 1)
+            return F.explode(F.when(F.col(own_id).isNull(), every).otherwise(one))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return tile_search.run(batches)
+
+        visited, tile = counts.where("n_visits > 0"), ["cell", "part", "shard", "block"]
+        visited = materialize(visited) if self.inner else F.broadcast(visited)
+        schema = T.StructType([T.StructField(field.name, field.dataType) for field in rows.schema])
+        schema.add("remoteness", "double").add("distance", "double")
+        return (
+            rows.join(visited, ["cell", "part"])
+            .withColumn("shard", dealt("left", "n_visits"))
+            .withColumn("block", dealt("right", "n_points"))
+            .drop("n_visits", "n_points")
+            .repartition(self.n_tasks, *tile)
+            .groupBy(*tile)
+            .applyInArrow(run, schema)
+        )

@@ -3,46 +3,45 @@
 The result is that of walking all pairs by remoteness, left id and right id, taking a pair
 whenever both its points are free. Spark reaches it in passes over the still free points:
 
-1. Points with equal vectors form a *group*; each left group lists its nearest right groups.
-2. The left groups are cut into *districts* of bounded size, and each district walks its own
-   lists. It keeps a pair only if no point outside its view could claim the right point earlier.
-3. *Crowds*, groups too large for a district to see whole, are paired off by rank with all the
-   right points that are nearest to them.
-
-Every kept pair is final and the first free pair is always kept, so the passes end with the exact
-matching. Short lists and small districts cost passes, never correctness.
+1. Left points with equal vectors form a *group*, which lists its nearest right points.
+2. The groups bid for the points on their lists until nobody is outbid. A group whose list turns
+   out too short gets a longer one, and the bidding goes on.
+3. *Crowds*, groups too large to bid with all their members, are also paired off by rank with all
+   the right points that are nearest to them.
+
+One pass is enough unless there are crowds, or lists that are too short even at their longest. Then
+only the pairs before the first that such a group could change are final, and the next pass takes up
+the rest. The first free pair is always final, so the passes end with the exact matching.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from nextbuy.matching.bidding import settle
 from nextbuy.matching.crowds import pair_off_crowds
-from nextbuy.matching.district import certain_pairs
 from nextbuy.matching.free_points import FreePoints
 from nextbuy.matching.neighbors import DEFAULT_SIZES, SearchSizes, search
 from nextbuy.operators.joins import union_all
 from nextbuy.workspace import materialize
 
+_LIST_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class PassSizes:
     """How much one pass looks at. None of these changes the result.
 
-    A group shows at most ``queue`` members, and lists ``spare`` more groups than it shows
-    members, up to ``max_spare`` once few groups are left. A district walks ``district_pairs``.
+    A group bids with at most ``queue`` members. It lists ``spare`` more points than that at first,
+    and up to ``max_spare`` more if it needs them.
     """
 
     queue: int = 1000
     spare: int = 16
     max_spare: int = 1024
-    district_pairs: int = 1 << 18
     search: SearchSizes = DEFAULT_SIZES
 
 
@@ -52,7 +51,8 @@ def match_one_to_one(
     """Every left point with its own ``right`` point and ``distance``; null once those ran out."""
     sizes = sizes or PassSizes()
     no_partner = F.lit(None).cast(right.schema["id"].dataType).alias("right")
-    seeking, offered = (FreePoints.of(side, sizes.queue) for side in (left, right))
+    seeking = FreePoints.of(left, sizes.queue)
+    offered = FreePoints.of(right, _list_length(sizes.queue, max(sizes.spare, sizes.max_spare)))
     taken = []
     while not seeking.is_empty():
         if taken:
@@ -68,80 +68,64 @@ def match_one_to_one(
 
 
 def _one_pass(left: FreePoints, right: FreePoints, sizes: PassSizes) -> DataFrame:
-    seekers, offers = left.groups, right.groups
-    n_groups, n_shown, longest = seekers.selectExpr(
-        "count(*)", "sum(size(queue))", "max(size(queue))"
-    ).first()
-    spare = max(sizes.spare, min(sizes.district_pairs // (2 * n_groups), sizes.max_spare, n_shown))
-    n_districts = math.ceil((n_groups * spare + 2 * n_shown) / sizes.district_pairs)
-    has_crowds = longest == sizes.queue
-
-    # Groups whose first wishes lie together compete with each other, so they share a district.
-    first_wish = F.col("wishes")[0]
-    wishes = materialize(_lists(seekers, offers, longest, spare, sizes.search, "wishes"))
-    seekers = materialize(
-        seekers.join(wishes, "id")
-        .repartitionByRange(n_districts, "cell", first_wish.right, first_wish.remoteness, "id")
-        .withColumn("district", F.spark_partition_id())
-    )
-    wished = seekers.select("district", F.explode("wishes.right").alias("id")).distinct()
-    stock = wished.join(offers, "id")
-    if n_districts == 1 and not has_crowds:
-        return _walk_districts(seekers, stock, n_districts)
-
-    claimants = seekers.select(F.struct("id", "district").alias("id"), "vector")
+    [longest] = left.groups.agg(F.max(F.size("queue"))).first()
+    pairs = _pairs_by_bidding(left.groups, right.groups, longest, sizes)
+    if longest < sizes.queue:
+        return pairs
+
+    offers = right.groups.withColumn("queue", F.slice("queue", 1, sizes.queue))
+    seekers = _with_lists(left.groups, offers, longest, sizes.spare, sizes.search, "wishes")
+    wished = seekers.select(F.explode("wishes.right").alias("id")).distinct()
     in_demand = offers.join(wished, "id", "left_semi")
-    suitors = materialize(
-        _lists(in_demand, claimants, sizes.queue, sizes.spare, sizes.search, "suitors")
-    )
-    stock = stock.join(suitors, "id").select(*stock.columns, _first_outside_claim().alias("rival"))
-    pairs = _walk_districts(seekers, stock, n_districts)
-    if has_crowds:
-        in_bulk = pair_off_crowds(left, right, seekers, suitors, sizes.search)
-        pairs = pairs.union(in_bulk).distinct()
-    return pairs
+    suitors = _with_lists(in_demand, left.groups, longest, sizes.spare, sizes.search, "suitors")
+    return pairs.union(pair_off_crowds(left, right, seekers, suitors, sizes.search)).distinct()
 
 
-def _lists(
-    groups: DataFrame, others: DataFrame, longest: int, spare: int, sizes: SearchSizes, name: str
+def _pairs_by_bidding(
+    seekers: DataFrame, offers: DataFrame, longest: int, sizes: PassSizes
 ) -> DataFrame:
-    """Per group its nearest other groups in order, and whether the list may omit any.
-
-    Queue lengths, ``longest`` at most, are rounded up so that tasks search for few list lengths.
-    """
-    wanted = F.pow(2, F.ceil(F.log2(F.size("queue")))) + spare
-    neighbors = search(groups.withColumn("wanted", wanted), others, longest + spare, sizes=sizes)
-    return neighbors.groupBy(F.col("left").alias("id")).agg(
-        F.sort_array(F.collect_list(F.struct("remoteness", "right", "distance"))).alias(name),
-        F.min_by("cell", "rank").alias("cell"),
-        (F.count("*") > spare).alias("is_partial"),
-    )
+    """The pairs that neither a crowd's other members nor the points off a list can change."""
+
+    def with_wishes(groups: DataFrame, spare: int) -> DataFrame:
+        first_ids = F.explode(F.slice("queue", 1, _list_length(longest, spare)))
+        points = offers.select(first_ids.alias("id"), "vector")
+        return _with_lists(groups, points, longest, spare, sizes.search, "wishes")
+
+    spare, lists, placed = sizes.spare, with_wishes(seekers, sizes.spare), None
+    while True:
+        held = settle(lists, placed)
+        placed, unplaced = held.where("right IS NOT NULL"), held.where("right IS NULL")
+        cut_short = unplaced.select("bid.*").join(lists.where("is_partial"), "id", "left_semi")
+        if spare >= sizes.max_spare or cut_short.isEmpty():
+            break
+        spare = min(_LIST_GROWTH * spare + 1, sizes.max_spare)
+        longer = with_wishes(seekers.join(cut_short, "id", "left_semi"), spare)
+        lists = materialize(lists.join(longer, "id", "left_anti").unionByName(longer))
 
+    pairs, order = placed.select("right", "bid.*"), F.struct("remoteness", "left")
+    of_crowds = pairs.join(seekers.where("is_crowd"), "id", "left_semi")
+    limits = of_crowds.groupBy("id").agg(F.max(order).alias("last")).select("last")
+    [last_sure] = limits.union(cut_short.select(order)).agg(F.min("last")).first()
+    if last_sure:
+        limit = F.struct(*map(F.lit, last_sure)).cast(limits.schema["last"].dataType)
+        pairs = pairs.where(order <= limit)
+    return pairs.select("left", "right", "distance")
 
-def _first_outside_claim() -> Column:
-    """The earliest claim on a right group that its district may not know about."""
-    outside = F.filter("suitors", lambda claim: claim["right"]["district"] != F.col("district"))
-    claim = F.coalesce(F.get(outside, 0), F.when(F.col("is_partial"), F.element_at("suitors", -1)))
-    known = F.struct(claim["remoteness"].alias("remoteness"), claim["right"]["id"].alias("id"))
-    return F.when(claim.isNotNull(), known)
 
+def _with_lists(
+    groups: DataFrame, others: DataFrame, longest: int, spare: int, sizes: SearchSizes, name: str
+) -> DataFrame:
+    """Add each group's nearest ``others`` in order, and whether the list ``is_partial``.
 
-def _walk_districts(seekers: DataFrame, stock: DataFrame, n_districts: int) -> DataFrame:
-    schema = (
-        T.StructType()
-        .add("left", seekers.schema["id"].dataType)
-        .add("right", stock.schema["id"].dataType)
-        .add("distance", "double")
-    )
+    Queue lengths, ``longest`` at most, are rounded up so that tasks search for few list lengths.
+    """
+    wanted = F.pow(2, F.ceil(F.log2(F.size("queue") - 0.25))) + spare
+    most_wanted = _list_length(longest, spare)
+    neighbors = search(groups.withColumn("wanted", wanted), others, most_wanted, sizes=sizes)
+    in_order = F.sort_array(F.collect_list(F.struct("remoteness", "right", "distance")))
+    lists = neighbors.groupBy(F.col("left").alias("id")).agg(in_order.alias(name))
+    return materialize(groups.join(lists, "id").withColumn("is_partial", F.size(name) == wanted))
 
-    def walk(own: pa.Table, offered: pa.Table) -> pa.Table:
-        columns = list(zip(*certain_pairs(own, offered))) or [[], [], []]
-        types = own["id"].type, offered["id"].type, pa.float64()
-        return pa.table(list(map(pa.array, columns, types)), names=["left", "right", "distance"])
 
-    # Renaming gives each side a district column of its own, so that Spark can tell them apart.
-    own, offered = (
-        side.toDF(*side.columns).repartition(2 * n_districts, "district").groupBy("district")
-        for side in (seekers, stock)
-    )
-    return own.cogroup(offered).applyInArrow(walk, schema)
+def _list_length(n_members: int, spare: int) -> int:
+    return (1 << (n_members - 1).bit_length()) + spare

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from nextbuy.matching import distances
-from nextbuy.matching.cells import SAMPLE_PER_CELL, Cells
-from nextbuy.matching.distances import Hits, as_matrix
+from nextbuy.matching.cells import Cells
+from nextbuy.matching.distances import as_matrix
 
 _MEASURES = [("remoteness", pa.float64()), ("distance", pa.float64())]
+_NO_PART = -1
 
 
 @dataclass(frozen=True)
@@ -22,27 +22,28 @@ class TileSearch:
     """Turns visits (rows with a ``left``) and points (rows with a ``right``) into hits with both.
 
     Given ``cells``, it also emits each visitor's onward visits. One block of a cell does so for
-    all, since the bound found in any block is valid.
+    all, since the bound found in any block is valid. A visit to the rest of the visitor's own cell
+    names the ``part`` that has been searched.
     """
 
     width: int
-    cell_rows: int
     cells: Cells | None = None
     tolerance: float = 1.0
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        cell, block = tile["cell"][0].as_py(), tile["block"][0].as_py()
+        cell, part, block = (tile[name][0].as_py() for name in ("cell", "part", "block"))
         visits = tile.filter(pc.is_valid(tile["left"])).combine_chunks()
         points = tile.filter(pc.is_valid(tile["right"])).sort_by("right")
         queries, wanted = as_matrix(visits["vector"], self.width), visits["wanted"].to_numpy()
         vectors = as_matrix(points["vector"], self.width)
-        hits = self._nearest_once_each(queries, wanted, visits["reach"].to_numpy(), vectors)
+        hits = distances.nearest_points(queries, wanted, visits["reach"].to_numpy(), vectors)
         schema = pa.schema([*tile.drop_columns(["shard", "block"]).schema, *_MEASURES])
 
         def emit(rows: np.ndarray, at: int, **columns: object) -> list[pa.RecordBatch]:
             visitors = {"left": visits["left"].take(rows), "wanted": wanted[rows]}
-            columns |= {**visitors, "cell": np.full(len(rows), at, dtype=np.int32)}
+            place = np.full((len(rows), 2), [at, part if at == cell else _NO_PART], np.int32)
+            columns |= visitors | {"cell": place[:, 0], "part": place[:, 1]}
             empty = {field.name: pa.nulls(len(rows), field.type) for field in schema}
             return pa.table(empty | columns).to_batches()
 
@@ -56,47 +57,6 @@ class TileSearch:
         if self.cells is not None and block == 0:
             reach = distances.reach_after(hits, wanted)
             for other, rows in self.cells.within(queries, reach / self.tolerance**2):
-                if other != cell:
+                if other != cell or part > 0:
                     carried = visits["vector"].take(rows)
                     yield from emit(rows, other, vector=carried, reach=reach[rows])
-
-    def _nearest_once_each(
-        self, queries: np.ndarray, wanted: np.ndarray, reach: np.ndarray, points: np.ndarray
-    ) -> Hits:
-        """Search once for all visits that ask the same, and give each of them the hits."""
-        questions = np.column_stack([queries, wanted, reach])
-        as_bytes = questions.view(f"V{questions.itemsize * questions.shape[1]}").ravel()
-        _, first, question = np.unique(as_bytes, return_index=True, return_inverse=True)
-        hits = self._nearest(queries[first], wanted[first], reach[first], points)
-        n_hits = np.bincount(hits.query, minlength=len(first))
-        visit = np.repeat(np.arange(len(queries)), n_hits[question])
-        shift = np.cumsum(n_hits)[question] - np.cumsum(n_hits[question])
-        hit = np.arange(len(visit)) + shift[visit]
-        return Hits(visit, hits.point[hit], hits.squared[hit])
-
-    def _nearest(
-        self, queries: np.ndarray, wanted: np.ndarray, reach: np.ndarray, points: np.ndarray
-    ) -> Hits:
-        """Search the points; many are first cut into cells again and searched in two steps."""
-        if not len(queries) or not len(points):
-            return Hits(np.arange(0), np.arange(0), np.zeros(0))
-        if len(points) <= 4 * self.cell_rows:
-            return distances.nearest_points(queries, wanted, reach, points)
-
-        cells = Cells.from_sample(points[:: math.ceil(self.cell_rows / SAMPLE_PER_CELL)])
-        placed, home = cells.home(points), cells.home(queries)
-        members = {cell: np.flatnonzero(placed == cell) for cell in np.unique(placed)}
-        boxes = np.array([(points[own].min(0), points[own].max(0)) for own in members.values()])
-        cells = cells.with_boxes(np.array(list(members)), boxes[:, 0], boxes[:, 1])
-
-        def visit(cell: int, rows: np.ndarray, limit: np.ndarray) -> Hits:
-            own = members[cell]
-            hits = distances.nearest_points(queries[rows], wanted[rows], limit[rows], points[own])
-            return Hits(rows[hits.query], own[hits.point], hits.squared)
-
-        parts = [visit(cell, np.flatnonzero(home == cell), reach) for cell in np.unique(home)]
-        reach = np.minimum(reach, distances.reach_after(distances.best_hits(parts, wanted), wanted))
-        for cell, rows in cells.within(queries, reach):
-            if len(guests := rows[home[rows] != cell]):
-                parts.append(visit(cell, guests, reach))
-        return distances.best_hits(parts, wanted)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from unittest.mock import Mock
 
 import numpy as np
@@ -12,17 +13,18 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from nextbuy.matching import distances, free_points, one_to_one
+from nextbuy.matching import bidding, distances, free_points, neighbors, one_to_one
 from nextbuy.matching.cells import SAMPLE_PER_CELL, Cells
 from nextbuy.matching.neighbors import SearchSizes, nearest, nearest_neighbor_join, search
 from nextbuy.matching.one_to_one import PassSizes, match_one_to_one
-from tests.support import assert_rows, brute_force_nearest, brute_force_one_to_one, rows
+from tests.support import assert_rows, brute_force_nearest, brute_force_one_to_one, final_plan, rows
 
 SIZES = {
     "one cell": SearchSizes(),
     "many cells": SearchSizes(cell_rows=16),
     "tiled cells": SearchSizes(cell_rows=150, tile_rows=25),
-    "cells cut again in the task": SearchSizes(cell_rows=16, sample_values=200),
+    "cells cut again": SearchSizes(cell_rows=16, sample_values=200),
+    "cells cut again in shards": SearchSizes(cell_rows=16, tile_rows=100, sample_values=4),
 }
 
 
@@ -49,7 +51,7 @@ def test_nearest_equals_brute_force(spark, sizes, k):
     assert_rows(found.select("left", "rank", "right", "distance"), expected)
 
 
-@pytest.mark.parametrize("sizes", ["many cells", "cells cut again in the task"])
+@pytest.mark.parametrize("sizes", ["many cells", "cells cut again"])
 def test_points_may_want_more_neighbours_than_a_cell_holds(spark, sizes):
     left, right = cloud(1, 60), cloud(2, 900, first_id=1000)
     asking = points(spark, left).withColumn("wanted", F.col("id") + 1)
@@ -58,11 +60,49 @@ def test_points_may_want_more_neighbours_than_a_cell_holds(spark, sizes):
     assert_rows(found.select("left", "rank", "right", "distance"), expected)
 
 
-def test_a_tolerance_bounds_every_distance(spark):
+@pytest.fixture
+def searched(monkeypatch):
+    """The visits and points of each cell, or part of one, in the searches of a test."""
+    found, original = [], neighbors._Tiles.search_at_home
+
+    def noting(tiles, tile_search):
+        found.append(tiles.counts.select("cell", "n_visits", "n_points").toPandas())
+        return original(tiles, tile_search)
+
+    monkeypatch.setattr(neighbors._Tiles, "search_at_home", noting)
+    return found
+
+
+def test_cells_keep_their_size_far_beyond_the_cap_on_the_sample(spark, searched):
+    vectors = np.random.default_rng(0).normal(size=(40_050, 3))
+    left, right = dict(enumerate(vectors[:50].tolist())), dict(enumerate(vectors[40:].tolist()))
+    sizes = SearchSizes(cell_rows=200, sample_values=3 * 150)
+    found = nearest(points(spark, left), points(spark, right), sizes=sizes)
+    closest = [np.square(vectors[40:] - vector).sum(axis=1).argmin() for vector in vectors[:50]]
+    assert_rows(found.select("left", "right"), enumerate(map(int, closest)))
+    [parts] = searched
+    assert parts.cell.nunique() < 15 < 200 < len(parts)
+    assert parts.n_points.max() <= 2 * sizes.cell_rows
+
+    probed = neighbors.nearly_nearest(points(spark, left), points(spark, right), 2, sizes)
+    by_left = {row.left: row.distance for row in probed.collect()}
+    assert len(by_left) == 50
+    assert all(by_left[twin] == 0 for twin in range(40, 50))
+
+
+def test_equal_left_points_are_searched_for_once(spark, searched):
+    left = {n: [float(n % 3), [0.0, -0.0][n % 2]] for n in range(3000)}
+    found = nearest(points(spark, left), points(spark, {7: [0.0, 0.0], 8: [1.9, 0.0]}))
+    assert_rows(found.select("left", "right"), [(n, 8 if n % 3 else 7) for n in left])
+    assert searched[0].n_visits.sum() == 3
+
+
+@pytest.mark.parametrize("sizes", ["many cells", "cells cut again"])
+def test_a_tolerance_bounds_every_distance(spark, sizes):
     left, right = cloud(3, 300), cloud(4, 500, first_id=1000)
     least = {key: distance for key, _, _, distance in brute_force_nearest(left, right, 1)}
     sides = points(spark, left), points(spark, right)
-    found = nearest(*sides, tolerance=1.5, sizes=SIZES["many cells"]).collect()
+    found = nearest(*sides, tolerance=1.5, sizes=SIZES[sizes]).collect()
     assert sorted(row.left for row in found) == sorted(left)
     for row in found:
         assert row.distance == pytest.approx(math.dist(left[row.left], right[row.right]))
@@ -122,14 +162,36 @@ def test_one_to_one_equals_brute_force(spark, n_left, n_right):
     assert_rows(match_one_to_one(points(spark, left), points(spark, right)), expected)
 
 
-def test_short_lists_and_small_districts_change_nothing(spark, passes):
+def test_short_lists_and_queues_change_nothing(spark, passes):
     left, right = cloud(8, 120), cloud(9, 400, first_id=1000)
-    sizes = PassSizes(queue=4, spare=3, district_pairs=200, search=SearchSizes(cell_rows=64))
+    sizes = PassSizes(queue=4, spare=3, max_spare=3, search=SearchSizes(cell_rows=64))
     found = match_one_to_one(points(spark, left), points(spark, right), sizes)
     assert_rows(found, brute_force_one_to_one(left, right))
     assert len(passes) > 1
 
 
+@pytest.mark.parametrize(("max_spare", "n_passes"), [(50, 1), (7, 2)])
+def test_lists_grow_when_many_want_the_same_points(spark, passes, max_spare, n_passes):
+    left = {n: [-0.01 * n] for n in range(12)}
+    right = {100 + n: [float(n // 2)] for n in range(30)}
+    sizes = PassSizes(spare=1, max_spare=max_spare)
+    found = match_one_to_one(points(spark, left), points(spark, right), sizes)
+    assert_rows(found, brute_force_one_to_one(left, right))
+    assert len(passes) == n_passes
+
+
+def test_bids_are_settled_without_python_and_without_a_single_partition(spark, monkeypatch):
+    plans, materialize = [], bidding.materialize
+    noting = Mock(side_effect=lambda df: plans.append(final_plan(df)) or materialize(df))
+    monkeypatch.setattr(bidding, "materialize", noting)
+    wishes = [(1.0, 10, 1.0), (1.0, 11, 1.0), (4.0, 12, 2.0)]
+    wish = "struct<remoteness double, right int, distance double>"
+    schema = f"id int, queue array<int>, wishes array<{wish}>"
+    held = bidding.settle(spark.createDataFrame([(1, [1, 3], wishes), (2, [2, 4], wishes)], schema))
+    assert_rows(held.select("bid.left", "right"), [(1, 10), (2, 11), (3, 12), (4, None)])
+    assert not re.search("Python|Arrow|SinglePartition", "".join(plans))
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_crowd_is_paired_off_in_one_pass(spark, passes):
     left = {f"t{n}": [0.0] for n in range(300)}
