@@ -2,147 +2,111 @@
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbuy.config import KEY
 from nextbuy.sources import folders
-
-# The kinds of version. The last is followed by the number of the oldest version that it replaces.
-_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since-"
-_RECORD = "_RECORD"
+from nextbuy.workspace import materialize
 
 _BUCKET = "_bucket"
-_N_BUCKETS = 1 << 16
-
-# Keys in more buckets than this leave little to skip, so they are not listed for the scan.
-_MAX_LISTED_BUCKETS = _N_BUCKETS // 8
+_CONTENTS = "_CONTENTS"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered versions, written by one job at a time.
-
-    An upsert writes only its own rows, as a new version that counts once it is marked
-    complete; a stop halfway leaves the previous content. Beyond ``max_changes`` such versions,
-    the next one also takes in the smaller ones before it, which bounds the work of reading. The
-    whole table is written again only once its changes outweigh it. Rows are clustered by a hash
-    of their key, so a lookup of a few keys reads only their row groups. Nothing is overwritten
-    or removed.
+    """Rows in buckets by a hash of their key, written by one job at a time.
+
+    An upsert is an anti join and a union on the buckets that it touches. These go into a new
+    numbered version, which lists where all buckets now are and counts once it is marked complete.
+    A stop halfway thus leaves the previous content, and nothing is overwritten or removed. By
+    default a table gets one bucket per shuffle partition.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = (KEY,)
-    max_changes: int = 16
-    row_group_bytes: int = 1 << 20
+    n_buckets: int | None = None
 
     def exists(self) -> bool:
-        return bool(self._live_versions())
+        return folders.newest_complete(self.spark, self.folder) is not None
 
     def record(self) -> dict:
         """The small note that a writer last committed together with its rows."""
-        newest = folders.newest_complete(self.spark, self.folder)
-        return folders.read_json(self.spark, f"{newest}/{_RECORD}") if newest else {}
+        return self._contents()["record"] if self.exists() else {}
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(F.lit(True))
+        contents = self._contents()
+        return self._read(contents, contents["versions"])
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of those keys that occur in ``keys``."""
-        buckets = keys.select(self._bucket()).distinct().collect()
-        is_needed = F.lit(bool(buckets))
-        if 0 < len(buckets) <= _MAX_LISTED_BUCKETS:
-            is_needed = F.expr(f"{_BUCKET} IN ({', '.join(str(number) for [number] in buckets)})")
-        return self._current(is_needed).join(keys, list(self.key), "left_semi")
+        """The current rows of those keys that occur in ``keys``; other buckets are not read."""
+        contents = self._contents()
+        stored = self._read(contents, self._touched(keys, contents))
+        return stored.join(keys, list(self.key), "left_semi").select(stored.columns)
 
     def replace(self, rows: DataFrame, tag: str, record: dict | None = None) -> None:
         """Make ``rows`` the table's whole content; without a new ``record`` the last one stays."""
-        self._write(rows, _WHOLE, tag, record)
+        contents = {
+            "columns": rows.schema.toNullable().toDDL(),
+            "n_buckets": self.n_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            "versions": {},
+        }
+        self._write(rows, contents, tag, record)
 
     def upsert(self, rows: DataFrame, tag: str, record: dict | None = None) -> None:
         """Insert ``rows``, one per non-null key, in place of any stored rows with their keys."""
-        versions = self._live_versions()
-        if not versions:
+        contents = self.exists() and self._contents()
+        if not contents or not contents["versions"]:
             self.replace(rows, tag, record)
-        elif len(versions) <= self.max_changes:
-            self._write(rows, _CHANGES, tag, record)
-        else:
-            first = self._first_outweighed(versions)
-            kind = f"{_SINCE}{_numbers_covered(versions[first])[0]}" if first else _WHOLE
-            self._write(self._overlay(self._current(F.lit(True), first), [rows]), kind, tag, record)
+            return
+        rows = materialize(rows)
+        stored = self._read(contents, self._touched(rows, contents))
+        merged = stored.join(rows, list(self.key), "left_anti").unionByName(rows)
+        self._write(merged.to(stored.schema), contents, tag, record)
 
     def superseded_versions(self) -> list[str]:
         """Paths that no new reader needs; their owner may delete them without losing anything."""
-        live = self._live_versions()
-        newest = max(live, default="")
-        return [path for path in self._versions() if path < newest and path not in live]
+        newest = folders.newest_complete(self.spark, self.folder) or ""
+        live = self._contents()["versions"].values() if newest else ()
+        names = (name for name in folders.entries(self.spark, self.folder) if name[0].isdigit())
+        paths = (f"{self.folder}/{name}" for name in names if name not in live)
+        return [path for path in paths if path < newest]
 
-    def _first_outweighed(self, versions: list[str]) -> int:
-        """The place of the oldest version that is no larger than all later ones, or of the last."""
-        sizes = [folders.size_in_bytes(self.spark, path) for path in versions]
-        places = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
-        return next(places, len(sizes) - 1)
+    def _contents(self) -> dict:
+        newest = folders.newest_complete(self.spark, self.folder)
+        contents = newest and folders.read_json(self.spark, f"{newest}/{_CONTENTS}")
+        if not contents:
+            raise FileNotFoundError(f"{self.folder} holds no complete version")
+        return contents
 
-    def _bucket(self) -> Column:
+    def _bucket(self, contents: dict) -> Column:
         key_hash = F.xxhash64(*[F.col(name).cast("string") for name in self.key])
-        return F.pmod(key_hash, F.lit(_N_BUCKETS)).cast("int")
+        return F.pmod(key_hash, F.lit(contents["n_buckets"]))
 
-    def _current(self, is_needed: Column, first: int = 0) -> DataFrame:
-        """The newest row of each key in the live versions from the ``first`` on."""
-        versions = self._live_versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.folder} holds no complete version")
-        whole = self.spark.read.parquet(versions[0])
-        changes = [self.spark.read.schema(whole.schema).parquet(path) for path in versions[1:]]
-        oldest, *later = (rows.where(is_needed).drop(_BUCKET) for rows in [whole, *changes][first:])
-        return self._overlay(oldest, later)
+    def _touched(self, rows: DataFrame, contents: dict) -> set[str]:
+        numbers = rows.select(self._bucket(contents)).distinct().collect()
+        return {f"{_BUCKET}={number}" for [number] in numbers}
 
-    def _write(self, rows: DataFrame, kind: str, tag: str, record: dict | None) -> None:
+    def _read(self, contents: dict, buckets: Collection[str]) -> DataFrame:
+        places = contents["versions"].items()
+        paths = [f"{self.folder}/{version}/{name}" for name, version in places if name in buckets]
+        return self.spark.read.schema(contents["columns"]).parquet(*paths)
+
+    def _write(self, rows: DataFrame, contents: dict, tag: str, record: dict | None) -> None:
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"a tag may hold letters, digits, '_' and '-' only: {tag!r}")
         record = self.record() if record is None else record
-        path = f"{self.folder}/{folders.next_version(self.spark, self.folder)}.{kind}.{tag}"
-        bucketed = rows.withColumn(_BUCKET, self._bucket()).repartition(_BUCKET)
-        writer = bucketed.sortWithinPartitions(_BUCKET).write
-        writer.option("parquet.block.size", self.row_group_bytes).parquet(path)
-        folders.write_json(self.spark, f"{path}/{_RECORD}", record)
+        version = f"{folders.next_version(self.spark, self.folder)}.{tag}"
+        path = f"{self.folder}/{version}"
+        bucketed = rows.withColumn(_BUCKET, self._bucket(contents)).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(path)
+        written = (name for name in folders.entries(self.spark, path) if name.startswith(_BUCKET))
+        now = {"versions": contents["versions"] | dict.fromkeys(written, version), "record": record}
+        folders.write_json(self.spark, f"{path}/{_CONTENTS}", contents | now)
         folders.mark_complete(self.spark, path)
-
-    def _versions(self) -> list[str]:
-        names = folders.entries(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if name[0].isdigit()]
-
-    def _live_versions(self) -> list[str]:
-        """Paths of the last whole version and of the changes after it, oldest first."""
-        versions, replaced_from = [], math.inf
-        for path in reversed(self._versions()):
-            oldest, own = _numbers_covered(path)
-            if own < replaced_from and folders.is_complete(self.spark, path):
-                versions.insert(0, path)
-                replaced_from = oldest
-        return versions
-
-    def _overlay(self, whole: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return whole
-        numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        newest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = whole.join(changed, list(self.key), "left_anti")
-        return untouched.select(whole.columns).union(newest.select(whole.columns))
-
-
-def _numbers_covered(version: str) -> tuple[int, int]:
-    """The number of the oldest version whose rows this one takes in, and its own."""
-    own, kind, _ = version.rpartition("/")[2].split(".")
-    oldest = {_WHOLE: "0", _CHANGES: own}.get(kind, kind.removeprefix(_SINCE))
-    return int(oldest), int(own)
