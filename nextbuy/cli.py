@@ -8,6 +8,7 @@ import datetime
 import inspect
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 from typing import TypeVar
@@ -28,6 +29,7 @@ from nextbuy.plans import (
     snapshots,
     streams,
     upkeep,
+    waits,
 )
 from nextbuy.session import build_session
 from nextbuy.sources.schemas import SCHEMAS
@@ -67,6 +69,8 @@ def _scaler(text: str) -> Callable:
 # How each job parameter other than the flow's configuration is given.
 _JOB_OPTIONS = {
     "output": {"help": "folder that the job writes its files to"},
+    "file": {"help": "CSV file that the job writes, replacing an earlier one"},
+    "n_buckets": {"type": int, "help": "buckets per customer table; default: shuffle partitions"},
     "model_dir": {"help": "folder that the model is saved to or loaded from"},
     "text_keys": {"action": "store_true", "help": "read customer numbers in CSV files as text"},
     "every": {"help": "keep the stream running at this interval, such as '1 minute'"},
@@ -90,7 +94,7 @@ _JOB_OPTIONS = {
 class CommandLine:
     """A subcommand for each public function of ``modules``, with ``options`` for its parameters.
 
-    The ``tables`` may be given paths of their own.
+    The ``tables`` may be given paths and column names of their own.
     """
 
     program: str
@@ -139,8 +143,7 @@ class CommandLine:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger("nextbuy").setLevel(logging.INFO)
         spark = build_session(options.master)
-        paths = getattr(options, "table", None)
-        inputs = Inputs(options.data_dir, dict(paths)) if paths else options.data_dir
+        inputs = self._inputs(options) if self.tables else options.data_dir
         result = job(spark, inputs, **{name: getattr(options, name) for name in names})
         if options.result:
             result.write.parquet(options.result)
@@ -156,6 +159,24 @@ class CommandLine:
         if self.tables:
             about = "NAME=PATH: read this input from its own path; may be repeated"
             command.add_argument("--table", type=self._table_path, action="append", help=about)
+            about = "[TABLE.]NAME=OWN: your own name, or position from 0, of a column; repeatable"
+            command.add_argument("--column", type=self._own_column, action="append", help=about)
+
+    def _inputs(self, options: argparse.Namespace) -> Inputs:
+        columns = defaultdict(dict)
+        for tables, name, own in options.column or []:
+            for table in tables:
+                columns[table][name] = own
+        return Inputs(options.data_dir, dict(options.table or []), columns)
+
+    def _own_column(self, text: str) -> tuple[list[str], str, str | int]:
+        """Without a table, the name stands for that column in every table that has it."""
+        column, _, own = text.partition("=")
+        table, _, name = column.rpartition(".")
+        tables = [each for each in SCHEMAS if name in SCHEMAS[each].names and table in ("", each)]
+        if not tables or not own:
+            raise argparse.ArgumentTypeError(f"give [TABLE.]NAME=OWN; no input has {column!r}")
+        return tables, name, int(own) if own.isdigit() else own
 
     def _table_path(self, text: str) -> tuple[str, str]:
         name, _, path = text.partition("=")

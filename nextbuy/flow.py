@@ -19,7 +19,7 @@ from nextbuy.operators.profiles import prior_activity_features, profile_features
 from nextbuy.operators.quality import require_unique_keys
 from nextbuy.sources import folders
 from nextbuy.sources.schemas import CUSTOMER_TABLES
-from nextbuy.sources.tables import DataDir, read_tables
+from nextbuy.sources.tables import DataDir, read_tables, shared_buckets
 from nextbuy.workspace import materialize, stored_by
 
 # What a model's features and label mean. It may be used at any cutoff, but with no others of these.
@@ -37,7 +37,8 @@ _MEANING_OF_A_MODEL = (
 class PropensityFlow:
     """One run of the flow. Each step is computed when first asked for, and only once.
 
-    Given a ``model_dir``, the flow uses the model saved there and fits none.
+    Given a ``model_dir``, the flow uses the model saved there and fits none. If the three customer
+    tables lie in the same ``n_buckets``, only the log's summary moves to be joined with them.
     """
 
     profiles: DataFrame
@@ -47,6 +48,7 @@ class PropensityFlow:
     config: FlowConfig = DEFAULTS
     model_dir: str | None = None
     stored_snapshots: DataFrame | None = None
+    n_buckets: int | None = None
 
     @classmethod
     def read(
@@ -59,8 +61,11 @@ class PropensityFlow:
         """Start from a data folder; a null or repeated key in a customer table is an error."""
         names = ["cust_profiles", "recent_activity", "target_list", config.log.table]
         tables = read_tables(spark, data_dir, names, config.text_keys)
-        require_unique_keys({name: tables[name] for name in CUSTOMER_TABLES})
-        return cls(*tables.values(), config, model_dir)
+        n_buckets = shared_buckets(spark, data_dir, CUSTOMER_TABLES)
+        # On its own, a table in buckets is checked without a shuffle.
+        for batch in zip(CUSTOMER_TABLES) if n_buckets else [CUSTOMER_TABLES]:
+            require_unique_keys({name: tables[name] for name in batch})
+        return cls(*tables.values(), config, model_dir, n_buckets=n_buckets)
 
     def with_one_log_scan(self) -> PropensityFlow:
         """For runs that both train and score: summarise the log at both cutoffs in one pass."""
@@ -79,12 +84,13 @@ class PropensityFlow:
     def snapshot(self, cutoff: int) -> DataFrame:
         """The log's features and label at a cutoff."""
         rows = self.stored_snapshots if self._is_stored(cutoff) else self._snapshots([cutoff])
-        return rows.where(F.col("cutoff") == cutoff).drop("cutoff")
+        return self._beside_customers(rows.where(F.col("cutoff") == cutoff).drop("cutoff"))
 
     def customers_at(self, cutoff: int) -> DataFrame:
         """Every known customer's ``is_target``, features and label at a cutoff."""
         parts = *self.static_parts, self.snapshot(cutoff)
-        return feature_tables.training_table(self.targets, *parts, self.config)
+        in_place = self.n_buckets is not None
+        return feature_tables.training_table(self.targets, *parts, self.config, in_place)
 
     def targets_at(self, cutoff: int) -> DataFrame:
         """The targets' features at a cutoff, for which only its lookback has to be read."""
@@ -93,6 +99,7 @@ class PropensityFlow:
             rows = self.snapshot(cutoff)
         else:
             rows = snapshots.active_snapshot(self.events, cutoff, config.log, config.windows)
+            rows = self._beside_customers(rows)
         return feature_tables.scoring_table(self.targets, *self.static_parts, rows, config)
 
     @cached_property
@@ -128,13 +135,18 @@ class PropensityFlow:
     @cached_property
     def model(self) -> PurchaseModel:
         """The fitted or the saved model; one made for other features or labels is refused."""
-        meaning = self.config.parameters(*_MEANING_OF_A_MODEL)
         if self.model_dir:
             model = PurchaseModel.load(self.targets.sparkSession, self.model_dir)
-            folders.require_same(f"the model in {self.model_dir}", model.fitted_with, meaning)
+            self.require_same_meaning(model, self.model_dir)
             return model
         model = train_boosted_trees(self.cohort(TRAINING), self.layout, self.config.boosting)
-        return replace(model, fitted_with=meaning | self.config.parameters("training_cutoff"))
+        fitted_with = self.config.parameters(*_MEANING_OF_A_MODEL, "training_cutoff")
+        return replace(model, fitted_with=fitted_with)
+
+    def require_same_meaning(self, saved: PurchaseModel, folder: str) -> None:
+        """Refuse a model that was made for other features or labels than this flow's."""
+        meaning = self.config.parameters(*_MEANING_OF_A_MODEL)
+        folders.require_same(f"the model in {folder}", saved.fitted_with, meaning)
 
     def one_horizon_earlier(self) -> PropensityFlow:
         """The flow as it could run on the training cutoff day, knowing no later purchase."""
@@ -159,6 +171,10 @@ class PropensityFlow:
         column = template_column(self.config.product)
         return fill_template(self.targets, self.predictions(), column, self.config.threshold)
 
+    def _beside_customers(self, rows: DataFrame) -> DataFrame:
+        """Left to itself, Spark might rather move the buckets to the partitions of ``rows``."""
+        return rows.repartition(self.n_buckets, KEY) if self.n_buckets else rows
+
     def _is_stored(self, cutoff: int) -> bool:
         return self.stored_snapshots is not None and cutoff in self.config.cutoffs
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from nextbuy.config import DEFAULTS, KEY, LONG_AGO, PRODUCTS, FlowConfig
 from nextbuy.functions.levels import any_flag, observed
-from nextbuy.operators.joins import full_join_all, left_join_all
+from nextbuy.operators.joins import full_join_all, full_join_in_place, left_join_all
 from nextbuy.operators.snapshots import inactive_values
 
 IS_TARGET = "is_target"
@@ -29,13 +29,21 @@ def fill_values(config: FlowConfig = DEFAULTS) -> dict[str, int]:
 
 
 def join_all_customers(
-    targets: DataFrame, profile: DataFrame, prior: DataFrame, snapshot: DataFrame
+    targets: DataFrame,
+    profile: DataFrame,
+    prior: DataFrame,
+    snapshot: DataFrame,
+    in_place: bool = False,
 ) -> DataFrame:
-    """The parts side by side, gaps unfilled, for every customer in any of them or on the list."""
-    listed = targets.select(KEY, F.lit(1).alias(IS_TARGET))
-    # The snapshot comes out of its aggregation partitioned by customer, and is joined in place.
-    joined = full_join_all([listed, profile, prior]).join(snapshot, KEY, "full")
-    return joined.fillna(0, [IS_TARGET])
+    """The parts side by side, gaps unfilled, for every customer in any of them or on the list.
+
+    Parts that lie in the same buckets of customers can be joined ``in_place``.
+    """
+    parts = [targets.select(KEY, F.lit(1).alias(IS_TARGET)), profile, prior]
+    if in_place:
+        return full_join_in_place([*parts, snapshot]).fillna(0, [IS_TARGET])
+    # The snapshot comes out of its aggregation partitioned by customer, and is not shuffled again.
+    return full_join_all(parts).join(snapshot, KEY, "full").fillna(0, [IS_TARGET])
 
 
 def join_targets(targets: DataFrame, *parts: DataFrame) -> DataFrame:
@@ -61,9 +69,10 @@ def training_table(
     prior: DataFrame,
     snapshot: DataFrame,
     config: FlowConfig = DEFAULTS,
+    in_place: bool = False,
 ) -> DataFrame:
     """Features, ``is_target`` and the snapshot's label for every customer seen in any input."""
-    return fill_gaps(join_all_customers(targets, profile, prior, snapshot), config)
+    return fill_gaps(join_all_customers(targets, profile, prior, snapshot, in_place), config)
 
 
 def scoring_table(

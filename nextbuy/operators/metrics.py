@@ -5,9 +5,9 @@ Each metric is one aggregation to a handful of counts; the ratios follow from th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nextbuy.config import DEFAULTS, KEY
@@ -28,6 +28,15 @@ def count_positives(df: DataFrame, column: str = "prediction") -> int:
     return df.where(F.col(column) == 1).count()
 
 
+def count_while_writing(
+    df: DataFrame, write: Callable[[DataFrame], DataFrame], column: str = "prediction"
+) -> tuple[DataFrame, int]:
+    """What ``write`` gives, and ``count_positives`` as seen by the tasks that wrote the rows."""
+    observation = Observation()
+    written = write(df.observe(observation, F.count_if(F.col(column) == 1).alias("n_positives")))
+    return written, observation.get["n_positives"]
+
+
 def confusion_matrix(
     df: DataFrame, label: str = "label", prediction: str = "prediction"
 ) -> DataFrame:

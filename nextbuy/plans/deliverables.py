@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.config import DEFAULTS, KEY, TRUST_LOG, FlowConfig
+from nextbuy.config import DEFAULTS, KEY, PRODUCTS, TRUST_LOG, FlowConfig
 from nextbuy.flow import PropensityFlow, template_column
-from nextbuy.functions.rows import literal_rows, stack_rows
+from nextbuy.functions.rows import literal_rows, named, stack_rows
+from nextbuy.matching.cohorts import split_sides
+from nextbuy.modeling.boosting import PurchaseModel
+from nextbuy.modeling.contests import ROLES, Contest, with_scores
 from nextbuy.operators import metrics, snapshots
 from nextbuy.operators.joins import attach_predictions, fill_template, left_join_all, union_all
+from nextbuy.operators.profiles import last_day_column
 from nextbuy.operators.quality import require_unique_keys
 from nextbuy.sources.csv_files import publish_csv, sink_csv
 from nextbuy.sources.csv_lines import LineStore
 from nextbuy.sources.score_files import REASON, read_scores
-from nextbuy.sources.tables import DataDir, locate, read_table
+from nextbuy.sources.tables import DataDir, Inputs, locate, read_table
+from nextbuy.sources.upload_file import Template
 from nextbuy.workspace import materialize, output_folder
 
 
@@ -35,8 +41,9 @@ def submission_with_reports(
     scored = flow.model.predict_probability(flow.cohorts)
     report = metrics.evaluation_report(scored, threshold=config.threshold)
 
-    submission = publish_csv(flow.submission(), f"{folder}/submission")
-    totals = {"n_predicted_buyers": metrics.count_positives(submission, answer)}
+    publish = partial(publish_csv, folder=f"{folder}/submission")
+    submission, n_buyers = metrics.count_while_writing(flow.submission(), publish, answer)
+    totals = {"n_predicted_buyers": n_buyers}
     summary = publish_csv(literal_rows(spark, [totals]), f"{folder}/summary")
     importance = publish_csv(flow.model.feature_importance(spark), f"{folder}/importance")
     evaluation = publish_csv(report, f"{folder}/evaluation")
@@ -51,6 +58,68 @@ def submission_with_reports(
     )
 
 
+def upload_file(
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    file: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The whole flow, from extracts with your own column names to one CSV file to upload.
+
+    The four last days of ``recent_activity`` are taken by position: cards, foreign exchange, loans
+    and trusts. The file replaces an earlier one. It is the target list with its own header, text
+    and row order, and only the product's column set. The result lists the lines of the file.
+    """
+    last_days = {"recent_activity": list(map(last_day_column, PRODUCTS))}
+    inputs = replace(Inputs.of(data_dir), in_order=last_days)
+    flow = PropensityFlow.read(spark, inputs, config, model_dir).with_one_log_scan()
+    answer = F.col("prediction").alias(template_column(config.product))
+    answers = flow.predictions().select(KEY, answer)
+    template = Template.read(spark, locate(spark, inputs, "target_list"))
+    file = file or f"{output_folder(spark, None, 'submission')}/submission.csv"
+    template.write_filled(answers, file)
+    return template.lines_of(file, answers.schema)
+
+
+def model_refresh(
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    output: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Refit at the training cutoff, keep the better model in use, and issue its submission.
+
+    The model in use in ``model_dir`` and the new one are compared by their F1 on the targets, on
+    whom neither was fitted. Both stay in the folder, and other jobs load the winner from it. A
+    repeat for the same cutoff fits nothing and keeps the decision. Without ``model_dir``, the
+    incumbent is first fitted one horizon earlier.
+    """
+    flow = PropensityFlow.read(spark, data_dir, config).with_one_log_scan()
+    folder, answer = output_folder(spark, model_dir, "model"), template_column(config.product)
+    if not model_dir:
+        flow.one_horizon_earlier().model.save(spark, folder)
+    flow.require_same_meaning(PurchaseModel.load(spark, folder), folder)
+    targets, _ = split_sides(flow.training_table)
+    contest = Contest.held_at(spark, folder, config.training_cutoff)
+    contest = contest or Contest.hold(folder, flow.model, targets, config.threshold)
+
+    models = contest.models(spark, folder)
+    outcome = {f"{role}_f1": contest.entrants[role].f1 for role in ROLES}
+    judged = with_scores(targets, models).select(
+        KEY, "label", *[f"{role}_score" for role in ROLES], *named(outcome)
+    )
+    scored = models[contest.winner].predict_class(flow.scoring_table, config.threshold)
+    issued = scored.select(
+        KEY, F.lit(contest.winner).alias("chosen"), "score", F.col("prediction").alias(answer)
+    )
+    refreshed = materialize(judged.join(issued, KEY))
+    submission = attach_predictions(flow.targets, refreshed.select(KEY, answer))
+    sink_csv(submission, output_folder(spark, output, "submission"))
+    return refreshed
+
+
 def submit_scores(
     spark: SparkSession,
     data_dir: DataDir,

@@ -10,21 +10,57 @@ from nextbuy.functions.levels import observed
 from nextbuy.functions.rows import named
 from nextbuy.operators.quality import column_profile, table_checks
 from nextbuy.operators.snapshots import filter_day_range
+from nextbuy.session import run_concurrently
 from nextbuy.sources.csv_files import publish_csv
 from nextbuy.sources.csv_lines import LineStore, infer_line_schemas
 from nextbuy.sources.schemas import SOURCE_TABLES
-from nextbuy.sources.tables import DataDir, load_csv_tables, read_log, read_table, read_tables
+from nextbuy.sources.tables import (
+    DataDir,
+    load_csv_tables,
+    read_log,
+    read_table,
+    read_tables,
+    store_table,
+)
 from nextbuy.workspace import output_folder
 
 _DAY_COLUMNS = {log.table: log.day for log in CHANNEL_LOGS.values()}
 
 
 def load_csv_extracts(
-    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    output: str | None = None,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Load a folder's eight CSV extracts into typed tables and report what arrived per column.
+
+    The tables are laid out as by ``lay_out_tables``.
+    """
+    output = output_folder(spark, output, "tables")
+    return column_profile(load_csv_tables(spark, data_dir, output, config.text_keys, n_buckets))
+
+
+def lay_out_tables(
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    output: str | None = None,
+    n_buckets: int | None = None,
 ) -> DataFrame:
-    """Load a folder's eight CSV extracts into typed tables and report what arrived per column."""
+    """Copy the eight source tables into buckets and day folders, and report on their columns.
+
+    With ``output`` as their data folder, later jobs build the feature tables without shuffling a
+    customer table, and open only the days that they need.
+    """
     output = output_folder(spark, output, "tables")
-    return column_profile(load_csv_tables(spark, data_dir, output, config.text_keys))
+
+    def copy(table: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table, config.text_keys)
+        return store_table(rows, output, table, n_buckets)
+
+    return column_profile(dict(zip(SOURCE_TABLES, run_concurrently(spark, copy, SOURCE_TABLES))))
 
 
 def validate_source_tables(

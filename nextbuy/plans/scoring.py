@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from nextbuy.modeling.calibration import Calibration
 from nextbuy.modeling.explaining import explain_scores
 from nextbuy.operators.feature_tables import IS_TARGET
 from nextbuy.operators.joins import attach_predictions, union_all
-from nextbuy.operators.metrics import count_positives
+from nextbuy.operators.metrics import count_while_writing
 from nextbuy.operators.ranking import with_rank
 from nextbuy.session import run_concurrently
 from nextbuy.sources.csv_files import publish_csv, sink_csv
 from nextbuy.sources.tables import DataDir, read_log
-from nextbuy.workspace import materialize, output_folder, scratch_folder
+from nextbuy.workspace import materialize, output_folder, scratch_folder, stored_by
 
 logger = logging.getLogger(__name__)
 
@@ -36,8 +37,9 @@ def propensity_submission(
 ) -> DataFrame:
     """The whole flow, from raw tables to the target list as CSV with its predictions filled in."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
-    written = publish_csv(flow.submission(), output_folder(spark, output, "submission"))
-    n_buyers = count_positives(written, template_column(config.product))
+    publish = partial(publish_csv, folder=output_folder(spark, output, "submission"))
+    answer = template_column(config.product)
+    written, n_buyers = count_while_writing(flow.submission(), publish, answer)
     logger.info("%d customers are predicted to buy", n_buyers)
     return written
 
@@ -50,9 +52,9 @@ def score_targets(
 ) -> DataFrame:
     """Each target's purchase probability and prediction under a saved model."""
     flow = PropensityFlow.read(spark, data_dir, config, model_dir).with_one_log_scan()
-    predictions = materialize(flow.with_saved_model(scratch_folder(spark, "model")).predictions())
-    n_buyers = F.lit(count_positives(predictions)).cast("bigint")
-    return predictions.withColumn("n_predicted_buyers", n_buyers)
+    flow = flow.with_saved_model(scratch_folder(spark, "model"))
+    predictions, n_buyers = count_while_writing(flow.predictions(), stored_by)
+    return predictions.withColumn("n_predicted_buyers", F.lit(n_buyers).cast("bigint"))
 
 
 def score_customer_base(

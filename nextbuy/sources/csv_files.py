@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from pyspark.sql.streaming import DataStreamReader
 from nextbuy.config import KEY
 from nextbuy.functions import csv_fields
 from nextbuy.functions.rows import named
+from nextbuy.sources.column_maps import AS_NAMED, ColumnMap
 from nextbuy.sources.folders import replacing_writer
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and outer spaces belong to the value.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -23,64 +24,99 @@ _DIALECT = {
 }
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
+# A column by which rows sort as they lie in their files.
+PLACE = "_place"
+
 # Whole fields, then one whose quote is never closed. Only a field's first character opens a quote.
 _QUOTED = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    columns: ColumnMap = AS_NAMED,
+) -> DataFrame:
     """Read a CSV file, or a folder of them, with missing-value tokens as null.
 
-    Columns are found by header name, in any case. Those in ``schema`` take its name and type,
-    and a value that does not fit stops the job. Other columns are kept, with a type inferred
-    from all their values in one extra pass.
+    Columns are found by header name, in any case, or as ``columns`` says. Those in ``schema`` take
+    its name and type, and a value that does not fit stops the job. Other columns are kept, with a
+    type inferred from all their values in one extra pass.
     """
     declared = {field.name.lower(): field for field in schema or []}
-    raw = _tokens_as_null(scan_csv_text(spark, path, schema))
+    raw = _tokens_as_null(scan_csv_text(spark, path, schema, columns))
     texts = {name: column_named(name) for name in raw.columns}
     undeclared = {name: text for name, text in texts.items() if name.lower() not in declared}
     fields = declared | {field.name.lower(): field for field in _infer_fields(raw, undeclared)}
     return raw.select(*[_typed(text, fields[name.lower()]) for name, text in texts.items()])
 
 
-def scan_csv_text(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The fields of a CSV file, or of a folder of them, as text.
+def scan_csv_text(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    columns: ColumnMap = AS_NAMED,
+    with_place: bool = False,
+) -> DataFrame:
+    """The fields of a CSV file, or of a folder of them, as text, and if wanted each row's place.
 
     Spark cannot split a file between tasks if quoted values hold line breaks. Unless ``schema``
     rules out text in every column of the header, the files are therefore checked for such values
     first, and only those that have any are read by one task each.
     """
-    by_line = spark.read.csv(path, **_STRICT, **_DIALECT)
-    if not _may_hold_text(by_line.columns, schema):
-        return by_line
+    # Where positions count, header names may repeat, or differ from file to file.
+    options = DIALECT | _STRICT | {"enforceSchema": columns.uses_positions}
+    by_line = spark.read.csv(path, **options)
+    names = columns.names_for(by_line.columns)
+
+    def fields(rows: DataFrame) -> DataFrame:
+        renamed = [column_named(own).alias(name) for own, name in zip(rows.columns, names)]
+        return rows.select(*renamed, *[place_in_files()] * with_place)
+
+    if not _may_hold_text(names, schema):
+        return fields(by_line)
     file, line = F.col("_metadata.file_path"), F.col("value")
     broken = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES))
     unsplittable = [name for [name] in broken.select(file).distinct().collect()]
     if not unsplittable:
-        return by_line
-    by_file = spark.read.csv(path, multiLine=True, **_STRICT, **_DIALECT)
-    by_line = spark.read.csv(path, by_file.schema, **_STRICT, **_DIALECT)
-    return by_file.where(file.isin(unsplittable)).union(by_line.where(~file.isin(unsplittable)))
+        return fields(by_line)
+    by_file = spark.read.csv(path, multiLine=True, **options)
+    by_line = spark.read.csv(path, by_file.schema, **options)
+    names, is_unsplittable = columns.names_for(by_file.columns), file.isin(unsplittable)
+    return fields(by_file.where(is_unsplittable)).union(fields(by_line.where(~is_unsplittable)))
+
+
+def first_row(spark: SparkSession, path: str) -> list[str]:
+    """The names in a CSV header as they are written, empty and repeated ones too."""
+    rows = spark.read.csv(path, multiLine=True, **DIALECT | {"header": False})
+    return [name or "" for name in rows.first()]
+
+
+def place_in_files() -> Column:
+    file, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return F.struct(file, split, F.monotonically_increasing_id().alias("row")).alias(PLACE)
 
 
 def stream_csv(
-    reader: DataStreamReader, path: str, header: Sequence[str], schema: T.StructType
+    reader: DataStreamReader, path: str, header: Mapping[str, str], schema: T.StructType
 ) -> DataFrame:
-    """The columns of ``schema`` from CSV files with this ``header``, typed as by ``scan_csv``.
+    """The columns of ``schema`` from CSV files, typed as by ``scan_csv``.
 
-    Files yet to come cannot be checked for line breaks, so with text columns each is one task.
+    ``header`` maps the files' own names to those in the schema. Files yet to come cannot be checked
+    for line breaks, so with text columns each is one task.
     """
     all_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    whole_files = _may_hold_text(header, schema)
-    raw = _tokens_as_null(reader.csv(path, all_text, multiLine=whole_files, **_STRICT, **_DIALECT))
-    texts = {name.lower(): column_named(name) for name in header}
+    whole_files = _may_hold_text(list(header.values()), schema)
+    raw = _tokens_as_null(reader.csv(path, all_text, multiLine=whole_files, **_STRICT, **DIALECT))
+    texts = {name.lower(): column_named(own) for own, name in header.items()}
     absent = F.lit(None).cast("string")
     return raw.select(*[_typed(texts.get(field.name.lower(), absent), field) for field in schema])
 
 
 def sink_csv(df: DataFrame, folder: str) -> None:
     """Write CSV part files with a header and nulls as empty fields, replacing an earlier output."""
-    replacing_writer(df, folder).csv(folder, **_DIALECT)
+    replacing_writer(df, folder).csv(folder, **DIALECT)
 
 
 def publish_csv(df: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from contextlib import closing
 
@@ -29,6 +30,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path from its file system's root, for those who would resolve it against another."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     file_system, location = _locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
@@ -77,6 +89,26 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(content) if content else None
 
 
+def concatenate(spark: SparkSession, head: bytes, parts: str, file: str) -> None:
+    """Stream ``head`` and a folder's part files, in order, into one file that replaces ``file``."""
+    if is_folder(spark, file):
+        raise IsADirectoryError(f"{file} is a folder, so it cannot be replaced by a file")
+    hadoop, (file_system, target) = spark._jvm.org.apache.hadoop, _locate(spark, file)
+    names = [name for name in entries(spark, parts) if name.startswith("part-")]
+    unfinished = hadoop.fs.Path(file_system.makeQualified(target).getParent(), f"_{uuid.uuid4()}")
+    with closing(file_system.create(unfinished, False)) as whole:
+        whole.write(head)
+        for name in sorted(names, key=lambda name: int(name.split("-")[1])):
+            parts_system, part = _locate(spark, f"{parts}/{name}")
+            with closing(parts_system.open(part)) as stream:
+                stream.transferTo(whole)
+    rename = getattr(hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(unfinished, file_system.makeQualified(target), options)
+
+
 def require_same(what: str, made_with: Mapping, wanted: Mapping) -> None:
     """Stop if any parameter that both name differs."""
     differences = [
@@ -125,9 +157,9 @@ def next_version(spark: SparkSession, folder: str) -> str:
     return f"{max((int(number) for number in numbers if number.isdigit()), default=0) + 1:010d}"
 
 
-def replacing_writer(df: DataFrame, folder: str) -> DataFrameWriter:
+def replacing_writer(df: DataFrame, folder: str, *own_prefixes: str) -> DataFrameWriter:
     """A writer that replaces an earlier output, and refuses a folder holding anything else."""
     for name in entries(df.sparkSession, folder):
-        if not name.startswith(_WRITER_PREFIXES):
+        if not name.startswith(_WRITER_PREFIXES + own_prefixes):
             raise FileExistsError(f"{folder} holds {name!r}, so it is not an earlier output")
     return df.write.mode("overwrite")

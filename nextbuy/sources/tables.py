@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -11,10 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from nextbuy.config import KEY, EventLog, FlowConfig
+from nextbuy.config import CHANNEL_LOGS, KEY, EventLog, FlowConfig
 from nextbuy.session import run_concurrently
-from nextbuy.sources.csv_files import scan_csv, stream_csv
-from nextbuy.sources.folders import exists, first_bytes, replacing_writer
+from nextbuy.sources import layouts
+from nextbuy.sources.column_maps import AS_NAMED, ColumnMap
+from nextbuy.sources.csv_files import column_named, scan_csv, stream_csv
+from nextbuy.sources.folders import exists, first_bytes
 from nextbuy.sources.schemas import LOAD_DAY, OPTIONAL_COLUMNS, SCHEMAS, SOURCE_TABLES
 
 _PARQUET_MAGIC = b"PAR1"
@@ -22,10 +24,23 @@ _PARQUET_MAGIC = b"PAR1"
 
 @dataclass(frozen=True)
 class Inputs:
-    """Tables with ``paths`` of their own, in either format, and a ``folder`` for all the others."""
+    """Tables with ``paths`` of their own, in either format, and a ``folder`` for all the others.
+
+    Per table, ``columns`` maps the library's names to the file's own names or to positions from 0,
+    and ``in_order`` lists the names that its first other columns take, whatever they are called.
+    """
 
     folder: str = "."
     paths: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str | int]] = field(default_factory=dict)
+    in_order: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, data_dir: DataDir) -> Inputs:
+        return data_dir if isinstance(data_dir, Inputs) else cls(data_dir)
+
+    def column_map(self, table: str) -> ColumnMap:
+        return ColumnMap(self.columns.get(table, {}), self.in_order.get(table, ()))
 
 
 # Where a job finds its tables.
@@ -35,22 +50,35 @@ DataDir = str | Inputs
 class Source(NamedTuple):
     path: str
     is_csv: bool
+    columns: ColumnMap = AS_NAMED
 
 
 def locate(spark: SparkSession, data_dir: DataDir, table: str) -> Source:
     """Where a table is. In a folder Parquet is preferred; a named path is told by its content."""
-    inputs = data_dir if isinstance(data_dir, Inputs) else Inputs(data_dir)
+    inputs = Inputs.of(data_dir)
     if path := inputs.paths.get(table):
         if not exists(spark, path):
             raise FileNotFoundError(f"{table} is not at {path}")
         head = first_bytes(spark, path, len(_PARQUET_MAGIC))
-        return Source(path, head != _PARQUET_MAGIC if head else path.endswith(".csv"))
+        is_csv = head != _PARQUET_MAGIC if head else path.endswith(".csv")
+        return Source(path, is_csv, inputs.column_map(table))
     for suffix in ("parquet", "csv"):
         if exists(spark, path := f"{inputs.folder}/{table}.{suffix}"):
-            return Source(path, suffix == "csv")
+            return Source(path, suffix == "csv", inputs.column_map(table))
     raise FileNotFoundError(f"{inputs.folder} has neither {table}.parquet nor {table}.csv")
 
 
+def shared_buckets(spark: SparkSession, data_dir: DataDir, tables: Iterable[str]) -> int | None:
+    """The number of buckets of some tables, if they all lie in equally many."""
+    counts = set()
+    for table in tables:
+        layout = layouts.layout_of(spark, locate(spark, data_dir, table).path)
+        if layout is None:
+            return None
+        counts.add(layout.n_buckets)
+    return counts.pop() if len(counts) == 1 else None
+
+
 def declared_schema(table: str, text_keys: bool = False) -> T.StructType:
     """The schema of an input table; with ``text_keys``, customer numbers are opaque text."""
     text_key = T.StructField(KEY, T.StringType())
@@ -65,8 +93,12 @@ def read_table(
 
     Parquet is preferred and brings its own types. CSV takes the declared ones.
     """
-    schema, (path, is_csv) = declared_schema(table, text_keys), locate(spark, data_dir, table)
-    df = scan_csv(spark, path, schema) if is_csv else spark.read.parquet(path)
+    path, is_csv, columns = locate(spark, data_dir, table)
+    if is_csv:
+        df = scan_csv(spark, path, declared_schema(table, text_keys), columns)
+    else:
+        df = layouts.read_parquet(spark, path)
+        df = df if columns == AS_NAMED else df.toDF(*columns.names_for(df.columns))
     _require_columns(table, df.columns)
     return df
 
@@ -114,37 +146,65 @@ def stream_table(
 
     The table must exist, if only as an empty folder. CSV files must share one header.
     """
-    schema, (path, is_csv) = declared_schema(table, text_keys), locate(spark, data_dir, table)
-    columns = schema.names
+    path, is_csv, columns = locate(spark, data_dir, table)
+    schema = declared_schema(table, text_keys)
+    header = names = schema.names
     if first_bytes(spark, path, 1):
-        so_far = spark.read.csv(path, header=True) if is_csv else spark.read.parquet(path)
-        columns = so_far.columns
-        _require_columns(table, [name.lower() for name in columns])
+        header = (spark.read.csv(path, header=True) if is_csv else spark.read.parquet(path)).columns
+        names = columns.names_for(header)
+        _require_columns(table, [name.lower() for name in names])
+    elif columns != AS_NAMED:
+        raise ValueError(f"{table} needs a first file, in which to find its mapped columns")
     # As a pattern the path may name a single file, which a plain stream path may not.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
     # By default Spark would ignore a late file that is dated a week before the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     if is_csv:
-        return stream_csv(reader, pattern, columns, schema)
-    return reader.schema(schema).parquet(pattern)
+        return stream_csv(reader, pattern, dict(zip(header, names)), schema)
+
+    own = {name.lower(): own_name for name, own_name in zip(names, header)}
+    stored = T.StructType([T.StructField(own.get(f.name, f.name), f.dataType) for f in schema])
+    stream = reader.schema(stored).parquet(path if layouts.layout_of(spark, path) else pattern)
+    return stream.select(*map(column_named, stored.names)).toDF(*schema.names)
 
 
 def load_csv_tables(
-    spark: SparkSession, csv_dir: DataDir, output: str, text_keys: bool = False
+    spark: SparkSession,
+    csv_dir: DataDir,
+    output: str,
+    text_keys: bool = False,
+    n_buckets: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Load the eight CSV extracts into typed Parquet tables, replacing an earlier load."""
-    inputs = csv_dir if isinstance(csv_dir, Inputs) else Inputs(csv_dir)
+    """Load the eight CSV extracts into typed tables laid out for the flow."""
+    inputs = Inputs.of(csv_dir)
 
     def load(table: str) -> DataFrame:
         path = inputs.paths.get(table, f"{inputs.folder}/{table}.csv")
-        typed = scan_csv(spark, path, declared_schema(table, text_keys))
-        folder = f"{output}/{table}.parquet"
-        replacing_writer(typed, folder).parquet(folder)
-        return read_table(spark, output, table)
+        typed = scan_csv(spark, path, declared_schema(table, text_keys), inputs.column_map(table))
+        _require_columns(table, typed.columns)
+        return store_table(typed, output, table, n_buckets)
 
     return dict(zip(SOURCE_TABLES, run_concurrently(spark, load, SOURCE_TABLES)))
 
 
+def store_table(
+    df: DataFrame, data_dir: str, table: str, n_buckets: int | None = None
+) -> DataFrame:
+    """Write a source table into a data folder, replacing an earlier one, and read it from there.
+
+    A log is laid out by day. A customer table goes into ``n_buckets``, by default one per shuffle
+    partition, which is also how a log's summary comes out of its shuffle.
+    """
+    spark, folder = df.sparkSession, f"{data_dir}/{table}.parquet"
+    days = {log.table: log.day for log in CHANNEL_LOGS.values()}
+    if table in days:
+        layouts.write_by_day(df, folder, days[table])
+    else:
+        n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        layouts.write_in_buckets(df, folder, n_buckets)
+    return read_table(spark, data_dir, table)
+
+
 def _require_columns(table: str, columns: list[str]) -> None:
     declared = declared_schema(table).names
     missing = [name for name in declared if name not in (*columns, *OPTIONAL_COLUMNS)]

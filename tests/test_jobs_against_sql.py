@@ -13,6 +13,7 @@ from nextbuy.plans import (
     snapshots,
     streams,
     upkeep,
+    waits,
 )
 from tests import small_bank
 from tests.support import assert_matches_sql
@@ -56,6 +57,8 @@ SQL_OF_JOB = {
     matching.matched_cohorts: matching.MATCHED_COHORTS_SQL,
     matching.match_balance_report: matching.MATCH_BALANCE_REPORT_SQL,
     matching.control_reuse_distribution: matching.CONTROL_REUSE_DISTRIBUTION_SQL,
+    waits.repurchase_curve: waits.REPURCHASE_CURVE_SQL,
+    waits.visit_conversion: waits.VISIT_CONVERSION_SQL,
     upkeep.snapshot_backfill: upkeep.WEEKLY_SNAPSHOTS_SQL,
     upkeep.incremental_snapshot_merge: upkeep.MERGED_DELIVERIES_SQL,
     upkeep.recent_activity_upsert: upkeep.ROLLED_RECENT_ACTIVITY_SQL,
@@ -88,6 +91,8 @@ def test_on_sample_data(spark, data_root, job):
         (loading.ingest_trust_csv, 0),
         (matching.matched_cohorts, 0),
         (upkeep.snapshot_backfill, 0),
+        (waits.repurchase_curve, 480),
+        (waits.visit_conversion, 0),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )

@@ -96,3 +96,17 @@ def test_equal_scores_straddle_bands_by_key(scored):
     )
     nobody_buys = metrics.score_band_lift(scored.where("label = 0"), n_bands=1)
     assert_rows(nobody_buys, [(1, 6, 0, 0.0, 0.8, 0.0, None, None)])
+
+
+@pytest.mark.parametrize("n_rows", [0, 10])
+def test_buyers_are_counted_by_the_job_that_writes_them(spark, tmp_path, n_rows):
+    def write(observed):
+        observed.write.csv(str(tmp_path / "out"))
+        return observed
+
+    predicted = spark.range(n_rows).selectExpr("nullif(id % 3, 2) AS prediction")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    _, n_buyers = metrics.count_while_writing(predicted, write)
+    assert n_buyers == n_rows // 3
+    assert len(set(tracker.getJobIdsForGroup()) - earlier) <= 1
