@@ -19,6 +19,10 @@ COMMAND_LINE = CommandLine(
         "min_repeats": {"type": int, "help": "least number of periods in a run"},
         "mask": {"help": "text that takes the place of a secret"},
         "similarity": {"type": float, "help": "least similarity of near duplicates"},
+        "cell_size": {"type": int, "help": "vectors per cell"},
+        "n_probes": {"type": int, "help": "cells that each vector joins"},
+        "exact": {"action": "store_true", "help": "visit every cell that may hold a link"},
+        "max_examples": {"type": int, "help": "most confirmed, and most unlabelled, examples"},
         "min_bytes": {"type": int, "help": "least length of a repeated passage"},
         "sequence_length": {"type": int, "help": "tokens per training sequence"},
         "weights": {"type": float, "nargs": "+", "help": "repeated over the sources by name"},

@@ -19,16 +19,21 @@ from nextbuy.llm.packing import assemble_sequences, pack_pieces
 from nextbuy.llm.periodic_runs import RunSearch, collapse_runs
 from nextbuy.llm.secret_scan import mask_secrets
 from nextbuy.llm.substring_dedup import without_repeated_passages
-from nextbuy.llm.tokenizing import cut_pieces
-from nextbuy.llm.toxicity import ToxicityModel
+from nextbuy.llm.tokenizing import cut_pieces_in_order
+from nextbuy.llm.toxicity import MAX_EXAMPLES, ToxicityModel
 
 
-def remove_toxic(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def remove_toxic(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    max_examples: int = MAX_EXAMPLES,
+) -> DataFrame:
     """The documents that a saved model, or one learned from the labels, does not call toxic."""
     docs = recipe.read_documents(spark, data_dir)
     if model_dir:
         return ToxicityModel.load(spark, model_dir).drop_toxic(docs)
-    return recipe.toxicity_model(docs, data_dir).drop_toxic(docs)
+    return recipe.toxicity_model(docs, data_dir, max_examples).drop_toxic(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +77,9 @@ def mixed_documents(
     total_share: float = recipe.MIX_SHARE,
     max_epochs: int = recipe.MAX_EPOCHS,
 ) -> DataFrame:
-    """Each document as often as a weighted mix of the sources takes it."""
+    """A weighted mix of the sources in reading order, with each copy's slot and epoch."""
     docs = recipe.read_documents(spark, data_dir)
-    return mix_sources(docs, weights, total_share, max_epochs).whole_documents()
+    return mix_sources(docs, weights, total_share, max_epochs).whole_documents(with_slots=True)
 
 
 def training_sequences(
@@ -83,11 +88,14 @@ def training_sequences(
     tokenizer: str | None = None,
     sequence_length: int = recipe.SEQUENCE_LENGTH,
 ) -> DataFrame:
-    """One row per packed sequence: its token ids, and where each document's piece begins."""
-    docs = recipe.read_documents(spark, data_dir)
+    """One row per packed sequence: its token ids, and where each document's piece begins.
+
+    Sequence ids follow the order of the documents, such as that of a mix.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     tokenizer_file = tokenizer or recipe.tokenizer_path(recipe.PACKING_TOKENIZER)
-    pieces = cut_pieces(docs, tokenizer_file, recipe.END_OF_DOCUMENT, sequence_length)
-    return assemble_sequences(pack_pieces(pieces, sequence_length))
+    pieces = cut_pieces_in_order(docs, tokenizer_file, recipe.END_OF_DOCUMENT, sequence_length)
+    return assemble_sequences(pack_pieces(pieces, sequence_length, position_column="position"))
 
 
 def restored_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Each vector joins its few nearest cells, so that a pair on both sides of a borde
 pair counts only in the first cell that both share. Vectors within half the threshold angle of their
 centre are all linked with each other by the triangle inequality: such a clique is counted, not
 multiplied out, which keeps a mass of copies linear.
+
+In the exact search, a vector instead joins every cell whose border is within the threshold angle.
 """
 
 from __future__ import annotations
@@ -17,20 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nextbuy.llm.batches import bounds_of, slices
 from nextbuy.llm.components import connected_components, least_reachable, with_component_ids
-from nextbuy.llm.spherical_kmeans import fit_centres, nearest_cells, unit_rows
+from nextbuy.llm.spherical_kmeans import cells_within, fit_centres, nearest_cells, unit_rows
 from nextbuy.llm.tiles import LOOSE, paired_blocks
 from nextbuy.workspace import stored
 
-# Rounding may leave the cosine of equal vectors this far below 1, or move any cosine as much.
+# Rounding may leave the cosine of equal vectors this far below 1.
 _ROUNDING = 1e-14
 
+_EXACT_SLICE_BYTES = 1 << 16
+
 
 def embedding_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.95,
     cell_size: int = 256,
-    n_probes: int = 4,
+    n_probes: int | None = 4,
     block_vectors: int = 1536,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -39,12 +44,14 @@ def embedding_duplicates(
 
     Two vectors are linked if they share one of their ``n_probes`` nearest cells and their cosine,
     in double precision, reaches the threshold. ``n_links`` counts a row's direct links.
-    ``component_id`` is the smallest id reachable by links, and that row is kept.
+    ``component_id`` is the smallest id reachable by links, and that row is kept. Without
+    ``n_probes`` the search is exact. That is cheap on vectors that form clusters, but on evenly
+    spread ones of many dimensions it comes to comparing all pairs.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and neither do two vectors of different lengths. Every row is a vector of its own, so repeated
     rows link with each other. A null id names no component, and its row is kept only if the
-    component has no other id. Other columns are left out.
+    component has no other id. Other columns are left out, and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -73,19 +80,28 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _place(vectors: DataFrame, centres: np.ndarray, n_probes: int, threshold: float) -> DataFrame:
-    """Add each vector's nearest ``cells`` and, if it is close to its centre, its ``clique``."""
+def _place(
+    vectors: DataFrame, centres: np.ndarray, n_probes: int | None, threshold: float
+) -> DataFrame:
+    """Add the ``cells`` that each vector joins and, if it is near its centre, its ``clique``."""
     width, half_angle_cosine = centres.shape[1], math.sqrt((1 + threshold) / 2)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batches if n_probes else slices(batches, ["vector"], _EXACT_SLICE_BYTES):
             points = unit_rows(batch["vector"], width)
-            cells = nearest_cells(points, centres, n_probes)
-            in_clique = np.einsum("ij,ij->i", points, centres[cells[:, 0]]) > half_angle_cosine
-            in_clique &= batch["vector"].value_lengths().to_numpy() == width
-            listed = pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1])
-            batch = batch.append_column("cells", listed.cast(pa.list_(pa.int32())))
-            yield batch.append_column("clique", pa.array(np.where(in_clique, cells[:, 0], LOOSE)))
+            has_width = batch["vector"].value_lengths().to_numpy() == width
+            nearest = nearest_cells(points, centres, n_probes or 1)
+            home, cells = nearest[:, 0], nearest.ravel()
+            sizes = np.full(len(points), nearest.shape[1])
+            if not n_probes:
+                joins = cells_within(points, centres, home, threshold)
+                # Centres say nothing about vectors of another length, so those share one cell.
+                joins[~has_width] = np.arange(len(centres)) == 0
+                sizes, cells = joins.sum(axis=1), np.int32(np.nonzero(joins)[1])
+            is_close = np.einsum("ij,ij->i", points, centres[home]) > half_angle_cosine
+            clique = pa.array(np.where(has_width & is_close, home, LOOSE))
+            batch = batch.append_column("cells", pa.ListArray.from_arrays(bounds_of(sizes), cells))
+            yield batch.append_column("clique", clique)
 
     vectors = vectors.select("node", "vector")
     added = T.StructType.fromDDL("cells array<int>, clique int")
@@ -109,15 +125,11 @@ def _tile_links(placed: DataFrame, threshold: float, block_vectors: int) -> Data
         nodes, side = tile["node"].to_numpy(), tile["side"].to_numpy()
         points = unit_rows(tile["vector"], len(tile["vector"][0]))
         lefts, rights = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        similar = points[lefts] @ points[rights].T >= threshold - _ROUNDING
+        similar = points[lefts] @ points[rights].T >= min(threshold, 1 - _ROUNDING)
         left, right = np.nonzero(similar if side.any() else np.triu(similar, 1))
         left, right = lefts[left], rights[right]
-
-        cells = tile["cells"].flatten().to_numpy().reshape(len(nodes), -1)
-        for own in cells.T:
-            met_before = (own[left, None] == cells[right]).any(axis=1)
-            met_before &= own[left] < tile["cell"][0].as_py()
-            left, right = left[~met_before], right[~met_before]
+        is_new = ~_met_before(tile["cells"], left, right, tile["cell"][0].as_py())
+        left, right = left[is_new], right[is_new]
 
         n_links = np.bincount(left, minlength=len(nodes)) + np.bincount(right, minlength=len(nodes))
         roots = nodes[least_reachable(np.arange(len(nodes)), left, right)]
@@ -134,3 +146,15 @@ def _tile_links(placed: DataFrame, threshold: float, block_vectors: int) -> Data
         .groupBy("group", "tile")
         .applyInArrow(compare, "node bigint, root bigint, n_links bigint")
     )
+
+
+def _met_before(cells: pa.Array, left: np.ndarray, right: np.ndarray, here: int) -> np.ndarray:
+    """Whether the two rows of each pair also share a cell with a smaller number."""
+    is_linked = np.zeros(len(cells), bool)
+    is_linked[left] = is_linked[right] = True
+    linked, place = cells.filter(is_linked), np.cumsum(is_linked) - 1
+    rows, numbers = linked.value_parent_indices().to_numpy(), linked.flatten().to_numpy()
+    earlier, columns = np.unique(numbers[numbers < here], return_inverse=True)
+    joins = np.zeros((len(linked), len(earlier)), np.float32)
+    joins[rows[numbers < here], columns] = 1
+    return (joins @ joins.T)[place[left], place[right]] > 0

@@ -6,12 +6,14 @@ two spans are compared without reading them and a longest common extension is a
 
 Positions and lengths count code points, and a null text is empty. Every function maps row to row
 without a shuffle: ids are only carried, so null and repeated ones need no care, and an empty table
-gives an empty result. The bases are fixed, so fingerprints can be stored and compared across
-runs; they guard against chance, not against texts crafted to collide.
+gives an empty result. The arrays take five bytes per code point. The bases are fixed, so
+fingerprints can be stored and compared across runs; they guard against chance, not against texts
+crafted to collide.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,8 +27,9 @@ from nextbuy.llm.batches import bounds_of, id_and_text, map_texts, python_values
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579)
 BASES = (1234567891, 1618033989, 1414213563, 1732050809)
 
-# This many products of a code point and a residue can be summed in 64 bits without reducing.
-_BLOCK = 2048
+# Prefixes are kept at the borders of blocks this long, and completed from there when asked for.
+_BLOCK = 32
+_BLOCKS_AT_ONCE = 1 << 12
 
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
 _COMPARISON = "struct<fingerprint: string, prefix: bigint, suffix: bigint, likeness: double>"
@@ -39,25 +42,27 @@ class PrefixHashes:
         texts = [text or "" for text in texts]
         self.lengths = np.array([len(text) for text in texts], np.int64)
         self.starts = bounds_of(self.lengths)[:-1]
-        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        n_blocks = len(code_points) // _BLOCK + 1
-        coefficients = np.zeros((n_blocks, _BLOCK), np.uint64)
-        coefficients.reshape(-1)[: len(code_points)] = code_points + 1
-
-        self._within = np.zeros((len(PRIMES), n_blocks, _BLOCK + 1), np.uint64)
-        for sums, powers in zip(self._within, _powers(1, _BLOCK)):
-            np.cumsum(coefficients * powers, axis=1, out=sums[:, 1:])
-        self._block_power = _powers(_BLOCK, n_blocks)
-        totals = self._within[:, :, -1] % _MODULI * self._block_power % _MODULI
-        self._before_block = (np.cumsum(totals, axis=1) - totals) % _MODULI
-        self._block_inverse, self._inverse = _powers(-_BLOCK, n_blocks), _powers(-1, _BLOCK)
+        n_blocks = self.lengths.sum() // _BLOCK + 1
+        self._coefficients = np.zeros((n_blocks, _BLOCK), np.uint32)
+        flat, stride = self._coefficients.reshape(-1), _BLOCK * _BLOCKS_AT_ONCE
+        for start, text in zip(self.starts.tolist(), texts):
+            for at in range(0, len(text), stride):
+                code_points = np.frombuffer(text[at : at + stride].encode("utf-32-le"), "<u4")
+                flat[start + at :][: len(code_points)] = code_points
+        flat += 1
+
+        self._within, self._block_power = _powers(1, _BLOCK), _PowerTable(_BLOCK, n_blocks)
+        self._inverse = _PowerTable(-1, len(flat))
+        self._before_block = np.zeros((len(PRIMES), n_blocks + 1), np.uint32)
+        for first in range(0, n_blocks, _BLOCKS_AT_ONCE):
+            blocks = np.arange(first, min(first + _BLOCKS_AT_ONCE, n_blocks))
+            running = self._terms(blocks, self._coefficients[blocks]).cumsum(axis=1)
+            self._before_block[:, blocks + 1] = (self._before_block[:, [first]] + running) % _MODULI
 
     def span(self, start: np.ndarray, length: np.ndarray) -> np.ndarray:
         """The residues, one row per prime, that each span would have as a text of its own."""
-        block, within = np.divmod(start, _BLOCK)
         shifted = self._prefix(start + length) + _MODULI - self._prefix(start)
-        inverse = self._block_inverse[:, block] * self._inverse[:, within] % _MODULI
-        return shifted * inverse % _MODULI
+        return shifted * self._inverse[start] % _MODULI
 
     def equal(self, left: np.ndarray, right: np.ndarray, length: np.ndarray) -> np.ndarray:
         return (self.span(left, length) == self.span(right, length)).all(axis=0)
@@ -81,8 +86,25 @@ class PrefixHashes:
 
     def _prefix(self, end: np.ndarray) -> np.ndarray:
         block, within = np.divmod(end, _BLOCK)
-        own = self._within[:, block, within] % _MODULI * self._block_power[:, block]
-        return (self._before_block[:, block] + own) % _MODULI
+        beginnings = self._coefficients[block] * (np.arange(_BLOCK) < within[:, None])
+        return (self._before_block[:, block] + self._terms(block, beginnings)) % _MODULI
+
+    def _terms(self, blocks: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+        """What these coefficients add to the polynomial in the places of these blocks."""
+        return (coefficients @ self._within.T).T % _MODULI * self._block_power[blocks] % _MODULI
+
+
+class _PowerTable:
+    """Like ``_powers``, as products from two tables of about the root of ``n`` entries."""
+
+    def __init__(self, exponent: int, n: int) -> None:
+        self._size = math.isqrt(n) + 1
+        self._low = _powers(exponent, self._size)
+        self._high = _powers(exponent * self._size, self._size)
+
+    def __getitem__(self, numbers: np.ndarray) -> np.ndarray:
+        high, low = np.divmod(numbers, self._size)
+        return self._high[:, high] * self._low[:, low] % _MODULI
 
 
 def fingerprint_documents(

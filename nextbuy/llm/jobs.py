@@ -23,7 +23,7 @@ from nextbuy.llm.secret_scan import find_secrets, secret_report
 from nextbuy.llm.substring_dedup import drop_repeated_passages
 from nextbuy.llm.token_counts import count_tokens
 from nextbuy.llm.tokenizing import cut_pieces
-from nextbuy.llm.toxicity import ToxicityModel
+from nextbuy.llm.toxicity import MAX_EXAMPLES, ToxicityModel
 from nextbuy.workspace import output_folder
 
 
@@ -32,9 +32,17 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_documents(recipe.read_documents(spark, data_dir))
 
 
-def embedding_dedup(spark: SparkSession, data_dir: str, similarity: float = 0.95) -> DataFrame:
+def embedding_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    similarity: float = 0.95,
+    cell_size: int = 256,
+    n_probes: int = 4,
+    exact: bool = False,
+) -> DataFrame:
     """Group embeddings by cosine similarity and mark one of each group as kept."""
-    return embedding_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), similarity)
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return embedding_duplicates(embeddings, similarity, cell_size, None if exact else n_probes)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -50,7 +58,11 @@ def near_dedup(spark: SparkSession, data_dir: str, similarity: float = 0.75) ->
 
 
 def toxicity_scores(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, save_model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    save_model: str | None = None,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Score every document for toxicity, and mark the fifth whose labels were not learned from.
 
@@ -60,7 +72,7 @@ def toxicity_scores(
     if model_dir:
         model = ToxicityModel.load(spark, model_dir)
     else:
-        model = recipe.toxicity_model(docs, data_dir)
+        model = recipe.toxicity_model(docs, data_dir, max_examples)
     if save_model:
         model.save(spark, save_model)
     scores = model.score(docs)
@@ -74,10 +86,10 @@ def source_mix(
     total_share: float = recipe.MIX_SHARE,
     max_epochs: int = recipe.MAX_EPOCHS,
 ) -> DataFrame:
-    """How many words of each document a weighted mix of the sources takes."""
+    """How many words of each document a weighted mix of the sources takes, and in which slots."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     taken = mix_sources(docs, weights, total_share, max_epochs).taken()
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def sequence_packing(

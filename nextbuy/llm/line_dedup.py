@@ -30,7 +30,7 @@ def drop_repeated_lines(
 
     Every row stays, even if its text becomes empty. A null or empty text is one empty line. Rows
     that share an id count as one document, and so do all rows without an id, which come last.
-    Other columns pass through, except the two that are added.
+    Other columns pass through, except the two that are added. An empty table gives an empty one.
     """
     lines = stored(_hashed_lines(id_and_text(docs, id_column, text_column), min_chars))
     repeated = (

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import flat_bytes, map_texts, never_broadcast, one_row_per
 from nextbuy.llm.words import find_words, is_space
+from nextbuy.operators.joins import anti_join, semi_join, spread_join
 from nextbuy.workspace import stored
 
 # Targets are worked out on one machine and broadcast, one row per source.
@@ -36,40 +37,60 @@ class Mix:
     ``sizes`` has per input row a ``row`` number, ``doc_id``, ``source``, its ``size`` in words and
     its source's ``source_size`` and ``target``. ``schedule`` is the mix in reading order: at
     ``offset`` of ``slot`` stand ``n_words`` words of the document ``row`` or ``doc_id``, from its
-    word ``start`` on, in the source's ``epoch``.
+    word ``start`` on, in the source's ``epoch``. It has ``n_slots`` of ``block_words``.
     """
 
     docs: DataFrame
     identity: Column
     sizes: DataFrame
     schedule: DataFrame
+    n_slots: int
+    block_words: int
 
     def taken(self) -> DataFrame:
-        """``sizes`` with the number of words ``taken`` from each document, repeats counted."""
-        taken = self.schedule.groupBy("row").agg(F.sum("n_words").alias("taken"))
-        counted = self.sizes.join(never_broadcast(taken), "row", "left")
-        return counted.fillna({"taken": 0}).drop("row", "identity")
+        """``sizes`` with each document's ``slots`` in order, and the words ``taken`` by them."""
+        span = F.struct("slot", "offset", "epoch", "start", "n_words")
+        slots = self.schedule.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("slots"))
+        taken = F.aggregate("slots.n_words", F.lit(0).cast("bigint"), lambda a, b: a + b)
+        return (
+            self.sizes.join(never_broadcast(slots), "row", "left")
+            .withColumn("slots", F.coalesce("slots", F.array()))
+            .withColumn("taken", taken)
+            .drop("row", "identity")
+        )
 
-    def whole_documents(self, copies_per_part: int = 65_536) -> DataFrame:
-        """The input rows, each as often as the mix takes it.
+    def whole_documents(self, with_slots: bool = False, most_in_a_task: int = 65_536) -> DataFrame:
+        """The input rows in the order of the schedule, each as often as the mix takes it.
 
-        The mix cuts at most one copy per source short; that copy stays if half of it is taken.
-        Equal rows travel as one, which many tasks repeat in parts of ``copies_per_part``.
+        Written as files, the result keeps this order. ``with_slots`` adds the ``slot`` at which a
+        copy begins and its ``epoch``. The mix cuts at most one copy per source short; that copy
+        stays if half of it is taken. Equal rows travel as one, and where that stands for more than
+        ``most_in_a_task`` copies, many tasks repeat it.
         """
+        position = F.col("slot") * self.block_words + F.col("offset")
         copies = stored(
             self.schedule.groupBy("identity", "row", "epoch", "size")
-            .agg(F.sum("n_words").alias("taken"))
+            .agg(F.sum("n_words").alias("taken"), F.min(position).alias("position"))
             .where(2 * F.col("taken") >= F.col("size"))
-            .groupBy("identity")
-            .agg(F.count("*").alias("n_copies"))
+            .select("identity", "epoch", "position")
         )
         rows = self.docs.select(F.struct("*").alias("row"), self.identity.alias("identity"))
-        wanted = one_row_per(rows, "identity").join(never_broadcast(copies), "identity")
-        is_common = F.col("n_copies") > copies_per_part
-        if not copies.where(is_common).isEmpty():
-            parts = _dealt_in_parts(wanted.where(is_common), copies_per_part)
-            wanted = wanted.where(~is_common).union(parts)
-        return wanted.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
+        rows = never_broadcast(one_row_per(rows, "identity"))
+        common = copies.groupBy("identity").count().where(F.col("count") > most_in_a_task)
+        if common.isEmpty():
+            mixed = copies.join(rows, "identity")
+        else:
+            often, seldom = (part(copies, common, "identity") for part in (semi_join, anti_join))
+            repeated = spread_join(often, rows, "identity", "position", "inner")
+            mixed = seldom.join(rows, "identity").unionByName(repeated)
+
+        n_parts = int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part = _quotient(F.col("position"), self.n_slots * self.block_words // n_parts + 1)
+        in_order = mixed.repartitionById(n_parts, part.cast("int")).sortWithinPartitions("position")
+        if with_slots:
+            slotted = F.col("row").withField("slot", _quotient(F.col("position"), self.block_words))
+            in_order = in_order.withColumn("row", slotted.withField("epoch", F.col("epoch")))
+        return in_order.select("row.*")
 
 
 def mix_sources(
@@ -106,11 +127,12 @@ def mix_sources(
     plan = _plan_sources(counted, weights, total_share, max_epochs)
     sources = F.broadcast(docs.sparkSession.createDataFrame(plan))
     sized = counted.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    slots = _ranked_slots(docs.sparkSession, -(-plan["quota"].to_numpy() // block_words))
-    blocks = _blocks(sized, block_words, seed)
-    schedule = blocks.join(never_broadcast(slots), ["source_no", "block"])
+    n_blocks = -(-plan["quota"].to_numpy() // block_words)
+    slots = _ranked_slots(docs.sparkSession, n_blocks)
+    blocks, block = _blocks(sized, block_words, seed), ["source_no", "block"]
+    schedule = blocks.join(never_broadcast(slots), block).drop(*block)
     sizes = sized.select("row", "identity", "doc_id", "source", "size", "source_size", "target")
-    return Mix(docs, identity, sizes, schedule.drop("source_no", "block"))
+    return Mix(docs, identity, sizes, schedule, int(n_blocks.sum()), block_words)
 
 
 def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
@@ -145,18 +167,6 @@ def golden_stride(n_slots: int) -> int:
     return min(nearby, key=lambda stride: (unevenness(stride), abs(stride - ideal)))
 
 
-def _dealt_in_parts(wanted: DataFrame, copies_per_part: int) -> DataFrame:
-    """Split each row's ``n_copies`` between rows that lie in different tasks."""
-    # A row here stands for many, so Spark must not merge partitions for looking small.
-    n_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    remaining = F.explode(F.sequence("n_copies", F.lit(1), F.lit(-copies_per_part)))
-    return (
-        wanted.withColumn("n_copies", remaining)
-        .repartition(n_tasks, "identity", "n_copies")
-        .withColumn("n_copies", F.least("n_copies", F.lit(copies_per_part)))
-    )
-
-
 def _count_words(texts: pa.Array) -> list[np.ndarray]:
     data, bounds = flat_bytes(texts)
     return [np.diff(find_words(~is_space(data), bounds).bounds)]

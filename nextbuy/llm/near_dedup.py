@@ -6,7 +6,9 @@
    threshold. The pairs that remain connect the nodes into clusters.
 4. Only the texts of clusters are fetched, once each, and linked by their full shingle sets.
 
-No bucket or cluster is capped, and no step lists the pairs within one.
+No bucket or cluster is capped, and no step lists the pairs within one. A large bucket that does not
+hold together becomes one cluster unexamined, and such a cluster is broken up by an exact filter on
+its rarest shingles, so that neither is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from nextbuy.llm.batches import (
     stored_summary,
 )
 from nextbuy.llm.components import least_reachable, with_component_ids
+from nextbuy.llm.prefix_filter import candidate_groups
 from nextbuy.llm.set_sketch import REGISTER, JointLikelihood, sketch
 from nextbuy.llm.shingles import overlaps, shingle_sets
 from nextbuy.llm.tiles import components_within_groups
@@ -81,6 +84,10 @@ class NearDuplicateSearch:
             binary_column(registers.ravel(), self.n_registers * rows),
         ]
 
+    def list_shingles(self, texts: pa.Array) -> list:
+        shingles, bounds = shingle_sets(texts, self.shingle_words)
+        return [pa.ListArray.from_arrays(bounds, shingles.view(np.int64))]
+
     def link_sketches(self, rows: pa.RecordBatch, tiles: np.ndarray, labels: np.ndarray):
         """Connect the rows of each tile whose sketches leave the threshold within reach.
 
@@ -146,7 +153,8 @@ def near_duplicates(
 
     A null text or one without words has no shingles and links with nothing. Each row is judged by
     its own text, so repeated rows get the same answer. A null id names no component, and its row
-    is kept only if the component has no other id. Other columns are left out.
+    is kept only if the component has no other id. Other columns are left out, and an empty table
+    gives an empty one. A text is shingled whole, in memory that grows with its length.
     """
     return _decisions(id_and_text(docs, id_column, text_column), search).drop("row_hash")
 
@@ -156,29 +164,53 @@ def drop_near_duplicates(
     search: NearDuplicateSearch = NearDuplicateSearch(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns; repeated rows stay once."""
-    decisions = _decisions(id_and_text(docs, id_column, text_column), search)
+    """The rows that ``near_duplicates`` keeps, with all their columns; repeated rows stay once.
+
+    ``earlier`` holds, under the same ids, the texts from before some cleaning. A document then also
+    goes if its earlier text is a near duplicate; earlier texts of other ids play no part.
+    """
+    before = earlier and id_and_text(earlier, id_column, text_column)
+    decisions = _decisions(id_and_text(docs, id_column, text_column), search, before)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_column, text).alias("row_hash"))
     kept = never_broadcast(decisions.where("kept"))
     return one_row_per(rows, "row_hash").join(kept, "row_hash", "left_semi").select("row.*")
 
 
-def _decisions(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _decisions(
+    texts: DataFrame, search: NearDuplicateSearch, earlier: DataFrame | None = None
+) -> DataFrame:
     """The result of ``near_duplicates``, with the ``row_hash`` of each id and text."""
-    texts = texts.withColumn("node", F.xxhash64("doc_id", "text"))
-    schema = "n_shingles bigint, digest binary, registers binary"
-    sketches = stored(map_texts(texts, search.sketch_texts, schema, slice_bytes=_SLICE_BYTES))
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        schema = "n_shingles bigint, digest binary, registers binary"
+        return map_texts(rows, search.sketch_texts, schema, slice_bytes=_SLICE_BYTES)
+
+    node = F.xxhash64("doc_id", "text")
+    texts = texts.withColumn("node", node)
+    sketches = compared = stored(sketched(texts))
+    if earlier:
+        earlier = earlier.withColumn("node", node)
+        now = never_broadcast(sketches.select("doc_id", "node").toDF("own_id", "own_node"))
+        has_changed = (F.col("doc_id") == F.col("own_id")) & (F.col("node") != F.col("own_node"))
+        changed = stored(sketched(earlier).join(now, has_changed, "left_semi"))
+        texts, compared = texts.union(earlier), sketches.union(changed)
     sets = stored(
-        sketches.where(F.col("n_shingles") > 0)
+        compared.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles", "registers")
         .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"))
     )
     components = _confirmed(_clusters(sets, search), sets, texts, search)
     named = with_component_ids(sets.select("digest", "node", "doc_id"), components, "doc_id")
-    component_id = F.coalesce("component_id", "doc_id")
-    return sketches.join(named.select("digest", "component_id"), "digest", "left").select(
+    named = named.select("digest", "component_id")
+    judged, component_id = sketches.join(named, "digest", "left"), F.least("component_id", "doc_id")
+    if earlier:
+        by_document = changed.join(never_broadcast(named), "digest").groupBy("doc_id")
+        then = never_broadcast(by_document.agg(F.min("component_id").alias("then")))
+        judged, component_id = judged.join(then, "doc_id", "left"), F.least(component_id, "then")
+    return judged.select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -196,7 +228,14 @@ def _clusters(sets: DataFrame, search: NearDuplicateSearch) -> DataFrame:
         F.xxhash64("band", values).alias("group"), "node", F.lit(1).alias("weight")
     )
     payloads = sets.select("node", "n_shingles", "registers")
-    return components_within_groups(members, payloads, search.link_sketches, search.block_documents)
+
+    def joined_whole(sprawling: DataFrame) -> DataFrame:
+        roots = stored(sprawling.groupBy("group").agg(F.min("root").alias("root")))
+        return sprawling.drop("root").join(roots, "group").withColumn("clique", F.lit(0))
+
+    return components_within_groups(
+        members, payloads, search.link_sketches, search.block_documents, joined_whole
+    )
 
 
 def _confirmed(
@@ -213,4 +252,12 @@ def _confirmed(
     )
     fetched = stored(semi_join(texts.select("node", "text"), members, "node"))
     payloads = fetched.repartition("node").distinct()
-    return components_within_groups(members, payloads, search.link_texts, search.block_shingles)
+
+    def broken_up(sprawling: DataFrame) -> DataFrame:
+        own = payloads.join(never_broadcast(sprawling.select("group", "node")), "node")
+        sets = map_texts(own, search.list_shingles, "elements array<bigint>")
+        return sprawling.drop("group").join(candidate_groups(sets, search.threshold), "node")
+
+    return components_within_groups(
+        members, payloads, search.link_texts, search.block_shingles, broken_up
+    )

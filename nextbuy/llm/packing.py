@@ -12,30 +12,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import bounds_of, expand
+from nextbuy.llm.batches import bounds_of, expand, never_broadcast, run_bounds
+from nextbuy.operators.ranking import with_rank
+from nextbuy.sources.csv_files import column_named
 from nextbuy.workspace import stored
 
 PIECES_PER_SHARD = 65_536
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 1024, pieces_per_shard: int = PIECES_PER_SHARD
+    pieces: DataFrame,
+    capacity: int = 1024,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+    position_column: str | None = None,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     A piece whose ``length`` is the capacity is a sequence of its own and is not shuffled. The
-    others are dealt at random into shards of about ``pieces_per_shard``, so each shard has the
-    mix of lengths of the whole and is packed by one task, which sees nothing but lengths.
+    others are dealt by a hash of their row into shards of about ``pieces_per_shard``, so each shard
+    has the mix of lengths of the whole and is packed by one task, which never sees the tokens.
+    Which pieces share a sequence does not depend on the input's layout; the sequence ids do.
 
-    Every row is a piece, repeated ones too, and no rows give no sequences. Other columns pass
-    through, except the two that are added. A length that is null or outside 1 to ``capacity`` is
-    an error. Sequence ids are unique but not consecutive, and depend on the input's layout.
+    To keep a reading order, name a ``position_column`` of unique numbers. Shards are then stretches
+    of that order, and a sequence's id is the position of its first piece.
+
+    Every row is a piece, repeated ones too, and no rows give no sequences. Two rows that are equal
+    but for their position are packed apart; of more, at most half share a sequence. Other columns
+    pass through, except the two that are added. A length that is null or outside 1 to ``capacity``
+    is an error.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    row = F.col(position_column) if position_column else F.monotonically_increasing_id()
+    content = [
+        F.to_json(column_named(name)) if "map<" in kind else column_named(name)
+        for name, kind in pieces.dtypes
+        if name != position_column
+    ]
     numbered = stored(
         pieces.select(
-            F.monotonically_increasing_id().alias("row"),
+            row.cast("bigint").alias("row"),
             F.col("length").cast("bigint"),
+            F.xxhash64(*content).alias("content"),
             F.struct("*").alias("piece"),
         )
     )
@@ -47,8 +64,13 @@ def pack_pieces(
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("row")
-        sequences = list(best_two_fit(shard["length"].to_numpy().tolist(), capacity))
+        shard = shard.sort_by([("content", "ascending"), ("rank", "ascending")])
+        _, repeat = expand(np.diff(run_bounds(shard["content"].to_numpy())))
+        sequences = [
+            half[members]
+            for half in (np.flatnonzero(repeat % 2 == parity) for parity in (0, 1))
+            for members in best_two_fit(shard["length"].to_numpy()[half].tolist(), capacity)
+        ]
         packed = shard.take(np.concatenate(sequences))
         rows, before = packed["row"].to_numpy(), bounds_of(packed["length"].to_numpy())[:-1]
         _, place = expand(np.array([len(sequence) for sequence in sequences]))
@@ -56,14 +78,19 @@ def pack_pieces(
         return pa.table({"row": rows, "sequence_id": rows[first], "offset": before - before[first]})
 
     short = numbered.where(is_short)
-    shard = F.pmod(F.xxhash64("row"), F.lit(max(math.ceil(n_short / pieces_per_shard), 1)))
+    n_shards, rank = max(math.ceil(n_short / pieces_per_shard), 1), F.col("rank") - 1
+    if position_column:
+        order, shard = ["row"], F.floor(rank * (n_shards / max(n_short, 1)))
+    else:
+        order, shard = ["content", "row"], rank % n_shards
     places = (
-        short.select("row", "length", shard.alias("shard"))
+        with_rank(short.drop("piece"), order, "rank")
+        .withColumn("shard", shard)
         .groupBy("shard")
         .applyInArrow(pack_shard, "row bigint, sequence_id bigint, offset bigint")
     )
     alone = F.col("row").alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
-    packed = short.join(places, "row").select("piece.*", "sequence_id", "offset")
+    packed = short.join(never_broadcast(places), "row").select("piece.*", "sequence_id", "offset")
     return packed.union(numbered.where(is_full).select("piece.*", *alone))
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm.toxicity import ToxicityModel, train_toxicity_model
+from nextbuy.llm.toxicity import MAX_EXAMPLES, ToxicityModel, train_toxicity_model
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -35,14 +37,30 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def settings() -> dict[str, object]:
+    """All that the corpus pipeline's results depend on here, the tokenizer by its digest."""
+    tokenizer = Path(tokenizer_path(PACKING_TOKENIZER)).read_bytes()
+    return {
+        "max_examples": MAX_EXAMPLES,
+        "source_weights": list(SOURCE_WEIGHTS),
+        "mix_share": MIX_SHARE,
+        "max_epochs": MAX_EPOCHS,
+        "sequence_length": SEQUENCE_LENGTH,
+        "end_of_document": END_OF_DOCUMENT,
+        "tokenizer": hashlib.sha256(tokenizer).hexdigest(),
+    }
+
+
 def is_held_out() -> Column:
     """Marks the fixed fifth of the documents whose labels are kept for judging a model."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+def toxicity_model(
+    docs: DataFrame, data_dir: str, max_examples: int = MAX_EXAMPLES
+) -> ToxicityModel:
     """Learn from the ``labels`` that are not held out; clean ones only set the share of toxic."""
     labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
     is_toxic = F.col("toxic") == 1
     [prior] = labels.agg(F.avg(is_toxic.cast("int"))).first()
-    return train_toxicity_model(docs, labels.where(is_toxic), prior or 0.0)
+    return train_toxicity_model(docs, labels.where(is_toxic), prior or 0.0, max_examples)

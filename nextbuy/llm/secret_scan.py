@@ -185,7 +185,7 @@ def mask_secrets(
 
 
 def secret_report(found: DataFrame) -> DataFrame:
-    """From ``find_secrets``: counts and a digest of the base rules' spans, and all spans as text."""
+    """From ``find_secrets``: counts and a digest of the base spans, and all spans as text."""
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

@@ -48,6 +48,21 @@ def nearest_cells(points: np.ndarray, centres: np.ndarray, n_nearest: int) -> np
     return found
 
 
+def cells_within(
+    points: np.ndarray, centres: np.ndarray, home: np.ndarray, cosine: float
+) -> np.ndarray:
+    """For each point, which cells up to its ``home`` may hold one with at least this cosine to it.
+
+    Such a point lies beyond the plane halfway between the two centres, so that plane must be within
+    the angle. Of two points, it is enough that the one in the later cell visits the other.
+    """
+    cosines = points @ centres.T
+    lead = np.take_along_axis(cosines, home[:, None], axis=1) - cosines
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+    is_near = lead <= apart * math.sqrt(1 - cosine**2) + 1e-6
+    return is_near & (np.arange(len(centres)) <= home[:, None])
+
+
 def fit_centres(
     vectors: DataFrame, cell_size: int, max_cosine: float, n_rounds: int = 4
 ) -> np.ndarray:

@@ -66,7 +66,8 @@ def drop_repeated_passages(
     are binary because a span may end inside a character.
 
     A null text is empty. Ids are only carried, so null ones keep their rows, and repeated rows
-    remove each other like any other copies. Other columns are left out.
+    remove each other like any other copies. Other columns are left out, and an empty table gives
+    an empty one.
     """
     if not 4 <= 4 * min_bytes <= block_bytes <= BLOCK_BYTES:
         raise ValueError(f"a block must hold four windows, and at most {BLOCK_BYTES} bytes")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from nextbuy.llm.batches import never_broadcast, run_bounds, stored_summary, whole_groups
 from nextbuy.llm.components import connected_components
+from nextbuy.operators.joins import anti_join, semi_join
 from nextbuy.workspace import stored
 
 # The clique of members that belong to none.
@@ -25,6 +26,9 @@ LOOSE = -1
 # to be connected with. Gives these labels again, after linking what is similar within each tile.
 TileLinker = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
+# A group sprawls if more than this many blocks of its members do not reach its pivot.
+MAX_LOOSE_BLOCKS = 8
+
 
 def paired_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     """Send each member to the tiles in which it meets every other member of its group once.
@@ -57,7 +61,11 @@ def paired_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def components_within_groups(
-    members: DataFrame, payloads: DataFrame, linker: TileLinker, block_weight: int
+    members: DataFrame,
+    payloads: DataFrame,
+    linker: TileLinker,
+    block_weight: int,
+    regroup: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The connected components of all pairs that share a group and that ``linker`` accepts.
 
@@ -65,6 +73,8 @@ def components_within_groups(
     linker needs. Groups with the same members are searched once. A group heavier than a block is
     dealt into blocks that all get its least node as a pivot, which connects a mass of copies in
     linear time. Whoever does not reach the pivot then meets all members, so no link is lost.
+    Where those are many, ``regroup`` first gives the members a new ``group``, ``root`` or
+    ``clique`` that spares most of these meetings.
     """
     groups = (
         members.groupBy("group")
@@ -94,10 +104,17 @@ def components_within_groups(
     linked = stored(_link_tiles(dealt, payloads, linker, block_weight))
 
     links, unfinished = linked.select("node", "root"), linked.where("has_more_to_meet")
-    if not unfinished.where("NOT reaches_pivot").isEmpty():
+    loose = unfinished.where("NOT reaches_pivot").groupBy("group").agg(F.sum("weight").alias("n"))
+    [most_loose] = loose.agg(F.max("n")).first()
+    if most_loose:
         clique = F.when(F.col("reaches_pivot"), 0).otherwise(LOOSE).alias("clique")
-        paired = paired_blocks(unfinished.select(*members.columns, "root", clique), block_weight)
-        more = _link_tiles(paired, payloads, linker, block_weight)
+        waiting = unfinished.select(*members.columns, "root", clique)
+        if most_loose > MAX_LOOSE_BLOCKS * block_weight:
+            sprawling = stored(loose.where(F.col("n") > MAX_LOOSE_BLOCKS * block_weight))
+            regrouped = stored(regroup(stored(semi_join(waiting, sprawling, "group"))))
+            waiting = anti_join(waiting, sprawling, "group").unionByName(regrouped)
+            links = links.union(regrouped.select("node", "root"))
+        more = _link_tiles(paired_blocks(waiting, block_weight), payloads, linker, block_weight)
         links = links.union(more.select("node", "root"))
     return connected_components(links.where("node != root"))
 

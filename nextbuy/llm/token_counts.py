@@ -38,7 +38,8 @@ def count_tokens(
     costs one. Control pieces never match text. Scores are added in double precision.
 
     Null and empty texts count 0. Nothing is shuffled and ids are only carried, so null and
-    repeated ones each keep their row; other columns are left out.
+    repeated ones each keep their row; other columns are left out, and an empty table gives an
+    empty one. A text is counted whole, in memory that grows with its length.
     """
     counter = _Counter(Path(model_file).read_bytes())
     texts = id_and_text(docs, id_column, text_column)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
@@ -31,6 +32,9 @@ TOKEN_ID = np.dtype("<u4")
 _PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary"
 _WORDS_PER_CALL = 512
 
+# Spark numbers the rows of a task in this many bits.
+_ROW_BITS = 33
+
 # Which code points of one or two UTF-8 bytes are letters.
 _IS_LETTER = np.array([chr(code).isalpha() for code in range(0x800)])
 
@@ -50,7 +54,8 @@ def cut_pieces(
     but the first are full. ``tokenizer_file`` is in the format of the ``tokenizers`` library.
 
     A null or empty text is one piece holding ``end_id``. Ids are only carried, so null and
-    repeated ones each keep their pieces; other columns are left out.
+    repeated ones each keep their pieces; other columns are left out, and an empty table gives an
+    empty one. A text is tokenized whole, in memory that grows with its length.
     """
     if max_length < 1:
         raise ValueError(f"a piece must hold at least one token, not {max_length}")
@@ -74,6 +79,27 @@ def cut_pieces(
     return texts.mapInArrow(cut, schema)
 
 
+def cut_pieces_in_order(
+    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 1024
+) -> DataFrame:
+    """Like ``cut_pieces``, with a ``position`` that rises as the rows lie in a table's files.
+
+    Spark reads the splits of those files in an order of its own. They are numbered by a broadcast
+    list, which is no longer than the one that Spark itself holds to plan the scan.
+    """
+    split = F.input_file_name().alias("file"), F.input_file_block_start().alias("first_byte")
+    located = docs.select("doc_id", "text", *split)
+    splits = located.select(F.length("file").alias("n"), "file", "first_byte").distinct().toArrow()
+    splits = splits.sort_by([(name, "ascending") for name in splits.column_names])
+    numbers = docs.sparkSession.createDataFrame(splits.set_column(0, "n", [np.arange(len(splits))]))
+    numbered = located.join(F.broadcast(numbers), ["file", "first_byte"])
+    carrying = numbered.select(F.struct("doc_id", "n").alias("doc_id"), "text")
+    pieces = cut_pieces(carrying, tokenizer_file, end_id, max_length)
+    row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+    position = F.shiftleft("doc_id.n", _ROW_BITS) + row
+    return pieces.withColumns({"doc_id": F.col("doc_id.doc_id"), "position": position})
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word once, where that cannot change the ids.
 

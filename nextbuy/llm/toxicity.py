@@ -33,7 +33,10 @@ from nextbuy.sources import folders
 from nextbuy.workspace import stored
 
 MAX_EXAMPLES = 20_000
-MAX_CUES = 2048
+
+# The strongest cues have a weight each. All others are hashed onto a few more, which they share.
+OWN_WEIGHTS = 2048
+SHARED_WEIGHTS = 256
 
 _ROLES = ("positive", "unlabelled")
 _MODEL_FILE = "toxicity.json"
@@ -55,18 +58,30 @@ _TERM_SLICE_BYTES = 1 << 17
 
 @dataclass(frozen=True)
 class Cues:
-    """The sorted hashes of the words and word beginnings that a model looks for."""
+    """The sorted hashes of the words and word beginnings that a model looks for.
+
+    ``features`` says under which number each one counts; by default under one of its own.
+    """
 
     hashes: np.ndarray
+    features: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        features = range(len(self.hashes)) if self.features is None else self.features
+        object.__setattr__(self, "features", np.array(features, np.int64))
+
+    @cached_property
+    def n_features(self) -> int:
+        return int(self.features.max(initial=-1)) + 1
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """How often each text holds each cue, and how many words it has."""
+        """How often each text holds the cues of each feature, and how many words it has."""
         text, terms, n_words = _terms(texts)
         maybe = np.flatnonzero(self._filter[(terms >> (64 - _FILTER_BITS)).view(np.int64)])
         text, terms = text[maybe], terms[maybe]
         cue = np.searchsorted(self.hashes[:-1], terms)
-        cells = (text * len(self.hashes) + cue)[self.hashes[cue] == terms]
-        counts = np.bincount(cells, minlength=len(texts) * len(self.hashes))
+        cells = (text * self.n_features + self.features[cue])[self.hashes[cue] == terms]
+        counts = np.bincount(cells, minlength=len(texts) * self.n_features)
         return counts.reshape(len(texts), -1), n_words
 
     @cached_property
@@ -78,7 +93,7 @@ class Cues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An intercept, a weight for a text's shortness and one per cue."""
+    """An intercept, a weight for a text's shortness and one per feature of the cues."""
 
     cues: Cues
     weights: np.ndarray
@@ -86,7 +101,8 @@ class ToxicityModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add the model to ``folder``, as its newest version."""
         path = f"{folder}/{folders.next_version(spark, folder)}"
-        content = {"cues": self.cues.hashes.tolist(), "weights": self.weights.tolist()}
+        parts = {"cues": self.cues.hashes, "features": self.cues.features, "weights": self.weights}
+        content = {name: values.tolist() for name, values in parts.items()}
         folders.write_json(spark, f"{path}/{_MODEL_FILE}", content)
         folders.mark_complete(spark, path)
 
@@ -97,7 +113,8 @@ class ToxicityModel:
         saved = path and folders.read_json(spark, f"{path}/{_MODEL_FILE}")
         if not saved:
             raise FileNotFoundError(f"{folder} holds no toxicity model")
-        return cls(Cues(np.array(saved["cues"], np.uint64)), np.array(saved["weights"], np.float32))
+        cues = Cues(np.array(saved["cues"], np.uint64), saved.get("features"))
+        return cls(cues, np.array(saved["weights"], np.float32))
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         margins = (_features(*self.cues.count(texts)) * self.weights).sum(axis=1, dtype=float)
@@ -109,7 +126,8 @@ class ToxicityModel:
         """Per row ``doc_id``, a ``score`` from 0 to 1 and ``predicted``, 1 from a score of 0.5.
 
         A null or empty text scores like any text without cues. Ids are only carried, so null and
-        repeated ones each keep their row; other columns are left out.
+        repeated ones each keep their row; other columns are left out, and an empty table gives an
+        empty one. A text is scored whole, in memory that grows with its length.
         """
         texts = id_and_text(docs, id_column, text_column)
         return self._scored(texts).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -137,7 +155,7 @@ def train_toxicity_model(
     """Learn from the documents in ``toxic_ids``, given that ``prior`` of all documents are toxic.
 
     At most ``max_examples`` confirmed documents and as many of the whole corpus are drawn by a
-    hash of their ids. Only their counts of at most ``MAX_CUES`` cues reach the fitting machine.
+    hash of their ids. Only the cues among their terms and their counts reach the fitting machine.
 
     Rows without an id are no examples, and of rows that share an id only one is. If there is no
     confirmed document or no cue, every text scores the prior.
@@ -147,7 +165,7 @@ def train_toxicity_model(
     texts = id_and_text(docs, id_column, text_column)
     examples = _examples(texts, toxic_ids.select(F.col(id_column).alias("doc_id")), max_examples)
     cues = _choose_cues(examples, prior)
-    start = np.zeros(len(cues.hashes) + 2, np.float32)
+    start = np.zeros(cues.n_features + 2, np.float32)
     start[0] = math.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
     if not len(cues.hashes):
         return ToxicityModel(cues, start)
@@ -171,7 +189,7 @@ def train_toxicity_model(
     def features(rows: np.ndarray) -> np.ndarray:
         text, place = expand(bounds[rows + 1] - bounds[rows])
         held = bounds[rows][text] + place
-        counts = np.zeros((len(rows), len(cues.hashes)), held_counts.dtype)
+        counts = np.zeros((len(rows), cues.n_features), held_counts.dtype)
         counts[text, held_cues[held]] = held_counts[held]
         return _features(counts, n_words[rows])
 
@@ -194,7 +212,7 @@ def _examples(texts: DataFrame, toxic_ids: DataFrame, max_examples: int) -> Data
 
 
 def _choose_cues(examples: DataFrame, prior: float) -> Cues:
-    """The terms with the strongest evidence of belonging to the confirmed documents."""
+    """All terms with enough evidence of belonging to the confirmed documents."""
     n_examples, n_positive, n_unlabelled = examples.agg(
         F.count("*"), *map(F.count_if, _ROLES)
     ).first()
@@ -213,10 +231,14 @@ def _choose_cues(examples: DataFrame, prior: float) -> Cues:
         .agg(*[F.sum(name).alias(name) for name in ("n", *_ROLES)])
         .where((in_positive > F.col("n") * share) & (toxic_rate >= _MIN_PRECISION * corpus_rate))
         .where(evidence >= _MIN_EVIDENCE)
-        .orderBy(evidence.desc(), "term")
-        .take(MAX_CUES)
+        .select("term", evidence.alias("evidence"))
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("term", "ascending")])
     )
-    return Cues(np.sort(np.array([row.term for row in best], np.int64).view(np.uint64)))
+    hashes, strength_rank = np.unique(best["term"].to_numpy().view(np.uint64), return_index=True)
+    has_own = strength_rank < OWN_WEIGHTS
+    shared = OWN_WEIGHTS + (hashes >> 32).view(np.int64) % SHARED_WEIGHTS
+    return Cues(hashes, np.where(has_own, np.cumsum(has_own) - 1, shared))
 
 
 def _term_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ identifier to its bundle, its frame and its offset in that frame. Reading a reco
 
 Tasks write bundles under names of their own and Spark commits the index, so the bundles of a task
 that was lost and repeated are in no index and are never read. Executors open the folder through
-PyArrow, which reaches shared disks, HDFS and the common object stores.
+PyArrow, which reaches shared disks, HDFS, S3, Google Cloud Storage and Azure storage. A folder
+anywhere else is refused before any work is done.
 """
 
 from __future__ import annotations
@@ -55,6 +56,20 @@ _INDEX = pa.schema(
 _RECORDS_PER_BUNDLE = 100_000
 _FRAMES_PER_READ = 32
 
+# Hadoop's URI schemes, with those under which PyArrow reaches the same stores.
+_ARROW_SCHEMES = {
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "file": "file",
+    "gs": "gs",
+    "hdfs": "hdfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "wasb": "abfs",
+    "wasbs": "abfss",
+}
+
 
 def write_archive(
     pages: DataFrame,
@@ -79,7 +94,7 @@ def write_archive(
     moment = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC)
     write = partial(
         _write_bundles,
-        uri=folders.full_uri(spark, f"{path}/bundles"),
+        uri=arrow_uri(folders.full_uri(spark, f"{path}/bundles")),
         captured_at=moment.strftime("%Y-%m-%dT%H:%M:%SZ"),
         frame_bytes=frame_bytes,
         bundle_bytes=bundle_bytes,
@@ -109,7 +124,7 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
         .repartition(n_tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
         .sortWithinPartitions("bundle", "frame")
     )
-    read = partial(_read_frames, uri=folders.full_uri(spark, f"{path}/bundles"))
+    read = partial(_read_frames, uri=arrow_uri(folders.full_uri(spark, f"{path}/bundles")))
     return frames.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
@@ -187,6 +202,14 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return responses.unionByName(revisits, allowMissingColumns=True).select(*Record._fields)
 
 
+def arrow_uri(uri: str) -> str:
+    """The name that PyArrow has for a place that Spark knows by this URI."""
+    scheme, _, place = uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"an archive cannot lie at {uri}; use {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{place}"
+
+
 def _write_bundles(
     batches: Iterable[pa.RecordBatch],
     uri: str,

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +49,24 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert sequences_of(after["sequence_packing"], 1024)
 
 
+def test_near_copies_go_though_their_lines_went_first_and_the_mix_stays_even(spark, tmp_path):
+    lines = [[prose(100 * n + line, 30) for line in range(10)] for n in range(240)]
+    documents = [(n, "\n".join(own), "aaaaabbc"[n % 8]) for n, own in enumerate(lines)]
+    for n, own in enumerate(lines[:40]):
+        copy = [edited(line, n, 1) if at % 4 == 0 else line for at, line in enumerate(own)]
+        documents.append((1000 + n, "\n".join(copy), "a"))
+    write_labels(tmp_path, {})
+    corpus(spark, documents).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).drop("ids").toPandas()
+
+    assert set(packed.doc_id) == set(range(240))
+    packed["source"] = packed.doc_id.map({key: source for key, _, source in documents})
+    for order, tolerance in (("position", 0.04), ("sequence_id", 0.08)):
+        for n_pieces in range(len(packed) // 4, len(packed), 25):
+            tokens = packed.nsmallest(n_pieces, order).groupby("source").length.sum()
+            assert (tokens / tokens.sum() - [5 / 8, 2 / 8, 1 / 8]).abs().max() < tolerance
+
+
 def test_a_toxic_text_repeated_to_a_million_words_is_still_dropped(spark, tmp_path):
     documents = [(n, prose(n, 40) if n % 5 else insulting(n)) for n in range(150)]
     documents += [(200 + n, " ".join([text] * 25_000)) for n, text in documents[:2]]
@@ -88,6 +107,10 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
         assert_rows(run_failing_in(None), [(1, "axyz"), (2, "bxyz")])
         assert begun == list("xyyz")
 
+    for name, other in (("MIX_SHARE", 1.2), ("PACKING_TOKENIZER", "word_bpe_49k.json")):
+        with mock.patch.object(recipe, name, other), pytest.raises(MismatchError):
+            run_failing_in(None)
+
     corpus(spark, [(3, "c")]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
     with pytest.raises(MismatchError, match="documents"):
         run_failing_in(None)

@@ -83,3 +83,15 @@ def test_a_clique_is_sent_to_tiles_once_however_large(spark):
     tiled = paired_blocks(members, block_weight=50)
     assert tiled.where("clique = 0").count() == 995
     assert max(row["count"] for row in tiled.groupBy("tile").count().collect()) < 100
+
+
+def test_the_exact_search_finds_the_links_that_one_probe_misses(spark):
+    rng = np.random.default_rng(3)
+    originals = unit(rng.normal(size=(400, 6)))
+    vectors = np.vstack([originals, turned(originals, 0.9501, rng)])
+    longer = [(900, [0.1] * 6 + [9.0]), (901, [-0.1] * 6 + [9.0])]
+    rows = table(spark, [*enumerate(vectors.tolist()), *longer])
+    expected = [*brute_force(list(range(800)), vectors), (900, 1, 900, True), (901, 1, 900, False)]
+    assert_rows(embedding_duplicates(rows, cell_size=16, n_probes=None), expected)
+    probed = embedding_duplicates(rows, cell_size=16, n_probes=1).collect()
+    assert sum(row.n_links for row in probed) < 0.8 * sum(row[1] for row in expected)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from os.path import commonprefix
 
 import numpy as np
@@ -74,3 +75,14 @@ def test_extensions_from_given_positions(spark):
     )
     found = fingerprints.common_extensions(table, "a", "b", "at")
     assert rows(found) == [(1, [4, 3, 0, 0, 0, 0, 0]), (2, [0]), (3, [])]
+
+
+def test_a_very_long_text_takes_five_bytes_per_character():
+    text = "é" * 19_999_999 + "x"
+    tracemalloc.start()
+    hashes = fingerprints.PrefixHashes([text])
+    extension = hashes.extension(np.array([0]), np.array([7]), np.array([len(text) - 7]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert extension[0] == len(text) - 8
+    assert peak < 5 * len(text)

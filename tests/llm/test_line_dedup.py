@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+from hashlib import sha256
+
 from nextbuy.llm import jobs
 from nextbuy.llm.line_dedup import drop_repeated_lines
-from tests.llm.support import corpus
+from tests.llm.support import ascii_lower, corpus, sample_rows
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -55,3 +57,14 @@ def test_very_long_texts_other_columns_and_no_rows(spark):
     assert (row.text, row.n_dropped) == ("\n".join(lines[1::2]), 50_000)
     assert (row.lines, row.dropped, row.row) == ("lines", "dropped", "row")
     assert cleaned(spark, []).isEmpty()
+
+
+def test_sample_documents_equal_brute_force(spark, data_root):
+    owners, expected = {}, []
+    for key, text in sorted(sample_rows(f"{data_root}/sf0.001", "documents", "doc_id", "text")):
+        lines = [(line, ascii_lower(line.strip(" \t\x0b\x0c\r"))) for line in text.split("\n")]
+        kept = [line for line, own in lines if len(own) < 10 or owners.setdefault(own, key) == key]
+        digest = sha256("\n".join(kept).encode()).hexdigest()
+        expected.append((key, len(lines), len(lines) - len(kept), digest))
+    assert any(row[2] for row in expected)
+    assert_rows(jobs.line_dedup(spark, f"{data_root}/sf0.001"), expected)

@@ -3,6 +3,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -37,7 +39,19 @@ def test_every_beginning_of_the_schedule_is_close_to_the_weights(n_slots):
     assert np.abs(np.cumsum(in_source - in_source.mean())).max() < 6
 
 
-def test_sample_sources_meet_their_targets_to_the_word(spark, data_root):
+def plain_targets(sizes: Counter) -> dict[str, Fraction]:
+    weights, capped = dict(zip(sorted(sizes), cycle([5, 2, 1]))), {}
+    while True:
+        rest = Fraction(3, 2) * sizes.total() - sum(capped.values())
+        per_weight = rest / sum(weights[name] for name in weights if name not in capped)
+        targets = {name: capped.get(name, weight * per_weight) for name, weight in weights.items()}
+        above = {name: 2 * sizes[name] for name in targets if targets[name] > 2 * sizes[name]}
+        if not above:
+            return targets
+        capped |= above
+
+
+def test_sample_sources_meet_their_targets_along_a_golden_schedule(spark, data_root):
     documents = sample_rows(f"{data_root}/sf0.01", "documents", "doc_id", "text", "source")
     found = jobs.source_mix(spark, f"{data_root}/sf0.01").collect()
     assert {row.doc_id: row.size for row in found} == {k: len(words_of(t)) for k, t, _ in documents}
@@ -46,12 +60,23 @@ def test_sample_sources_meet_their_targets_to_the_word(spark, data_root):
         assert 0 <= row.taken <= 2 * row.size
         sizes[row.source] += row.size
         taken[row.source] += row.taken
-    names = sorted(sizes)
-    caps = 2 * np.array([sizes[name] for name in names])
-    shares = capped_shares(1.5 * sizes.total(), np.resize([5.0, 2, 1], len(names)), caps)
-    expected = {(name, sizes[name], share) for name, share in zip(names, shares)}
-    assert {(row.source, row.source_size, row.target) for row in found} == expected
-    assert [taken[name] for name in names] == np.rint(shares).tolist()
+    targets = plain_targets(sizes)
+    for row in found:
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source], rel=1e-12)
+    assert taken == {name: round(target) for name, target in targets.items()}
+
+    by_slot = {span.slot: row.source for row in found for span in row.slots}
+    schedule = [by_slot[slot] for slot in range(len(by_slot))]
+    by_point = [name for name in targets for _ in range(math.ceil(taken[name] / 1024))]
+    n_slots = len(by_point)
+    assert any(
+        schedule == [by_point[slot * stride % n_slots] for slot in range(n_slots)]
+        for stride in range(n_slots // 3, 4 * n_slots // 5)
+    )
+    for name in targets:
+        is_own = np.array(schedule) == name
+        assert np.abs(np.cumsum(is_own - is_own.mean())).max() < 4
 
 
 def test_slots_hold_gapless_blocks_of_one_source(spark, many_partitions):
@@ -76,6 +101,11 @@ def test_slots_hold_gapless_blocks_of_one_source(spark, many_partitions):
     assert whole.columns == mix.docs.columns
     assert Counter(row.doc_id for row in whole.collect()) == copies
 
+    begun = [span for spans in slots.values() for span in spans if span.start == 0]
+    kept = [span for span in begun if 2 * read_so_far[span.row, span.epoch] >= span.size]
+    in_order = mix.whole_documents(with_slots=True).select("doc_id", "slot", "epoch").collect()
+    assert in_order == [(span.doc_id, span.slot, span.epoch) for span in kept]
+
 
 def test_repeated_rows_are_thinned_before_their_texts_are_shuffled(spark):
     whole = mix_sources(corpus(spark, [(1, "one and the same", "a")] * 60), [1]).whole_documents()
@@ -103,7 +133,7 @@ def test_nothing_to_mix(spark, documents):
 
 def test_a_very_common_row_is_repeated_by_many_tasks(spark):
     documents = [(1, "a b", "s")] * 103 + [(2, "c", "s")] * 5 + [(3, "d", "s")]
-    mixed = mix_sources(corpus(spark, documents), [1], 2.0).whole_documents(copies_per_part=10)
+    mixed = mix_sources(corpus(spark, documents), [1], 2.0).whole_documents(most_in_a_task=10)
     assert_rows(mixed.select("doc_id", "text", "source"), documents * 2)
     tasks = mixed.select("doc_id", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in tasks if row.doc_id == 1}) >= 4

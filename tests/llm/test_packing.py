@@ -4,10 +4,12 @@ import json
 import math
 import zlib
 from collections import defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 
 from nextbuy.llm import jobs, recipe
 from nextbuy.llm.packing import assemble_sequences, best_two_fit, pack_pieces
-from nextbuy.llm.tokenizing import Encoder, cut_pieces
+from nextbuy.llm.tokenizing import Encoder, cut_pieces, cut_pieces_in_order
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows
 
@@ -81,6 +83,58 @@ def test_every_piece_is_packed_once_within_the_capacity(lengths):
     assert all(sum(lengths[piece] for piece in pieces) <= 20 for pieces in bins)
 
 
+def plain_best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
+    unpacked, bins = sorted(lengths, reverse=True), []
+    while unpacked:
+        own = []
+        for length in list(unpacked):
+            if sum(own) + length <= capacity:
+                own.append(unpacked.pop(unpacked.index(length)))
+        room = capacity - sum(own[:-1])
+        pairs = [pair for pair in combinations(unpacked, 2) if own[-1] < sum(pair) <= room]
+        if len(own) > 1 and pairs:
+            pair = max(pairs, key=lambda pair: (sum(pair), min(pair)))
+            unpacked = sorted([*unpacked, own.pop()], reverse=True)
+            own += [unpacked.pop(unpacked.index(length)) for length in pair]
+        bins.append(own)
+    return bins
+
+
+@given(st.lists(st.integers(1, 20), max_size=40))
+def test_best_two_fit_equals_a_plain_version(lengths):
+    bins = [[lengths[piece] for piece in pieces] for pieces in best_two_fit(lengths, 20)]
+    assert bins == plain_best_two_fit(lengths, 20)
+
+
+def test_the_same_pieces_share_a_sequence_under_any_layout(spark):
+    def sharing(pieces, **options) -> list:
+        sequences = sequences_of(pack_pieces(pieces, 20, **options).collect(), 20).values()
+        return sorted([(piece.length, piece.key) for piece in own] for own in sequences)
+
+    pieces = spark.range(300).selectExpr("id AS key", "pmod(hash(id), 20) + 1 AS length")
+    repeated = pieces.union(pieces.where("key < 40")).selectExpr("*", "map(1, key) AS extra")
+    moved = repeated.repartition(3).sortWithinPartitions("length")
+    assert sharing(repeated, pieces_per_shard=50) == sharing(moved, pieces_per_shard=50)
+    plain = plain_best_two_fit([row.length for row in pieces.collect()], 20)
+    assert sorted([length for length, _ in own] for own in sharing(pieces)) == sorted(plain)
+
+
+def test_sequences_keep_the_order_of_the_files_and_hold_no_piece_twice(spark, tmp_path):
+    documents = [(n % 60, " a" * (n % 60 // 3)) for n in range(120)]
+    for part, (first, stop) in enumerate([(0, 10), (10, 90), (90, 120)]):
+        columns = dict(zip(["doc_id", "text"], zip(*documents[first:stop])))
+        pq.write_table(pa.table(columns), tmp_path / f"part-{9 + part}.parquet")
+    pieces = cut_pieces_in_order(spark.read.parquet(str(tmp_path)), TOKENIZER, 2, 16)
+    for shard in (30, 1000):
+        packed = pack_pieces(pieces, 16, shard, "position").orderBy("position").collect()
+        assert [tuple(row)[:5] for row in packed] == plain_pieces(documents, 16)
+        rank = {row.position: n for n, row in enumerate(r for r in packed if r.length < 16)}
+        for key, own in sequences_of(packed, 16).items():
+            assert key == own[0].position
+            assert len({piece[:2] for piece in own}) == len(own)
+            assert np.ptp([rank.get(piece.position, 0) for piece in own]) < shard
+
+
 def test_sample_pieces_hold_the_tokenizers_ids_in_nearly_the_fewest_sequences(spark, data_root):
     documents = sample_rows(f"{data_root}/sf0.01", "documents", "doc_id", "text")
     expected = [(*piece[:-1], zlib.crc32(piece[-1])) for piece in plain_pieces(documents, 1024)]

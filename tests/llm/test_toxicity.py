@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 import shutil
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from nextbuy.llm import jobs
+from nextbuy.llm import jobs, toxicity
 from nextbuy.llm.positive_unlabelled import risk_gradient, sigmoid
 from nextbuy.llm.toxicity import train_toxicity_model
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_rows
@@ -114,3 +117,38 @@ def test_the_gradient_descends_the_risk_but_climbs_out_of_a_negative_one(prior,
 
     slopes = [(objective(weights + step) - objective(weights)) / 1e-7 for step in 1e-7 * np.eye(3)]
     assert risk_gradient(weights, positive, unlabelled, prior) == pytest.approx(slopes, abs=1e-6)
+
+
+def plain_terms(text: str) -> list[tuple]:
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", text.lower().encode())
+    stems = [("stem", word[:n]) for word in words for n in range(4, min(len(word), 8) + 1)]
+    return [("word", word) for word in words] + stems
+
+
+def test_cues_and_scores_equal_a_plain_version_also_beyond_the_own_weights(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "OWN_WEIGHTS", 3)
+    texts = [prose(n, 40) if n % 5 else insulting(n) for n in range(200)]
+    docs = corpus(spark, enumerate(texts))
+    model = train_toxicity_model(docs, docs.where("doc_id % 5 = 0"), prior=0.2)
+
+    def is_cue(n_toxic: int, n: int) -> bool:
+        sides = (n_toxic, 0.2), (n - n_toxic, 0.8)
+        evidence = sum(seen * math.log(seen / (n * share)) for seen, share in sides if seen)
+        return n_toxic >= 0.3 * n and evidence >= 5
+
+    def feature_of(kind: str, term: bytes) -> int:
+        own_hash = toxicity._terms(pa.array([term.decode()]))[1][0 if kind == "word" else -1]
+        return model.cues.features[list(model.cues.hashes).index(own_hash)]
+
+    held = Counter(term for text in texts for term in set(plain_terms(text)))
+    toxic = Counter(term for text in texts[::5] for term in set(plain_terms(text)))
+    features = {term: feature_of(*term) for term in toxic if is_cue(toxic[term], held[term])}
+    assert len(features) == len(model.cues.hashes) > 3
+    for row in model.score(docs).collect():
+        terms = plain_terms(texts[row.doc_id])
+        shortness = 100 / (100 + sum(kind == "word" for kind, _ in terms))
+        counts = Counter(features[term] for term in terms if term in features)
+        margin = model.weights[0] + model.weights[1] * math.sqrt(shortness)
+        for feature, count in counts.items():
+            margin += model.weights[2 + feature] * math.log1p(3 * shortness * count)
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-5)

@@ -8,7 +8,7 @@ import zstandard
 
 from nextbuy.llm import jobs, warc
 from nextbuy.llm.seekable import SeekableReader, SeekableWriter
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import prose, sample_rows, with_clashing_columns
 from tests.support import Stop, assert_matches_sql, assert_rows, stop_before_completing
 
 LARGE, SMALL = "é" * 500, "é" * 499 + "e"
@@ -92,3 +92,22 @@ def test_a_stopped_write_leaves_the_earlier_archive_in_force(spark, tmp_path):
     warc.write_archive(later, str(tmp_path))
     [record] = warc.read_archive(spark, str(tmp_path)).collect()
     assert (record.url, record.record_type) == ("a%20b%0D%0AWARC-Type:%20forged", "response")
+
+
+def test_sample_pages_equal_brute_force(spark, data_root):
+    rows = sample_rows(f"{data_root}/sf0.001", "pages", "page_id", "html")
+    payloads, expected = {key: (html or "").encode() for key, html in rows}, []
+    for key, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        kind = ("revisit", last) if key < last and len(payload) >= 1000 else ("response", None)
+        expected.append((key, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert_rows(jobs.web_archive(spark, f"{data_root}/sf0.001"), expected)
+
+
+def test_object_stores_are_renamed_and_unknown_ones_refused_at_once(spark, tmp_path, monkeypatch):
+    assert warc.arrow_uri("s3a://bucket/a%20b") == "s3://bucket/a%20b"
+    assert warc.arrow_uri("wasbs://box@account.example/a") == "abfss://box@account.example/a"
+    monkeypatch.setattr(warc.folders, "full_uri", lambda spark, path: f"unknown:{path}")
+    never_read = pages(spark, PAGES[:1]).where("assert_true(page_id < 0) IS NULL")
+    with pytest.raises(ValueError, match="cannot lie at unknown:"):
+        warc.write_archive(never_read, str(tmp_path))
