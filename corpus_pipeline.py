@@ -5,6 +5,9 @@ weights and packed. Each stage is written as Parquet and read again by the next,
 executor never costs more than the stage that is running. With ``--stages`` these tables are kept,
 and a run that was stopped goes on after its last finished stage.
 
+Every stage turns an empty table into an empty one. All but the last return just the columns that
+they are given, whatever their names; the last one leaves out all but ``doc_id``.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR NEW_RESULT_DIR
 """
 
@@ -20,7 +23,7 @@ from nextbuy.llm.line_dedup import drop_repeated_lines
 from nextbuy.llm.mixing import mix_sources
 from nextbuy.llm.near_dedup import drop_near_duplicates
 from nextbuy.llm.packing import pack_pieces
-from nextbuy.llm.tokenizing import cut_pieces
+from nextbuy.llm.tokenizing import cut_pieces_in_order
 from nextbuy.session import build_session
 from nextbuy.sources import folders
 from nextbuy.workspace import stored
@@ -48,15 +51,20 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Texts without words resemble nothing and stay. Rows equal in id and text stay once.
+    Line dedup leaves little of a near copy but its edited lines, so a document is also judged by
+    the text that its id has in the data folder, if any. Texts without words resemble nothing. Rows
+    equal in id and text stay once.
     """
-    return drop_near_duplicates(docs)
+    originals = f"{sf_dir}/documents.parquet"
+    earlier = recipe.read_documents(spark, sf_dir) if folders.exists(spark, originals) else None
+    return drop_near_duplicates(docs, earlier=earlier)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that each source comes near its target share.
 
-    A document that is taken twice has two equal rows. Texts without words are never taken, and
+    The rows come in the order of the mix's schedule, so every stretch of them is near those shares
+    too. A document that is taken twice has two equal rows. Texts without words are never taken, and
     rows without a source form a source of their own.
     """
     mix = mix_sources(docs, recipe.SOURCE_WEIGHTS, recipe.MIX_SHARE, recipe.MAX_EPOCHS)
@@ -66,11 +74,14 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence.
 
-    Every row is packed, so a repeated document has its pieces twice; a null text is empty.
+    A piece's ``position`` follows the order of the mix, and so do the sequence ids. Every row is
+    packed, so a repeated document has its pieces twice, in other sequences; a null text is empty.
     """
     tokenizer_file = recipe.tokenizer_path(recipe.PACKING_TOKENIZER)
-    pieces = cut_pieces(docs, tokenizer_file, recipe.END_OF_DOCUMENT, recipe.SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), recipe.SEQUENCE_LENGTH)
+    length = recipe.SEQUENCE_LENGTH
+    pieces = cut_pieces_in_order(docs, tokenizer_file, recipe.END_OF_DOCUMENT, length)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(checked, length, position_column="position")
 
 
 STAGES = [
@@ -93,14 +104,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_resumably(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
     """Like ``run``, but keep each stage's table in ``stages_dir`` and reuse the finished ones.
 
-    Once a stage has to run, so do all after it. The folder refuses inputs of another place or size.
+    Once a stage has to run, so do all after it. The folder refuses inputs of another place or size,
+    another tokenizer and another recipe.
     """
     inputs = {name: f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")}
     made_from = {
         name: f"{folders.size_in_bytes(spark, path)} bytes at {folders.full_uri(spark, path)}"
         for name, path in inputs.items()
     }
-    folders.dedicate(spark, stages_dir, made_from)
+    folders.dedicate(spark, stages_dir, made_from | recipe.settings())
 
     docs, may_reuse = recipe.read_documents(spark, sf_dir), True
     for name, stage in STAGES:
