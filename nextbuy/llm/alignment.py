@@ -51,7 +51,7 @@ def align_tokens(
     the places of all two tokens that share bytes, and how many. Other columns are left out.
     """
     texts = id_and_text(docs, id_column, text_column)
-    return _per_text(texts, (a_file, b_file), _aligned, _ALIGNED, slice_bytes=1 << 20)
+    return _per_text(texts, (a_file, b_file), _aligned, _ALIGNED)
 
 
 def link_tokens(
@@ -63,7 +63,7 @@ def link_tokens(
     with the number of its links. Other columns are left out.
     """
     texts = id_and_text(docs, id_column, text_column)
-    return _per_text(texts, (a_file, b_file), _linked, _LINKED, slice_bytes=4 << 20)
+    return _per_text(texts, (a_file, b_file), _linked, _LINKED)
 
 
 def pair_counts(linked: DataFrame) -> DataFrame:
@@ -105,14 +105,13 @@ def _per_text(
     files: tuple[str, str],
     describe: Callable[[Alignment, Csr], list],
     fields: str,
-    slice_bytes: int,
 ) -> DataFrame:
     contents = [Path(file).read_bytes() for file in files]
     schema = T.StructType([texts.schema["doc_id"], *T.StructType.fromDDL(fields)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = None
-        for rows in slices(batches, ["text"], slice_bytes):
+        for rows in slices(batches, ["text"]):
             vocabularies = vocabularies or list(map(Vocabulary.of, contents))
             columns = describe(*align_segments(rows["text"], *vocabularies))
             yield pa.record_batch([rows["doc_id"], *columns], schema.names)

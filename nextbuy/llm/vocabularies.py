@@ -20,7 +20,7 @@ from nextbuy.llm.batches import binary_column, bounds_of, flat_bytes, python_val
 from nextbuy.llm.tokenizing import is_plain_byte_level, word_ends
 
 _SEGMENTS_PER_CALL = 512
-_MAX_REMEMBERED_BYTES = 16 << 20
+_MAX_REMEMBERED_BYTES = 10 << 20
 
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -34,7 +34,7 @@ class Vocabulary(ABC):
         self._token_bytes = pa.array(token_bytes, pa.large_binary())
         self.token_sizes = np.array(list(map(len, token_bytes)))
         self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.large_list(pa.int64()))
+        self._known_ids = pa.array([], pa.large_list(pa.int32()))
 
     def __len__(self) -> int:
         return len(self.token_sizes)
@@ -50,15 +50,17 @@ class Vocabulary(ABC):
 
     def encode(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all segments end to end, and their bounds. Recent ones are remembered."""
-        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        new = segments.filter(pc.invert(pc.is_in(segments, self._known)))
+        places = pc.index_in(segments, self._known).fill_null(-1).to_numpy().copy()
+        new = segments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
         starts = range(0, len(new), _SEGMENTS_PER_CALL)
         parts = [self._encode(new[start : start + _SEGMENTS_PER_CALL]) for start in starts]
         new_ids = [pa.LargeListArray.from_arrays(bounds, ids) for ids, bounds in parts]
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
-        found = self._known_ids.take(pc.index_in(segments, self._known))
+        found = self._known_ids.take(places)
         return found.values.to_numpy(), found.offsets.to_numpy()
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -93,7 +95,7 @@ class _ByteLevel(Vocabulary):
         [encoding] = self._tokenizer.encode_batch_fast(
             [python_values(segments)], is_pretokenized=True, add_special_tokens=False
         )
-        ids, (_, byte_bounds) = np.array(encoding.ids, np.int64), flat_bytes(segments)
+        ids, (_, byte_bounds) = np.array(encoding.ids, np.int32), flat_bytes(segments)
         return ids, np.searchsorted(bounds_of(self.token_sizes[ids]), byte_bounds)
 
 
@@ -112,7 +114,7 @@ class _SentencePiece(Vocabulary):
 
     def _encode(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = self._model.encode(python_values(segments), num_threads=1)
-        return np.fromiter(chain.from_iterable(found), np.int64), bounds_of(list(map(len, found)))
+        return np.fromiter(chain.from_iterable(found), np.int32), bounds_of(list(map(len, found)))
 
     def _bytes_of(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)
