@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,12 +28,17 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# This halves the fixed cost of a Python task. On a cluster, the sockets' folder may have too long a
+# name, so there it is left to the operator.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("nextbuy").config(map={**_SETTINGS, **(settings or {})})
+    defaults = _SETTINGS | (_LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {})
+    builder = SparkSession.builder.appName("nextbuy").config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
