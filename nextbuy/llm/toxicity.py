@@ -116,10 +116,6 @@ class ToxicityModel:
         cues = Cues(np.array(saved["cues"], np.uint64), saved.get("features"))
         return cls(cues, np.array(saved["weights"], np.float32))
 
-    def score_texts(self, texts: pa.Array) -> np.ndarray:
-        margins = (_features(*self.cues.count(texts)) * self.weights).sum(axis=1, dtype=float)
-        return sigmoid(margins)
-
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
@@ -138,8 +134,10 @@ class ToxicityModel:
         return self._scored(rows).where(F.col("score") < 0.5).select("row.*")
 
     def _scored(self, rows: DataFrame) -> DataFrame:
+        cues, weights = self.cues, self.weights
+
         def kernel(texts: pa.Array) -> list[np.ndarray]:
-            return [self.score_texts(texts)]
+            return [sigmoid((_features(*cues.count(texts)) * weights).sum(axis=1, dtype=float))]
 
         return map_texts(rows, kernel, "score double", slice_bytes=_TERM_SLICE_BYTES)
 
