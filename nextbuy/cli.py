@@ -41,6 +41,7 @@ Settings = TypeVar("Settings")
 _JOB_MODULES = (
     loading,
     exploration,
+    waits,
     snapshots,
     features,
     feature_reports,

@@ -53,7 +53,7 @@ DEFAULT_SIZES = SearchSizes()
 
 _LEAST_ROWS_PER_TASK = 4096
 _MOST_ROWS_PER_TASK = 500_000
-_RESULT = ("left", "right", "remoteness", "distance")
+_RESULT = ("left", "right", "remoteness", "distance", "cell")
 
 # A cell is cut again once it holds this many times its share of the points.
 _OVERFULL = 4
@@ -135,10 +135,10 @@ def search(
 ) -> DataFrame:
     """For each left point as many nearest right points as its ``wanted`` column asks for.
 
-    Gives ``left``, ``right``, their ``remoteness`` and ``distance``, and the right point's ``rank``
-    from 1. Cells are made much larger than ``most_wanted``, because a point that finds too few
-    neighbours in its own cell has no bound and visits all the others. Given ``n_probes``, it visits
-    just that many cells, and as many parts of each, all at once.
+    Gives ``left``, ``right``, their ``remoteness`` and ``distance``, the right point's ``cell``
+    and its ``rank`` from 1. Cells are made much larger than ``most_wanted``, because a point
+    that finds too few neighbours in its own cell has no bound and visits all the others. Given
+    ``n_probes``, it visits just that many cells, and as many parts of each, all at once.
     """
     right = right.select(F.col("id").alias("right"), "vector").persist()
     limits = {"wanted": F.col("wanted").cast("int"), "reach": math.inf}
@@ -147,7 +147,7 @@ def search(
     try:
         n_points, width = right.agg(F.count("*"), F.max(F.size("vector"))).first()
         if n_points == 0:
-            nothing = {"remoteness": 0.0, "distance": 0.0, "rank": 0}
+            nothing = {"remoteness": 0.0, "distance": 0.0, "cell": 0, "rank": 0}
             return both.select("left", "right", *named(nothing)).where("false")
         cells = _cut_cells(right, n_points, width, n_points / cell_rows, sizes.sample_values)
         in_cells = both.withColumn("cell", _first_cells(cells, width, n_probes or 1))
@@ -257,6 +257,8 @@ class _Tiles:
         hits, onward = found.where(has_right), found.where(~has_right).select(self.placed.columns)
         if self.inner:
             onward = materialize(self.inner.spread(onward, at_home.tolerance))
+        else:
+            onward = onward.withColumn("part", F.lit(0))
         load = onward.groupBy("cell", "part").agg(F.count("*").alias("n_visits"))
         counts = load.join(self.counts.select("cell", "part", "n_points"), ["cell", "part"])
         rows = onward.union(self.placed.where(has_right))
