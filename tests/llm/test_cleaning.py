@@ -35,10 +35,10 @@ def test_each_job_reads_the_folder_that_the_last_one_wrote(spark, tmp_path):
     left = [(0, first), (2, f"{second}<>"), (3, f"[]{third}")] * 2
     found = spark.read.parquet(result).select("doc_id", "text", "n_chars", "n_lines", "row")
     assert_rows(found, [(key, text, len(text), "n_lines", "row") for key, text in left])
-    [sequence] = cleaning.training_sequences(spark, f"{tmp_path}/5", None, 4096).collect()
+    sequences = cleaning.training_sequences(spark, f"{tmp_path}/5", None, 4096).collect()
     ids = {piece[0]: piece[-1] for piece in plain_pieces(left, 4096)}
-    assert sorted(sequence.doc_ids) == [0, 0, 2, 2, 3, 3]
-    assert sequence.ids == b"".join(map(ids.get, sequence.doc_ids))
+    assert [sorted(sequence.doc_ids) for sequence in sequences] == [[0, 2, 3]] * 2
+    assert all(sequence.ids == b"".join(map(ids.get, sequence.doc_ids)) for sequence in sequences)
 
 
 def test_a_character_that_loses_a_byte_to_a_repeated_passage_goes_whole(spark):
