@@ -1,9 +1,11 @@
 """Near-duplicate embeddings: cells from spherical k-means, blocked cosine products within cells.
 
-Each vector joins its few nearest cells, so that a pair on both sides of a border still meets. A
-pair counts only in the first cell that both share. Vectors within half the threshold angle of their
-centre are all linked with each other by the triangle inequality: such a clique is counted, not
-multiplied out, which keeps a mass of copies linear.
+Each vector joins those of its few nearest cells whose border is within the threshold angle, so that
+a pair on both sides of a border still meets. A pair counts only once: in its common home if it has
+one, and otherwise in the first cell that both share. Vectors within half the threshold angle of
+their centre are all linked with each other by the triangle inequality: such a clique is counted,
+not multiplied out, which keeps a mass of copies linear. A looser mass has to be multiplied out to
+count its links, but in its home only.
 
 In the exact search, a vector instead joins every cell whose border is within the threshold angle.
 """
@@ -11,24 +13,23 @@ In the exact search, a vector instead joins every cell whose border is within th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from nextbuy.llm.batches import bounds_of, slices
 from nextbuy.llm.components import connected_components, least_reachable, with_component_ids
-from nextbuy.llm.spherical_kmeans import cells_within, fit_centres, nearest_cells, unit_rows
+from nextbuy.llm.spherical_kmeans import MAX_CELLS, unit_rows
 from nextbuy.llm.tiles import LOOSE, paired_blocks
+from nextbuy.llm.vector_cells import CellSearch, vector_weight
 from nextbuy.workspace import stored
 
 # Rounding may leave the cosine of equal vectors this far below 1.
 _ROUNDING = 1e-14
 
-_EXACT_SLICE_BYTES = 1 << 16
+_STRIP_ROWS = 256
+_CELLS_AT_ONCE = 512
 
 
 def embedding_duplicates(
@@ -36,9 +37,10 @@ def embedding_duplicates(
     threshold: float = 0.95,
     cell_size: int = 256,
     n_probes: int | None = 4,
-    block_vectors: int = 1536,
+    block_vectors: int = 8192,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    max_cells: int = MAX_CELLS,
 ) -> DataFrame:
     """Per row ``vec_id``, ``n_links``, ``component_id`` and whether the row is ``kept``.
 
@@ -48,6 +50,9 @@ def embedding_duplicates(
     ``n_probes`` the search is exact. That is cheap on vectors that form clusters, but on evenly
     spread ones of many dimensions it comes to comparing all pairs.
 
+    Where ``max_cells`` centres leave cells crowded, those are clustered again, unless the search
+    is exact. A task compares two blocks of about ``block_vectors``, or fewer of long vectors.
+
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and neither do two vectors of different lengths. Every row is a vector of its own, so repeated
     rows link with each other. A null id names no component, and its row is kept only if the
@@ -63,7 +68,7 @@ def embedding_duplicates(
         )
     )
     usable = rows.where(F.col("vector").isNotNull())
-    placed = stored(_place(usable, fit_centres(usable, cell_size, threshold), n_probes, threshold))
+    placed = CellSearch(threshold, cell_size, n_probes, max_cells).place(usable)
     found = stored(_tile_links(placed, threshold, block_vectors).union(_clique_links(placed)))
 
     components = connected_components(found.where("node != root").select("node", "root"))
@@ -74,40 +79,37 @@ def embedding_duplicates(
     return named.select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
+def deal_into_tiles(placed: DataFrame, block_vectors: int) -> DataFrame:
+    """The tiles in which each ``node`` meets the others of its length in each ``cell``.
+
+    Visitors with a common home meet there. Where they fill half a block, they get blocks of their
+    own as a *party*, and these are not multiplied with each other again.
+    """
+    members = placed.withColumn("cell", F.explode("cells")).select(
+        F.xxhash64("cell", F.size("vector")).alias("group"),
+        *["node", "cell", "home", "clique"],
+        vector_weight().alias("weight"),
+    )
+    origin = ["group", "home", "clique"]
+    parties = stored(
+        members.where((F.col("cell") != F.col("home")) & (F.col("clique") == LOOSE))
+        .groupBy(*origin)
+        .agg(F.sum("weight").alias("weight"))
+        .where(F.col("weight") >= block_vectors / 2)
+        .select(*origin, F.xxhash64("home").alias("party"))
+    )
+    members = members.join(parties, origin, "left").select(
+        "group", "node", "cell", "weight", F.coalesce("party", "clique").alias("clique")
+    )
+    return paired_blocks(members, block_vectors).drop("weight", "clique")
+
+
 def _has_direction(vector: Column) -> Column:
     # Spark orders NaN above infinity, so it fails the same test.
     is_finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _place(
-    vectors: DataFrame, centres: np.ndarray, n_probes: int | None, threshold: float
-) -> DataFrame:
-    """Add the ``cells`` that each vector joins and, if it is near its centre, its ``clique``."""
-    width, half_angle_cosine = centres.shape[1], math.sqrt((1 + threshold) / 2)
-
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if n_probes else slices(batches, ["vector"], _EXACT_SLICE_BYTES):
-            points = unit_rows(batch["vector"], width)
-            has_width = batch["vector"].value_lengths().to_numpy() == width
-            nearest = nearest_cells(points, centres, n_probes or 1)
-            home, cells = nearest[:, 0], nearest.ravel()
-            sizes = np.full(len(points), nearest.shape[1])
-            if not n_probes:
-                joins = cells_within(points, centres, home, threshold)
-                # Centres say nothing about vectors of another length, so those share one cell.
-                joins[~has_width] = np.arange(len(centres)) == 0
-                sizes, cells = joins.sum(axis=1), np.int32(np.nonzero(joins)[1])
-            is_close = np.einsum("ij,ij->i", points, centres[home]) > half_angle_cosine
-            clique = pa.array(np.where(has_width & is_close, home, LOOSE))
-            batch = batch.append_column("cells", pa.ListArray.from_arrays(bounds_of(sizes), cells))
-            yield batch.append_column("clique", clique)
-
-    vectors = vectors.select("node", "vector")
-    added = T.StructType.fromDDL("cells array<int>, clique int")
-    return vectors.mapInArrow(place, T.StructType([*vectors.schema, *added]))
-
-
 def _clique_links(placed: DataFrame) -> DataFrame:
     members = placed.where(F.col("clique") != LOOSE).select("node", "clique")
     cliques = members.groupBy("clique").agg(
@@ -121,40 +123,63 @@ def _tile_links(placed: DataFrame, threshold: float, block_vectors: int) -> Data
     """Per tile and linked vector: its number of links there and the least node they reach."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node").combine_chunks().to_batches()[0]
-        nodes, side = tile["node"].to_numpy(), tile["side"].to_numpy()
-        points = unit_rows(tile["vector"], len(tile["vector"][0]))
-        lefts, rights = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        similar = points[lefts] @ points[rights].T >= min(threshold, 1 - _ROUNDING)
-        left, right = np.nonzero(similar if side.any() else np.triu(similar, 1))
-        left, right = lefts[left], rights[right]
-        is_new = ~_met_before(tile["cells"], left, right, tile["cell"][0].as_py())
-        left, right = left[is_new], right[is_new]
-
-        n_links = np.bincount(left, minlength=len(nodes)) + np.bincount(right, minlength=len(nodes))
-        roots = nodes[least_reachable(np.arange(len(nodes)), left, right)]
-        return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
+        rows = tile.sort_by("node").combine_chunks().to_batches()[0]
+        return _compare(rows, min(threshold, 1 - _ROUNDING))
 
-    members = placed.withColumn("cell", F.explode("cells")).select(
-        F.xxhash64("cell", F.size("vector")).alias("group"),
-        *["node", "cell", "clique"],
-        F.lit(1).alias("weight"),
-    )
     return (
-        paired_blocks(members, block_vectors)
+        deal_into_tiles(placed, block_vectors)
         .join(placed.drop("clique"), "node")
         .groupBy("group", "tile")
         .applyInArrow(compare, "node bigint, root bigint, n_links bigint")
     )
 
 
-def _met_before(cells: pa.Array, left: np.ndarray, right: np.ndarray, here: int) -> np.ndarray:
-    """Whether the two rows of each pair also share a cell with a smaller number."""
-    is_linked = np.zeros(len(cells), bool)
-    is_linked[left] = is_linked[right] = True
-    linked, place = cells.filter(is_linked), np.cumsum(is_linked) - 1
-    rows, numbers = linked.value_parent_indices().to_numpy(), linked.flatten().to_numpy()
-    earlier, columns = np.unique(numbers[numbers < here], return_inverse=True)
-    joins = np.zeros((len(linked), len(earlier)), np.float32)
-    joins[rows[numbers < here], columns] = 1
-    return (joins @ joins.T)[place[left], place[right]] > 0
+def _compare(tile: pa.RecordBatch, threshold: float) -> pa.Table:
+    """Multiply a tile's sides strip by strip; links are counted in the product, not listed."""
+    nodes, side = tile["node"].to_numpy(), tile["side"].to_numpy()
+    points = unit_rows(tile["vector"], len(tile["vector"][0]))
+    lefts, rights = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    facing, is_one_block = points[rights], not side.any()
+    n_links, labels = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for start in range(0, len(lefts), _STRIP_ROWS):
+        left, first = lefts[start : start + _STRIP_ROWS], start * is_one_block
+        linked = points[left] @ facing[first:].T >= threshold
+        linked = np.triu(linked, 1) if is_one_block else linked
+        in_row, in_column = linked.any(axis=1), linked.any(axis=0)
+        if in_row.any():
+            left, right = left[in_row], rights[first:][in_column]
+            linked = linked[in_row].compress(in_column, axis=1) & _count_here(tile, left, right)
+            n_links[left] += linked.sum(axis=1)
+            n_links[right] += linked.sum(axis=0)
+            labels = _connected(labels, left, right, linked)
+    return pa.table({"node": nodes, "root": nodes[labels], "n_links": n_links}).filter(n_links > 0)
+
+
+def _count_here(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each left and each right row, whether this is the one cell in which their pair counts."""
+    here, home = tile["cell"][0].as_py(), tile["home"].to_numpy()
+    sides = [tile["cells"].take(rows) for rows in (left, right)]
+    shared = np.intersect1d(*[cells.flatten().to_numpy() for cells in sides])
+    earlier, is_first = shared[shared < here], np.ones((len(left), len(right)), bool)
+    for start in range(0, len(earlier), _CELLS_AT_ONCE):
+        some = earlier[start : start + _CELLS_AT_ONCE]
+        is_first &= _memberships(sides[0], some) @ _memberships(sides[1], some).T == 0
+    return np.where(home[left, None] == home[right], home[right] == here, is_first)
+
+
+def _memberships(cells: pa.Array, wanted: np.ndarray) -> np.ndarray:
+    """A 1 for each row and each of the sorted ``wanted`` cells that it lies in."""
+    rows, numbers = cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()
+    is_wanted, matrix = np.isin(numbers, wanted), np.zeros((len(cells), len(wanted)), np.float32)
+    matrix[rows[is_wanted], np.searchsorted(wanted, numbers[is_wanted])] = 1
+    return matrix
+
+
+def _connected(
+    labels: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray
+) -> np.ndarray:
+    """Each right row's first link goes first, after which a mass has no others left to list."""
+    has_link = linked.any(axis=0)
+    labels = least_reachable(labels, left[linked.argmax(axis=0)[has_link]], right[has_link])
+    rows, columns = np.nonzero(linked & (labels[left, None] != labels[right]))
+    return least_reachable(labels, left[rows], right[columns])

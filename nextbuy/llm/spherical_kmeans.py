@@ -48,6 +48,19 @@ def nearest_cells(points: np.ndarray, centres: np.ndarray, n_nearest: int) -> np
     return found
 
 
+def probe(points: np.ndarray, centres: np.ndarray, n_nearest: int, cosine: float) -> tuple:
+    """Each point's nearest cells, its cosines with their centres, and which of them are in reach.
+
+    Joining a cell that is out of reach finds nothing new: every point with at least this cosine
+    to the given one prefers that one's home to it.
+    """
+    nearest = nearest_cells(points, centres, n_nearest)
+    cosines = np.column_stack([np.einsum("ij,ij->i", points, centres[n]) for n in nearest.T])
+    home = centres[nearest[:, 0]]
+    apart = np.column_stack([np.linalg.norm(home - centres[n], axis=1) for n in nearest.T])
+    return nearest, cosines, _is_in_reach(cosines[:, :1] - cosines, apart, cosine)
+
+
 def cells_within(
     points: np.ndarray, centres: np.ndarray, home: np.ndarray, cosine: float
 ) -> np.ndarray:
@@ -59,12 +72,11 @@ def cells_within(
     cosines = points @ centres.T
     lead = np.take_along_axis(cosines, home[:, None], axis=1) - cosines
     apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-    is_near = lead <= apart * math.sqrt(1 - cosine**2) + 1e-6
-    return is_near & (np.arange(len(centres)) <= home[:, None])
+    return _is_in_reach(lead, apart, cosine) & (np.arange(len(centres)) <= home[:, None])
 
 
 def fit_centres(
-    vectors: DataFrame, cell_size: int, max_cosine: float, n_rounds: int = 4
+    vectors: DataFrame, cell_size: int, max_cosine: float, max_cells: int, n_rounds: int = 4
 ) -> np.ndarray:
     """Unit centres for cells of about ``cell_size`` rows of ``vectors`` (vec_id, vector).
 
@@ -77,7 +89,7 @@ def fit_centres(
     if commonest is None:
         return np.ones((1, 1))
     width, n_rows = commonest
-    n_cells = min(math.ceil(n_rows / cell_size), MAX_CELLS, max(MAX_CENTRE_VALUES // width, 1))
+    n_cells = min(math.ceil(n_rows / cell_size), max_cells, max(MAX_CENTRE_VALUES // width, 1))
     draw = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(_DRAWS))
     sample = stored(
         vectors.where(F.size("vector") == width)
@@ -99,6 +111,25 @@ def fit_centres(
     return centres
 
 
+def fit_sample(
+    points: np.ndarray, n_cells: int, max_cosine: float, n_rounds: int = 4
+) -> np.ndarray:
+    """Like ``fit_centres``, for unit rows in random order that one task holds."""
+    centres = _well_apart(points[:n_cells], max_cosine)
+    for _ in range(n_rounds):
+        np.add.at(centres, nearest_cells(points, centres, 1)[:, 0], points)
+        centres = _well_apart(_normalised(centres), max_cosine)
+    return centres
+
+
+def _is_in_reach(lead: np.ndarray, apart: np.ndarray, cosine: float) -> np.ndarray:
+    """Whether the plane halfway between two centres is within the angle of a point.
+
+    ``lead`` is the difference of the point's cosines with them, and ``apart`` their distance.
+    """
+    return lead <= apart * math.sqrt(1 - cosine**2) + 1e-6
+
+
 def _cell_sums(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(centres.shape, np.int64)
     for batch in batches:

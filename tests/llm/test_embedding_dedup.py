@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 
 from nextbuy.llm import jobs
-from nextbuy.llm.embedding_dedup import embedding_duplicates
+from nextbuy.llm.embedding_dedup import deal_into_tiles, embedding_duplicates
 from nextbuy.llm.tiles import LOOSE, paired_blocks
+from nextbuy.llm.vector_cells import CROWDED, CellSearch
 from tests.llm.support import least_ids, sample_rows, with_clashing_columns
 from tests.support import assert_rows
 
@@ -33,6 +35,12 @@ def brute_force(ids: list, vectors: np.ndarray) -> list[tuple]:
     return [(k, int(n) - 1, root, k == root) for k, n, root in zip(ids, similar.sum(axis=1), least)]
 
 
+def placed(spark, vectors: np.ndarray, search: CellSearch) -> list:
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    nodes = rows.selectExpr("vec_id AS node", "vec_id", "embedding AS vector")
+    return sorted(search.place(nodes).drop("vector").collect())
+
+
 def test_sample_embeddings_equal_brute_force(spark, data_root):
     ids, vectors = zip(*sample_rows(f"{data_root}/sf0.01", "embeddings", "vec_id", "embedding"))
     expected = brute_force(list(ids), np.array(vectors))
@@ -95,3 +103,42 @@ def test_the_exact_search_finds_the_links_that_one_probe_misses(spark):
     assert_rows(embedding_duplicates(rows, cell_size=16, n_probes=None), expected)
     probed = embedding_duplicates(rows, cell_size=16, n_probes=1).collect()
     assert sum(row.n_links for row in probed) < 0.8 * sum(row[1] for row in expected)
+
+
+def test_cells_keep_their_size_and_their_pairs_beyond_the_first_level(spark):
+    rng = np.random.default_rng(4)
+    originals = unit(rng.normal(size=(4000, 64)))
+    vectors = np.vstack([originals, turned(originals, 0.9501, rng)])
+    rows = placed(spark, vectors, CellSearch(0.95, cell_size=8, n_probes=4, max_cells=10))
+    assert max(Counter(row.home for row in rows).values()) <= CROWDED * 8
+    assert all(row.home in row.cells and len(row.cells) <= 4 for row in rows)
+    meet = [bool({*one.cells} & {*other.cells}) for one, other in zip(rows, rows[4000:])]
+    assert np.mean(meet) >= 0.95
+
+
+def test_inner_cells_count_each_link_of_cliques_and_looser_masses_once(spark):
+    rng = np.random.default_rng(5)
+    others = unit(rng.normal(size=(700, 32)))
+    clique = np.repeat(others[:1], 200, axis=0)
+    mass = turned(np.repeat(others[1:2], 600, axis=0), 0.975, rng)
+    vectors = rng.permutation(np.vstack([others, clique, mass, turned(others, 0.999, rng)]))
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    found = embedding_duplicates(rows, cell_size=16, block_vectors=400, max_cells=8)
+    assert_rows(found, brute_force(list(range(len(vectors))), vectors))
+
+
+def test_a_mass_too_loose_for_a_clique_joins_one_cell_only(spark):
+    rng = np.random.default_rng(6)
+    others = unit(rng.normal(size=(600, 64)))
+    mass = turned(np.repeat(others[:1], 600, axis=0), math.sqrt(0.97), rng)
+    rows = placed(spark, np.vstack([mass, others]), CellSearch(0.95, cell_size=32, n_probes=4))
+    assert sum(row.clique == LOOSE for row in rows[:600]) > 500
+    assert len({cell for row in rows[:600] for cell in row.cells}) == 1
+
+
+def test_a_mass_at_a_border_meets_only_strangers_beyond_it(spark):
+    rows = spark.range(1005).selectExpr(
+        "id AS node", "array(1D) AS vector", f"{LOOSE} AS clique", "id div 1000 AS home"
+    )
+    tiled = deal_into_tiles(rows.selectExpr("*", "array(0L, 1L) AS cells"), block_vectors=50)
+    assert tiled.where("cell = 1 AND node < 1000").count() == 1000
