@@ -48,7 +48,7 @@ def nearest_cells(points: np.ndarray, centres: np.ndarray, n_nearest: int) -> np
     return found
 
 
-def probe(points: np.ndarray, centres: np.ndarray, n_nearest: int, cosine: float) -> tuple:
+def cells_in_reach(points: np.ndarray, centres: np.ndarray, n_nearest: int, cosine: float) -> tuple:
     """Each point's nearest cells, its cosines with their centres, and which of them are in reach.
 
     Joining a cell that is out of reach finds nothing new: every point with at least this cosine

@@ -18,8 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextbuy.llm import spherical_kmeans as kmeans
 from nextbuy.llm.batches import bounds_of, never_broadcast, slices, struct_lists
+from nextbuy.llm.spherical_kmeans import (
+    MAX_CELLS,
+    cells_in_reach,
+    cells_within,
+    fit_centres,
+    fit_sample,
+    nearest_cells,
+    unit_rows,
+)
 from nextbuy.llm.tiles import LOOSE
 from nextbuy.workspace import stored
 
@@ -51,7 +59,7 @@ class CellSearch:
     threshold: float
     cell_size: int
     n_probes: int | None
-    max_cells: int = kmeans.MAX_CELLS
+    max_cells: int = MAX_CELLS
 
     def place(self, vectors: DataFrame) -> DataFrame:
         """Per row of ``vectors`` (node, vec_id, vector) its ``cells``, ``home`` and ``clique``.
@@ -59,7 +67,7 @@ class CellSearch:
         The home is the nearest of its cells. Vectors within half the threshold angle of a centre
         of the first level form its clique; all others are loose.
         """
-        centres = kmeans.fit_centres(vectors, self.cell_size, self.threshold, self.max_cells)
+        centres = fit_centres(vectors, self.cell_size, self.threshold, self.max_cells)
         placed, width = stored(self._in_first_level(vectors, centres)), centres.shape[1]
         for _ in range(_MAX_INNER_LEVELS if self.n_probes else 0):
             crowded = self._crowded(placed, width)
@@ -73,12 +81,12 @@ class CellSearch:
         return placed.select("node", "vector", "clique", cells, _home().alias("home"))
 
     def _in_first_level(self, vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-        half_angle_cosine = math.sqrt((1 + self.threshold) / 2)
+        n_probes, threshold = self.n_probes, self.threshold
+        half_angle_cosine = math.sqrt((1 + threshold) / 2)
 
         def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            batches = batches if self.n_probes else slices(batches, ["vector"], _EXACT_SLICE_BYTES)
-            for batch in batches:
-                probes, home, closeness = self._probe(batch["vector"], centres)
+            for batch in batches if n_probes else slices(batches, ["vector"], _EXACT_SLICE_BYTES):
+                probes, home, closeness = _probe(batch["vector"], centres, n_probes, threshold)
                 clique = pa.array(np.where(closeness > half_angle_cosine, home, LOOSE))
                 yield batch.append_column("probes", probes).append_column("clique", clique)
 
@@ -86,25 +94,6 @@ class CellSearch:
         added = T.StructType.fromDDL(f"{_PROBES}, clique int")
         return vectors.mapInArrow(place, T.StructType([*vectors.schema, *added]))
 
-    def _probe(self, vectors: pa.Array, centres: np.ndarray) -> tuple:
-        """The cells that each vector joins, its nearest centre and its cosine with that.
-
-        Angles to the centres prove nothing about a vector of another length.
-        """
-        points, n_nearest = kmeans.unit_rows(vectors, centres.shape[1]), self.n_probes or 1
-        has_width = vectors.value_lengths().to_numpy() == centres.shape[1]
-        nearest, cosines, in_reach = kmeans.probe(points, centres, n_nearest, self.threshold)
-        home, closeness = nearest[:, 0], np.where(has_width, cosines[:, 0], 0)
-        if self.n_probes:
-            joins = in_reach | ~has_width[:, None]
-            cells = nearest[joins]
-        else:
-            joins = kmeans.cells_within(points, centres, home, self.threshold)
-            joins[~has_width] = np.arange(len(centres)) == 0
-            cells, cosines = np.nonzero(joins)[1], points @ centres.T
-        bounds = bounds_of(joins.sum(axis=1))
-        return struct_lists(bounds, cosine=cosines[joins], cell=np.int64(cells)), home, closeness
-
     def _crowded(self, placed: DataFrame, width: int) -> DataFrame:
         """The crowded cells. Cliques do not count, since they are never multiplied out."""
         is_own = _is_loose(width) & (F.col("cell") == _home())
@@ -120,12 +109,13 @@ class CellSearch:
 
     def _inner_centres(self, placed: DataFrame, crowded: DataFrame, width: int) -> DataFrame:
         """The ``centres`` of each crowded cell that falls apart; a mass of near copies does not."""
+        threshold = self.threshold
 
         def fit(sample: pa.Table) -> pa.Table:
             sample = sample.sort_by("draw")
-            points = kmeans.unit_rows(sample["vector"].combine_chunks(), width)
-            centres = kmeans.fit_sample(points, sample["n_parts"][0].as_py(), self.threshold)
-            together = np.bincount(kmeans.nearest_cells(points, centres, 1)[:, 0]).max()
+            points = unit_rows(sample["vector"].combine_chunks(), width)
+            centres = fit_sample(points, sample["n_parts"][0].as_py(), threshold)
+            together = np.bincount(nearest_cells(points, centres, 1)[:, 0]).max()
             split = sample.select(["cell", "n_shards"]).slice(0, 1)
             split = split.append_column("centres", pa.array([centres.tobytes()]))
             return split.filter([bool(together <= _MAX_SHARE_TOGETHER * len(points))])
@@ -146,10 +136,11 @@ class CellSearch:
 
     def _one_level_down(self, placed: DataFrame, splits: DataFrame, width: int) -> DataFrame:
         """Replace each split cell by its inner ones. Its members meet its centres in shards."""
+        n_probes, threshold = self.n_probes, self.threshold
 
         def descend(members: pa.Table, split: pa.Table) -> pa.Table:
             centres = np.frombuffer(split["centres"][0].as_py()).reshape(-1, width)
-            probes, _, _ = self._probe(members["vector"].combine_chunks(), centres)
+            probes, _, _ = _probe(members["vector"].combine_chunks(), centres, n_probes, threshold)
             return pa.table({"node": members["node"], "outer": members["cell"], "probes": probes})
 
         visits = placed.select("node", "vector", F.inline("probes"))
@@ -175,6 +166,26 @@ def vector_weight() -> Column:
     return F.ceil(F.size("vector") / _WIDTH_PER_WEIGHT)
 
 
+def _probe(vectors: pa.Array, centres: np.ndarray, n_probes: int | None, threshold: float) -> tuple:
+    """The cells that each vector joins, its nearest centre and its cosine with that.
+
+    Angles to the centres prove nothing about a vector of another length.
+    """
+    points = unit_rows(vectors, centres.shape[1])
+    has_width = vectors.value_lengths().to_numpy() == centres.shape[1]
+    nearest, cosines, in_reach = cells_in_reach(points, centres, n_probes or 1, threshold)
+    home, closeness = nearest[:, 0], np.where(has_width, cosines[:, 0], 0)
+    if n_probes:
+        joins = in_reach | ~has_width[:, None]
+        cells = nearest[joins]
+    else:
+        joins = cells_within(points, centres, home, threshold)
+        joins[~has_width] = np.arange(len(centres)) == 0
+        cells, cosines = np.nonzero(joins)[1], points @ centres.T
+    bounds = bounds_of(joins.sum(axis=1))
+    return struct_lists(bounds, cosine=cosines[joins], cell=np.int64(cells)), home, closeness
+
+
 def _home() -> Column:
     return F.array_max("probes")["cell"]
 

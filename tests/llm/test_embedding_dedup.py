@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from nextbuy.llm import jobs
 from nextbuy.llm.embedding_dedup import deal_into_tiles, embedding_duplicates
@@ -12,6 +13,8 @@ from nextbuy.llm.vector_cells import CROWDED, CellSearch
 from tests.llm.support import least_ids, sample_rows, with_clashing_columns
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.usefixtures("bare_executors")
+
 
 def table(spark, rows):
     schema = "vec_id long, embedding array<double>"
