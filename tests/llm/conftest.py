@@ -4,12 +4,16 @@ import io
 import pickle
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 
 class _WithoutLibrary(pickle.Unpickler):
     def find_class(self, module: str, name: str):
         assert module.partition(".")[0] != "nextbuy", f"a task would import {module}.{name}"
+        if module == Broadcast.__module__:
+            # Only a worker can look up a broadcast variable, so its number stands in for it.
+            return int
         return super().find_class(module, name)
 
 
