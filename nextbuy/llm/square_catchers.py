@@ -6,7 +6,9 @@ therefore becomes a *catcher* once it is complete, and watches the suffixes that
 after it. Two catchers of each size are awake at any word, so ``n`` words cost ``n log n`` looks.
 
 A suffix that equals a catcher's block opens a *repetition*. Later words advance it until one breaks
-its period. At twice its period it is a square, and squares of one extent are one run.
+its period. At twice its period it is a square, and squares of one extent are one run. A catcher
+whose block holds a whole period of a known run rests while that run lasts: all it could catch there
+is the same run at a multiple of its period.
 """
 
 from __future__ import annotations
@@ -40,8 +42,10 @@ class RunDetector:
         """Take in more words, and give the first square of each run that they bring about."""
         n_before = len(self._words)
         self._words.extend(words)
-        repetitions = self._advanced(np.concatenate([self._open, *self._catches(n_before)]))
-        is_square = repetitions["end"] - repetitions["start"] >= 2 * repetitions["period"]
+        was_run, earlier = _is_square(self._open), self._advanced(self._open)
+        caught = np.concatenate([earlier[:0], *self._catches(n_before, earlier[was_run])])
+        repetitions = np.concatenate([earlier, self._advanced(caught)])
+        is_square = _is_square(repetitions)
         runs = _merged(repetitions[is_square])
         waiting = np.concatenate([runs, repetitions[~is_square]])
         self._open = waiting[waiting["end"] == len(self._words)]
@@ -53,16 +57,20 @@ class RunDetector:
     def runs(self) -> np.ndarray:
         """All runs so far, by start and period; those at the last word may still grow."""
         found = np.concatenate([*self._closed, self._open])
-        found = found[found["end"] - found["start"] >= 2 * found["period"]]
+        found = found[_is_square(found)]
         return found[np.lexsort((found["period"], found["start"]))]
 
-    def _catches(self, n_before: int) -> Iterator[np.ndarray]:
+    def _catches(self, n_before: int, known_runs: np.ndarray) -> Iterator[np.ndarray]:
         """The repetitions that the suffixes at the new words open, catcher by catcher."""
         size = 1
         while 2 * size - 1 <= min(self._max_period, len(self._words) - size):
             for age in (2 * size - 1, 3 * size - 1):
                 suffix_ends = np.arange(max(n_before + 1, age + size), len(self._words) + 1)
-                yield self._caught(size, (suffix_ends - age) & -size, suffix_ends)
+                block_ends = (suffix_ends - age) & -size
+                for start, end, _ in known_runs[known_runs["period"] <= size]:
+                    is_awake = (block_ends - size < start) | (suffix_ends > end)
+                    block_ends, suffix_ends = block_ends[is_awake], suffix_ends[is_awake]
+                yield self._caught(size, block_ends, suffix_ends)
             size *= 2
 
     def _caught(self, size: int, block_ends: np.ndarray, suffix_ends: np.ndarray) -> np.ndarray:
@@ -147,6 +155,10 @@ def _longest(holds: Callable[[np.ndarray, np.ndarray], np.ndarray], most: np.nda
     return least
 
 
+def _is_square(repetitions: np.ndarray) -> np.ndarray:
+    return repetitions["end"] - repetitions["start"] >= 2 * repetitions["period"]
+
+
 def _merged(squares: np.ndarray) -> np.ndarray:
     """One run per extent. Its other periods are multiples of the smallest (Fine and Wilf, 1965)."""
     squares = squares[np.lexsort((squares["period"], squares["end"], squares["start"]))]

@@ -65,6 +65,23 @@ def test_runs_equal_brute_force_however_the_words_arrive(stretches, draw):
     assert listed(detector.runs()) == plain_runs(words)
 
 
+def test_catchers_rest_within_a_known_run_and_still_catch_the_runs_around_it(monkeypatch):
+    looks, caught = [], RunDetector._caught
+
+    def noting(detector, size, block_ends, suffix_ends):
+        looks.append(len(suffix_ends))
+        return caught(detector, size, block_ends, suffix_ends)
+
+    monkeypatch.setattr(RunDetector, "_caught", noting)
+    loop = [0, 1] * 500 + [2]
+    detector = RunDetector(max_period=len(loop))
+    for n_times in (1, 2, 3):
+        for part in np.array_split(loop, 50):
+            detector.append(part)
+        assert listed(detector.runs()) == plain_runs(loop * n_times)
+        assert n_times > 1 or sum(looks) < 3 * len(loop)
+
+
 def test_each_run_is_reported_at_the_very_word_that_completes_its_first_square():
     words = fibonacci_word(100) + [0] * 9 + random.Random(1).choices([0, 1], k=60)
     detector, reported = RunDetector(max_period=len(words)), []
