@@ -6,8 +6,8 @@ group. A tokenizer file is byte-level BPE in the format of ``tokenizers``, or a
 
 A text has no tokens if it is null or empty, or if the bytes of either side's tokens differ from its
 own. Ids are only carried: null and repeated ones each keep their row, and every row counts as a
-document. An empty table gives an empty one. A text is aligned whole, with up to about 100 bytes of
-memory per byte.
+document. An empty table gives an empty one. A long text is aligned whole, but about a megabyte at a
+time, so that only its result grows with it. Only a single word longer than that is taken at once.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextbuy.llm.batches import id_and_text, never_broadcast, slices, struct_lists
-from nextbuy.llm.sparse import Csr
-from nextbuy.llm.token_links import Alignment, align_segments
+from nextbuy.llm.batches import bounds_of, id_and_text, never_broadcast, slices, struct_lists
+from nextbuy.llm.token_links import Alignment, Stretch, align_stretches
 from nextbuy.llm.vocabularies import Vocabulary
 from nextbuy.workspace import stored
 
@@ -51,7 +50,7 @@ def align_tokens(
     the places of all two tokens that share bytes, and how many. Other columns are left out.
     """
     texts = id_and_text(docs, id_column, text_column)
-    return _per_text(texts, (a_file, b_file), _aligned, _ALIGNED)
+    return _per_text(texts, (a_file, b_file), aligned_columns, _ALIGNED)
 
 
 def link_tokens(
@@ -63,7 +62,7 @@ def link_tokens(
     with the number of its links. Other columns are left out.
     """
     texts = id_and_text(docs, id_column, text_column)
-    return _per_text(texts, (a_file, b_file), _linked, _LINKED)
+    return _per_text(texts, (a_file, b_file), linked_columns, _LINKED)
 
 
 def pair_counts(linked: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def with_link_support(linked: DataFrame, common_pairs: int = COMMON_PAIRS) -> Da
 def _per_text(
     texts: DataFrame,
     files: tuple[str, str],
-    describe: Callable[[Alignment, Csr], list],
+    describe: Callable[[Iterable[Stretch], int], list],
     fields: str,
 ) -> DataFrame:
     contents = [Path(file).read_bytes() for file in files]
@@ -113,37 +112,74 @@ def _per_text(
         vocabularies = None
         for rows in slices(batches, ["text"]):
             vocabularies = vocabularies or list(map(Vocabulary.of, contents))
-            columns = describe(*align_segments(rows["text"], *vocabularies))
+            columns = describe(align_stretches(rows["text"], *vocabularies), len(rows))
             yield pa.record_batch([rows["doc_id"], *columns], schema.names)
 
     return texts.mapInArrow(run, schema)
 
 
-def _aligned(segments: Alignment, texts: Csr) -> list:
-    whole = Alignment(segments.a.joined(texts), segments.b.joined(texts))
-    sides, overlaps = (whole.a, whole.b), whole.overlaps
-
-    def within_text(places: tuple[np.ndarray, np.ndarray], by_text: np.ndarray) -> list:
-        firsts = (np.repeat(side.bounds[:-1], np.diff(by_text)) for side in sides)
-        return [np.int32(own - first) for own, first in zip(places, firsts)]
-
-    a_end, b_end = within_text([bounds[1:] for bounds in whole.groups], whole.groups_by_item)
-    a, b = within_text((overlaps.rows(), overlaps.columns), overlaps.bounds[whole.a.bounds])
+def aligned_columns(stretches: Iterable[Stretch], n_texts: int) -> list:
+    """The columns of ``align_tokens`` for some texts."""
+    a_ids, b_ids, groups, overlaps = lists = [_GrowingLists(n_texts) for _ in range(4)]
+    is_whole = np.ones(n_texts, bool)
+    for segments, texts, is_spelled in stretches:
+        is_whole &= is_spelled
+        here = Alignment(segments.a.joined(texts), segments.b.joined(texts))
+        # These turn the places of each side's tokens in the stretch into those in their texts.
+        shifts = np.array([a_ids.sizes - here.a.bounds[:-1], b_ids.sizes - here.b.bounds[:-1]])
+        a_ids.extend(here.a.bounds, pa.array(np.int32(here.a.ids)))
+        b_ids.extend(here.b.bounds, pa.array(np.int32(here.b.ids)))
+
+        by_text = here.groups_by_item
+        a_end, b_end = np.array(here.groups)[:, 1:] + shifts.repeat(np.diff(by_text), axis=1)
+        groups.extend(by_text, _int_structs(a_end=a_end, b_end=b_end))
+
+        shared, by_text = here.overlaps, here.overlaps.bounds[here.a.bounds]
+        a, b = np.array([shared.rows(), shared.columns]) + shifts.repeat(np.diff(by_text), axis=1)
+        overlaps.extend(by_text, _int_structs(a=a, b=b, n_bytes=shared.values))
+    return [each.finished(is_whole) for each in lists]
+
+
+def linked_columns(stretches: Iterable[Stretch], n_texts: int) -> list:
+    """The columns of ``link_tokens`` for some texts."""
+    counts, is_whole = np.zeros((3, n_texts), np.int64), np.ones(n_texts, bool)
+    links, written = None, _GrowingLists(n_texts)
+    for segments, texts, is_spelled in stretches:
+        is_whole &= is_spelled
+        sizes = map(np.diff, (segments.a.bounds, segments.b.bounds, segments.groups_by_item))
+        counts += list(map(texts.times, sizes))
+        links_here, n_b_ids = texts @ segments.links(), len(segments.b.vocabulary)
+        links = links_here if links is None else links + links_here
+        written.extend(texts.bounds, segments.written_groups().take(texts.columns))
+
+    links = links.only_rows(is_whole)
+    a_id, b_id = map(np.int32, np.divmod(links.columns, n_b_ids))
     return [
-        *[pa.ListArray.from_arrays(side.bounds, np.int32(side.ids)) for side in sides],
-        struct_lists(whole.groups_by_item, a_end=a_end, b_end=b_end),
-        struct_lists(overlaps.bounds[whole.a.bounds], a=a, b=b, n_bytes=np.int32(overlaps.values)),
-    ]
-
-
-def _linked(segments: Alignment, texts: Csr) -> list:
-    links = texts @ segments.links()
-    a_id, b_id = np.int32(np.divmod(links.columns, len(segments.b.vocabulary)))
-    sizes = map(np.diff, (segments.a.bounds, segments.b.bounds, segments.groups_by_item))
-    written = pa.ListArray.from_arrays(texts.bounds, segments.written_groups().take(texts.columns))
-    return [
-        *map(texts.times, sizes),
+        *counts * is_whole,
         links.row_sums(),
-        pc.binary_join(written, ";"),
+        pc.binary_join(written.finished(is_whole), ";"),
         struct_lists(links.bounds, a_id=a_id, b_id=b_id, n_links=links.values),
     ]
+
+
+class _GrowingLists:
+    """A list per text, filled by stretches that come in the order of the texts."""
+
+    def __init__(self, n_texts: int) -> None:
+        self.sizes = np.zeros(n_texts, np.int64)
+        self._parts = []
+
+    def extend(self, by_text: np.ndarray, values: pa.Array) -> None:
+        self.sizes += np.diff(by_text)
+        self._parts.append(values)
+
+    def finished(self, is_wanted: np.ndarray) -> pa.Array:
+        """The lists of the wanted texts, and empty ones for the others. The parts are let go."""
+        values, self._parts = pa.concat_arrays(self._parts), []
+        if not is_wanted.all():
+            values = values.filter(np.repeat(is_wanted, self.sizes))
+        return pa.ListArray.from_arrays(bounds_of(self.sizes * is_wanted), values)
+
+
+def _int_structs(**fields: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(map(np.int32, fields.values())), list(fields))

@@ -57,6 +57,27 @@ class Csr:
     def times(self, vector: np.ndarray) -> np.ndarray:
         return item_sums(self.values * vector[self.columns], self.bounds)
 
+    def only_rows(self, is_wanted: np.ndarray) -> Csr:
+        """The same shape, with all other rows empty."""
+        sizes = np.diff(self.bounds)
+        kept = np.repeat(is_wanted, sizes)
+        bounds = bounds_of(sizes * is_wanted)
+        return Csr(bounds, self.columns[kept], self.values[kept], self.n_columns)
+
+    def __add__(self, other: Csr) -> Csr:
+        """The sum of two products, by merging their ordered entries."""
+        cells, added = (each.rows() * self.n_columns + each.columns for each in (self, other))
+        places = np.searchsorted(cells, added)
+        is_new = np.append(cells, -1)[places] != added
+        values = self.values.copy()
+        values[places[~is_new]] += other.values[~is_new]
+        return Csr(
+            self.bounds + bounds_of(is_new)[other.bounds],
+            np.insert(self.columns, places[is_new], other.columns[is_new]),
+            np.insert(values, places[is_new], other.values[is_new]),
+            self.n_columns,
+        )
+
     def __matmul__(self, other: Csr) -> Csr:
         """Each row is the sum of the rows of ``other`` that its entries pick and scale.
 

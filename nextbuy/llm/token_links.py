@@ -3,22 +3,28 @@
 With ``A`` and ``B`` marking the bytes of each side's tokens, ``A @ B.T`` holds the tokens that
 overlap. Chains of overlaps are the *groups*, and the product of the two sides' incidence in these
 gives the links. Each distinct segment of the texts is aligned once; a last product with the
-segments of each text carries the links over to the texts.
+segments of each text carries the links over to the texts. Segments end where neither tokenizer can
+merge, so a long text is taken a *stretch* of them at a time without changing any token.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nextbuy.llm.batches import binary_column, bounds_of, flat_bytes, item_sums
+from nextbuy.llm.batches import SLICE_BYTES, binary_column, bounds_of, flat_bytes, item_sums
 from nextbuy.llm.sparse import Csr
 from nextbuy.llm.vocabularies import Vocabulary
 
+# A slice of texts of usual length is a single stretch.
+STRETCH_BYTES = SLICE_BYTES * 5 // 4
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -102,23 +108,53 @@ class Alignment:
         return pc.binary_join(pa.ListArray.from_arrays(self.groups_by_item, each), ";")
 
 
-def align_segments(texts: pa.Array, a: Vocabulary, b: Vocabulary) -> tuple[Alignment, Csr]:
-    """The alignment of the texts' distinct segments, and which of these make up each text in turn.
+class Stretch(NamedTuple):
+    """Distinct aligned ``segments``, and which of them each of the ``texts`` has here in turn.
 
-    Every text gets a space in front. A text that either side cannot spell has no segments.
+    ``is_spelled`` tells for each text whether both sides' tokens give back its bytes here.
     """
+
+    segments: Alignment
+    texts: Csr
+    is_spelled: np.ndarray
+
+
+def align_stretches(
+    texts: pa.Array, a: Vocabulary, b: Vocabulary, stretch_bytes: int = STRETCH_BYTES
+) -> Iterator[Stretch]:
+    """The texts end to end, each with a space in front, as one stretch or more."""
     lead = pc.if_else(pc.equal(texts, ""), "", " ")
     data, text_bounds = flat_bytes(pc.binary_join_element_wise(lead, texts.cast(lead.type), ""))
-    is_edge = np.append(a.may_cut(data) & b.may_cut(data), True)
-    is_edge[text_bounds] = True
-    edges = np.flatnonzero(is_edge)
-    coded = binary_column(data, edges).dictionary_encode()
+    while True:
+        edges = _first_edges(data, text_bounds, a, b, stretch_bytes)
+        by_text = np.searchsorted(edges, np.minimum(text_bounds, edges[-1]))
+        yield _aligned(binary_column(data, edges), by_text, a, b)
+        data, text_bounds = data[edges[-1] :], np.maximum(text_bounds - edges[-1], 0)
+        if not len(data):
+            return
+
+
+def _first_edges(
+    data: np.ndarray, text_bounds: np.ndarray, a: Vocabulary, b: Vocabulary, n_bytes: int
+) -> np.ndarray:
+    """The edges of the whole segments in the first ``n_bytes``, or in enough more to hold one."""
+    while True:
+        seen = data[:n_bytes]
+        is_edge = np.append(a.may_cut(seen) & b.may_cut(seen), False)
+        is_edge[text_bounds[text_bounds <= len(seen)]] = True
+        edges = np.flatnonzero(is_edge)
+        if len(edges) > 1 or len(seen) == len(data):
+            return edges
+        n_bytes *= 2
+
+
+def _aligned(segments: pa.Array, by_text: np.ndarray, a: Vocabulary, b: Vocabulary) -> Stretch:
+    coded = segments.dictionary_encode()
     distinct, numbers = coded.dictionary, coded.indices.to_numpy()
-
     sides = [Tokens(side, *side.encode(distinct.cast(pa.string()))) for side in (a, b)]
     is_spelled = sides[0].spell(distinct) & sides[1].spell(distinct)
-    by_text = np.searchsorted(edges, text_bounds)
-    is_whole = item_sums(~is_spelled[numbers] * 1, by_text) == 0
-    numbers, sizes = numbers[np.repeat(is_whole, np.diff(by_text))], np.diff(by_text) * is_whole
-    alignment = Alignment(*[side.only_of(is_spelled) for side in sides])
-    return alignment, Csr.incidence(bounds_of(sizes), numbers, len(distinct))
+    return Stretch(
+        Alignment(*[side.only_of(is_spelled) for side in sides]),
+        Csr.incidence(by_text, numbers, len(distinct)),
+        item_sums(~is_spelled[numbers] * 1, by_text) == 0,
+    )

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 from hashlib import sha256
@@ -17,9 +18,16 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nextbuy.llm import jobs, recipe, sparse
-from nextbuy.llm.alignment import align_tokens, link_tokens, pair_counts, with_link_support
+from nextbuy.llm.alignment import (
+    align_tokens,
+    aligned_columns,
+    link_tokens,
+    linked_columns,
+    pair_counts,
+    with_link_support,
+)
 from nextbuy.llm.sparse import Csr
-from nextbuy.llm.token_links import Alignment, Tokens, align_segments
+from nextbuy.llm.token_links import Alignment, Tokens, align_stretches
 from nextbuy.llm.vocabularies import Vocabulary
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_rows, with_clashing_columns
 from tests.support import assert_rows
@@ -62,6 +70,32 @@ def plain_groups(text: str | None) -> list[tuple[list[int], list[int]]]:
     return [(a_ids[a:a_end], b_ids[b:b_end]) for (a, b), (a_end, b_end) in pairwise(cuts)]
 
 
+def plain_alignment(text: str | None) -> tuple:
+    """Each side's ids, the ends of the groups, and the tokens that share bytes."""
+    (a_ids, a_edges), (b_ids, b_edges) = plain_tokens(text)
+    pairs = product(enumerate(pairwise(a_edges)), enumerate(pairwise(b_edges)))
+    shared = [(a, b, min(x[1], y[1]) - max(x[0], y[0])) for (a, x), (b, y) in pairs]
+    ends = [(a_edges.index(at), b_edges.index(at)) for at in a_edges[1:] if at in b_edges]
+    return a_ids, b_ids, ends, [each for each in shared if each[2] > 0]
+
+
+def plain_links(text: str | None) -> tuple:
+    groups = plain_groups(text)
+    links = Counter(pair for group in groups for pair in product(*group))
+    sizes = [sum(len(group[side]) for group in groups) for side in (0, 1)]
+    counted = [(*pair, count) for pair, count in sorted(links.items())]
+    return *sizes, len(groups), links.total(), written(groups), counted
+
+
+def as_rows(columns: list) -> list[tuple]:
+    def plain(value):
+        if isinstance(value, list):
+            return list(map(plain, value))
+        return tuple(value.values()) if isinstance(value, dict) else value
+
+    return list(zip(*[plain(pa.array(column).to_pylist()) for column in columns]))
+
+
 def written(groups: list) -> str:
     return ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
 
@@ -111,15 +145,45 @@ def test_sparse_products_equal_dense_ones(left, right):
         assert np.array_equal(getattr(found, name), expected)
 
 
+@settings(deadline=None, database=None)
+@given(matrices(st.just(4)), matrices(st.just(4)))
+def test_sparse_sums_equal_dense_ones(left, right):
+    found = compressed(left) + compressed(right)
+    for name, expected in vars(compressed(left + right)).items():
+        assert np.array_equal(getattr(found, name), expected)
+
+
 _PARTS = [*"aZéß漢🙂×1²'.,|<▁\x00\x1c\x7f\x85\xa0　  \t\n\n\r", "  ", "'s", "'ll", "the", "<s>"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(_PARTS)).map("".join) | st.text(), min_size=1))
-def test_aligning_each_distinct_segment_once_changes_no_group(vocabularies, texts):
-    segments, parts = align_segments(pa.array(texts), *vocabularies)
-    whole = Alignment(segments.a.joined(parts), segments.b.joined(parts))
-    assert whole.written_groups().to_pylist() == [written(plain_groups(text)) for text in texts]
+@given(
+    st.lists(st.lists(st.sampled_from(_PARTS)).map("".join) | st.text(), min_size=1),
+    st.sampled_from([1, 7, 30, 10**6]),
+)
+def test_neither_segments_nor_stretches_change_any_result(vocabularies, texts, stretch_bytes):
+    stretches = list(align_stretches(pa.array(texts), *vocabularies, stretch_bytes))
+    assert as_rows(linked_columns(stretches, len(texts))) == list(map(plain_links, texts))
+    assert as_rows(aligned_columns(stretches, len(texts))) == list(map(plain_alignment, texts))
+
+
+def test_one_misspelled_stretch_leaves_its_whole_text_without_tokens(vocabularies):
+    texts = [prose(1, 300), f"{prose(2, 300)} ▁ {prose(3, 300)}", "", prose(4, 300)]
+    found = as_rows(linked_columns(align_stretches(pa.array(texts), *vocabularies, 200), 4))
+    assert found == list(map(plain_links, texts))
+    assert [bool(row[0]) for row in found] == [True, False, False, True]
+
+
+def test_the_arrays_for_a_long_text_are_no_larger_than_for_a_short_one(vocabularies):
+    passage, peaks = prose(0, 2000), []
+    for n_times in (20, 400):
+        texts = pa.array([" ".join([passage] * n_times)])
+        tracemalloc.start()
+        n_a, *_ = linked_columns(align_stretches(texts, *vocabularies, 100_000), 1)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert n_a == [n_times * plain_links(passage)[0]]
+    assert peaks[1] < 1.5 * peaks[0]
 
 
 def test_the_links_of_a_huge_group_are_counted_and_not_listed(vocabularies):
@@ -131,13 +195,8 @@ def test_the_links_of_a_huge_group_are_counted_and_not_listed(vocabularies):
 
 
 def test_tokens_overlaps_and_groups_equal_brute_force(spark):
-    documents, expected = [row for row in DOCUMENTS if len(row[1] or "") < 1000], []
-    for key, text in documents:
-        (a_ids, a_edges), (b_ids, b_edges) = plain_tokens(text)
-        pairs = product(enumerate(pairwise(a_edges)), enumerate(pairwise(b_edges)))
-        shared = [(a, b, min(x[1], y[1]) - max(x[0], y[0])) for (a, x), (b, y) in pairs]
-        ends = [(a_edges.index(at), b_edges.index(at)) for at in a_edges[1:] if at in b_edges]
-        expected.append((key, a_ids, b_ids, ends, [each for each in shared if each[2] > 0]))
+    documents = [row for row in DOCUMENTS if len(row[1] or "") < 1000]
+    expected = [(key, *plain_alignment(text)) for key, text in documents]
     found = align_tokens(corpus(spark, documents).coalesce(2), *FILES).collect()
     assert sorted(found, key=lambda row: str(row[:2])) == sorted(expected, key=lambda r: str(r[:2]))
 
