@@ -81,7 +81,9 @@ _JOB_OPTIONS = {
     "columns": {"nargs": "+", "help": "numeric columns to compare"},
     "scaler": {"type": _scaler, "help": "standard or range"},
     "k": {"type": int, "help": "controls per target"},
-    "n_probes": {"type": int, "help": "cells searched per target"},
+    "n_probes": {"type": int, "help": "cells searched per vector"},
+    "tolerance": {"type": float, "help": "how many times the least distance is near enough"},
+    "sure_share": {"type": float, "help": "share of the targets that must be near enough"},
     "n_folds": {"type": int, "help": "number of folds"},
     "n_settings": {"type": int, "help": "number of settings to draw"},
     "space": {"type": json.loads, "help": "JSON with a list of values per setting"},

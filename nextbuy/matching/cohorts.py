@@ -19,6 +19,9 @@ from nextbuy.operators.feature_tables import IS_TARGET, zero_filled
 
 TRAINING, VALIDATION = "training", "validation"
 
+# This share of approximate pairs is at most this many times as far apart as the exact ones.
+SURE_SHARE, TOLERANCE = 0.95, 1.2
+
 
 def split_sides(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The targets and the controls of a training table."""
@@ -46,12 +49,14 @@ def approx_match_pairs(
     targets: DataFrame,
     controls: DataFrame,
     features: Sequence[str],
-    n_probes: int = 3,
+    tolerance: float = TOLERANCE,
+    sure_share: float = SURE_SHARE,
     scaler: Scaler | None = standard_scaler,
     key: str = KEY,
 ) -> DataFrame:
-    """Each target with the nearest control in a few cells around it, found in a single pass."""
-    pairs = nearly_nearest(*scaled_points(targets, controls, features, scaler, key), n_probes)
+    """Each target with a control; ``sure_share`` of them within ``tolerance`` of the nearest."""
+    left, right = scaled_points(targets, controls, features, scaler, key)
+    pairs = nearly_nearest(left, right, tolerance, sure_share)
     return as_pairs(pairs).select("target_no", "control_no", "distance")
 
 

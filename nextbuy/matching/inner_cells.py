@@ -70,17 +70,13 @@ class InnerCells:
         boxes = census.where("n_points > 0").select("cell", "part", "low", "high")
         return replace(self, regions=self.regions.join(boxes, ["cell", "part"], "left"))
 
-    def place(self, rows: DataFrame, n_parts: int) -> DataFrame:
-        """Put each right point into its own ``part``, and each left point into its nearest."""
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Put each point of either side into its own ``part``."""
 
-        def nearest(cells: Cells, own: pa.Table, vectors: np.ndarray) -> tuple:
-            parts = cells.nearby(vectors, n_parts)
-            is_point = pc.is_valid(own["right"]).to_numpy()
-            parts = np.sort(np.where(is_point[:, None], parts[:, :1], parts), axis=1)
-            is_new = np.diff(parts, axis=1, prepend=-1) != 0
-            return np.nonzero(is_new)[0], parts[is_new]
+        def at_home(cells: Cells, own: pa.Table, vectors: np.ndarray) -> tuple:
+            return np.arange(len(own)), cells.home(vectors)
 
-        return self._routed(rows, nearest)
+        return self._routed(rows, at_home)
 
     def spread(self, visits: DataFrame, tolerance: float) -> DataFrame:
         """Send each visit to all parts within its reach, except the ``part`` it comes from."""

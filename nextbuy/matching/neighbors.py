@@ -1,4 +1,4 @@
-"""The exact nearest-neighbour join.
+"""The nearest-neighbour join, exact or within a proven error.
 
 Feature space is cut into cells of a few thousand points, and both sides are shuffled by cell.
 
@@ -8,7 +8,7 @@ Feature space is cut into cells of a few thousand points, and both sides are shu
 On customer features a row visits little more than one cell, so work and shuffle grow linearly.
 Equal rows of either side take part only once. Neither side is broadcast. Only the cuts and boxes
 are, and the capped sample they come from bounds their size. Cells that this cap leaves overfull are
-cut again on the executors. Samples affect speed, never the result.
+cut again on the executors. Samples affect speed, never an exact result.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from nextbuy.config import KEY
 from nextbuy.functions.rows import named
+from nextbuy.matching.allowance import Allowance
 from nextbuy.matching.cells import SAMPLE_PER_CELL, Cells
 from nextbuy.matching.distances import as_matrix
 from nextbuy.matching.inner_cells import InnerCells
@@ -58,6 +59,9 @@ _RESULT = ("left", "right", "remoteness", "distance", "cell")
 # A cell is cut again once it holds this many times its share of the points.
 _OVERFULL = 4
 
+# The id of a distinct vector is this many hashes, then its number of points, then their salts.
+_N_HASHES = 2
+
 
 def as_points(df: DataFrame, features: Sequence[str], key: str = KEY) -> DataFrame:
     """Rows as an ``id`` and a ``vector`` of the features, with 0 for a missing value."""
@@ -98,16 +102,22 @@ def nearest(
 
 
 def nearly_nearest(
-    left: DataFrame, right: DataFrame, n_probes: int, sizes: SearchSizes = DEFAULT_SIZES
+    left: DataFrame,
+    right: DataFrame,
+    tolerance: float,
+    sure_share: float,
+    sizes: SearchSizes = DEFAULT_SIZES,
 ) -> DataFrame:
-    """Each left point's nearest right point within its ``n_probes`` nearest cells, in one pass.
+    """A near right point for each left point, with a bound that holds on any data.
 
-    The right points are shuffled once and a left point makes a fixed number of visits. An equal
-    right point is always found; any other distance may exceed the least.
+    For at least ``sure_share`` of the left points the distance is at most ``tolerance`` times the
+    least. The rest get the nearest of their own cell, so an equal right point is always found. If
+    their own cells settle enough points, the right side is not shuffled a second time.
     """
-    if n_probes < 1:
-        raise ValueError(f"at least one cell must be probed, not {n_probes}")
-    options = {"sizes": sizes, "n_probes": n_probes}
+    if tolerance < 1 or not 0 <= sure_share <= 1:
+        raise ValueError(f"no search has a tolerance of {tolerance} for a share of {sure_share}")
+    allowance = Allowance(sure_share, F.col("left")[_N_HASHES])
+    options = {"tolerance": tolerance, "sizes": sizes, "allowance": allowance}
     return _once_per_vector(left, 1, partial(search, right=first_copies(right, 1), **options))
 
 
@@ -131,14 +141,14 @@ def search(
     most_wanted: int = 1,
     tolerance: float = 1.0,
     sizes: SearchSizes = DEFAULT_SIZES,
-    n_probes: int | None = None,
+    allowance: Allowance | None = None,
 ) -> DataFrame:
     """For each left point as many nearest right points as its ``wanted`` column asks for.
 
     Gives ``left``, ``right``, their ``remoteness`` and ``distance``, the right point's ``cell``
     and its ``rank`` from 1. Cells are made much larger than ``most_wanted``, because a point
-    that finds too few neighbours in its own cell has no bound and visits all the others. Given
-    ``n_probes``, it visits just that many cells, and as many parts of each, all at once.
+    that finds too few neighbours in its own cell has no bound and visits all the others. An
+    ``allowance`` excuses some points from visiting any.
     """
     right = right.select(F.col("id").alias("right"), "vector").persist()
     limits = {"wanted": F.col("wanted").cast("int"), "reach": math.inf}
@@ -150,7 +160,7 @@ def search(
             nothing = {"remoteness": 0.0, "distance": 0.0, "cell": 0, "rank": 0}
             return both.select("left", "right", *named(nothing)).where("false")
         cells = _cut_cells(right, n_points, width, n_points / cell_rows, sizes.sample_values)
-        in_cells = both.withColumn("cell", _first_cells(cells, width, n_probes or 1))
+        in_cells = both.withColumn("cell", _home_cell(cells, width))
         placed = materialize(in_cells.withColumn("part", F.lit(0)))
     finally:
         right.unpersist()
@@ -161,17 +171,14 @@ def search(
         overfull = counts.where(F.col("n_points") > _OVERFULL * cell_rows).drop("part")
         points = placed.where(F.col("right").isNotNull())
         inner = InnerCells.cut(points, overfull, width, cell_rows, sizes.tile_rows)
-        placed = materialize(inner.place(placed, n_probes or 1))
+        placed = materialize(inner.place(placed))
         counts = materialize(_census(placed, width))
         inner = inner.with_boxes(counts)
     tiles = _Tiles(placed, counts, inner, _n_tasks(placed, census), sizes.tile_rows)
 
-    if n_probes:
-        hits = tiles.search_at_home(TileSearch(width))
-    else:
-        low, high = as_matrix(census["low"], width), as_matrix(census["high"], width)
-        boxed = cells.with_boxes(census["cell"].to_numpy(), low, high)
-        hits = tiles.search_home_and_onward(TileSearch(width, boxed, tolerance))
+    low, high = as_matrix(census["low"], width), as_matrix(census["high"], width)
+    boxed = cells.with_boxes(census["cell"].to_numpy(), low, high)
+    hits = tiles.search_home_and_onward(TileSearch(width, boxed, tolerance), allowance)
     rank = F.row_number().over(Window.partitionBy("left").orderBy("remoteness", "right"))
     return hits.withColumn("rank", rank).where("rank <= wanted").select(*_RESULT, "rank")
 
@@ -181,29 +188,25 @@ def _once_per_vector(
 ) -> DataFrame:
     """Search for each distinct vector, and hand the hits to all left points that have it.
 
-    A vector goes by its 128-bit hash. The salts of its points travel behind that, so that its hits
-    can meet the points of a very common vector in many tasks.
+    A vector goes by its 128-bit hash. The number and the salts of its points travel behind that,
+    so that its hits can meet the points of a very common vector in many tasks.
     """
-    name = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in range(2)])
+    name = F.array(*[F.xxhash64(F.lit(seed), "vector") for seed in range(_N_HASHES)])
     salted = left.withColumn("salt", salt_of("id"))
-    vectors = salted.groupBy("vector").agg(F.sort_array(F.collect_set("salt")).alias("salts"))
-    hits = find(vectors.withColumns({"id": F.concat(name, "salts"), "wanted": F.lit(n_wanted)}))
-    salts = F.explode(F.slice("left", 3, F.size("left")))
-    copies = hits.withColumn("salt", salts).withColumn("name", F.slice("left", 1, 2)).drop("left")
+    members = F.concat(F.array(F.count("*")), F.sort_array(F.collect_set("salt")))
+    vectors = salted.groupBy("vector").agg(members.alias("members"))
+    hits = find(vectors.withColumns({"id": F.concat(name, "members"), "wanted": F.lit(n_wanted)}))
+    salts = F.explode(F.slice("left", _N_HASHES + 2, F.size("left")))
+    copies = hits.withColumn("salt", salts).withColumn("name", F.slice("left", 1, _N_HASHES))
     points = salted.select(F.col("id").alias("left"), name.alias("name"), "salt")
-    return points.join(copies, ["name", "salt"]).select(hits.columns)
-
+    return points.join(copies.drop("left"), ["name", "salt"]).select(hits.columns)
 
-def _first_cells(cells: Cells, width: int, n_cells: int) -> Column:
-    """A generator of a right point's own cell, or of a left point's ``n_cells`` nearest."""
 
-    def nearby(vectors: pa.Array) -> pa.Array:
-        found = cells.nearby(as_matrix(vectors, width), n_cells)
-        return pa.FixedSizeListArray.from_arrays(found.ravel(), n_cells).cast(pa.list_(pa.int32()))
+def _home_cell(cells: Cells, width: int) -> Column:
+    def home(vectors: pa.Array) -> pa.Array:
+        return pa.array(cells.home(as_matrix(vectors, width)))
 
-    n_own = F.when(F.col("left").isNull(), 1).otherwise(n_cells)
-    listed = F.arrow_udf(nearby, "array<int>")("vector")
-    return F.explode_outer(F.array_distinct(F.slice(listed, 1, n_own)))
+    return F.arrow_udf(home, "int")("vector")
 
 
 def _cut_cells(
@@ -252,9 +255,11 @@ class _Tiles:
     def search_at_home(self, tile_search: TileSearch) -> DataFrame:
         return self._search(self.placed, self.counts.drop("low", "high"), tile_search)
 
-    def search_home_and_onward(self, at_home: TileSearch) -> DataFrame:
+    def search_home_and_onward(self, at_home: TileSearch, allowance: Allowance | None) -> DataFrame:
         found, has_right = materialize(self.search_at_home(at_home)), F.col("right").isNotNull()
         hits, onward = found.where(has_right), found.where(~has_right).select(self.placed.columns)
+        if allowance and (onward := allowance.needed(found, onward)) is None:
+            return hits
         if self.inner:
             onward = materialize(self.inner.spread(onward, at_home.tolerance))
         else:

@@ -181,10 +181,15 @@ def match_without_replacement(
 
 
 def approx_match_pairs(
-    spark: SparkSession, data_dir: DataDir, config: FlowConfig = DEFAULTS, n_probes: int = 3
+    spark: SparkSession,
+    data_dir: DataDir,
+    config: FlowConfig = DEFAULTS,
+    tolerance: float = cohorts.TOLERANCE,
+    sure_share: float = cohorts.SURE_SHARE,
 ) -> DataFrame:
-    """Every target with a nearly nearest control, from one pass over a few cells around it."""
-    return cohorts.approx_match_pairs(*_matching_input(spark, data_dir, config), n_probes)
+    """Every target with a nearly nearest control, searched only as far as the bound needs."""
+    sides = _matching_input(spark, data_dir, config)
+    return cohorts.approx_match_pairs(*sides, tolerance, sure_share)
 
 
 def matched_cohorts(

@@ -112,7 +112,7 @@ def test_approximate_pairs_are_nearly_nearest(spark, sample):
         assert least - 1e-9 <= found[target] <= 1.2 * least * (1 + 1e-9)
 
 
-def test_one_pass_over_many_cells_is_nearly_nearest_and_finds_every_twin(spark, data_root):
+def test_a_search_over_many_cells_is_nearly_nearest_and_finds_every_twin(spark, data_root):
     scaled = connect(f"{data_root}/sf0.1").sql(matching.STANDARDIZED_FEATURES_SQL).df().to_numpy()
     controls = scaled[scaled[:, 1] == 0, 2:]
     targets = np.vstack([controls[::100], scaled[scaled[:, 1] == 1, 2:][:1500]])
@@ -120,7 +120,8 @@ def test_one_pass_over_many_cells_is_nearly_nearest_and_finds_every_twin(spark,
         spark.createDataFrame(pa.table({"id": range(len(side)), "vector": list(side)}))
         for side in (targets, controls)
     )
-    found = nearly_nearest(left, right, 3, SearchSizes(cell_rows=128)).orderBy("left").toPandas()
+    pairs = nearly_nearest(left, right, 1.2, 0.95, SearchSizes(cell_rows=128))
+    found = pairs.orderBy("left").toPandas()
     least = np.array([np.linalg.norm(controls - target, axis=1).min() for target in targets])
     assert list(found.left) == list(range(len(targets))) and found.cell.nunique() > 100
     assert (found.distance[least == 0] == 0).all()

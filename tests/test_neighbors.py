@@ -84,8 +84,8 @@ def test_cells_keep_their_size_far_beyond_the_cap_on_the_sample(spark, searched)
     assert parts.cell.nunique() < 15 < 200 < len(parts)
     assert parts.n_points.max() <= 2 * sizes.cell_rows
 
-    probed = neighbors.nearly_nearest(points(spark, left), points(spark, right), 2, sizes)
-    by_left = {row.left: row.distance for row in probed.collect()}
+    at_home = neighbors.nearly_nearest(points(spark, left), points(spark, right), 1.2, 0, sizes)
+    by_left = {row.left: row.distance for row in at_home.collect()}
     assert len(by_left) == 50
     assert all(by_left[twin] == 0 for twin in range(40, 50))
 
@@ -109,6 +109,48 @@ def test_a_tolerance_bounds_every_distance(spark, sizes):
         assert least[row.left] - 1e-9 <= row.distance <= 1.5 * least[row.left] * (1 + 1e-9)
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of visits in each pass over the cells that a test makes."""
+    made, original = [], neighbors._Tiles._search
+
+    def noting(tiles, sent, *others):
+        made.append(sent.where("left IS NOT NULL").count())
+        return original(tiles, sent, *others)
+
+    monkeypatch.setattr(neighbors._Tiles, "_search", noting)
+    return made
+
+
+@pytest.mark.parametrize("sizes", ["many cells", "tiled cells", "cells cut again"])
+def test_the_sure_share_holds_where_cells_mislead_and_counts_every_copy(spark, sizes):
+    draw = np.random.default_rng(0)
+    others, vectors = draw.normal(size=(900, 8)), draw.normal(size=(200, 8))
+    # The points that would be excused first are few, but each has many copies.
+    vectors = np.vstack([vectors, np.repeat(draw.normal(size=(10, 8)) * 9, 15, axis=0)])
+    left, right = (points(spark, dict(enumerate(side.tolist()))) for side in (vectors, others))
+    found = neighbors.nearly_nearest(left, right, 1, 0.95, SIZES[sizes]).orderBy("left").toPandas()
+    apart = np.linalg.norm(vectors[:, None] - others, axis=2)
+    assert list(found.left) == list(range(len(vectors)))
+    assert np.allclose(found.distance, apart[found.left, found.right])
+    assert (found.right == apart.argmin(axis=1)).mean() >= 0.95
+
+
+def test_excusing_the_farthest_points_spares_visits_or_the_whole_second_pass(spark, visits):
+    vectors = np.random.default_rng(0).normal(size=(3300, 8)).tolist()
+    sides = [points(spark, dict(enumerate(side))) for side in (vectors[:300], vectors[300:])]
+    nearest(*sides, sizes=SIZES["many cells"])
+    neighbors.nearly_nearest(*sides, 1.2, 0.95, SIZES["many cells"])
+    assert neighbors.nearly_nearest(*sides, 1.2, 0, SIZES["many cells"]).count() == 300
+    _, exact, _, approximate, only_pass = visits
+    assert approximate < 0.6 * exact and only_pass == 300
+
+
+@pytest.mark.parametrize(("left", "right"), [({}, {1: [0.0]}), ({1: [0.0]}, {})])
+def test_an_empty_side_gives_no_approximate_pairs(spark, left, right):
+    assert neighbors.nearly_nearest(points(spark, left), points(spark, right), 1.2, 0.95).isEmpty()
+
+
 def test_float_noise_does_not_break_a_tie_between_text_keys(spark):
     left, right = {"t": [0.3]}, {"b": [0.2], "a": [0.4], "é": [0.4]}
     found = nearest(points(spark, left), points(spark, right), k=9)
