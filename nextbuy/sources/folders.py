@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -52,11 +52,20 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this run created removed when the application ends."""
+def remove_at_exit(spark: SparkSession, own_folder: str) -> Callable[[], None]:
+    """Have a scratch folder that this run created removed when the application ends.
+
+    The function that is returned removes it sooner.
+    """
     file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
 
+    def remove_now() -> None:
+        if file_system.delete(location, True):
+            file_system.cancelDeleteOnExit(location)
+
+    return remove_now
+
 
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,10 @@ _SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _QUICK_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# How to remove each scratch table, and the tables of the ``stored_outcome`` that is under way.
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -54,7 +61,7 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet into the shared folder and continue from that table.
 
     Unlike a checkpoint, the table lets each reader skip the columns and rows it does not need.
-    The shuffle files behind it are released at once, and the table when the application ends.
+    The shuffle files behind it go at once, and the table on ``release`` or with the application.
     """
     conf = df.sparkSession.conf
     earlier = conf.get(_RELEASE_SHUFFLES)
@@ -70,5 +77,31 @@ def stored_by(df: DataFrame, *columns: str) -> DataFrame:
     spark = df.sparkSession
     folder = scratch_folder(spark, "table")
     df.write.options(**_QUICK_ZSTD).partitionBy(*columns).parquet(folder)
-    remove_at_exit(spark, folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _removers[table] = remove_at_exit(spark, folder)
+    _made_on_the_way.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` gave and that nothing will read again; others are refused."""
+    if not all(table in _removers for table in tables):
+        raise ValueError("only a scratch table of this run can be released, and only once")
+    for table in tables:
+        _removers.pop(table)()
+
+
+def stored_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` gives, and release the other tables that it stored in this thread."""
+    made = []
+    outer = _made_on_the_way.set(made)
+    try:
+        outcome = compute()
+        if not made or outcome is not made[-1]:
+            stored(outcome)
+    finally:
+        _made_on_the_way.reset(outer)
+    *steps, table = made
+    release(*[step for step in steps if step in _removers])
+    _made_on_the_way.get([]).append(table)
+    return table
