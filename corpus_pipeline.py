@@ -14,6 +14,7 @@ they are given, whatever their names; the last one leaves out all but ``doc_id``
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from nextbuy.llm.packing import pack_pieces
 from nextbuy.llm.tokenizing import cut_pieces_in_order
 from nextbuy.session import build_session
 from nextbuy.sources import folders
-from nextbuy.workspace import stored
+from nextbuy.workspace import release, stored_outcome
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -94,10 +95,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a data folder."""
-    docs = recipe.read_documents(spark, sf_dir)
+    """Apply all stages to the ``documents`` table of a data folder.
+
+    Once a stage is stored, its own scratch tables and its predecessor's table are removed.
+    """
+    docs, predecessor = recipe.read_documents(spark, sf_dir), []
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_outcome(partial(stage, spark, docs, sf_dir))
+        release(*predecessor)
+        predecessor = [docs]
     return docs
 
 
