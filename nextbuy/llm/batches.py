@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextbuy.workspace import stored
-
 SLICE_BYTES = 1 << 20
 
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
@@ -40,11 +38,6 @@ def one_row_per(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("repeat", repeat).where(F.col("repeat") == 1).drop("repeat")
 
 
-def stored_summary(aggregate: DataFrame) -> DataFrame:
-    """Store an aggregate of a few narrow columns as one file per core, not many tiny ones."""
-    return stored(aggregate.coalesce(aggregate.sparkSession.sparkContext.defaultParallelism))
-
-
 def map_texts(
     df: DataFrame,
     kernel: Callable[..., Sequence],

@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import stored_summary
-from nextbuy.workspace import stored
+from nextbuy.workspace import release, stored
 
 LINKS = "node bigint, root bigint"
 
@@ -37,15 +36,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     That least node itself has no row. Each round lets tasks contract the links they hold into
     stars and then moves every link on to its root's root, which halves the depth. Links travel by
     their larger end, so the centre of a large star is never a hot key, except in a join that
-    Spark can split.
+    Spark can split. A round's tables are removed once the next has stored its own.
     """
+    earlier_round = ()
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
         links = stored(by_node.mapInArrow(_contract, LINKS))
+        release(*earlier_round)
         if _are_stars(links):
             return links
-        onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("onward"))
-        followed = links.join(stored_summary(onward), "root", "left")
+        by_root = links.groupBy(F.col("node").alias("root"))
+        onward = stored(by_root.agg(F.min("root").alias("onward")))
+        earlier_round, followed = (links, onward), links.join(onward, "root", "left")
         links = followed.select("node", F.coalesce("onward", "root").alias("root"))
 
 
@@ -53,7 +55,7 @@ def with_component_ids(rows: DataFrame, components: DataFrame, id_column: str) -
     """Add ``component_id``, the least non-null id among the rows of the node's component."""
     rooted = rows.join(components, "node", "left")
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")))
-    least = stored_summary(
+    least = stored(
         rooted.groupBy("root")
         .agg(F.min(id_column).alias("component_id"), F.count("*").alias("n_members"))
         .where(F.col("n_members") > 1)

@@ -31,7 +31,6 @@ from nextbuy.llm.batches import (
     map_texts,
     never_broadcast,
     one_row_per,
-    stored_summary,
 )
 from nextbuy.llm.components import least_reachable, with_component_ids
 from nextbuy.llm.prefix_filter import candidate_groups
@@ -40,7 +39,7 @@ from nextbuy.llm.shingles import overlaps, shingle_sets
 from nextbuy.llm.tiles import components_within_groups
 from nextbuy.llm.words import mix
 from nextbuy.operators.joins import semi_join, union_all
-from nextbuy.workspace import stored
+from nextbuy.workspace import stored, stored_outcome
 
 # A pair is ruled out only if its sketches fall this many standard errors short of the threshold.
 _MARGIN = 5.0
@@ -202,7 +201,8 @@ def _decisions(
         .groupBy("digest", "n_shingles", "registers")
         .agg(F.min("node").alias("node"), F.min("doc_id").alias("doc_id"))
     )
-    components = _confirmed(_clusters(sets, search), sets, texts, search)
+    clusters = stored_outcome(lambda: _clusters(sets, search))
+    components = stored_outcome(lambda: _confirmed(clusters, sets, texts, search))
     named = with_component_ids(sets.select("digest", "node", "doc_id"), components, "doc_id")
     named = named.select("digest", "component_id")
     judged, component_id = sketches.join(named, "digest", "left"), F.least("component_id", "doc_id")
@@ -244,7 +244,7 @@ def _confirmed(
     """The components that the full shingle sets give within each cluster."""
     weight = F.greatest("n_shingles", F.lit(search.block_shingles // search.block_documents))
     roots = clusters.withColumn("node", F.col("root"))
-    members = stored_summary(
+    members = stored(
         union_all([clusters, roots, sets.select("node", weight.alias("weight"))])
         .groupBy("node")
         .agg(F.max("root").alias("group"), F.max("weight").alias("weight"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nextbuy.llm.batches import never_broadcast, run_bounds, stored_summary, whole_groups
+from nextbuy.llm.batches import never_broadcast, run_bounds, whole_groups
 from nextbuy.llm.components import connected_components
 from nextbuy.operators.joins import anti_join, semi_join
 from nextbuy.workspace import stored
@@ -38,7 +38,7 @@ def paired_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     the ``tile`` and the member's ``side``: 0 in a tile of one block, otherwise -1 or 1.
     """
     n_blocks = F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
-    parts = stored_summary(
+    parts = stored(
         members.groupBy("group", "clique")
         .agg(n_blocks)
         .groupBy("group")
