@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,7 +38,8 @@ class Rule:
     """One kind of secret. Every match of ``pattern`` must begin with one of the ``keywords``.
 
     In a keyword, case is ignored and a hexadecimal digit stands for any. The secret is the
-    pattern's group named ``secret``, or else the whole match.
+    pattern's group named ``secret``, or else the whole match. Only the secret is tested and masked.
+    It is also the span that is reported, unless the rule ``reports_match`` as a whole.
     """
 
     kind: str
@@ -46,6 +47,7 @@ class Rule:
     pattern: str
     min_chars: int = 1
     checksum: Callable[[str], bool] | None = None
+    reports_match: bool = False
 
     def accepts(self, secret: str) -> bool:
         return len(secret) >= self.min_chars and (not self.checksum or self.checksum(secret))
@@ -59,6 +61,7 @@ BASE_RULES = (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
         r"(?P<secret>[A-Za-z0-9+/_.=-]+)",
         min_chars=6,
+        reports_match=True,
     ),
     Rule("access", ("AKIA",), r"AKIA[A-Z0-9]+", min_chars=20),
     Rule("hex", ("0" * 24,), r"[0-9a-f]+", min_chars=24),
@@ -122,26 +125,33 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         """The secrets of a text, by start and then in the order of the rules."""
-        found, read_up_to = [], [0] * len(self._rules)
-        for last, hits in self._automaton.iter(_folded(text)):
-            for number, length in hits:
-                start = last + 1 - length
-                match = start >= read_up_to[number] and self._patterns[number].match(text, start)
-                if match:
-                    read_up_to[number], secret = match.end(), match.re.groupindex.get("secret", 0)
-                    if self._rules[number].accepts(match[secret]):
-                        found.append((match.start(secret), number, match.end(secret)))
+        found = []
+        for number, match, secret in self._accepted(text):
+            start, end = match.span(0 if self._rules[number].reports_match else secret)
+            found.append((start, number, end))
         return [Span(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def masked(self, text: str, mask: str) -> str:
         """The text with ``mask`` in place of each secret, or of several that overlap."""
         parts, read_up_to = [], 0
-        for _, start, end in self.spans(text):
+        for start, end in sorted(match.span(secret) for _, match, secret in self._accepted(text)):
             if start >= read_up_to:
                 parts += text[read_up_to:start], mask
             read_up_to = max(read_up_to, end)
         return "".join([*parts, text[read_up_to:]])
 
+    def _accepted(self, text: str) -> Iterator[tuple[int, re.Match, int]]:
+        """Each match that counts, between the numbers of its rule and of its secret's group."""
+        read_up_to = [0] * len(self._rules)
+        for last, hits in self._automaton.iter(_folded(text)):
+            for number, length in hits:
+                start = last + 1 - length
+                match = start >= read_up_to[number] and self._patterns[number].match(text, start)
+                if match:
+                    read_up_to[number], secret = match.end(), match.re.groupindex.get("secret", 0)
+                    if self._rules[number].accepts(match[secret]):
+                        yield number, match, secret
+
 
 def find_secrets(
     docs: DataFrame,
@@ -154,7 +164,7 @@ def find_secrets(
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Spans are listed by
     start, and in the order of the rules where they tie. Each rule takes its leftmost matches that
     do not overlap; a match that fails its test is dropped but still uses up its text. Spans of
-    different rules may overlap.
+    different rules may overlap. That of an assignment runs from its name to the end of its value.
 
     A null or empty text has no spans, and a long one is scanned whole in linear time. Ids are only
     carried, so null and repeated ones each keep their row; other columns are left out, and an empty

@@ -37,7 +37,7 @@ PLAIN_RULES = {
 
 def plain_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -115,7 +115,13 @@ def test_checksums_agree_with_the_examples_of_their_standards():
 def test_a_match_that_is_too_short_still_uses_up_its_text():
     scanner = Scanner(RULES)
     assert scanner.spans("token=token: abcdefg") == []
-    assert scanner.spans("token=secret: abcdefg") == [("assign", 6, 12)]
+    assert scanner.spans("token=secret: abcdefg") == [("assign", 0, 12)]
+
+
+def test_an_assignment_is_reported_with_its_name_and_masked_without_it():
+    scanner, text = Scanner(RULES), f"🙂 Api_Key = '{'0f' * 12}'"
+    assert scanner.spans(text) == [("assign", 2, 37), ("hex", 13, 37)]
+    assert scanner.masked(text, "#") == "🙂 Api_Key = '#'"
 
 
 def test_own_rules_may_share_keywords_of_any_length():
