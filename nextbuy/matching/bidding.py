@@ -11,34 +11,70 @@ for whom a list is too short make one more bid, for no point, so that every memb
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.rows import named
+from nextbuy.operators.joins import semi_join
 from nextbuy.workspace import materialize
 
+_MAX_BROADCAST_KEYS = 500_000
+
 
-def settle(lists: DataFrame, held: DataFrame | None = None) -> DataFrame:
-    """The ``bid`` that each ``right`` point holds once nobody is outbid any more.
+def settle(
+    lists: DataFrame, held: DataFrame | None = None, most_rounds: int | None = None
+) -> DataFrame:
+    """The ``bid`` that each ``right`` point holds once nobody is outbid, or after ``most_rounds``.
 
     ``lists`` has per group its ``id``, the ``queue`` of its members and their ``wishes`` in order.
-    Bids that were ``held`` under shorter lists stay valid, and are built on.
+    Bids that were ``held`` earlier, also under shorter lists, stay valid and are built on. A round
+    in which few groups bid shuffles and stores only their lists and the bids for points on them.
     """
+    lists = lists.select("id", "queue", "wishes")
+    bidding = lists if held is None else materialize(_outbid(lists, held))
     if held is None:
         wish = F.col("wishes")[0]
         held = lists.select(wish["right"].alias("right"), _bid(wish, F.lit(0), 1)).where("false")
-    while not (bidding := materialize(_outbid(lists, held))).isEmpty():
-        unplaced_group = F.when(F.col("right").isNull(), F.col("bid.id"))
-        contested = held.union(_bids(bidding, held)).groupBy("right", unplaced_group)
-        held = materialize(contested.agg(F.min("bid").alias("bid")).select("right", "bid"))
-    return held
+    for n_rounds in itertools.count(1):
+        n_members, n_wishes = bidding.agg(F.sum(F.size("queue")), F.sum(F.size("wishes"))).first()
+        if not n_members:
+            break
+        if n_wishes > _MAX_BROADCAST_KEYS and n_rounds > 1:
+            # Spark would join each round's bids on their own, and can fail to line up the results.
+            held = materialize(_earliest(held))
+        wished = _as_keys(bidding.select(F.explode("wishes.right").alias("right")), n_wishes)
+        at_stake = _earliest(held.join(wished, "right", "left_semi"))
+        contested = materialize(at_stake.union(_bids(bidding, at_stake)))
+        held = held.union(contested)
+        if n_rounds == most_rounds:
+            break
+
+        # A new bid either loses or drives out one other, so no more are lost than members bid.
+        claims = contested.where("right IS NOT NULL")
+        made, won = (bids.select("right", "bid.id") for bids in (claims, _earliest(claims)))
+        lost = made.join(won, ["right", "id"], "left_anti").select("id")
+        bidding = materialize(lists.join(_as_keys(lost, n_members), "id", "left_semi"))
+    return materialize(_earliest(held))
+
+
+def _earliest(bids: DataFrame) -> DataFrame:
+    """The earliest bid for each point, and each group's earliest bid for no point."""
+    contests = bids.groupBy("right", F.when(F.col("right").isNull(), F.col("bid.id")))
+    return contests.agg(F.min("bid").alias("bid")).select("right", "bid")
+
+
+def _as_keys(keys: DataFrame, n_at_most: int) -> DataFrame:
+    return F.broadcast(keys) if n_at_most <= _MAX_BROADCAST_KEYS else keys
 
 
 def _outbid(lists: DataFrame, held: DataFrame) -> DataFrame:
     """The lists of the groups whose standing bids do not account for all their members."""
-    standing = held.groupBy("bid.id").agg(F.sum("bid.n_members").alias("n_members"))
-    is_outbid = F.zeroifnull("n_members") < F.size("queue")
-    return lists.join(standing, "id", "left").where(is_outbid).select("id", "queue", "wishes")
+    members = lists.select("id", F.size("queue").alias("n_open"))
+    balance = members.union(held.select("bid.id", -F.col("bid.n_members")))
+    unsettled = balance.groupBy("id").agg(F.sum("n_open").alias("n_open")).where("n_open > 0")
+    return semi_join(lists, materialize(unsettled), "id")
 
 
 def _bids(lists: DataFrame, held: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ Its members and those points are paired off in the order of their ids, as if it
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.matching.free_points import FreePoints
 from nextbuy.matching.neighbors import SearchSizes, search
-from nextbuy.operators.joins import left_join_all
+from nextbuy.operators.joins import left_join_all, semi_join
 from nextbuy.operators.ranking import with_rank
 from nextbuy.workspace import materialize
 
@@ -32,13 +33,20 @@ _QUEUES_IN_A_GIANT = 4
 
 
 def pair_off_crowds(
-    left: FreePoints, right: FreePoints, seekers: DataFrame, suitors: DataFrame, sizes: SearchSizes
+    left: FreePoints,
+    right: FreePoints,
+    with_wishes: Callable[[DataFrame], DataFrame],
+    with_suitors: Callable[[DataFrame], DataFrame],
+    sizes: SearchSizes,
 ) -> DataFrame:
-    """The certain pairs of all crowds among ``seekers``, the ``left`` groups with their wishes.
+    """The certain pairs of all ``left`` crowds. A pair may be given twice.
 
-    ``suitors`` are the nearest seekers of the ``right`` groups. A pair may be given twice.
+    ``with_wishes`` lists the nearest right groups of some left ones, and ``with_suitors`` the
+    reverse. Only the crowds and the groups around them are asked for.
     """
-    crowds = seekers.where("is_crowd").withColumnRenamed("id", "crowd")
+    seekers = with_wishes(left.groups.where("is_crowd"))
+    suitors = with_suitors(_wished_for(right.groups, seekers))
+    crowds = seekers.withColumnRenamed("id", "crowd")
     members = _in_line(left, crowds, ["crowd"], "left")
     counts = members.groupBy("crowd").agg(F.count("*").alias("n_members"))
     giants = materialize(counts.where(F.col("n_members") > _QUEUES_IN_A_GIANT * left.queue))
@@ -51,16 +59,35 @@ def pair_off_crowds(
         return members.join(partners, ["crowd", "n"]).select(_PAIR)
 
     partners = nearest_first(_uncontested_wishes(crowds, suitors).select("id", *_GRANT))
-    if giants.isEmpty():
+    last_members = giants.withColumnRenamed("n_members", "n")
+    if last_members.join(partners, ["crowd", "n"], "left_anti").isEmpty():
         return paired(partners)
-    shares = nearest_first(_shared_out(giants, seekers, right.groups, sizes))
+    shares = nearest_first(_shared_out(giants, left.groups, right.groups, sizes))
     leftovers = shares.join(giants, "crowd").where("n > n_members")
     sure = shares.where(F.col("remoteness") < _least(leftovers, "runner_up"))
     pairs = paired(partners.union(sure.select(partners.columns)))
-    ties = materialize(_ties_in_blocks(seekers, suitors))
+    favourites = suitors.where("is_favourite")
+    tying = _first_ties(favourites, "suitors").select(F.explode("tied.right").alias("id"))
+    others = semi_join(left.groups.where("NOT is_crowd"), tying, "id")
+    if not others.isEmpty():
+        seekers = seekers.unionByName(with_wishes(others))
+    ties = materialize(_ties_in_blocks(seekers, favourites))
     return pairs if ties.isEmpty() else pairs.union(_pair_off_blocks(left, right, ties))
 
 
+def _wished_for(offers: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The offers on the crowds' lists; one that a crowd has nothing nearer than ``is_favourite``.
+
+    Only those can be in a block. Of the others just two suitors count, and so two of the queue.
+    """
+    wishes = crowds.select(F.col("wishes")[0]["remoteness"].alias("least"), F.inline("wishes"))
+    is_favourite = F.bool_or(F.col("remoteness") == F.col("least")).alias("is_favourite")
+    wished = wishes.groupBy(F.col("right").alias("id")).agg(is_favourite)
+    queue = F.when(F.col("is_favourite"), F.col("queue")).otherwise(F.slice("queue", 1, 2))
+    in_demand = semi_join(offers, wished, "id").join(wished, "id")
+    return materialize(in_demand.withColumn("queue", queue))
+
+
 def _in_line(
     side: FreePoints, groups: DataFrame, columns: list[str], name: str, *first_by: str
 ) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 DECIMALS = 9
 
 _MATRIX_ENTRIES = 1 << 18
+_SETS_PER_PLACE = 32
 
 
 class Hits(NamedTuple):
@@ -82,9 +83,22 @@ def nearest_points(
             own_norms = squared_distances(queries[rows], centre)
             rough = (queries[rows] - centre) @ doubled
             rough += norms
-            worst = np.partition(rough, last, axis=1)[:, last] if last else rough.min(axis=1)
+            worst = _bound_on_place(rough, last)
             limit = with_ties(np.minimum(worst + own_norms, reach[rows]), own_norms) - own_norms
             row, point = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(points))
             exact = squared_distances(queries[rows[row]], points[point])
             parts.append(best_hits([Hits(rows[row], point, exact)], wanted))
     return best_hits(parts, wanted)
+
+
+def _bound_on_place(values: np.ndarray, place: int) -> np.ndarray:
+    """Per row, a close upper bound on the value that sorting would put at ``place``.
+
+    Ranking only the least of each of many sets of columns spares most of the comparisons.
+    """
+    if not place:
+        return values.min(axis=1)
+    per_set = max(values.shape[1] // (_SETS_PER_PLACE * (place + 1)), 1)
+    whole_sets = values[:, : values.shape[1] - values.shape[1] % per_set]
+    least = whole_sets.reshape(len(values), per_set, -1).min(axis=1)
+    return np.partition(least, place, axis=1)[:, place]

@@ -3,20 +3,23 @@
 The result is that of walking all pairs by remoteness, left id and right id, taking a pair
 whenever both its points are free. Spark reaches it in passes over the still free points:
 
-1. Left points with equal vectors form a *group*, which lists its nearest right points.
-2. The groups bid for the points on their lists until nobody is outbid. A group whose list turns
+1. Left points with equal vectors form a *group*. *Crowds*, groups too large to bid with all their
+   members, are paired off by rank with the right points that they are sure of.
+2. Each group lists its nearest right points.
+3. The groups bid for the points on their lists until nobody is outbid. A group whose list turns
    out too short gets a longer one, and the bidding goes on.
-3. *Crowds*, groups too large to bid with all their members, are also paired off by rank with all
-   the right points that are nearest to them.
 
-One pass is enough unless there are crowds, or lists that are too short even at their longest. Then
-only the pairs before the first that such a group could change are final, and the next pass takes up
-the rest. The first free pair is always final, so the passes end with the exact matching.
+A pass whose first step leaves no crowd ends there, so that the other groups search and bid only
+once. Beside a crowd, or a list that is too short even at its longest, only the pairs before the
+first that such a group could change are final, and the next pass takes up the rest. The first free
+pair is always final, so the passes end with the exact matching.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +28,15 @@ from nextbuy.matching.bidding import settle
 from nextbuy.matching.crowds import pair_off_crowds
 from nextbuy.matching.free_points import FreePoints
 from nextbuy.matching.neighbors import DEFAULT_SIZES, SearchSizes, search
-from nextbuy.operators.joins import union_all
+from nextbuy.matching.sweep import search_for_few
+from nextbuy.operators.joins import anti_join, semi_join, union_all
 from nextbuy.workspace import materialize
 
 _LIST_GROWTH = 8
 
+# Lists grow while the bidding is under way, so that its long tail of small rounds comes only once.
+_ROUNDS_AT_A_TIME = 6
+
 
 @dataclass(frozen=True)
 class PassSizes:
@@ -68,41 +75,51 @@ def match_one_to_one(
 
 
 def _one_pass(left: FreePoints, right: FreePoints, sizes: PassSizes) -> DataFrame:
-    [longest] = left.groups.agg(F.max(F.size("queue"))).first()
-    pairs = _pairs_by_bidding(left.groups, right.groups, longest, sizes)
-    if longest < sizes.queue:
+    if left.groups.where("is_crowd").isEmpty():
+        return _pairs_by_bidding(left.groups, right.groups, sizes)
+    pairs = materialize(_pairs_of_crowds(left, right, sizes))
+    waiting = left.crowded.join(pairs.select(F.col("left").alias("id")), "id", "left_anti")
+    if waiting.groupBy("vector").count().where(F.col("count") >= sizes.queue).isEmpty():
         return pairs
+    return pairs.union(_pairs_by_bidding(left.groups, right.groups, sizes)).distinct()
 
-    offers = right.groups.withColumn("queue", F.slice("queue", 1, sizes.queue))
-    seekers = _with_lists(left.groups, offers, longest, sizes.spare, sizes.search, "wishes")
-    wished = seekers.select(F.explode("wishes.right").alias("id")).distinct()
-    in_demand = offers.join(wished, "id", "left_semi")
-    suitors = _with_lists(in_demand, left.groups, longest, sizes.spare, sizes.search, "suitors")
-    return pairs.union(pair_off_crowds(left, right, seekers, suitors, sizes.search)).distinct()
 
+def _pairs_of_crowds(left: FreePoints, right: FreePoints, sizes: PassSizes) -> DataFrame:
+    def with_lists(others: FreePoints, name: str, groups: DataFrame) -> DataFrame:
+        asking = {"queue": F.slice("queue", 1, sizes.queue), "spare": F.lit(sizes.spare)}
+        most_wanted = _list_length(sizes.queue, sizes.spare)
+        groups = groups.withColumns(asking)
+        return _with_lists(search_for_few, groups, others.groups, most_wanted, sizes.search, name)
 
-def _pairs_by_bidding(
-    seekers: DataFrame, offers: DataFrame, longest: int, sizes: PassSizes
-) -> DataFrame:
+    listing = partial(with_lists, right, "wishes"), partial(with_lists, left, "suitors")
+    return pair_off_crowds(left, right, *listing, sizes.search).distinct()
+
+
+def _pairs_by_bidding(seekers: DataFrame, offers: DataFrame, sizes: PassSizes) -> DataFrame:
     """The pairs that neither a crowd's other members nor the points off a list can change."""
 
-    def with_wishes(groups: DataFrame, spare: int) -> DataFrame:
-        first_ids = F.explode(F.slice("queue", 1, _list_length(longest, spare)))
-        points = offers.select(first_ids.alias("id"), "vector")
-        return _with_lists(groups, points, longest, spare, sizes.search, "wishes")
+    def with_wishes(find: Callable, groups: DataFrame) -> DataFrame:
+        most_wanted = _list_length(*groups.agg(F.max(F.size("queue")), F.max("spare")).first())
+        points = offers.select(F.explode(F.slice("queue", 1, most_wanted)).alias("id"), "vector")
+        return _with_lists(find, groups, points, most_wanted, sizes.search, "wishes")
 
-    spare, lists, placed = sizes.spare, with_wishes(seekers, sizes.spare), None
+    [n_members] = seekers.agg(F.sum(F.size("queue"))).first()
+    lists, held = with_wishes(search, seekers.withColumn("spare", F.lit(sizes.spare))), None
     while True:
-        held = settle(lists, placed)
+        held = settle(lists, held, _ROUNDS_AT_A_TIME)
         placed, unplaced = held.where("right IS NOT NULL"), held.where("right IS NULL")
-        cut_short = unplaced.select("bid.*").join(lists.where("is_partial"), "id", "left_semi")
-        if spare >= sizes.max_spare or cut_short.isEmpty():
+        partial_lists = lists.where("is_partial").drop("wishes", "is_partial")
+        too_short = materialize(semi_join(partial_lists, unplaced.select("bid.id"), "id"))
+        wanting = too_short.where(F.col("spare") < sizes.max_spare)
+        if not wanting.isEmpty():
+            more = F.least(_LIST_GROWTH * F.col("spare") + 1, F.lit(sizes.max_spare))
+            longer = with_wishes(search_for_few, wanting.withColumn("spare", more))
+            lists, held = materialize(anti_join(lists, wanting, "id").unionByName(longer)), placed
+        elif held.agg(F.sum("bid.n_members")).first()[0] == n_members:
             break
-        spare = min(_LIST_GROWTH * spare + 1, sizes.max_spare)
-        longer = with_wishes(seekers.join(cut_short, "id", "left_semi"), spare)
-        lists = materialize(lists.join(longer, "id", "left_anti").unionByName(longer))
 
     pairs, order = placed.select("right", "bid.*"), F.struct("remoteness", "left")
+    cut_short = unplaced.select("bid.*").join(too_short, "id", "left_semi")
     of_crowds = pairs.join(seekers.where("is_crowd"), "id", "left_semi")
     limits = of_crowds.groupBy("id").agg(F.max(order).alias("last")).select("last")
     [last_sure] = limits.union(cut_short.select(order)).agg(F.min("last")).first()
@@ -113,15 +130,20 @@ def _pairs_by_bidding(
 
 
 def _with_lists(
-    groups: DataFrame, others: DataFrame, longest: int, spare: int, sizes: SearchSizes, name: str
+    find: Callable,
+    groups: DataFrame,
+    others: DataFrame,
+    most_wanted: int,
+    sizes: SearchSizes,
+    name: str,
 ) -> DataFrame:
     """Add each group's nearest ``others`` in order, and whether the list ``is_partial``.
 
-    Queue lengths, ``longest`` at most, are rounded up so that tasks search for few list lengths.
+    A list is as long as the queue plus the group's ``spare``, ``most_wanted`` at most. Queue
+    lengths are rounded up so that tasks search for few list lengths.
     """
-    wanted = F.pow(2, F.ceil(F.log2(F.size("queue") - 0.25))) + spare
-    most_wanted = _list_length(longest, spare)
-    neighbors = search(groups.withColumn("wanted", wanted), others, most_wanted, sizes=sizes)
+    wanted = F.pow(2, F.ceil(F.log2(F.size("queue") - 0.25))) + F.col("spare")
+    neighbors = find(groups.withColumn("wanted", wanted), others, most_wanted, sizes=sizes)
     in_order = F.sort_array(F.collect_list(F.struct("remoteness", "right", "distance")))
     lists = neighbors.groupBy(F.col("left").alias("id")).agg(in_order.alias(name))
     return materialize(groups.join(lists, "id").withColumn("is_partial", F.size(name) == wanted))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ from nextbuy.matching.distances import as_matrix
 
 _MEASURES = [("remoteness", pa.float64()), ("distance", pa.float64())]
 _NO_PART = -1
+_VISITS_PER_BATCH = 8192
 
 
 @dataclass(frozen=True)
@@ -40,23 +41,36 @@ class TileSearch:
         hits = distances.nearest_points(queries, wanted, visits["reach"].to_numpy(), vectors)
         schema = pa.schema([*tile.drop_columns(["shard", "block"]).schema, *_MEASURES])
 
-        def emit(rows: np.ndarray, at: int, **columns: object) -> list[pa.RecordBatch]:
+        def emit(rows: np.ndarray, at: np.ndarray, **columns: object) -> list[pa.RecordBatch]:
             visitors = {"left": visits["left"].take(rows), "wanted": wanted[rows]}
-            place = np.full((len(rows), 2), [at, part if at == cell else _NO_PART], np.int32)
-            columns |= visitors | {"cell": place[:, 0], "part": place[:, 1]}
+            parts = np.where(at == cell, part, _NO_PART)
+            columns |= visitors | {"cell": at.astype(np.int32), "part": parts.astype(np.int32)}
             empty = {field.name: pa.nulls(len(rows), field.type) for field in schema}
             return pa.table(empty | columns).to_batches()
 
         yield from emit(
             hits.query,
-            cell,
+            np.full(len(hits.query), cell),
             right=points["right"].take(hits.point),
             remoteness=distances.remoteness(hits.squared),
             distance=np.sqrt(hits.squared),
         )
         if self.cells is not None and block == 0:
             reach = distances.reach_after(hits, wanted)
-            for other, rows in self.cells.within(queries, reach / self.tolerance**2):
-                if other != cell or part > 0:
-                    carried = visits["vector"].take(rows)
-                    yield from emit(rows, other, vector=carried, reach=reach[rows])
+            reached = self.cells.within(queries, reach / self.tolerance**2)
+            onward = ((other, rows) for other, rows in reached if other != cell or part > 0)
+            for others, rows in _batched(onward):
+                yield from emit(rows, others, vector=visits["vector"].take(rows), reach=reach[rows])
+
+
+def _batched(visitors: Iterable[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
+    """The cells and rows of many visits at once; a batch per pair of cells would be quadratic."""
+    held, n_held = [], 0
+    for cell, rows in visitors:
+        held.append([np.full(len(rows), cell), rows])
+        n_held += len(rows)
+        if n_held >= _VISITS_PER_BATCH:
+            yield np.hstack(held)
+            held, n_held = [], 0
+    if held:
+        yield np.hstack(held)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from nextbuy.matching import bidding, distances, free_points, neighbors, one_to_one
+from nextbuy.matching import bidding, distances, free_points, neighbors, one_to_one, sweep
 from nextbuy.matching.cells import SAMPLE_PER_CELL, Cells
 from nextbuy.matching.neighbors import SearchSizes, nearest, nearest_neighbor_join, search
 from nextbuy.matching.one_to_one import PassSizes, match_one_to_one
@@ -288,3 +288,42 @@ def test_only_groups_that_lost_members_and_crowds_are_formed_again(spark, monkey
     assert sorted(row.id for row in grouping.call_args.args[0].collect()) == [1, 7, 8, 9, 10]
     queues = rest.groups.select("id", "queue", "is_crowd")
     assert rows(queues) == [(1, [1], False), (2, [2, 3], False), (7, [7, 8, 9], True)]
+
+
+def test_a_crowd_does_not_make_the_other_points_search_twice(spark, searched):
+    draw = np.random.default_rng(5)
+    left = dict(enumerate([[0.0, 0.0]] * 60 + draw.normal(size=(80, 2)).tolist()))
+    right = dict(enumerate([[0.0, 0.0]] * 70 + draw.normal(size=(400, 2)).tolist(), start=1000))
+    found = match_one_to_one(points(spark, left), points(spark, right), PassSizes(queue=5))
+    assert_rows(found, brute_force_one_to_one(left, right))
+    assert [parts.n_visits.sum() for parts in searched] == [80]
+
+
+def test_a_list_that_runs_out_late_still_grows_within_the_pass(spark, passes):
+    left = {0: [0.0], 1: [0.1], 2: [0.2], 3: [8.0], 4: [9.0]}
+    right = {10: [0.0], 11: [0.1], 12: [2.0], 13: [9.0], 14: [-30.0]}
+    sizes = PassSizes(spare=1, max_spare=9)
+    found = match_one_to_one(points(spark, left), points(spark, right), sizes)
+    assert_rows(found, brute_force_one_to_one(left, right))
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize(("most_points", "n_searches"), [(40, 0), (39, 1)])
+def test_few_points_find_their_neighbours_without_cells(
+    spark, searched, monkeypatch, most_points, n_searches
+):
+    monkeypatch.setattr(sweep, "MAX_POINTS", most_points)
+    left, right = cloud(1, 40), cloud(2, 21_000, first_id=1000)
+    asking = points(spark, left).withColumn("wanted", F.col("id") + 1)
+    found = sweep.search_for_few(asking, points(spark, right).repartition(2), 40, SearchSizes())
+    expected = [row for row in brute_force_nearest(left, right, 40) if row[1] <= row[0] + 1]
+    assert_rows(found.select("left", "rank", "right", "distance"), expected)
+    assert len(searched) == n_searches
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_rounds_too_large_to_broadcast_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(bidding, "_MAX_BROADCAST_KEYS", 0)
+    left, right = {n: [-0.01 * n] for n in range(4)}, {100 + n: [float(n)] for n in range(6)}
+    found = match_one_to_one(points(spark, left), points(spark, right))
+    assert_rows(found, brute_force_one_to_one(left, right))
