@@ -19,7 +19,7 @@ from nextbuy.workspace import materialize
 # The fold that is left out of finding the bins, and the most bins that a feature may have.
 Binning = tuple[int, int]
 
-BLOCK_ROWS = 10_000
+BLOCK_ROWS = 30_000
 
 _ROW_TYPES = {"key_hash": np.uint64, "label": np.int8, "fold": np.int32}
 
@@ -124,12 +124,21 @@ def _column(binning: Binning) -> str:
 def _as_blocks(
     batches: Iterable[pa.RecordBatch], thresholds: list[np.ndarray], names: list[str]
 ) -> Iterator[pa.RecordBatch]:
+    for rows in _rebatched(batches, BLOCK_ROWS):
+        arrays = [rows[name].to_numpy().astype(kind) for name, kind in _ROW_TYPES.items()]
+        by_feature = as_rows(rows["values"], len(thresholds[0])).T
+        for own in thresholds:
+            places = [np.searchsorted(*pair, side="right") for pair in zip(own, by_feature)]
+            arrays.append(np.where(np.isnan(by_feature), 0, places).astype(np.uint8))
+        yield pa.record_batch([[array.tobytes()] for array in arrays], names)
+
+
+def _rebatched(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``n_rows`` at a time, whatever size of batch Spark sends."""
+    rest = []
     for batch in batches:
-        for start in range(0, len(batch), BLOCK_ROWS):
-            rows = batch.slice(start, BLOCK_ROWS)
-            arrays = [rows[name].to_numpy().astype(kind) for name, kind in _ROW_TYPES.items()]
-            by_feature = as_rows(rows["values"], len(thresholds[0])).T
-            for own in thresholds:
-                places = [np.searchsorted(*pair, side="right") for pair in zip(own, by_feature)]
-                arrays.append(np.where(np.isnan(by_feature), 0, places).astype(np.uint8))
-            yield pa.record_batch([[array.tobytes()] for array in arrays], names)
+        rows = pa.concat_batches([*rest, batch])
+        n_full = len(rows) - len(rows) % n_rows
+        yield from (rows.slice(start, n_rows) for start in range(0, n_full, n_rows))
+        rest = [rows.slice(n_full)] if n_full < len(rows) else []
+    yield from rest

@@ -45,10 +45,13 @@ MAX_TURN_NODES = 300_000
 MAX_TURNS_AT_ONCE = 8
 
 _LEAST_ROWS_PER_TASK = 1024
+_AMPLE_ROW_FITS_PER_TASK = 1 << 21
 _MOST_ROW_FITS_PER_TASK = 1 << 24
 
 # A pass walks its rows through the latest trees again, until keeping their sum is the cheaper way.
+# Keeping it has a cost per task, and one per row that equals the walks through several trees.
 _REPEATED_WALKS_PER_TASK = 1 << 20
+_LEAST_TREES_TO_KEEP = 4
 _TREES_PER_CHECKPOINT = 32
 
 
@@ -74,7 +77,10 @@ def grow(
     n_slots = spark.sparkContext.defaultParallelism
     at_once = min(len(turns), n_slots, MAX_TURNS_AT_ONCE)
     to_be_busy = min(math.ceil(n_slots / at_once), math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
-    n_tasks = max(to_be_busy, math.ceil(n_rows * max(map(len, turns)) / _MOST_ROW_FITS_PER_TASK))
+    # Turns differ in length. Given enough rows, the last one left can still use every slot.
+    n_row_fits = n_rows * max(map(len, turns))
+    on_its_own = min(math.ceil(n_row_fits / _AMPLE_ROW_FITS_PER_TASK), n_slots)
+    n_tasks = max(to_be_busy, on_its_own, math.ceil(n_row_fits / _MOST_ROW_FITS_PER_TASK))
     binned = BinnedRows.of(rows, n_features, {fit.binning for fit in fits}, n_tasks)
 
     def take_turn(own: list[Fit]) -> dict:
@@ -224,7 +230,8 @@ def _run_passes(turn: _Turn, binned: BinnedRows, rows_per_task: int) -> None:
         samplings, trees = turn.samplings[:n_fits], turn.trees[:n_fits]
         n_repeated = (n_settled - n_kept - 1) * n_fits * rows_per_task
         is_checkpoint = n_settled - n_checkpointed >= _TREES_PER_CHECKPOINT
-        if is_checkpoint or n_repeated >= _REPEATED_WALKS_PER_TASK:
+        has_enough_trees = n_settled - n_kept >= _LEAST_TREES_TO_KEEP
+        if is_checkpoint or (has_enough_trees and n_repeated >= _REPEATED_WALKS_PER_TASK):
             update = partial(with_trees, samplings=samplings, trees=trees[:, n_kept:n_settled])
             blocks, n_kept = blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK), n_settled
         if is_checkpoint:

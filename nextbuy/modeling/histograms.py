@@ -1,10 +1,13 @@
 """What a task computes in one pass: sums of the loss's derivatives over its blocks of rows.
 
-Sums are integers, so they do not depend on the order in which rows and blocks are added.
+Sums are integers, so they do not depend on the order in which rows and blocks are added. Features
+with few bins are summed together, in one joint histogram whose margins are their own histograms.
 """
 
 from __future__ import annotations
 
+import math
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +17,12 @@ from nextbuy.modeling.trees import depth_of, level_nodes, probability
 
 FIXED_POINT = 1 << 20
 
+# A joint histogram pays only while it has far fewer cells than the block has rows.
+_ROWS_PER_JOINT_CELL = 24
+
+# Deeper trees have too many nodes to put every row to each of their tests.
+_MOST_LEVELS_BY_COLUMN = 7
+
 
 class Sampling(NamedTuple):
     """Which rows a fit learns from, and how much its buyers weigh."""
@@ -38,6 +47,13 @@ class Stage(NamedTuple):
     is_summed: np.ndarray
 
 
+class _Bundle(NamedTuple):
+    """Successive features with their numbers of bins, and each row's cell among all their bins."""
+
+    n_bins: list[int]
+    cells: np.ndarray
+
+
 def with_trees(block: Block, samplings: list[Sampling], trees: np.ndarray) -> Block:
     """The block with some more trees of each fit added to its log-odds."""
     log_odds = [
@@ -55,27 +71,40 @@ def stage_sums(
     ``trees`` are those of each fit that the block's log-odds still lack, finished or not.
     """
     depth, found = depth_of(trees[0]), [[] for _ in stages]
-    draws = [block.key_hashes * stage.row_multiplier >> 32 for stage in stages]
-    cells_by_binning = {}
+    draws = [(block.key_hashes * each.row_multiplier >> 32).astype(np.uint32) for each in stages]
+    n_known, labels = max(stage.n_known for stage in stages), block.labels.astype(float)
+
+    @cache
+    def bundles(binning: Binning, stage: int) -> list[_Bundle]:
+        return _bundles(block.bins[binning][stages[stage].features])
+
+    @cache
+    def weights(positive_weight: float) -> np.ndarray:
+        return (np.array([1.0, positive_weight]) * FIXED_POINT).take(block.labels)
+
     for fit, (binning, row_share, positive_weight) in enumerate(samplings):
-        bins, (left_out, max_bins) = block.bins[binning], binning
-        if binning not in cells_by_binning:
-            cells_by_binning[binning] = [_cells(bins[each.features], max_bins) for each in stages]
-        leaves = _leaves(trees[fit], bins)
-        n_known = max(stage.n_known for stage in stages)
+        (left_out, max_bins), weight = binning, weights(positive_weight)
+        leaves = _leaves(trees[fit], block.bins[binning])
         log_odds = _staged(block.log_odds[fit], trees[fit, :n_known], leaves)
-        for stage, draw, cells, sums in zip(stages, draws, cells_by_binning[binning], found):
+        is_used, of_all_rows = block.folds != left_out, {}
+        for number, (stage, draw, sums) in enumerate(zip(stages, draws, found)):
             if fit >= len(stage.is_summed):
                 continue
-            node = leaves[stage.tree] >> (depth - stage.level)
-            is_drawn = (draw < int(row_share * 2**32)) & (block.folds != left_out)
-            rows = np.flatnonzero(is_drawn & stage.is_summed[fit].take(node))
-            terms = _derivatives(log_odds[stage.n_known][rows], block.labels[rows], positive_weight)
+            node, known = leaves[stage.tree] >> (depth - stage.level), log_odds[stage.n_known]
+            is_drawn = (draw < int(row_share * 2**32)) & is_used
+            if 0 < stage.level < depth:
+                rows = np.flatnonzero(is_drawn & _looked_up(stage.is_summed[fit], node))
+                terms = _derivatives(*[_looked_up(each, rows) for each in (known, labels, weight)])
+            else:
+                # Roots and leaves take most rows, so zeroing the others beats picking them out.
+                if stage.n_known not in of_all_rows:
+                    of_all_rows[stage.n_known] = _derivatives(known, labels, weight)
+                rows, terms = slice(None), of_all_rows[stage.n_known] * is_drawn.astype(float)
             if stage.level == depth:
-                sums.append([np.bincount(node[rows], own, 2**depth) for own in terms])
+                sums.append(_sums(node.astype(np.intp), terms, 2**depth))
             else:
                 shape = max(2**stage.level // 2, 1), len(stage.features), max_bins + 1
-                sums.append(_histograms(node[rows] >> 1, cells.take(rows, 0), terms, shape))
+                sums.append(_histograms(bundles(binning, number), rows, node, terms, shape))
     return [np.array(sums, np.int64).swapaxes(0, 1) for sums in found]
 
 
@@ -85,6 +114,29 @@ def add_sums(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarr
 
 def _leaves(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf, from 0, that each row reaches in each tree whose thresholds are numbers of bins."""
+    if depth_of(trees) > _MOST_LEVELS_BY_COLUMN:
+        return _leaves_by_row(trees, bins)
+    leaves = np.empty((len(trees), bins.shape[1]), np.uint8)
+    for tree, nodes in enumerate(trees[["feature", "threshold", "gap_right"]].tolist()):
+        leaves[tree] = _leaves_by_column(nodes, 0, bins)
+    return leaves
+
+
+def _leaves_by_column(nodes: list[tuple], node: int, bins: np.ndarray) -> np.ndarray | int:
+    """The leaf that each row would reach from ``node``, by comparing whole columns of bytes."""
+    if node >= len(nodes) // 2:
+        return node - len(nodes) // 2
+    feature, threshold, gap_right = nodes[node]
+    left = _leaves_by_column(nodes, 2 * node + 1, bins)
+    if feature < 0:
+        return left
+    goes_right = bins[feature] > int(threshold)
+    if gap_right:
+        goes_right |= bins[feature] == 0
+    return left + goes_right.view(np.uint8) * (_leaves_by_column(nodes, 2 * node + 2, bins) - left)
+
+
+def _leaves_by_row(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
     n_features, n_rows = bins.shape
     # In the second copy, the bin of the gaps has wrapped around to the top.
     both_orders = np.concatenate([bins, bins - np.uint8(1)])
@@ -98,26 +150,55 @@ def _leaves(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return node - (tree << depth_of(trees))
 
 
+def _looked_up(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]``, but quicker for places that are known to be in range."""
+    return values.take(places, mode="clip")
+
+
 def _staged(start: np.ndarray, trees: np.ndarray, leaves: np.ndarray) -> list[np.ndarray]:
     staged = [start]
     for values, reached in zip(trees["value"][:, level_nodes(depth_of(trees))], leaves):
-        staged.append(staged[-1] + values.take(reached))
+        staged.append(staged[-1] + _looked_up(values, reached))
     return staged
 
 
-def _derivatives(log_odds: np.ndarray, labels: np.ndarray, positive_weight: float) -> np.ndarray:
-    chance = probability(log_odds)
-    weight = (np.array([1.0, positive_weight]) * FIXED_POINT).take(labels)
-    return np.rint([weight * (chance - labels), weight * chance * (1 - chance)])
-
-
-def _cells(bins: np.ndarray, max_bins: int) -> np.ndarray:
-    """For each row and feature, its place in one node's histogram."""
-    return np.ascontiguousarray(bins.T) + np.arange(len(bins)) * (max_bins + 1)
-
-
-def _histograms(parents: np.ndarray, cells: np.ndarray, terms: np.ndarray, shape: tuple) -> list:
-    n_parents, n_features, n_bins = shape
-    places = (cells + parents[:, None] * (n_features * n_bins)).ravel()
-    size = n_parents * n_features * n_bins
-    return [np.bincount(places, own.repeat(n_features), size).reshape(shape) for own in terms]
+def _derivatives(log_odds: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    chance, terms = probability(log_odds), np.empty((2, len(labels)))
+    np.multiply(weight, chance - labels, out=terms[0])
+    np.multiply(weight * chance, 1 - chance, out=terms[1])
+    return np.rint(terms, out=terms)
+
+
+def _bundles(bins: np.ndarray) -> list[_Bundle]:
+    most, bundles = min(bins.shape[1] // _ROWS_PER_JOINT_CELL, 1 << 16), []
+    for own in bins:
+        n_bins = int(own.max()) + 1
+        if bundles and math.prod(bundles[-1].n_bins) * n_bins <= most:
+            bundles[-1] = _Bundle([*bundles[-1].n_bins, n_bins], bundles[-1].cells * n_bins + own)
+        else:
+            bundles.append(_Bundle([n_bins], own.astype(np.uint16)))
+    return bundles
+
+
+def _sums(places: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(places, own, size) for own in terms])
+
+
+def _histograms(
+    bundles: list[_Bundle],
+    rows: np.ndarray | slice,
+    nodes: np.ndarray,
+    terms: np.ndarray,
+    shape: tuple[int, int, int],
+) -> np.ndarray:
+    """The sums of the ``terms`` of some ``rows``, by the parent of their node, feature and bin."""
+    histograms, n_parents, feature = np.zeros((2, *shape)), shape[0], 0
+    parents = nodes[rows].astype(np.intp) >> 1 if n_parents > 1 else np.intp(0)
+    for bundle in bundles:
+        size = math.prod(bundle.n_bins)
+        joint = _sums(bundle.cells[rows] + parents * size, terms, n_parents * size)
+        for n_bins in bundle.n_bins:
+            joint = joint.reshape(2, n_parents, n_bins, -1)
+            histograms[:, :, feature, :n_bins] = joint.sum(axis=3)
+            joint, feature = joint.sum(axis=2), feature + 1
+    return histograms

@@ -14,12 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from nextbuy.config import BoostingSettings
-from nextbuy.modeling import binning, growing, tuning
+from nextbuy.modeling import binning, growing, histograms, tuning
 from nextbuy.modeling.boosting import PurchaseModel, TrainingSet, train_boosted_trees
 from nextbuy.modeling.calibration import Calibration
 from nextbuy.modeling.explaining import explain_scores
 from nextbuy.modeling.growing import Fit
-from nextbuy.modeling.trees import probability, staged_log_odds, unsplit_trees
+from nextbuy.modeling.trees import descend, probability, staged_log_odds, unsplit_trees
 from nextbuy.operators.feature_tables import FeatureLayout
 
 LAYOUT = FeatureLayout(tuple("abcdef"))
@@ -121,6 +121,41 @@ def test_rows_reach_python_as_a_few_blocks_in_several_tasks(table):
     assert blocks.map(lambda block: block.bins[whole].size).sum() == 3000 * 6
 
 
+def test_blocks_are_filled_beyond_the_batches_that_spark_sends(spark):
+    columns = "id key_hash", "int(id % 2) label", "0 fold", "array(double(id % 7)) values"
+    rows, whole = spark.range(binning.BLOCK_ROWS + 15_000).selectExpr(*columns), (-1, 32)
+    blocks = binning.BinnedRows.of(rows, 1, [whole], n_tasks=1).blocks([whole], n_fits=1)
+    assert blocks.map(lambda block: len(block.labels)).collect() == [binning.BLOCK_ROWS, 15_000]
+
+
+def test_features_with_few_bins_are_summed_in_one_reading_of_the_rows(monkeypatch):
+    draw, n_rows, whole = np.random.default_rng(0), 20_000, (growing.NO_FOLD, 32)
+    bins, labels = draw.integers(0, 3, (6, n_rows), np.uint8), draw.integers(0, 2, n_rows, np.int8)
+    zeros = np.zeros(n_rows, np.uint64)
+    block = binning.Block(zeros, labels, zeros.astype(int), {whole: bins}, np.zeros((1, n_rows)))
+    root = histograms.Stage(0, 0, 0, np.arange(6), np.uint64(1), np.ones((1, 1), bool))
+    terms = np.array([0.5 - labels, np.full(n_rows, 0.25)]) * histograms.FIXED_POINT
+    expected = [[np.bincount(column, own, 33) for column in bins] for own in terms]
+
+    counting = mock.Mock(wraps=np.bincount)
+    monkeypatch.setattr(np, "bincount", counting)
+    sampling = histograms.Sampling(whole, 1.0, 1.0)
+    [sums] = histograms.stage_sums(block, [sampling], unsplit_trees(1, 2)[None], [root])
+    assert (sums[:, 0, 0] == expected).all()
+    assert sum(len(call.args[0]) for call in counting.mock_calls) == terms.size
+
+
+@pytest.mark.parametrize("depth", [1, 3, 7, 8])
+def test_binned_rows_reach_the_leaves_that_their_values_do(depth):
+    draw, trees = np.random.default_rng(depth), unsplit_trees(20, depth)
+    inner, bins = trees[:, : 2**depth - 1], draw.integers(0, 256, (3, 2000), np.uint8)
+    inner["feature"] = draw.choice([-1, *[0, 1, 2] * 4], inner.shape)
+    inner["threshold"] = draw.choice([0, 1, 100, 180, 254], inner.shape)
+    inner["gap_right"] = draw.random(inner.shape) < 0.5
+    reached = descend(trees, np.where(bins.T == 0, np.nan, bins.T - 1.0), depth)[-1]
+    assert (histograms._leaves(trees, bins) == reached.T - inner.shape[1]).all()
+
+
 def test_a_model_does_not_depend_on_what_is_fitted_beside_it(table):
     settings = BoostingSettings(n_trees=5, min_leaf_weight=40, l2_penalty=9, learning_rate=0.2)
     others = [BoostingSettings(n_trees=n, positive_weight=2, row_share=0.9) for n in (3, 7)]
