stream_period_counts: mark targets in one join, so state is updated once

Symptom: Every batch restored, merged and saved its whole streaming state twice, and was shuffled and sorted for two joins.
Evidence: The batch was joined with a lookup made from itself; the second copy missed the cache, so on 4.06 million transactions two stages each read the same 553,108 partial totals into the state store.
Fix: KeyedTable.lookup can attach the stored columns to the given rows, which marks the targets in one left join and reads the batch only from its cache.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1132 -> 284 s, shuffle 0.13 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.37 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 159 MB; at 6 GB of input CPU 1791 -> 729 s, shuffle 1.74 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.33 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1198 -> 283 s, shuffle 0.12 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.36 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 159 MB.

@@ -44,10 +44,15 @@ class KeyedTable:
         contents = self._contents()
         return self._read(contents, contents["versions"])
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of those keys that occur in ``keys``; other buckets are not read."""
+    def lookup(self, keys: DataFrame, attach: bool = False) -> DataFrame:
+        """The current rows of those keys that occur in ``keys``; other buckets are not read.
+
+        With ``attach``, they come joined to the rows of ``keys``, as nulls where none is stored.
+        """
         contents = self._contents()
         stored = self._read(contents, self._touched(keys, contents))
+        if attach:
+            return keys.join(stored, list(self.key), "left")
         return stored.join(keys, list(self.key), "left_semi").select(stored.columns)
 
     def replace(self, rows: DataFrame, tag: str, record: dict | None = None) -> None:

@@ -77,8 +77,9 @@ class PeriodCounts(UpsertJob):
         self.table.replace(totals.select("*", cohort), "start")
 
     def _apply(self, totals: DataFrame, tag: str) -> None:
-        listed = self._side_table("targets").lookup(totals)
-        self.table.upsert(totals.join(listed, KEY, "left").fillna({"cohort": "control"}), tag)
+        # Joined with itself, a batch would miss its cache and update the state a second time.
+        marked = self._side_table("targets").lookup(totals, attach=True)
+        self.table.upsert(marked.fillna({"cohort": "control"}), tag)
 
 
 @dataclass(frozen=True)

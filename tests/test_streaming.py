@@ -12,7 +12,7 @@ from nextbuy.config import FlowConfig
 from nextbuy.plans import loading, streams
 from nextbuy.sources.folders import MismatchError
 from nextbuy.sources.tables import stream_table
-from nextbuy.streaming.features import LookbackFeatures
+from nextbuy.streaming.features import LookbackFeatures, PeriodCounts
 from nextbuy.streaming.ingest import LineIngest
 from nextbuy.streaming.predictions import PredictionOutcomes
 from tests import small_bank
@@ -75,6 +75,33 @@ def test_other_products_are_counted_but_never_into_the_same_folder(spark, bank,
         streams.stream_period_counts(spark, bank, FlowConfig(product="fx"), str(tmp_path))
 
 
+def test_period_counts_update_each_row_of_state_once_per_batch(spark, tmp_path):
+    txns = [purchase(customer, day) for customer in range(20) for day in (9448, 9449, 9478)]
+    data_dir = small_bank.write(tmp_path / "data", {"trust_txns": txns})
+    job = PeriodCounts(spark, str(tmp_path / "store"), spark.range(5).toDF("cust_no"))
+    query = job.start(stream_table(spark, data_dir, "trust_txns"))
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [40]
+
+
+@pytest.mark.parametrize(
+    ("listed", "expected"),
+    [
+        ([], [(9448, "control", 3, 2, 2, 1)]),
+        ([1, None, 9], [(9448, "control", 1, 0, 1, 1), (9448, "target", 2, 2, 1, 0)]),
+        ([1, 1], [(9448, "control", 1, 0, 1, 1), (9448, "target", 4, 4, 2, 0)]),
+    ],
+    ids=["no targets", "a null and an idle target", "a target counts as often as it is listed"],
+)
+def test_period_counts_of_odd_rows_and_odd_target_lists(spark, tmp_path, listed, expected):
+    txns = [purchase(1, 9448), purchase(1, 9448), (2, 9477, None, None, None, 9478)]
+    txns += [purchase(None, 9448), purchase(1, None), (None,) * 6]
+    data_dir = small_bank.write(tmp_path / "data", {"trust_txns": txns})
+    targets = spark.createDataFrame([(customer,) for customer in listed], "cust_no int")
+    job = PeriodCounts(spark, str(tmp_path / "store"), targets)
+    assert_rows(job.run(stream_table(spark, data_dir, "trust_txns")), expected)
+
+
 def test_lines_are_appended_once_however_late_their_files_come(spark, tmp_path):
     first, *later = deliveries("trust_csv_lines", 3)
     data_dir = small_bank.write(tmp_path / "data", {"trust_csv_lines": first})
