@@ -24,13 +24,15 @@ class KeyedTable:
     An upsert is an anti join and a union on the buckets that it touches. These go into a new
     numbered version, which lists where all buckets now are and counts once it is marked complete.
     A stop halfway thus leaves the previous content, and nothing is overwritten or removed. By
-    default a table gets one bucket per shuffle partition.
+    default a table gets one bucket per shuffle partition. With ``bucket_by``, only that part of
+    the key decides a row's bucket.
     """
 
     spark: SparkSession
     folder: str
     key: Sequence[str] = (KEY,)
     n_buckets: int | None = None
+    bucket_by: Sequence[str] | None = None
 
     def exists(self) -> bool:
         return folders.newest_complete(self.spark, self.folder) is not None
@@ -60,6 +62,7 @@ class KeyedTable:
         contents = {
             "columns": rows.schema.toNullable().toDDL(),
             "n_buckets": self.n_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+            "bucket_by": dict(rows.select(*(self.bucket_by or self.key)).dtypes),
             "versions": {},
         }
         self._write(rows, contents, tag, record)
@@ -91,7 +94,13 @@ class KeyedTable:
         return contents
 
     def _bucket(self, contents: dict) -> Column:
-        key_hash = F.xxhash64(*[F.col(name).cast("string") for name in self.key])
+        if types := contents.get("bucket_by"):
+            # Spark shuffles by this hash, so a task of rows grouped by key writes just one bucket.
+            # A stream's batch depends on that: Spark ignores the hint to rebalance it.
+            key_hash = F.hash(*[F.col(name).try_cast(kind) for name, kind in types.items()])
+        else:
+            # Older tables lack the entry, and keep the hash that their rows were placed by.
+            key_hash = F.xxhash64(*[F.col(name).cast("string") for name in self.key])
         return F.pmod(key_hash, F.lit(contents["n_buckets"]))
 
     def _touched(self, rows: DataFrame, contents: dict) -> set[str]:

@@ -62,7 +62,7 @@ class UpsertJob(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", self.key)
+        return KeyedTable(self.spark, f"{self.folder}/table", self.key, bucket_by=(KEY,))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -76,7 +76,10 @@ class UpsertJob(StreamJob):
         self._apply(totals, "start")
 
     def _apply(self, totals: DataFrame, tag: str) -> None:
-        """Store the rows of the keys whose totals changed."""
+        """Store the rows of the keys whose totals changed.
+
+        Rows that are partitioned by customer, as the table is, make one file per bucket.
+        """
         self.table.upsert(totals, tag)
 
     def _side_table(self, name: str) -> KeyedTable:

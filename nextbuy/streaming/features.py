@@ -79,7 +79,8 @@ class PeriodCounts(UpsertJob):
     def _apply(self, totals: DataFrame, tag: str) -> None:
         # Joined with itself, a batch would miss its cache and update the state a second time.
         marked = self._side_table("targets").lookup(totals, attach=True)
-        self.table.upsert(marked.fillna({"cohort": "control"}), tag)
+        # Only after a broadcast join does this shuffle; any other leaves the rows by customer.
+        self.table.upsert(marked.repartition(KEY).fillna({"cohort": "control"}), tag)
 
 
 @dataclass(frozen=True)

@@ -52,6 +52,26 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, job, sql):
     assert_matches_sql(job(spark, data_dir, output=output), sql, data_dir)
 
 
+@pytest.mark.parametrize("job", [streams.stream_lookback_features, streams.stream_period_counts])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_batch_is_stored_as_one_file_per_bucket(spark, bank, tmp_path, job, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    job(session, bank, output=str(tmp_path))
+    buckets = list(tmp_path.glob("table/*.batch-0/_bucket=*"))
+    assert [len(list(bucket.glob("*.parquet"))) for bucket in buckets] == [1] * 8
+
+
+def test_lookback_features_of_null_repeated_and_empty_rows(spark, tmp_path):
+    txns = [purchase(1, 9568), purchase(1, 9568), (2, 9479, None, None, None, None)]
+    txns += [purchase(None, 9568), purchase(1, None), (None,) * 6]
+    data_dir = small_bank.write(tmp_path / "data", {"trust_txns": txns})
+    assert_rows(
+        streams.stream_lookback_features(spark, data_dir, output=str(tmp_path / "store")),
+        [(1, 1.0, 1.0, 2, 1, 0, 0.0, 2, 0, 0), (2, None, None, 1, 1, 89, 0.0, 0, 0, 0)],
+    )
+
+
 def test_a_csv_log_streams_like_its_parquet_twin(spark, bank, tmp_path):
     (tmp_path / "trust_txns.csv").mkdir()
     for number, part in enumerate(deliveries("trust_txns", 2)):
