stream_period_counts: store the backlog in one pass, without a cache

Symptom: The batch that first fills the table was cached whole and gone over three times before it was stored.
Evidence: On 4.06 million transactions, one job cached and counted 248,021 totals, a second found that they touch all 12 buckets of the target list, and only the third joined and wrote them.
Fix: While the table is empty, a batch goes straight from the state store through the join into the table. Later batches still read only their own buckets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1132 -> 284 s, shuffle 0.13 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.37 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 159 MB; at 6 GB of input CPU 1791 -> 729 s, shuffle 1.74 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.33 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1198 -> 283 s, shuffle 0.12 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.36 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 159 MB.

@@ -37,6 +37,9 @@ class KeyedTable:
     def exists(self) -> bool:
         return folders.newest_complete(self.spark, self.folder) is not None
 
+    def is_empty(self) -> bool:
+        return not (self.exists() and self._contents()["versions"])
+
     def record(self) -> dict:
         """The small note that a writer last committed together with its rows."""
         return self._contents()["record"] if self.exists() else {}
@@ -46,13 +49,15 @@ class KeyedTable:
         contents = self._contents()
         return self._read(contents, contents["versions"])
 
-    def lookup(self, keys: DataFrame, attach: bool = False) -> DataFrame:
+    def lookup(self, keys: DataFrame, attach: bool = False, prune: bool = True) -> DataFrame:
         """The current rows of those keys that occur in ``keys``; other buckets are not read.
 
         With ``attach``, they come joined to the rows of ``keys``, as nulls where none is stored.
+        Without ``prune``, all buckets are read, which saves the pass over ``keys`` that picks them.
         """
         contents = self._contents()
-        stored = self._read(contents, self._touched(keys, contents))
+        buckets = self._touched(keys, contents) if prune else contents["versions"]
+        stored = self._read(contents, buckets)
         if attach:
             return keys.join(stored, list(self.key), "left")
         return stored.join(keys, list(self.key), "left_semi").select(stored.columns)

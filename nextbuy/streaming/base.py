@@ -82,6 +82,10 @@ class UpsertJob(StreamJob):
         """
         self.table.upsert(totals, tag)
 
+    def _applies_in_one_pass(self) -> bool:
+        """Whether ``_apply`` will read the whole next batch exactly once, which needs no cache."""
+        return False
+
     def _side_table(self, name: str) -> KeyedTable:
         """A copy of a fixed input, in which a batch looks up just its own customers."""
         return KeyedTable(self.spark, f"{self.folder}/{name}")
@@ -93,10 +97,14 @@ class UpsertJob(StreamJob):
         return totals.writeStream.outputMode("update").foreachBatch(self._store_batch)
 
     def _store_batch(self, totals: DataFrame, batch_id: int) -> None:
+        tag = f"batch-{batch_id}"
+        if self._applies_in_one_pass():
+            self._apply(totals, tag)
+            return
         # Counting runs every state partition once, even if a later join would skip or repeat it.
         totals.persist()
         try:
             if totals.count():
-                self._apply(totals, f"batch-{batch_id}")
+                self._apply(totals, tag)
         finally:
             totals.unpersist()

@@ -76,9 +76,13 @@ class PeriodCounts(UpsertJob):
         self._side_table("targets").replace(self.targets.select(KEY, cohort), "start")
         self.table.replace(totals.select("*", cohort), "start")
 
+    def _applies_in_one_pass(self) -> bool:
+        # An empty table gets the log's backlog, for which picking buckets of targets does not pay.
+        return self.table.is_empty()
+
     def _apply(self, totals: DataFrame, tag: str) -> None:
         # Joined with itself, a batch would miss its cache and update the state a second time.
-        marked = self._side_table("targets").lookup(totals, attach=True)
+        marked = self._side_table("targets").lookup(totals, attach=True, prune=totals.is_cached)
         # Only after a broadcast join does this shuffle; any other leaves the rows by customer.
         self.table.upsert(marked.repartition(KEY).fillna({"cohort": "control"}), tag)
 

@@ -104,6 +104,30 @@ def test_period_counts_update_each_row_of_state_once_per_batch(spark, tmp_path):
     assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [40]
 
 
+def test_a_backlog_of_period_counts_is_stored_by_one_job(spark, bank, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = PeriodCounts(session, str(tmp_path), session.range(5).toDF("cust_no"))
+    query = job.start(stream_table(session, bank, "trust_txns"))
+    query.awaitTermination()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == 1
+
+
+def test_period_counts_go_on_after_batches_in_which_nothing_counts(spark, tmp_path):
+    ignored = [purchase(None, 9448), purchase(1, None), (None,) * 6]
+    counted = [purchase(1, 9448), purchase(1, 9448), (2, 9477, None, None, None, 9478)]
+    data_dir = small_bank.write(tmp_path / "data", {"trust_txns": []})
+    job = PeriodCounts(spark, str(tmp_path / "store"), spark.range(2).toDF("cust_no"))
+    n_updated = []
+    for arrivals in (ignored, counted, ignored, counted):
+        small_bank.add_file(data_dir, "trust_txns", arrivals)
+        query = job.start(stream_table(spark, data_dir, "trust_txns"))
+        query.awaitTermination()
+        n_updated += [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress]
+    assert n_updated == [0, 2, 0, 2]
+    assert_rows(job.read(), [(9448, "control", 2, 0, 1, 2), (9448, "target", 4, 4, 1, 0)])
+
+
 @pytest.mark.parametrize(
     ("listed", "expected"),
     [
