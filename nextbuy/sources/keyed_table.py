stream_lookback_features: store a batch straight from the state store

Symptom: Every batch was cached and counted before it was stored, although the upsert reads it only once.
Evidence: On 40.6 million transactions, updating and caching the state took 5.4 CPU seconds. A further stage took 1.9 to read the cache, sort it by bucket and write it, though each task held a single bucket.
Fix: The tasks that update the state also store its rows, and sort only if they meet a second bucket. The backlog of stream_period_counts is written the same way. An upsert without rows or a record adds no version to a filled table, so idle batches still leave it alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1066 -> 238 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.39 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1366 -> 479 s, shuffle 0.86 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.41 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1029 -> 218 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.38 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -73,13 +73,19 @@ class KeyedTable:
         self._write(rows, contents, tag, record)
 
     def upsert(self, rows: DataFrame, tag: str, record: dict | None = None) -> None:
-        """Insert ``rows``, one per non-null key, in place of any stored rows with their keys."""
+        """Insert ``rows``, one per non-null key, in place of any stored rows with their keys.
+
+        ``rows`` are computed once. Without rows or a record, a filled table gets no new version.
+        """
         contents = self.exists() and self._contents()
         if not contents or not contents["versions"]:
             self.replace(rows, tag, record)
             return
         rows = materialize(rows)
-        stored = self._read(contents, self._touched(rows, contents))
+        touched = self._touched(rows, contents)
+        if not touched and record is None:
+            return
+        stored = self._read(contents, touched)
         merged = stored.join(rows, list(self.key), "left_anti").unionByName(rows)
         self._write(merged.to(stored.schema), contents, tag, record)
 

@@ -99,6 +99,9 @@ class UpsertJob(StreamJob):
     def _store_batch(self, totals: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
         if self._applies_in_one_pass():
+            # A task holds one bucket, so it is to sort by bucket only if it meets a second one.
+            # The batch's session is the stream's own copy; the caller's settings stay as they are.
+            totals.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
             self._apply(totals, tag)
             return
         # Counting runs every state partition once, even if a later join would skip or repeat it.

@@ -32,6 +32,9 @@ class LookbackFeatures(UpsertJob):
         config = self.config
         return active_snapshot(stream, config.scoring_cutoff, config.log, config.windows)
 
+    def _applies_in_one_pass(self) -> bool:
+        return True
+
 
 @dataclass(frozen=True)
 class PeriodCounts(UpsertJob):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -72,6 +73,35 @@ def test_lookback_features_of_null_repeated_and_empty_rows(spark, tmp_path):
     )
 
 
+def test_a_backlog_of_lookback_features_is_written_without_cache_or_sort(spark, bank, tmp_path):
+    streams.stream_lookback_features(spark, bank, output=str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = executions.last().physicalPlanDescription().partition("\n\n")[0]
+    assert "WriteFiles" in plan and "InMemory" not in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("n_partitions", ["8", "3"], ids=["same partitions", "other partitions"])
+def test_every_batch_of_lookback_features_is_computed_once_uncached(spark, tmp_path, n_partitions):
+    ignored = [purchase(None, 9568), purchase(1, None), purchase(1, 9569), (None,) * 6]
+    counted = [purchase(customer, 9568) for customer in range(40)] * 2
+    data_dir = small_bank.write(tmp_path / "data", {"trust_txns": []})
+    session, n_updated = spark.newSession(), []
+    job = LookbackFeatures(session, str(tmp_path / "store"))
+    with mock.patch.object(type(session.range(0)), "persist") as persist:
+        for arrivals in (ignored, counted, ignored, counted):
+            small_bank.add_file(data_dir, "trust_txns", arrivals)
+            query = job.start(stream_table(session, data_dir, "trust_txns"))
+            query.awaitTermination()
+            n_updated += [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress]
+            session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    assert_rows(job.read(), [(customer, 1.0, 1.0, 4, 1, 0, 0.0, 4, 0, 0) for customer in range(40)])
+    assert n_updated == [0, 40, 0, 40]
+    assert not list(tmp_path.glob("store/table/*.batch-2"))
+    persist.assert_not_called()
+
+
 def test_a_csv_log_streams_like_its_parquet_twin(spark, bank, tmp_path):
     (tmp_path / "trust_txns.csv").mkdir()
     for number, part in enumerate(deliveries("trust_txns", 2)):
